@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import splittable
-from forecourt.sources.scratch import materialize, materialize_counting
+from forecourt.sources.scratch import materialize
 
 # Once the counted edges are this few (8 MB), one task finishes faster than another pass starts.
 MAX_EDGES_PER_TASK = 500_000
@@ -62,8 +62,8 @@ def _roots(edges: DataFrame, max_task_edges: int) -> DataFrame:
     """One ``root`` per ``node``, shared by exactly the nodes of one component."""
     merges = []
     for seed in count():
-        edges, edge_count = materialize_counting(edges)
-        if edge_count <= max_task_edges:
+        edges = materialize(edges)
+        if edges.count() <= max_task_edges:
             break
         merges.append(materialize(_merge_into_neighbour(edges, seed)))
         edges = _contract(edges, merges[-1])

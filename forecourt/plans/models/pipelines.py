@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import utc_date
-from forecourt.sources.scratch import materialize_counting, output_folder, scratch_scope
+from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.store import Store
 
 # The commonest traits get a coefficient; a rarer one is treated like one never seen. This keeps a
@@ -59,8 +59,8 @@ def feature_stages(numbers: Sequence[str]) -> list:
 def fit(stages: list, training: DataFrame) -> PipelineModel:
     """Fit on rows that are computed once. Without any row the model has no stages."""
     with scratch_scope():
-        rows, row_count = materialize_counting(training)
-        return Pipeline(stages=stages).fit(rows) if row_count else PipelineModel([])
+        rows = materialize(training)
+        return PipelineModel([]) if rows.isEmpty() else Pipeline(stages=stages).fit(rows)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, output_dir: str | None, name: str) -> None:

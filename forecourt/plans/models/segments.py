@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import total
 from forecourt.functions.timestamps import days_before
-from forecourt.plans.models.pipelines import fit, load_model, save_model
+from forecourt.plans.models.pipelines import load_model, save_model
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Source, Tables, client_ids, distinct_sales, open_tables
 
 MODEL = "segment_model"
@@ -31,13 +32,8 @@ def client_segments(
     Purchases and spending enter as logarithms, so that a fleet buyer does not stretch the scale,
     and all three measures are standardised to weigh the same.
     """
-    buyers = _buyers(open_tables(spark, source), as_of)
-    stages = [
-        VectorAssembler(inputCols=_MEASURES, outputCol="measures"),
-        StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=7, maxIter=20, tol=0.01),
-    ]
-    model = fit(stages, buyers.select(*_MEASURES))
+    buyers = materialize(_buyers(open_tables(spark, source), as_of))
+    model = _fit(buyers.select(*_MEASURES), segments)
     save_model(spark, model, output_dir, MODEL)
     return _assign(model, buyers)
 
@@ -64,6 +60,19 @@ def _buyers(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
+def _fit(points: DataFrame, segments: int) -> PipelineModel:
+    """K-means needs two or more centres, and a distinct point for each."""
+    centres = points.distinct().limit(segments).count()
+    if centres < 2:
+        return PipelineModel([])
+    stages = [
+        VectorAssembler(inputCols=_MEASURES, outputCol="measures"),
+        StandardScaler(inputCol="measures", outputCol="features", withMean=True),
+        KMeans(k=centres, seed=7, maxIter=20, tol=0.01),
+    ]
+    return Pipeline(stages=stages).fit(points)
+
+
 def _assign(model: PipelineModel, buyers: DataFrame) -> DataFrame:
     segment = F.col("prediction") if model.stages else F.lit(0)
     return model.transform(buyers).select(

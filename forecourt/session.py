@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, and a class loader per session makes compiling slow.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site per column expression dominates the planning of wide rule sets.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,17 @@
 """Deletes along the declared foreign keys."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.operators.frames import matching, not_matching, union_all
+from forecourt.operators.frames import matching, splittable_distinct, union_all
 from forecourt.operators.keys import parent_keys
 from forecourt.schema.model import CASCADE, RESTRICT, ForeignKey, Table
-from forecourt.schema.tables import DATA_TABLES
+from forecourt.schema.tables import DATA_TABLES, TIERS
+from forecourt.session import concurrently
+from forecourt.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -19,31 +22,75 @@ class Deletion:
     removed: dict[str, DataFrame]
 
 
-def restricting_keys(parent: Table) -> Iterator[tuple[Table, ForeignKey]]:
+def restricting_keys(parent: Table) -> list[tuple[Table, ForeignKey]]:
     """The child tables and keys through which a row forbids the delete of its ``parent``."""
-    for child in DATA_TABLES.values():
-        for key in child.foreign_keys:
-            if key.parent == parent.name and key.on_delete == RESTRICT:
-                yield child, key
+    return _keys_to(parent.name, RESTRICT)
+
+
+def blocking_rows(tables: Mapping[str, DataFrame], parent: Table, ids: DataFrame) -> DataFrame:
+    """The rows that forbid deleting those ``ids`` that exist, in a parent with restricting keys."""
+    targets = matching(tables[parent.name], ids.toDF(parent.id_column))
+    return union_all(
+        matching(tables[child.name], parent_keys(targets, key)).select(
+            F.lit(parent.name).alias("parent_table"),
+            F.col(key.columns[0]).alias("parent_id"),
+            F.lit(child.name).alias("child_table"),
+            F.col(child.id_column).alias("child_id"),
+        )
+        for child, key in restricting_keys(parent)
+    )
 
 
 def cascade_delete(tables: Mapping[str, DataFrame], ids: Mapping[str, DataFrame]) -> Deletion:
-    """Remove the rows with the given ids, by table name, and whatever cascades from them."""
+    """Remove the rows with the given ids, by table name, and whatever cascades from them.
+
+    The keys that go in one tier are written before the next is planned. Their size is then known,
+    and for a delete of ordinary size the large child tables are filtered without a shuffle.
+    """
     deletion = Deletion({}, {})
-    for table in DATA_TABLES.values():
-        causes = [
-            parent_keys(deletion.removed[key.parent], key)
-            for key in table.foreign_keys
-            if key.on_delete == CASCADE and key.parent in deletion.removed
-        ]
-        if table.name in ids:
-            causes.append(ids[table.name].toDF(table.id_column))
-        if not causes:
-            continue
-        kept, removed = tables[table.name], []
-        for cause in causes:
-            removed.append(matching(kept, cause))
-            kept = not_matching(kept, cause)
-        deletion.kept[table.name] = kept
-        deletion.removed[table.name] = union_all(removed)
+    removed_keys: dict[str, DataFrame] = {}
+
+    def write_keys(name: str) -> DataFrame:
+        return materialize(deletion.removed[name].select(*_cascading_columns(name)).distinct())
+
+    for tier in TIERS:
+        for table in tier:
+            causes = [
+                parent_keys(removed_keys[key.parent], key)
+                for key in table.foreign_keys
+                if key.on_delete == CASCADE and key.parent in removed_keys
+            ]
+            if table.name in ids:
+                causes.append(splittable_distinct(ids[table.name].toDF(table.id_column)))
+            if causes:
+                kept, removed = _divide(tables[table.name], causes)
+                deletion.kept[table.name], deletion.removed[table.name] = kept, removed
+        reached = [table.name for table in tier if table.name in deletion.removed]
+        if parents := [name for name in reached if _cascading_columns(name)]:
+            removed_keys |= concurrently(tables[parents[0]].sparkSession, write_keys, parents)
     return deletion
+
+
+def _keys_to(parent: str, on_delete: str) -> list[tuple[Table, ForeignKey]]:
+    return [
+        (child, key)
+        for child in DATA_TABLES.values()
+        for key in child.foreign_keys
+        if (key.parent, key.on_delete) == (parent, on_delete)
+    ]
+
+
+def _cascading_columns(parent: str) -> list[str]:
+    """The parent's columns by which its children on cascading keys know it."""
+    columns = set()
+    for _, key in _keys_to(parent, CASCADE):
+        columns.update(key.parent_columns, ["kind"] if key.kind else [])
+    return sorted(columns)
+
+
+def _divide(rows: DataFrame, causes: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    kept, removed = rows, []
+    for keys in causes:
+        removed.append(kept.join(keys, keys.columns, "left_semi"))
+        kept = kept.join(keys, keys.columns, "left_anti")
+    return kept.select(*rows.columns), union_all(removed)

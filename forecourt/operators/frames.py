@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unnest(rows: DataFrame, structs: Column, *kept: str) -> DataFrame:
+    """One row per element of the non-empty array ``structs``, beside the columns ``kept``.
+
+    The array is built in a step of its own, which Spark compiles however large it is. A plain
+    ``inline`` would then add a filter for empty arrays that builds it a second time.
+    """
+    return rows.select(*kept, structs.alias("_structs")).select(*kept, F.inline_outer("_structs"))
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare a per-key summary for a join with rows in which one key may be hot.
 
@@ -23,6 +32,11 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def splittable_distinct(keys: DataFrame) -> DataFrame:
+    """``splittable(keys.distinct())`` in one shuffle, by partitioning on a derived column too."""
+    return keys.withColumn("_scatter", F.xxhash64(*keys.columns)).distinct().drop("_scatter")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, nulls being equal."""
     theirs = {name: f"_their_{name}" for name in on}
@@ -32,18 +46,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def with_match_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``keys``, which may repeat, hold the row's values of their columns."""
-    marked = splittable(keys.distinct()).withColumn(flag, F.lit(True))
+    marked = splittable_distinct(keys).withColumn(flag, F.lit(True))
     joined = rows.join(marked, keys.columns, "left")
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values are among ``keys``. A hot key on either side is harmless."""
-    return rows.join(splittable(keys.distinct()), keys.columns, "left_semi").select(*rows.columns)
+    return rows.join(splittable_distinct(keys), keys.columns, "left_semi").select(*rows.columns)
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(splittable(keys.distinct()), keys.columns, "left_anti").select(*rows.columns)
+    return rows.join(splittable_distinct(keys), keys.columns, "left_anti").select(*rows.columns)
 
 
 def look_up(rows: DataFrame, **keys_by_flag: DataFrame) -> DataFrame:
@@ -88,7 +102,8 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per frame, empty ones included, with its name and its ``row_count``."""
     spark = next(iter(frames.values())).sparkSession
     marks = [
-        rows.select(F.lit(name).alias(label), F.lit(1).alias("row")) for name, rows in frames.items()
+        rows.select(F.lit(name).alias(label), F.lit(1).alias("row"))
+        for name, rows in frames.items()
     ]
     stacked = union_all([*marks, labels_frame(spark, frames, label)])
     return stacked.groupBy(label).agg(F.count("row").alias("row_count"))

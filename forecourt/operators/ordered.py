@@ -4,8 +4,7 @@ A plain window sorts a whole group in one task. Here the rows are cut into conse
 their full sort order, so a hot group spans many slices. Windows run within a slice, and what the
 group's other slices contribute is carried in from one summary row per slice::
 
-    order = ["model", "price", "car_id"]
-    scan(slice_in_order(cars, order), order, place=position(["model"]))
+    scan(cars, ["model", "price", "car_id"], place=position(within=["model"]))
 """
 
 from collections.abc import Callable, Sequence
@@ -85,38 +84,45 @@ def following(value: Column, within: Sequence[str] = ()) -> Measure:
     )
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number even, consecutive slices of ``order``, which is ascending and must have no ties.
-
-    Spark samples the slice borders, so the result is written to fix them for every later read.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
-def scan(sliced: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure. The result stays sliced, also if it is filtered."""
-    rows = sliced.withColumns(
+def scan(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure. ``order`` is ascending, nulls first, and must have no ties."""
+    sliced = slice_in_order(rows, order)
+    slice_count = len(sliced.inputFiles())
+    # Each slice gets a task of its own; hashing would pile several of them onto one.
+    spread = sliced.repartitionById(slice_count, SLICE) if slice_count > 1 else sliced.coalesce(1)
+    scanned = spread.withColumns(
         {
             name: measure.local(_window([SLICE, *measure.within], order[len(measure.within) :]))
             for name, measure in measures.items()
         }
     )
-    for within in dict.fromkeys(measure.within for measure in measures.values()):
-        alike = {name: measure for name, measure in measures.items() if measure.within == within}
-        # Only a slice's first and last group reach beyond it: at most two rows per slice.
-        carried = F.broadcast(_carried(sliced, order, within, alike))
-        rows = null_safe_join(rows, carried, [SLICE, *within], "left")
-    combined = [
-        measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-        for name, measure in measures.items()
-    ]
-    return rows.select(*sliced.columns, *combined)
+    if slice_count > 1:
+        for within in dict.fromkeys(measure.within for measure in measures.values()):
+            alike = {name: each for name, each in measures.items() if each.within == within}
+            scanned = _combine(scanned, _carried(sliced, order, within, alike), within, alike)
+    return scanned.select(*rows.columns, *measures)
+
+
+def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number even, consecutive slices of ``order``, and write each to a file.
+
+    Spark samples the slice borders, so only writing them fixes them for every later read.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _carried(
     sliced: DataFrame, order: Sequence[str], within: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """What other slices contribute, per slice of each group that spans several."""
+    """What the other slices contribute, per slice of each group that may span several.
+
+    Such a group is the first of some slice. So there are no more of them than slices, and the
+    result has at most two rows per slice.
+    """
+    if within:
+        first_groups = sliced.groupBy(SLICE).agg(F.min(F.struct(*within)).alias("first"))
+        spanning = F.broadcast(first_groups.select("first.*"))
+        sliced = null_safe_join(sliced, spanning, within, "left_semi")
     sort_key = F.struct(*order)
     summaries = sliced.groupBy(SLICE, *within).agg(
         *(measure.summary(sort_key).alias(name) for name, measure in measures.items())
@@ -126,8 +132,18 @@ def _carried(
         measure.carried(F.col(name), slices).alias(f"_carried_{name}")
         for name, measure in measures.items()
     ]
-    spans = F.count("*").over(_everything(slices)).alias("_spans")
-    return summaries.select(SLICE, *within, spans, *carried).where("_spans > 1").drop("_spans")
+    return summaries.select(SLICE, *within, *carried)
+
+
+def _combine(
+    scanned: DataFrame, carried: DataFrame, within: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    return null_safe_join(scanned, F.broadcast(carried), [SLICE, *within], "left").withColumns(
+        {
+            name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
+            for name, measure in measures.items()
+        }
+    )
 
 
 def _window(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:

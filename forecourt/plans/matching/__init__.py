@@ -7,6 +7,7 @@ from forecourt.plans.matching.groups import (
     duplicate_car_groups,
 )
 from forecourt.plans.matching.people import match_duplicate_clients
+from forecourt.plans.matching.repair import merge_duplicate_cars
 
 __all__ = [
     "client_car_circles",
@@ -14,4 +15,5 @@ __all__ = [
     "duplicate_car_groups",
     "find_clients_by_contact",
     "match_duplicate_clients",
+    "merge_duplicate_cars",
 ]

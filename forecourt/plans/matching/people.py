@@ -56,6 +56,8 @@ def _name_forms() -> Column:
     forms = F.concat(
         F.array(full_name(given, family)),
         F.transform(with_one_letter_less(family), lambda form: full_name(given, form)),
-        F.transform(with_one_letter_less(given, spare_ends=True), lambda form: full_name(form, family)),
+        F.transform(
+            with_one_letter_less(given, spare_ends=True), lambda form: full_name(form, family)
+        ),
     )
     return F.when(given.isNotNull() & family.isNotNull(), F.array_distinct(forms))

@@ -77,7 +77,9 @@ def _fit(training: DataFrame) -> dict[str, DataFrame]:
     smoothed = engines.join(priors, "model").withColumns(
         {label: F.col(label) + F.col(f"{label}_share") * _SMOOTHING for label in BODY_TYPES}
     )
-    weighed = [F.struct(F.col(name).alias("weight"), F.lit(name).alias("label")) for name in BODY_TYPES]
+    weighed = [
+        F.struct(F.col(name).alias("weight"), F.lit(name).alias("label")) for name in BODY_TYPES
+    ]
     best = F.greatest(*weighed)
     likeliest = F.when(best["weight"] > 0, best["label"])
     return {

@@ -63,7 +63,9 @@ def fit(stages: list, training: DataFrame) -> PipelineModel:
         return PipelineModel([]) if rows.isEmpty() else Pipeline(stages=stages).fit(rows)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, output_dir: str | None, name: str) -> None:
+def save_model(
+    spark: SparkSession, model: PipelineModel, output_dir: str | None, name: str
+) -> None:
     """Save to a new folder and then publish it, so that scoring never meets half a model."""
     store = Store(spark, output_folder(spark, output_dir, name))
     part = f"{name}/{uuid4().hex}"

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import within_days
-from forecourt.plans.models.pipelines import describe_car, feature_stages, fit, load_model, save_model
+from forecourt.plans.models.pipelines import (
+    describe_car,
+    feature_stages,
+    fit,
+    load_model,
+    save_model,
+)
 from forecourt.sources.tables import Source, Tables, open_tables
 
 MODEL = "quick_sale_model"

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import splittable
-from forecourt.plans.models.pipelines import describe_car, feature_stages, fit, load_model, save_model
+from forecourt.plans.models.pipelines import (
+    describe_car,
+    feature_stages,
+    fit,
+    load_model,
+    save_model,
+)
 from forecourt.plans.reports.equipment import car_equipment
 from forecourt.sources.tables import Source, Tables, distinct_sales, open_tables
 
@@ -59,7 +65,8 @@ def _described_sales(tables: Tables) -> DataFrame:
 
 def _score(model: PipelineModel, sales: DataFrame, since: datetime) -> DataFrame:
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
-    log_price = F.greatest(lowest, F.least(F.col("prediction"), highest)) if model.stages else lowest
+    prediction = F.col("prediction") if model.stages else lowest
+    log_price = F.greatest(lowest, F.least(prediction, highest))
     return model.transform(sales.where(F.col("sold_at") >= since)).select(
         F.col("id").alias("sale_id"),
         "car_id",

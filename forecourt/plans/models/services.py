@@ -77,13 +77,17 @@ def _suggest(model: PipelineModel, cars: DataFrame, suggestions: int) -> DataFra
         cars = PipelineModel(predictor).transform(cars)
     best_first = F.expr(
         """sort_array(array_compact(zip_with(known, scores, (service, score) ->
-            IF(array_contains(services, service), NULL, struct(-score AS loss, bigint(service) AS id))
+            CASE WHEN NOT array_contains(services, service)
+                THEN struct(-score AS loss, bigint(service) AS id) END
         )))"""
     )
     return (
         cars.withColumns({"known": F.lit(known).cast("array<string>"), "scores": scores})
         .select("car_id", F.posexplode(F.slice(best_first, 1, suggestions)).alias("place", "offer"))
         .selectExpr(
-            "car_id", "place + 1 AS suggestion_rank", "offer.id AS service_id", "-offer.loss AS score"
+            "car_id",
+            "place + 1 AS suggestion_rank",
+            "offer.id AS service_id",
+            "-offer.loss AS score",
         )
     )

@@ -8,6 +8,7 @@ from forecourt.plans.quality.key_checks import (
     check_unique_keys,
 )
 from forecourt.plans.quality.load import load_validated_database
+from forecourt.plans.quality.price_slips import find_price_slips
 from forecourt.plans.quality.value_checks import (
     check_blank_text,
     check_car_identifiers,
@@ -31,5 +32,6 @@ __all__ = [
     "check_required_columns",
     "check_text_lengths",
     "check_unique_keys",
+    "find_price_slips",
     "load_validated_database",
 ]

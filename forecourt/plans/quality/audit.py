@@ -9,7 +9,7 @@ from forecourt.operators.rules import Rule, any_broken, as_stored, value_rules
 from forecourt.schema.model import Table
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.session import concurrently
-from forecourt.sources.scratch import output_folder
+from forecourt.sources.scratch import output_folder, scratch_scope
 from forecourt.sources.store import Staged, Store
 from forecourt.sources.tables import Source, Tables, open_tables
 
@@ -24,7 +24,8 @@ def audit_database(spark: SparkSession, source: Source, output_dir: str | None =
     store = Store(spark, output_folder(spark, output_dir, "audit"))
 
     def stage_violations(name: str) -> Staged:
-        return store.stage("violations", find_violations(tables, DATA_TABLES[name]))
+        with scratch_scope():
+            return store.stage("violations", find_violations(tables, DATA_TABLES[name]))
 
     violations = Staged.together(concurrently(spark, stage_violations, DATA_TABLES).values())
     summary = (
@@ -52,7 +53,7 @@ def find_violations(tables: Tables, table: Table) -> DataFrame:
 
 def _row_violations(tables: Tables, table: Table) -> DataFrame:
     stored = as_stored(tables[table.name], table)
-    rows, rules = flag_orphans(stored, table, tables)
+    rows, rules = flag_orphans(stored, table, tables[table.name], tables)
     rules += value_rules(table.fields)
     for unique_key in table.unique_keys:
         first = f"_first_{unique_key.column}"

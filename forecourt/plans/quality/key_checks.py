@@ -7,7 +7,7 @@ from forecourt.operators.frames import splittable, union_all
 from forecourt.operators.keys import missing_parents, row_key
 from forecourt.operators.rules import as_stored
 from forecourt.schema.model import Table, UniqueKey
-from forecourt.schema.tables import DATA_TABLES
+from forecourt.schema.tables import ALBUM_ENTRIES, DATA_TABLES
 from forecourt.sources.tables import Source, open_tables, without_repeats
 
 
@@ -38,24 +38,19 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the ids without a parent row on every single-column foreign key, and count their use."""
     tables = open_tables(spark, source)
-    return union_all(
-        missing_parents(tables[table.name], tables[key.parent], key).select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(key.columns[0]).alias("column_name"),
-            F.col(key.columns[0]).alias("missing_id"),
-            "orphan_rows",
-        )
-        for table in DATA_TABLES.values()
-        for key in table.foreign_keys
-        if len(key.columns) == 1
-    )
+    children = {
+        name: tables[name]
+        for name, table in DATA_TABLES.items()
+        if table.foreign_keys and table is not ALBUM_ENTRIES
+    }
+    return missing_parents(children, tables).drop("with_id")
 
 
 def check_album_same_car(spark: SparkSession, source: Source) -> DataFrame:
     """Find album entries whose album or file is ``missing`` or belongs to an ``other_car``."""
     tables = open_tables(spark, source)
     albums = tables["photo_albums"].select("id", "car_id")
-    files = splittable(tables["media"].select("id", "car_id").distinct())
+    files = tables["media"].select("id", "car_id").distinct()
     entries = tables["album_media"].distinct()
     for role, owners in (("album", albums), ("media", files)):
         found = owners.toDF(f"{role}_id", "owner").withColumn("found", F.lit(True))

@@ -9,7 +9,7 @@ from forecourt.operators.rules import Rule, as_stored, first_broken, value_rules
 from forecourt.schema.model import Table
 from forecourt.schema.tables import CAR_LINKS, DATA_TABLES, TIERS
 from forecourt.session import concurrently
-from forecourt.sources.scratch import output_folder
+from forecourt.sources.scratch import output_folder, scratch_scope
 from forecourt.sources.store import Staged, Store
 from forecourt.sources.tables import Source, Tables, open_tables, source_property, without_repeats
 
@@ -31,8 +31,9 @@ def load_validated_database(
     loaded: dict[str, DataFrame] = {}
 
     def stage_table(name: str) -> tuple[Staged, Staged]:
-        judged = judge_rows(tables[name], DATA_TABLES[name], loaded)
-        return store.stage_split(name, judged, keep=F.isnull("reason"))
+        with scratch_scope():
+            judged = judge_rows(tables[name], DATA_TABLES[name], loaded)
+            return store.stage_split(name, judged, keep=F.isnull("reason"))
 
     for tier in TIERS:
         sides = concurrently(spark, stage_table, [table.name for table in tier])
@@ -52,7 +53,7 @@ def judge_rows(landed: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """The distinct rows with the first ``reason`` to refuse each, and the ``rule`` behind it."""
     rows = as_stored(without_repeats(landed, table), table)
     rows = rows.withColumn("bad_value", first_broken(value_rules(table.fields)))
-    rows, references = flag_orphans(rows, table, parents, landed)
+    rows, references = flag_orphans(rows, table, landed, parents)
     rows = rows.withColumn("bad_reference", first_broken(references))
 
     rivals = rows.where("bad_value IS NULL AND bad_reference IS NULL")

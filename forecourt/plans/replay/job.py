@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import not_matching
+from forecourt.operators.frames import not_matching, union_all
 from forecourt.operators.rules import first_broken, value_rules
 from forecourt.plans.replay.apply import apply_steps
 from forecourt.plans.replay.settle import settle
@@ -99,13 +99,14 @@ def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
         .when((F.col("verb") == "insert") & brings_own_id(), "id_supplied")
         .when(F.isnotnull("fault"), "invalid")
     )
-    screened = (
+    screened = materialize(
         with_values(requests, list(fields.values()))
         .withColumn("fault", F.coalesce(*faults))
         .withColumn("reason", reason)
     )
     wants_id = is_request("insert", *NUMBERED_TABLES) & F.isnull("reason")
-    return issue_ids(tables, screened, wants_id, NUMBERED_TABLES)
+    numbered = issue_ids(tables, screened.where(wants_id), F.lit(True), NUMBERED_TABLES)
+    return union_all([numbered, screened.where(~wants_id)])
 
 
 def _is_supported() -> Column:

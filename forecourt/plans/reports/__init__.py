@@ -37,6 +37,7 @@ from forecourt.plans.reports.stock import (
     cars_by_model,
     dealer_inventory,
     dealer_shared_stock,
+    dealer_stock_turnover,
     unsold_stock_aging,
 )
 from forecourt.plans.reports.workshop import popular_services, workshop_visits
@@ -58,6 +59,7 @@ __all__ = [
     "dealer_revenue_rank",
     "dealer_sales",
     "dealer_shared_stock",
+    "dealer_stock_turnover",
     "feature_price_premium",
     "frequent_feature_bundles",
     "model_days_to_sell",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import total
 from forecourt.functions.timestamps import utc_year
 from forecourt.operators.frames import with_match_flag
-from forecourt.operators.ordered import position, scan, slice_in_order
+from forecourt.operators.ordered import position, scan
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.store import Store
 from forecourt.sources.tables import Source, client_ids, distinct_sales, open_tables
@@ -44,9 +44,12 @@ def client_purchase_summary(spark: SparkSession, source: Source) -> DataFrame:
         )
         .join(client_ids(tables), "client_id", "left_semi")
     )
-    order = ["thrift", "client_id"]
-    sliced = slice_in_order(buyers.withColumn("thrift", -F.col("total_spent")), order)
-    placed = scan(sliced, order, place=position(), place_in_tie=position(["thrift"]))
+    placed = scan(
+        buyers.withColumn("negated_total", -F.col("total_spent")),
+        ["negated_total", "client_id"],
+        place=position(),
+        place_in_tie=position(["negated_total"]),
+    )
     return placed.selectExpr(*buyers.columns, "place - place_in_tie + 1 AS spend_rank")
 
 

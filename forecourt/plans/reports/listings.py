@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import splittable, union_all
-from forecourt.sources.scratch import output_folder
+from forecourt.operators.frames import splittable_distinct, union_all
+from forecourt.sources.scratch import materialize, output_folder
 from forecourt.sources.store import Store
 from forecourt.sources.tables import Source, Tables, lookup_list, open_tables
 
@@ -47,26 +47,28 @@ def dealer_media_coverage(spark: SparkSession, source: Source) -> DataFrame:
     An album entry counts only if its album and its file exist and belong to the entry's car.
     """
     tables = open_tables(spark, source)
-    files = tables["media"].selectExpr("id AS media_id", "car_id").distinct()
+    files = tables["media"].selectExpr("id AS media_id", "car_id")
     albums = tables["photo_albums"].selectExpr("id AS album_id", "car_id")
-    entries = (
+    entries = materialize(
         tables["album_media"]
-        .distinct()
-        .join(albums, albums.columns)
-        .join(splittable(files), files.columns)
+        .join(albums, albums.columns, "left_semi")
+        .join(splittable_distinct(files), files.columns, "left_semi")
     )
-
-    def with_use(rows: DataFrame) -> DataFrame:
-        used = entries.select(*rows.columns, F.lit(True).alias("used")).distinct()
-        return rows.join(used, rows.columns, "left")
-
+    # What is in use exists and has the entry's car, so the unused are a difference of two counts.
     per_car = (
-        union_all([with_use(files), with_use(albums)])
+        union_all(
+            [
+                splittable_distinct(files),
+                albums,
+                entries.selectExpr("media_id AS used_file", "car_id").distinct(),
+                entries.selectExpr("album_id AS used_album", "car_id").distinct(),
+            ]
+        )
         .groupBy("car_id")
         .agg(
             F.count("media_id").alias("media_count"),
-            F.expr("count(media_id) FILTER (WHERE used IS NULL)").alias("loose_files"),
-            F.expr("count(album_id) FILTER (WHERE used IS NULL)").alias("empty_albums"),
+            (F.count("media_id") - F.count("used_file")).alias("loose_files"),
+            (F.count("album_id") - F.count("used_album")).alias("empty_albums"),
         )
     )
     counts = ["media_count", "loose_files", "empty_albums"]

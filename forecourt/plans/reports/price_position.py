@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import rounded_ratio
 from forecourt.operators.frames import splittable
-from forecourt.operators.ordered import (
-    group_sum,
-    position,
-    previous,
-    running_sum,
-    scan,
-    slice_in_order,
-)
+from forecourt.operators.ordered import group_sum, position, previous, running_sum, scan
 from forecourt.sources.tables import Source, Tables, open_tables
 
 TOP_DECILE = Decimal("0.90")
@@ -49,7 +42,7 @@ def top_decile_cars(
     order, model, tied = ["model", "price"], ["model"], F.col("tied_cars")
     prices = cars.groupBy(*order).agg(F.count("*").alias("tied_cars"))
     ranked = scan(
-        slice_in_order(prices, order),
+        prices,
         order,
         cars_so_far=running_sum(tied, model),
         model_cars=group_sum(tied, model),
@@ -92,7 +85,7 @@ def price_positions(tables: Tables) -> DataFrame:
     order, model, tie = ["model", "price", "car_id"], ["model"], ["model", "price"]
     price, one = F.col("price"), F.lit(1)
     return scan(
-        slice_in_order(_priced_cars(tables), order),
+        _priced_cars(tables),
         order,
         place=position(model),
         running_total=running_sum(price, model),

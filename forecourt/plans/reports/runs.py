@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import row_counts, union_all
 from forecourt.plans.reports import price_position, prices, sales, stock, workshop
 from forecourt.session import concurrently
-from forecourt.sources.scratch import output_folder, scratch_scope
+from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.tables import Source, open_tables
 
 STANDARD_REPORTS = (
@@ -44,7 +44,7 @@ def run_price_reports(
 ) -> DataFrame:
     """Write both price position reports from one sort, and count each model's rows in them."""
     with scratch_scope():
-        positions = price_position.price_positions(open_tables(spark, source))
+        positions = materialize(price_position.price_positions(open_tables(spark, source)))
         reports = {
             "model_price_analytics": price_position.analytics_report(positions),
             "top_decile_cars": price_position.top_decile_report(positions),

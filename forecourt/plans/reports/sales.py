@@ -39,7 +39,9 @@ def rank_by_revenue(dealer_totals: DataFrame) -> DataFrame:
     """Add ``revenue_rank``. Its one window sees a row per dealer, however many sales there are."""
     rank = F.rank().over(Window.orderBy(F.desc("total_revenue")))
     earning = dealer_totals.where("total_revenue > 0")
-    return earning.withColumn("revenue_rank", rank.cast("long")).orderBy("revenue_rank", "dealer_id")
+    return earning.withColumn("revenue_rank", rank.cast("long")).orderBy(
+        "revenue_rank", "dealer_id"
+    )
 
 
 def monthly_sales(spark: SparkSession, source: Source, time_zone: str = "UTC") -> DataFrame:

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import exact_mean, total
-from forecourt.functions.timestamps import days_before
+from forecourt.functions.money import exact_mean, rounded_ratio, total
+from forecourt.functions.timestamps import days_before, utc_month
 from forecourt.sources.tables import Source, Tables, dealer_names, open_tables
 
 
@@ -67,6 +67,39 @@ def unsold_stock_aging(
     return dealer_names(tables).join(bands, "dealer_id")
 
 
+def dealer_stock_turnover(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow each dealer's stock through the UTC months in which cars were listed or sold.
+
+    A car enters the stock of all its dealers when it is listed and leaves with its first dated
+    sale, whoever made it, but not before it entered. ``sell_through`` is the month's cars sold as a
+    share of those on offer in it.
+    """
+    tables = open_tables(spark, source)
+    first_sales = tables["car_sales"].groupBy("car_id").agg(F.min("sold_at").alias("sold_at"))
+    left_at = F.when(F.isnotnull("sold_at"), F.greatest("sold_at", "created_at"))
+    stays = (
+        tables["car_profiles"]
+        .where("created_at IS NOT NULL")
+        .join(first_sales, "car_id", "left")
+        .select("car_id", utc_month("created_at").alias("listed"), utc_month(left_at).alias("sold"))
+    )
+    sold, timeline = F.col("cars_sold"), Window.partitionBy("dealer_id").orderBy("month")
+    return (
+        stock_links(tables)
+        .join(tables["dealers"], "dealer_id", "left_semi")
+        .join(stays, "car_id")
+        .unpivot("dealer_id", ["listed", "sold"], "event", "month")
+        .where("month IS NOT NULL")
+        .groupBy("dealer_id", "month")
+        .agg(
+            F.count_if(F.col("event") == "listed").alias("cars_listed"),
+            F.count_if(F.col("event") == "sold").alias("cars_sold"),
+        )
+        .withColumn("closing_stock", F.sum(F.col("cars_listed") - sold).over(timeline))
+        .withColumn("sell_through", rounded_ratio(sold, sold + F.col("closing_stock"), 5, 4))
+    )
+
+
 def dealer_shared_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far two dealers offer the same cars, as a count and as a share of both stocks.
 

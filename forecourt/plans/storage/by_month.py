@@ -86,7 +86,6 @@ def refresh_monthly_sales(
     store = Store(spark, output_folder(spark, output_dir, "monthly_sales"))
     if MONTHLY_REPORT not in store:
         merge_new_sales(store, sales.where(F.col("recorded_at") < first_load_until))
-        store.commit({LAST_LOAD: Staged(store[LAST_LOAD].schema, parts=())})
     merge_new_sales(store, sales)
 
     added = store[LAST_LOAD].select("month", F.col("sales_count").alias("added_sales"))
@@ -109,14 +108,15 @@ def merge_new_sales(store: Store, sales: DataFrame) -> None:
     if read_until is not None:
         sales = sales.where(F.col("recorded_at") >= F.timestamp_micros(F.lit(read_until)))
     new_mark = sales.agg(F.unix_micros(F.max("recorded_at")) + 1).first()[0]
-    if new_mark is None and MONTHLY_REPORT in store:
-        return
-    new_sales = sales.select("id", "sold_at", "sale_price").distinct()
-    added = store.stage(LAST_LOAD, totals_by_month(new_sales))
-    months = add_to_totals(store.get(MONTHLY_REPORT), store.read(added), ["month"])
-    store.commit(
-        {MONTHLY_REPORT: Upsert(months, ["month"]), LAST_LOAD: added}, {READ_UNTIL: new_mark}
-    )
+    totals = totals_by_month(sales.select("id", "sold_at", "sale_price").distinct())
+    if MONTHLY_REPORT not in store:
+        nothing_added = Staged(totals.schema, parts=())
+        store.commit({MONTHLY_REPORT: totals, LAST_LOAD: nothing_added}, {READ_UNTIL: new_mark})
+    elif new_mark is not None:
+        added = store.stage(LAST_LOAD, totals)
+        months = add_to_totals(store[MONTHLY_REPORT], store.read(added), ["month"])
+        changes = {MONTHLY_REPORT: Upsert(months, ["month"]), LAST_LOAD: added}
+        store.commit(changes, {READ_UNTIL: new_mark})
 
 
 def _first_of_month(instant: datetime) -> date:

@@ -23,7 +23,7 @@ def export_import_profiles(
     def dump_and_restore(file_format: str) -> DataFrame:
         write, read = _FORMATS[file_format]
         location = f"{folder}/car_profiles_{file_format}"
-        write(profiles, location)
+        write(profiles, location, mode="overwrite")
         restored = read(spark, location, PROFILES.struct)
         return restored.select(F.lit(file_format).alias("file_format"), "*")
 

@@ -126,7 +126,7 @@ def _fates(verdicts: DataFrame, target: str) -> DataFrame:
 
 
 def _with_car_count(fates: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Add the number of distinct cars in the links of each target, the first column of ``fates``."""
+    """Add each target's number of distinct cars in ``links``. Targets are the first column."""
     target = fates.columns[0]
     counts = links.groupBy(target).agg(F.count_distinct("car_id").alias(name))
     return fates.join(counts, target, "left").fillna({name: 0})

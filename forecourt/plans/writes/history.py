@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
-from forecourt.operators.ordered import following, position, previous, scan, slice_in_order
+from forecourt.operators.ordered import following, position, previous, scan
 from forecourt.plans.writes.requests import REQUEST_ORDER, price_updates
-from forecourt.sources.scratch import materialize, output_folder, scratch_scope
+from forecourt.sources.scratch import output_folder, scratch_scope
 from forecourt.sources.store import Store
 from forecourt.sources.tables import Source, Tables, open_tables
 
@@ -35,12 +35,13 @@ def _price_periods(tables: Tables) -> DataFrame:
         .distinct()
         .join(profiles.withColumnRenamed("price", "stored_price"), "car_id")
     )
-    compared = scan(slice_in_order(requested, order), order, before=previous(price, car))
-    changes = materialize(compared.where(~price.eqNullSafe(F.coalesce("before", "stored_price"))))
-
-    later_versions = scan(
-        changes, order, change=position(car), valid_to=following(F.col("requested_at"), car)
-    ).selectExpr("car_id", "change + 1 AS version", "price", "requested_at AS valid_from", "valid_to")
-    first_changes = changes.groupBy("car_id").agg(F.min("requested_at").alias("valid_to"))
+    changes = scan(requested, order, before=previous(price, car)).where(
+        ~price.eqNullSafe(F.coalesce("before", "stored_price"))
+    )
+    periods = scan(changes, order, place=position(car), until=following(F.col("requested_at"), car))
+    later_versions = periods.selectExpr(
+        "car_id", "place + 1 AS version", "price", "requested_at AS valid_from", "until AS valid_to"
+    )
+    first_changes = periods.groupBy("car_id").agg(F.min("requested_at").alias("valid_to"))
     first_versions = profiles.withColumn("version", F.lit(1)).join(first_changes, "car_id", "left")
     return union_all([later_versions, first_versions])

@@ -6,7 +6,6 @@ handled requests are published in one version. A job that stopped has therefore
 and one that is run again finds nothing left to do.
 """
 
-from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from forecourt.operators.frames import with_match_flag
 from forecourt.schema.tables import DATA_TABLES, WRITE_REQUESTS
 from forecourt.sources.scratch import output_folder, scratch_scope
 from forecourt.sources.store import Append, Change, Store
-from forecourt.sources.tables import Source, Tables, open_tables, source_property
+from forecourt.sources.tables import Source, Tables, open_database, source_property
 
 HANDLED = "handled_requests"
 REFUSED = "refused_requests"
@@ -50,7 +49,7 @@ class WriteJob:
 
     def run(self, spark: SparkSession, source: Source, output_dir: str | None) -> Store:
         store = Store(spark, output_folder(spark, output_dir, self.name))
-        tables = ChainMap(store, open_tables(spark, source))
+        tables = open_database(store, source)
         pending = tables["write_requests"].where(self.takes).distinct()
         if self.log in store:
             pending = pending.join(store[self.log], "request_id", "left_anti")
@@ -59,10 +58,8 @@ class WriteJob:
             return store
         with scratch_scope():
             changes = self._changes(self.plan(tables, pending), pending)
-            for name in DATA_TABLES.keys() - store.keys():
-                if isinstance(changes.get(name), Append):
-                    changes[name] = tables[name].unionByName(changes[name].rows)
-            store.commit(changes, {f"{self.name}.runs": runs + 1, **source_property(store, source)})
+            properties = {f"{self.name}.runs": runs + 1, **source_property(store, source)}
+            store.commit(with_source_rows(changes, store, tables), properties)
         return store
 
     def report(self, spark: SparkSession, source: Source, output_dir: str | None) -> DataFrame:
@@ -82,6 +79,16 @@ class WriteJob:
         return changes
 
 
+def with_source_rows(changes: dict[str, Change], store: Store, tables: Tables) -> dict[str, Change]:
+    """Let the first append to a data table bring that table's rows from the source along."""
+    completed = {
+        name: tables[name].unionByName(change.rows)
+        for name, change in changes.items()
+        if isinstance(change, Append) and name in DATA_TABLES and name not in store
+    }
+    return {**changes, **completed}
+
+
 def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("reason IS NULL")
 

@@ -13,7 +13,9 @@ from forecourt.sources.tables import Source, Tables, car_ids
 PAIR = ["car_id", "dealer_id"]
 
 
-def upsert_profiles(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def upsert_profiles(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Merge submitted full profiles into the table; per car the latest valid one counts.
 
     Returns every profile with its ``outcome``: ``inserted``, ``updated`` (all attributes replaced,

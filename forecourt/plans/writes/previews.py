@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.payload import is_supplied, with_entries
 from forecourt.functions.text import is_blank
-from forecourt.operators.cascade import restricting_keys
+from forecourt.operators.cascade import blocking_rows, restricting_keys
 from forecourt.operators.frames import look_up, matching, not_matching, splittable, union_all
-from forecourt.operators.keys import parent_keys
 from forecourt.plans.writes.deletes import requested_deletes
 from forecourt.plans.writes.requests import (
     PAYLOAD_COLUMNS,
@@ -83,20 +82,11 @@ def apply_timestamp_defaults(spark: SparkSession, source: Source) -> DataFrame:
 def delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
     """List the profiles, sales and files that forbid the requested deletes."""
     tables = open_tables(spark, source)
-    blockers = []
-    for parent in DATA_TABLES.values():
-        for child, key in restricting_keys(parent):
-            requested = requested_deletes(tables["write_requests"], parent.name).toDF(*key.columns)
-            targets = matching(parent_keys(tables[parent.name], key), requested)
-            blockers.append(
-                matching(tables[child.name], targets).select(
-                    F.lit(parent.name).alias("parent_table"),
-                    F.col(key.columns[0]).alias("parent_id"),
-                    F.lit(child.name).alias("child_table"),
-                    F.col(child.id_column).alias("child_id"),
-                )
-            )
-    return union_all(blockers).distinct()
+    return union_all(
+        blocking_rows(tables, parent, requested_deletes(tables["write_requests"], parent.name))
+        for parent in DATA_TABLES.values()
+        if restricting_keys(parent)
+    ).distinct()
 
 
 def released_storage_keys(spark: SparkSession, source: Source) -> DataFrame:

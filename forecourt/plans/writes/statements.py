@@ -1,0 +1,139 @@
+"""Insert, update and delete on any table, for callers who hold a DataFrame and not requests."""
+
+from collections import ChainMap
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.payload import read_as
+from forecourt.operators.cascade import blocking_rows, cascade_delete, restricting_keys
+from forecourt.operators.frames import matching, null_safe_join, splittable_distinct, union_all
+from forecourt.operators.keys import parent_keys
+from forecourt.operators.ordered import position, scan
+from forecourt.operators.rules import Rule, as_stored, first_broken
+from forecourt.plans.quality.audit import find_violations
+from forecourt.plans.writes.identity import LAST_IDS, last_ids
+from forecourt.plans.writes.job import with_source_rows
+from forecourt.schema.model import Field, Table
+from forecourt.schema.tables import ALBUM_ENTRIES, DATA_TABLES, TEXT
+from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Append, Change, Staged, Store
+from forecourt.sources.tables import open_database, without_repeats
+
+
+class IntegrityError(Exception):
+    """A statement was refused whole. ``rows`` shows everything that stood in its way."""
+
+    def __init__(self, message: str, rows: DataFrame):
+        super().__init__(message)
+        self.rows = rows
+
+
+class Database:
+    """The data tables of a store. Each statement publishes one version, or raises and does not."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._store = Store(spark, root)
+        self.tables = open_database(self._store, root)
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> "Database":
+        """Start a new store with all tables empty."""
+        empty = {name: Staged(table.struct, parts=()) for name, table in DATA_TABLES.items()}
+        Store(spark, root, version=0).commit(empty)
+        return cls(spark, root)
+
+    def insert(self, table_name: str, rows: DataFrame, now: datetime | None = None) -> DataFrame:
+        """Add rows and return them as stored, with new ids and ``now`` for omitted timestamps."""
+        table = DATA_TABLES[table_name]
+        if table.generated_id and table.id_column in rows.columns:
+            raise ValueError(f"The ids of {table_name} are generated and cannot be supplied.")
+        now = now or datetime.now(UTC)
+        new = _conform(rows, table)
+        for field in table.fields:
+            if field.name not in rows.columns:
+                new = new.withColumn(field.name, _default(field, now))
+        if table.generated_id:
+            last_id = last_ids(self.tables, [table_name]).select("last_id").scalar()
+            numbered = scan(new, table.columns, number=position())
+            new = numbered.withColumn(
+                table.id_column, F.coalesce(last_id, F.lit(0)) + F.col("number")
+            )
+        new = materialize(as_stored(new, table).select(*table.columns))
+        self._require_valid(table, new, self.tables[table_name])
+        self._store.commit(with_source_rows({table_name: Append(new)}, self._store, self.tables))
+        return new
+
+    def update(self, table_name: str, changes: DataFrame, now: datetime | None = None) -> None:
+        """Set the other columns of ``changes`` on the rows with their key, and stamp those rows."""
+        table, stored = DATA_TABLES[table_name], self.tables[table_name]
+        changes = materialize(_conform(changes, table))
+        keys = changes.select(*table.key)
+        old = without_repeats(null_safe_join(stored, keys, table.key, "left_semi"), table)
+        others = null_safe_join(stored, keys, table.key, "left_anti")
+
+        set_columns = [name for name in changes.columns if name not in table.key]
+        new = null_safe_join(old.drop(*set_columns), changes, table.key, "inner")
+        if "updated_at" in table.columns:
+            stamp = _default(table.field("updated_at"), now or datetime.now(UTC))
+            new = new.withColumn("updated_at", stamp)
+        new = materialize(as_stored(new, table).select(*table.columns))
+
+        self._require_valid(table, new, others)
+        for key in ALBUM_ENTRIES.foreign_keys:
+            if key.parent == table_name:
+                vacated = parent_keys(old, key).subtract(parent_keys(new, key))
+                stranded = matching(self.tables["album_media"], vacated)
+                _require_none(stranded, "Album entries refer to a row under its present car")
+        self._store.commit({table_name: others.unionByName(new)})
+
+    def delete(self, table_name: str, keys: DataFrame) -> None:
+        """Remove the rows with these keys and all that cascades from them."""
+        table, stored = DATA_TABLES[table_name], self.tables[table_name]
+        keys = materialize(keys.select(*table.key).distinct())
+        if restricting_keys(table):
+            _require_none(blocking_rows(self.tables, table, keys), "Other rows forbid the delete")
+        changes: dict[str, Change] = {}
+        if table.generated_id:
+            changes |= cascade_delete(self.tables, {table_name: keys}).kept
+            changes[LAST_IDS] = Append(last_ids(self.tables, [table_name]))
+        else:
+            changes[table_name] = null_safe_join(stored, keys, table.key, "left_anti")
+        self._store.commit(changes)
+
+    def _require_valid(self, table: Table, new: DataFrame, others: DataFrame) -> None:
+        """Audit the new rows together with just those others that they clash with."""
+        others = as_stored(others, table)
+        new_keys = splittable_distinct(new.select(*table.key))
+        clashing = [null_safe_join(others, new_keys, table.key, "left_semi")]
+        clashing += [matching(others, new.select(*key.columns)) for key in table.unique_keys]
+        audited = new.unionByName(materialize(union_all(clashing).distinct()))
+        violations = find_violations(ChainMap({table.name: audited}, self.tables), table)
+        _require_none(violations, "Rows would break the declared rules")
+
+
+def _conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring the columns to their declared types. Text must be spelled as in a payload."""
+    if unknown := set(rows.columns) - set(table.columns):
+        raise ValueError(f"{table.name} has no columns {sorted(unknown)}.")
+    typed = {}
+    for column in rows.schema:
+        value, declared = F.col(column.name), table.field(column.name).type
+        is_text = column.dataType == TEXT
+        typed[column.name] = read_as(value, declared) if is_text else value.try_cast(declared)
+    lost = [Rule("unreadable", name, F.isnotnull(name) & typed[name].isNull()) for name in typed]
+    faulty = rows.withColumn("fault", first_broken(lost)).where("fault IS NOT NULL")
+    _require_none(faulty, "Values do not fit their columns' types")
+    return rows.withColumns(typed)
+
+
+def _default(field: Field, now: datetime) -> Column:
+    if field.defaults_to_now:
+        return F.when(F.expr(field.required_where or "true"), now)
+    return F.lit(None).cast(field.type)
+
+
+def _require_none(rows: DataFrame, problem: str) -> None:
+    if example := rows.first():
+        raise IntegrityError(f"{problem}, for example {example.asDict()}.", rows)

@@ -1,5 +1,7 @@
 """The tables of the dealer network as they land, with every declared rule."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -75,8 +77,6 @@ CLIENTS = Table(
     generated_id=True,
 )
 
-_IS_MEDIA_TYPE = "kind = 'media_types'"
-
 LOOKUPS = Table(
     "lookups",
     "The lists of workshop services, equipment options and media types, stacked.",
@@ -84,8 +84,8 @@ LOOKUPS = Table(
         Field("id", ID, "Generated id of the entry."),
         Field("kind", TEXT, "The list: services, features or media_types."),
         Field("name", TEXT, "Name, unique within its list.", max_length=255, non_blank=True),
-        Field("created_at", INSTANT, "When the entry was added.", required_where=_IS_MEDIA_TYPE),
-        Field("updated_at", INSTANT, "When the entry last changed.", required_where=_IS_MEDIA_TYPE),
+        replace(_CREATED_AT, required_where="kind = 'media_types'"),
+        replace(_UPDATED_AT, required_where="kind = 'media_types'"),
     ),
     key=("id",),
     unique_keys=(UniqueKey("name", within=("kind",)),),
@@ -162,18 +162,8 @@ CAR_LINKS = Table(
         Field("service_id", ID, "The workshop service done.", required=False),
         Field("feature_id", ID, "The equipment option fitted.", required=False),
         Field("client_id", ID, "An owner or user of the car.", required=False),
-        Field(
-            "created_at",
-            INSTANT,
-            "When the link was added.",
-            required_where="service_id IS NOT NULL OR client_id IS NOT NULL",
-        ),
-        Field(
-            "updated_at",
-            INSTANT,
-            "When the link last changed.",
-            required_where="client_id IS NOT NULL",
-        ),
+        replace(_CREATED_AT, required_where="service_id IS NOT NULL OR client_id IS NOT NULL"),
+        replace(_UPDATED_AT, required_where="client_id IS NOT NULL"),
     ),
     key=("car_id", "service_id", "feature_id", "client_id"),
     foreign_keys=(

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so splitting it beats fusing a wide stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds jars of its own, and a class loader per session makes compiling slow.

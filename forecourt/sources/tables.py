@@ -40,21 +40,28 @@ def landed_path(folder: str, name: str) -> str:
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The source's tables by name. A store falls back on its own source for those it lacks."""
+    """The source's tables by name. For those it lacks, a store falls back on its own sources."""
     if isinstance(source, Mapping):
         return source
     store = Store(spark, source)
-    own_source = store.properties.get("source")
-    fallback = open_tables(spark, own_source) if own_source else LandedTables(spark, source)
-    return ChainMap(store, fallback)
+    upstream = store.properties.get("sources", [])
+    landed = LandedTables(spark, upstream[-1] if upstream else source)
+    return ChainMap(store, *(Store(spark, folder) for folder in upstream), landed)
 
 
-def source_property(store: Store, source: Source) -> dict[str, str]:
-    """The property by which a store of data tables remembers the folder that it was filled from."""
+def open_database(store: Store, source: Source) -> Tables:
+    """The tables that a job changes: the store's own, and the source's until it has them."""
+    return ChainMap(store, open_tables(store.spark, source))
+
+
+def source_property(store: Store, source: Source) -> dict[str, list[str]]:
+    """The property by which a store remembers the folders that it was filled from."""
     if isinstance(source, Mapping):
         return {}
     folder = str(SharedPath(store.spark, str(source)))
-    return {} if folder == str(SharedPath(store.spark, store.root)) else {"source": folder}
+    chain = [folder, *Store(store.spark, folder).properties.get("sources", [])]
+    own_folder = str(SharedPath(store.spark, store.root))
+    return {"sources": [folder for folder in chain if folder != own_folder]}
 
 
 def without_repeats(rows: DataFrame, table: Table) -> DataFrame:

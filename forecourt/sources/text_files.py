@@ -26,9 +26,9 @@ _CSV_OPTIONS = {
 _CSV_ESCAPES = (("\\", r"\134"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\000"))
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
     escaped = _replace_in_texts(rows, _CSV_ESCAPES)
-    escaped.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
+    escaped.write.options(**_CSV_OPTIONS).csv(folder, mode)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -38,8 +38,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return _replace_in_texts(escaped, [(escape, raw) for raw, escape in reversed(_CSV_ESCAPES)])
 
 
-def write_json(rows: DataFrame, folder: str) -> None:
-    rows.write.options(**_TIME_OPTIONS).json(folder, mode="overwrite")
+def write_json(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    rows.write.options(**_TIME_OPTIONS).json(folder, mode)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

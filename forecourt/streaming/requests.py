@@ -31,7 +31,9 @@ def stream_profile_prices(
     store = Store(spark, output_folder(spark, output_dir, "stream_profile_prices"))
     if "price_list" not in store:
         profiles = open_tables(spark, source)["car_profiles"]
-        store.commit({"price_list": profiles.selectExpr("car_id", "price", "updated_at", *_UNDECIDED)})
+        store.commit(
+            {"price_list": profiles.selectExpr("car_id", "price", "updated_at", *_UNDECIDED)}
+        )
 
     def merge(updates: DataFrame) -> dict[str, Change]:
         changes = updates.where("fault IS NULL AND price IS NOT NULL").select(

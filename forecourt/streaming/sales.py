@@ -22,7 +22,9 @@ def stream_monthly_sales(
     sales = read_stream(spark, source, "car_sales").select("id", "sold_at", "sale_price")
 
     def add_sales(new_sales: DataFrame) -> dict[str, Change]:
-        months = add_to_totals(store.get("live_monthly_sales"), totals_by_month(new_sales), ["month"])
+        months = add_to_totals(
+            store.get("live_monthly_sales"), totals_by_month(new_sales), ["month"]
+        )
         return {"live_monthly_sales": Upsert(months, ["month"])}
 
     run_into_store(first_arrivals(sales), store, "monthly_sales", add_sales, interval)
@@ -41,13 +43,17 @@ def stream_dealer_ranking(
     sales = read_stream(spark, source, "car_sales").select("id", "dealer_id", "sale_price")
 
     def add_sales(new_sales: DataFrame) -> dict[str, Change]:
-        amounts = [new_sales.selectExpr("dealer_id", "1 AS sold_cars", "sale_price AS total_revenue")]
+        amounts = [
+            new_sales.selectExpr("dealer_id", "1 AS sold_cars", "sale_price AS total_revenue")
+        ]
         if "dealer_totals" in store:
             amounts.append(store["dealer_totals"])
         totals = (
             union_all(amounts)
             .groupBy("dealer_id")
-            .agg(F.sum("sold_cars").alias("sold_cars"), total("total_revenue").alias("total_revenue"))
+            .agg(
+                F.sum("sold_cars").alias("sold_cars"), total("total_revenue").alias("total_revenue")
+            )
         )
         ranking = rank_by_revenue(dealers.join(totals, "dealer_id"))
         return {"dealer_totals": totals, "dealer_ranking": ranking}
@@ -88,6 +94,8 @@ def stream_sales_intake(
             "quarantined_sales": Upsert(screened.where("reason IS NOT NULL").union(losers), ["id"]),
         }
 
-    run_into_store(read_stream(spark, source, "car_sales"), store, "sales_intake", take_in, interval)
+    run_into_store(
+        read_stream(spark, source, "car_sales"), store, "sales_intake", take_in, interval
+    )
     accepted = store["accepted_sales"].selectExpr("id", "car_id", "'accepted' AS status")
     return accepted.union(store["quarantined_sales"].select("id", "car_id", "reason"))

@@ -146,12 +146,16 @@ class Database:
         in_order = sorted(requests, key=itemgetter("batch_id", "request_id"))
         for batch_id, members in groupby(in_order, itemgetter("batch_id")):
             before, outcomes[batch_id] = dict(self.tables), (None, None)
-            for request in sorted(members, key=lambda r: isinstance(screened[r["request_id"]], dict)):
+            for request in sorted(
+                members, key=lambda r: isinstance(screened[r["request_id"]], dict)
+            ):
                 values = screened[request["request_id"]]
                 try:
                     if isinstance(values, Refused):
                         raise values
-                    getattr(self, request["verb"])(DATA_TABLES[request["table_name"]], request, values)
+                    getattr(self, request["verb"])(
+                        DATA_TABLES[request["table_name"]], request, values
+                    )
                 except Refused as refusal:
                     self.tables, outcomes[batch_id] = before, (request["request_id"], str(refusal))
                     break
@@ -171,11 +175,15 @@ class Database:
             new = {**old, **values}
             if "updated_at" in old and old.get("kind", "media_types") == "media_types":
                 new["updated_at"] = request["requested_at"]
-            changed = {name for name in values if cut(old[name], table.field(name).max_length) != new[name]}
+            changed = {
+                name for name in values if cut(old[name], table.field(name).max_length) != new[name]
+            }
             self._check(table, new, changed)
             if "car_id" in changed and any(rows for _, _, rows in self._children(table, old)):
                 raise Refused("restricted")
-            self.tables[table.name] = [new if row == old else row for row in self.tables[table.name]]
+            self.tables[table.name] = [
+                new if row == old else row for row in self.tables[table.name]
+            ]
 
     def delete(self, table, request, values):
         self._remove(table, self._meant(table, request))
@@ -205,7 +213,9 @@ class Database:
         for child in DATA_TABLES.values():
             for key in child.foreign_keys:
                 if key.parent == table.name and key.kind == row.get("kind"):
-                    wanted = {ours: row[theirs] for ours, theirs in zip(key.columns, key.parent_columns)}
+                    wanted = {
+                        ours: row[theirs] for ours, theirs in zip(key.columns, key.parent_columns)
+                    }
                     yield child, key, self._find(child.name, wanted)
 
     def _meant(self, table, request):

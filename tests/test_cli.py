@@ -17,7 +17,8 @@ def test_the_help_lists_every_job():
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path, out):
     folder = land(tmp_path, car_sales=[sale(1, sold_at="2024-01-31T22:00")])
-    assert cli.main(["monthly_sales", folder, "--time-zone", "Europe/Moscow", "--save-result", out]) == 0
+    options = ["--time-zone", "Europe/Moscow", "--save-result", out]
+    assert cli.main(["monthly_sales", folder, *options]) == 0
     assert tuples(spark.read.parquet(out)) == [(at("2024-01-31T21:00"), 1, 100)]
 
 

@@ -66,7 +66,10 @@ def test_a_ratio_to_zero_is_null(spark):
         ),
         (
             INSTANT,
-            {"2026-01-01T05:30:00+05:30": at("2026-01-01"), "2026-01-01T00:00:00Z": at("2026-01-01")},
+            {
+                "2026-01-01T05:30:00+05:30": at("2026-01-01"),
+                "2026-01-01T00:00:00Z": at("2026-01-01"),
+            },
             ["2026-01-01T00:00:00", "2026-01-01T24:00:00Z", "2026-01-01T00:00:00.5Z"],
         ),
     ],
@@ -82,7 +85,11 @@ def test_a_payload_is_exactly_one_json_object(spark):
     expected = {
         " {} ": [],
         '{"a": null, "A": "1 \\" 2"}': [("a", None), ("A", '1 " 2')],
-        '{"a": 12345678.50, "b": -1e3, "c": true}': [("a", "12345678.50"), ("b", "-1e3"), ("c", "true")],
+        '{"a": 12345678.50, "b": -1e3, "c": true}': [
+            ("a", "12345678.50"),
+            ("b", "-1e3"),
+            ("c", "true"),
+        ],
         '{"note": "' + "\\n9" * 100_000 + '"}': [("note", "\n9" * 100_000)],
         **dict.fromkeys(broken),
     }
@@ -101,11 +108,19 @@ def test_dates_and_months_ignore_the_session_time_zone(spark):
 
     late = at("2024-01-31T22:00")
     assert evaluate(spark, month_start("x"), [late]) == {late: at("2024-01-01")}
-    assert evaluate(spark, month_start("x", "Europe/Moscow"), [late]) == {late: at("2024-01-31T21:00")}
+    assert evaluate(spark, month_start("x", "Europe/Moscow"), [late]) == {
+        late: at("2024-01-31T21:00")
+    }
 
 
 def test_spellings_of_one_name_share_a_plain_form(spark):
     spellings = [("Михаил", "Mikhail", " MIHAÍL"), ("Юрий", "Yuriy", "Jurij"), ("Максим", "Maxim")]
-    plain = evaluate(spark, plain_name("x"), [name for group in spellings for name in group] + ["- 1"])
-    assert [{plain[name] for name in group} for group in spellings] == [{"mihail"}, {"iurii"}, {"maksim"}]
+    plain = evaluate(
+        spark, plain_name("x"), [name for group in spellings for name in group] + ["- 1"]
+    )
+    assert [{plain[name] for name in group} for group in spellings] == [
+        {"mihail"},
+        {"iurii"},
+        {"maksim"},
+    ]
     assert plain["- 1"] is None

@@ -2,8 +2,9 @@ import re
 from collections import Counter
 
 from forecourt.plans import matching
+from forecourt.sources.store import Store
 from tests.support.graphs import groups_of
-from tests.support.tables import bag, land, landed, tuples
+from tests.support.tables import at, bag, land, landed, tuples
 
 
 def test_client_contact_groups(spark, folder):
@@ -26,7 +27,9 @@ def test_client_car_circles(spark, folder):
     links = [(client, car) for client, car in links if client in clients and car in cars]
     circles = groups_of(links + [(client, None) for client in clients])
     car_counts = Counter({car: circles[client][0] for client, car in links}.values())
-    expected = Counter((client, *circle, car_counts[circle[0]]) for client, circle in circles.items())
+    expected = Counter(
+        (client, *circle, car_counts[circle[0]]) for client, circle in circles.items()
+    )
     assert bag(matching.client_car_circles(spark, folder)) == expected
 
 
@@ -61,7 +64,9 @@ def test_one_person_is_found_and_relatives_and_namesakes_stay_apart(spark, tmp_p
     columns = ("firstname", "lastname", "phone", "email")
     folder = land(
         tmp_path,
-        client_records=[{"id": n, **dict(zip(columns, row[1:]))} for n, row in enumerate(people, 1)],
+        client_records=[
+            {"id": n, **dict(zip(columns, row[1:]))} for n, row in enumerate(people, 1)
+        ],
         car_links=[{"car_id": 7, "client_id": client} for client in (4, 5, 6)],
     )
     rows = sorted(tuples(matching.match_duplicate_clients(spark, folder)))
@@ -71,6 +76,33 @@ def test_one_person_is_found_and_relatives_and_namesakes_stay_apart(spark, tmp_p
 
 def test_matching_keeps_every_client(spark, folder):
     rows = tuples(matching.match_duplicate_clients(spark, folder))
-    assert sorted(row[0] for row in rows) == sorted(row["id"] for row in landed(folder, "client_records"))
+    assert sorted(row[0] for row in rows) == sorted(
+        row["id"] for row in landed(folder, "client_records")
+    )
     sizes = Counter(person for _, person, _ in rows)
     assert all(person <= client and count == sizes[person] for client, person, count in rows)
+
+
+def test_merging_moves_everything_to_the_surviving_car(spark, awkward, out):
+    survivors = {
+        car: kept for car, kept, _ in tuples(matching.duplicate_car_groups(spark, awkward))
+    }
+    merged_away = {car for car, kept in survivors.items() if car != kept}
+    report = dict(tuples(matching.merge_duplicate_cars(spark, awkward, out)))
+    store = Store(spark, out)
+
+    assert report.pop("cars") == len(merged_away) > 0
+    assert bag(store["cars"]) == bag(
+        [car for car in landed(awkward, "cars") if car["id"] not in merged_away]
+    )
+    assert matching.duplicate_car_groups(spark, out).isEmpty()
+    for name, affected in report.items():
+        rows = landed(awkward, name)
+        assert affected == sum(row["car_id"] in merged_away for row in rows)
+        moved = [{**row, "car_id": survivors.get(row["car_id"], row["car_id"])} for row in rows]
+        if name == "car_profiles":
+            moved.sort(key=lambda row: row["updated_at"] or at("1970-01-01"))
+            newest = {row["car_id"]: row["updated_at"] for row in moved}
+            assert bag(store[name].select("car_id", "updated_at")) == Counter(newest.items())
+        else:
+            assert set(tuples(store[name])) == set(tuples(moved))

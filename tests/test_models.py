@@ -41,8 +41,14 @@ def test_sale_prices_beat_the_model_median(spark, sample, out):
     assert bag(models.score_sale_price(spark, sample, out)) == bag(rows)
 
     doubled = f"IF(sold_at >= {CUTOFF}, sale_price * 2, sale_price)"
-    other = records(models.predict_sale_price(spark, with_changed(spark, sample, "car_sales", "sale_price", doubled)))
-    assert by_key(other, "sale_id", "predicted_price") == pytest.approx(by_key(rows, "sale_id", "predicted_price"))
+    other = records(
+        models.predict_sale_price(
+            spark, with_changed(spark, sample, "car_sales", "sale_price", doubled)
+        )
+    )
+    assert by_key(other, "sale_id", "predicted_price") == pytest.approx(
+        by_key(rows, "sale_id", "predicted_price")
+    )
 
 
 def test_quick_sales_are_ranked_above_slow_ones(spark, sample, out):
@@ -60,23 +66,31 @@ def test_quick_sales_are_ranked_above_slow_ones(spark, sample, out):
     assert np.greater.outer(scores[True], scores[False]).mean() >= 0.62
     assert bag(models.score_quick_sale(spark, sample, out)) == bag(rows)
 
-    unsold = with_changed(spark, sample, "car_sales", "sold_at", f"IF(sold_at < {CUTOFF}, sold_at, NULL)")
+    unsold = with_changed(
+        spark, sample, "car_sales", "sold_at", f"IF(sold_at < {CUTOFF}, sold_at, NULL)"
+    )
     other = records(models.predict_quick_sale(spark, unsold))
-    assert by_key(other, "car_id", "probability") == pytest.approx(by_key(rows, "car_id", "probability"))
+    assert by_key(other, "car_id", "probability") == pytest.approx(
+        by_key(rows, "car_id", "probability")
+    )
 
 
 def test_body_types_beat_the_commonest_of_the_model(spark, sample, out):
     sql = f"""WITH labelled AS (SELECT * FROM car_profiles WHERE bodywork IN {BODY_TYPES}),
         early AS (SELECT * FROM labelled WHERE created_at < '2025-01-01')
         SELECT avg((bodywork = coalesce(
-            (SELECT mode(bodywork) FROM early WHERE model = l.model), (SELECT mode(bodywork) FROM early)
+            (SELECT mode(bodywork) FROM early WHERE model = l.model),
+            (SELECT mode(bodywork) FROM early)
         ))::INTEGER) FROM labelled l ANTI JOIN early USING (car_id)"""
     ((simple_accuracy,),) = tuples(duck(sample, sql))
     rows = tuples(models.impute_bodywork(spark, sample, out))
-    assert mean(stored == guess for _, stored, guess in rows if stored in BODY_TYPES) >= simple_accuracy
+    accuracy = mean(stored == guess for _, stored, guess in rows if stored in BODY_TYPES)
+    assert accuracy >= simple_accuracy
 
     relabelled = f"IF(created_at < {CUTOFF}, bodywork, 'wagon')"
-    other = models.impute_bodywork(spark, with_changed(spark, sample, "car_profiles", "bodywork", relabelled))
+    other = models.impute_bodywork(
+        spark, with_changed(spark, sample, "car_profiles", "bodywork", relabelled)
+    )
     assert bag(other.drop("bodywork")) == Counter((car, guess) for car, _, guess in rows)
 
 
@@ -86,7 +100,9 @@ def test_suggestions_are_new_to_the_car_and_rival_the_most_popular(spark, large_
     history, later = defaultdict(set), defaultdict(set)
     for car, service, early in tuples(duck(large_sample, sql)):
         (history if early else later)[car].add(service)
-    popular = [name for name, _ in Counter(s for had in history.values() for s in had).most_common()]
+    popular = [
+        name for name, _ in Counter(s for had in history.values() for s in had).most_common()
+    ]
 
     rows, offers = records(models.recommend_services(spark, large_sample, out)), defaultdict(list)
     for row in sorted(rows, key=lambda row: row["suggestion_rank"]):
@@ -112,9 +128,13 @@ def test_forecasts_beat_repeating_last_year(spark, large_sample):
     assert Counter(row[0] for row in rows) == dict.fromkeys(known, 12)
     assert all(actual == sold[model, month] for model, month, actual, _ in rows)
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
-    assert error <= 0.95 * sum(abs(n - sold[model, month.replace(year=2024)]) for model, month, n, _ in rows)
+    assert error <= 0.95 * sum(
+        abs(n - sold[model, month.replace(year=2024)]) for model, month, n, _ in rows
+    )
 
-    unsold = with_changed(spark, large_sample, "car_sales", "sold_at", f"IF(sold_at < {CUTOFF}, sold_at, NULL)")
+    unsold = with_changed(
+        spark, large_sample, "car_sales", "sold_at", f"IF(sold_at < {CUTOFF}, sold_at, NULL)"
+    )
     other = {row[:2]: row[3] for row in tuples(models.forecast_model_sales(spark, unsold))}
     assert other == pytest.approx({row[:2]: row[3] for row in rows})
 
@@ -126,11 +146,15 @@ def test_segments_explain_most_of_the_variance(spark, sample, out):
     rows = tuples(models.client_segments(spark, sample, out))
     assert Counter(row[:4] for row in rows) == bag(duck(sample, sql))
 
-    points = np.array([(days, math.log(count), math.log(spent)) for _, days, count, spent, _ in rows])
+    points = np.array(
+        [(days, math.log(count), math.log(spent)) for _, days, count, spent, _ in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row[4] for row in rows])
     assert set(segments) == set(range(5))
-    spread = sum(((points[segments == n] - points[segments == n].mean(axis=0)) ** 2).sum() for n in range(5))
+    spread = sum(
+        ((points[segments == n] - points[segments == n].mean(axis=0)) ** 2).sum() for n in range(5)
+    )
     assert spread <= 0.4 * (points**2).sum()
     assert bag(models.score_segments(spark, sample, out)) == Counter(rows)
 
@@ -155,7 +179,9 @@ def test_awkward_rows_get_sane_predictions(spark, awkward, job):
 def test_a_single_training_row_is_enough(spark, tmp_path, job):
     folder = land(
         tmp_path,
-        car_profiles=[{"car_id": n, "model": "Alpha", "created_at": at(f"202{n}-02-01")} for n in (4, 5)],
+        car_profiles=[
+            {"car_id": n, "model": "Alpha", "created_at": at(f"202{n}-02-01")} for n in (4, 5)
+        ],
         car_sales=[sale(n, sold_at=f"202{n}-03-01") for n in (4, 5)],
         client_records=[{"id": 1}],
         lookups=[{"id": 1, "kind": "services"}],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import ordered
 from forecourt.operators.claims import losing_claimants
 from forecourt.operators.components import connected_groups
-from forecourt.operators.frames import splittable
+from forecourt.operators.frames import matching, splittable
 from forecourt.operators.itemsets import frequent_itemsets
 from tests.support.graphs import groups_of
 from tests.support.tables import bag, physical_plan, settings, tuples
@@ -35,7 +35,7 @@ def test_a_scan_equals_plain_windows_and_splits_the_hot_key(skewed, as_on_a_clus
     order, key, value = ["key", "id"], ["key"], F.col("value")
     sliced = ordered.slice_in_order(skewed, order)
     scanned = ordered.scan(
-        sliced,
+        skewed,
         order,
         overall=ordered.position(),
         so_far=ordered.running_sum(value, key),
@@ -52,7 +52,7 @@ def test_a_scan_equals_plain_windows_and_splits_the_hot_key(skewed, as_on_a_clus
         F.last("sparse", True).over(group.rowsBetween(Window.unboundedPreceding, -1)),
         F.lead(value).over(group),
     )
-    assert bag(scanned.drop(ordered.SLICE)) == bag(expected)
+    assert bag(scanned) == bag(expected)
     assert max(bag(sliced.select(ordered.SLICE)).values()) < 2000
 
 
@@ -66,6 +66,7 @@ def test_a_join_to_a_summary_splits_the_hot_key(spark, skewed, as_on_a_cluster):
     with settings(spark, tiny_partitions):
         assert "skew=true" not in physical_plan(skewed.join(summary, "key", "left"))
         assert "skew=true" in physical_plan(skewed.join(splittable(summary), "key", "left"))
+        assert "skew=true" in physical_plan(matching(skewed, skewed.select("key")))
 
 
 @pytest.mark.parametrize("max_task_edges", [0, 10_000])
@@ -86,7 +87,9 @@ def test_claims_are_served_in_order_and_losers_block_nobody(spark):
     random = Random(4)
     wants = {claimant: {claimant, claimant + 1} for claimant in range(300)}
     for claimant in range(300, 700):
-        wants[claimant] = set(random.sample(range(290, 900), 3)) | ({-1} if claimant % 3 == 0 else set())
+        wants[claimant] = set(random.sample(range(290, 900), 3)) | (
+            {-1} if claimant % 3 == 0 else set()
+        )
     taken, expected = set(), set()
     for claimant, resources in wants.items():
         if taken & resources:
@@ -101,10 +104,14 @@ def test_claims_are_served_in_order_and_losers_block_nobody(spark):
 
 def test_frequent_itemsets_equal_counting_every_subset(spark):
     random = Random(5)
-    baskets = [(sorted(random.sample(range(12), random.randint(1, 9))), n % 3 + 1) for n in range(80)]
+    baskets = [
+        (sorted(random.sample(range(12), random.randint(1, 9))), n % 3 + 1) for n in range(80)
+    ]
     supports = Counter()
     for items, weight in baskets:
-        supports.update({subset: weight for size in (1, 2, 3) for subset in combinations(items, size)})
+        supports.update(
+            {subset: weight for size in (1, 2, 3) for subset in combinations(items, size)}
+        )
 
     found = frequent_itemsets(frame(spark, baskets, "items", "weight"), min_support=20, max_size=3)
     assert dict(tuples(found)) == {subset: n for subset, n in supports.items() if n >= 20}

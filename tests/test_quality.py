@@ -61,7 +61,11 @@ def test_a_stopped_load_publishes_nothing_and_the_next_passes_the_audit(
         quality.load_validated_database(spark, awkward, out)
     assert not Store(spark, out)
 
-    loaded = {row[0]: row[1] for row in tuples(quality.load_validated_database(spark, awkward, out))}
+    loaded = {
+        row[0]: row[1] for row in tuples(quality.load_validated_database(spark, awkward, out))
+    }
     assert loaded.keys() == DATA_TABLES.keys() and all(loaded.values())
     assert audit_passes(spark, out)
-    assert sum(row[1] for row in tuples(reports.cars_by_model(spark, out))) == loaded["car_profiles"]
+    assert sum(row[1] for row in tuples(reports.cars_by_model(spark, out))) == loaded[
+        "car_profiles"
+    ]

@@ -1,5 +1,3 @@
-import pytest
-
 from forecourt.plans.quality import load_validated_database
 from forecourt.plans.quality.audit import audit_passes
 from forecourt.plans.replay import replay_write_requests
@@ -16,7 +14,8 @@ def replay_and_compare(spark, folder, out) -> list:
     database = Database(folder)
     expected = database.replay(requests_in(folder))
     report = records(replay_write_requests(spark, folder, out))
-    assert {row["batch_id"]: (row["failed_request_id"], row["reason"]) for row in report} == expected
+    outcomes = {row["batch_id"]: (row["failed_request_id"], row["reason"]) for row in report}
+    assert outcomes == expected
     tables = open_tables(spark, out)
     for name in DATA_TABLES:
         assert bag(tables[name]) == bag(database.tables[name]), name
@@ -49,7 +48,14 @@ def test_sample_tables(spark, sample, out):
 
 
 def test_awkward_tables(spark, awkward, out, as_on_a_cluster):
-    reasons = {"unsupported", "id_supplied", "invalid", "unknown_reference", "duplicate", "restricted"}
+    reasons = {
+        "unsupported",
+        "id_supplied",
+        "invalid",
+        "unknown_reference",
+        "duplicate",
+        "restricted",
+    }
     assert set(replay_and_compare(spark, awkward, out)) == {None, *reasons}
 
 

@@ -27,7 +27,12 @@ def test_a_mean_is_not_rounded_twice(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("prices", "above"),
-    [([10, 20, 30], ["30.00"]), ([5, 5], []), (["-0.01", "0"], ["0.00"]), ([1, 3, 3], ["3.00"] * 2)],
+    [
+        ([10, 20, 30], ["30.00"]),
+        ([5, 5], []),
+        (["-0.01", "0"], ["0.00"]),
+        ([1, 3, 3], ["3.00"] * 2),
+    ],
 )
 def test_only_prices_strictly_above_the_exact_mean_are_listed(spark, tmp_path, prices, above):
     rows = records(reports.model_prices_above_average(spark, land(tmp_path, **priced(*prices))))
@@ -41,7 +46,8 @@ def test_tied_dealers_share_a_rank_and_those_without_revenue_have_none(spark, tm
         dealers=[{"dealer_id": dealer} for dealer in revenues],
         car_sales=[sale(dealer, price, dealer_id=dealer) for dealer, price in revenues.items()],
     )
-    assert column(records(reports.dealer_revenue_rank(spark, folder)), "revenue_rank") == list("113")
+    ranking = records(reports.dealer_revenue_rank(spark, folder))
+    assert column(ranking, "revenue_rank") == ["1", "1", "3"]
     assert reports.dealer_sales(spark, folder).count() == 4
 
 

@@ -1,0 +1,101 @@
+from decimal import Decimal
+
+import pyarrow as pa
+import pytest
+
+from forecourt.plans.writes.statements import Database, IntegrityError
+from forecourt.sources.store import Store
+from tests.support.tables import NEW_YEAR, at, cars, land, pts, records, tuples, vin
+
+EARLIER = {"created_at": at("2020-01-01"), "updated_at": at("2020-01-01")}
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda *dicts: spark.createDataFrame(pa.Table.from_pylist(list(dicts)))
+
+
+@pytest.fixture
+def database(spark, out):
+    land(
+        out,
+        cars=cars(1, 2, 3),
+        car_profiles=[
+            {"car_id": n, "price": Decimal(5), "color": "red", **EARLIER} for n in (1, 2)
+        ],
+        lookups=[{"id": 1, "kind": "media_types", "name": "photo", **EARLIER}],
+        media=[
+            {"id": n, "media_type_id": 1, "car_id": 3, "storage_key": "k", **EARLIER}
+            for n in (1, 2)
+        ],
+        photo_albums=[{"id": 1, "name": "Front", "car_id": 3}],
+        album_media=[{"album_id": 1, "car_id": 3, "media_id": 1}],
+    )
+    return Database(spark, out)
+
+
+def test_a_new_database_fills_in_ids_types_and_defaults(spark, out, rows):
+    database = Database.create(spark, out)
+    assert tuples(database.insert("cars", rows({"vin": f"{vin(7)} ", "pts": pts(7)}))) == [
+        (1, vin(7), pts(7))
+    ]
+
+    (profile,) = records(
+        database.insert("car_profiles", rows({"car_id": 1, "price": "1.005"}), NEW_YEAR)
+    )
+    assert (profile["price"], profile["model"], profile["created_at"]) == (
+        Decimal("1.01"),
+        None,
+        NEW_YEAR,
+    )
+
+    entries = rows({"kind": "media_types", "name": "x"}, {"kind": "services", "name": "x"})
+    database.insert("lookups", entries, NEW_YEAR)
+    assert sorted(tuples(database.tables["lookups"].select("id", "updated_at"))) == [
+        (1, NEW_YEAR),
+        (2, None),
+    ]
+    with pytest.raises(FileExistsError):
+        Database.create(spark, out)
+
+
+@pytest.mark.parametrize(
+    ("statement", "table_name", "given", "message"),
+    [
+        ("insert", "cars", [{"vin": vin(n), "pts": pts(n + 5)} for n in (1, 9)], "unique"),
+        ("insert", "car_profiles", [{"car_id": 1, "price": 1}], "'key'"),
+        ("insert", "car_profiles", [{"car_id": 9, "price": 1}], "reference"),
+        ("insert", "car_profiles", [{"car_id": 3, "price": 10**10}], "unreadable:price"),
+        ("insert", "album_media", [{"album_id": 1, "car_id": 2, "media_id": 2}], "reference"),
+        ("update", "cars", [{"id": 1, "vin": vin(2)}], "unique"),
+        ("update", "car_profiles", [{"car_id": 1, "price": -1}], "sign"),
+        ("update", "media", [{"id": 1, "car_id": 2}], "Album entries"),
+        ("delete", "cars", [{"id": 2}, {"id": 3}], "car_profiles"),
+    ],
+)
+def test_one_bad_row_refuses_the_statement(
+    spark, database, out, rows, statement, table_name, given, message
+):
+    with pytest.raises(IntegrityError, match=message) as refusal:
+        getattr(database, statement)(table_name, rows(*given))
+    assert not refusal.value.rows.isEmpty()
+    assert Store(spark, out).version == 0
+
+
+def test_an_update_can_set_null_and_stamps_only_its_rows(database, rows):
+    changes = rows(
+        {"car_id": 1, "color": None, **EARLIER}, {"car_id": 9, "color": "blue", **EARLIER}
+    )
+    database.update("car_profiles", changes, NEW_YEAR)
+    after = sorted(tuples(database.tables["car_profiles"].select("car_id", "color", "updated_at")))
+    assert after == [(1, None, NEW_YEAR), (2, "red", EARLIER["updated_at"])]
+
+
+def test_a_delete_cascades_and_its_id_is_not_reused(database, rows):
+    database.update("media", rows({"id": 2, "car_id": 1}))
+    database.delete("cars", rows({"id": 3}))
+    left = [database.tables[name].count() for name in ("media", "photo_albums", "album_media")]
+    assert left == [1, 0, 0]
+    assert records(database.insert("cars", rows({"vin": vin(3), "pts": pts(3)})))[0]["id"] == 4
+    with pytest.raises(ValueError, match="generated"):
+        database.insert("cars", rows(*cars(9)))

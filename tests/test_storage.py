@@ -37,7 +37,11 @@ def test_tables_by_car_are_pruned_and_join_without_a_shuffle(spark, awkward, out
 
 
 def test_rewriting_a_month_leaves_the_others(spark, tmp_path, out):
-    first = [sale(1, sold_at="2025-01-31T23:59"), sale(2, sold_at="2025-02-01"), sale(3, sold_at=None)]
+    first = [
+        sale(1, sold_at="2025-01-31T23:59"),
+        sale(2, sold_at="2025-02-01"),
+        sale(3, sold_at=None),
+    ]
     storage.write_sales_by_month(spark, land(tmp_path / "all", car_sales=first), out)
     january = set(Path(out, "sales_by_month", "sale_month=2025-01-01").iterdir())
 
@@ -57,8 +61,11 @@ def test_a_range_reads_only_its_months(spark, tmp_path, out):
 
 
 def test_a_refresh_writes_only_months_with_new_sales_and_only_once(spark, tmp_path, out):
-    folder = land(tmp_path, car_sales=[sale(month, sold_at=f"2025-0{month}-09") for month in (1, 2, 3)])
-    assert {row[-1] for row in tuples(storage.refresh_monthly_sales(spark, folder, out))} == {"kept"}
+    folder = land(
+        tmp_path, car_sales=[sale(month, sold_at=f"2025-0{month}-09") for month in (1, 2, 3)]
+    )
+    first_report = tuples(storage.refresh_monthly_sales(spark, folder, out))
+    assert {row[-1] for row in first_report} == {"kept"}
 
     late = [sale(4, sold_at="2025-02-01"), sale(5, sold_at=None)]
     land(folder, car_sales=[{**row, "recorded_at": at("2026-01-05")} for row in late * 2])

@@ -28,7 +28,9 @@ def forget_last_commit(out):
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_shuffled_instalments_and_a_repeated_batch(spark, tmp_path, out, name):
     tables = awkward_tables(seed=3)
-    folder = land(tmp_path, **{table: rows for table, rows in tables.items() if table not in STREAMED})
+    folder = land(
+        tmp_path, **{table: rows for table, rows in tables.items() if table not in STREAMED}
+    )
     for instalment in range(2):
         land(folder, **{table: tables[table][instalment::2] for table in STREAMED})
         result = bag(JOBS[name](spark, folder, out))
@@ -46,7 +48,8 @@ def test_a_stop_before_publishing_loses_no_sale(spark, tmp_path, out, monkeypatc
         streaming.stream_monthly_sales(spark, folder, out)
 
     land(folder, car_sales=[sale(2), sale(3)])
-    assert [row[1:] for row in tuples(streaming.stream_monthly_sales(spark, folder, out))] == [(3, 300)]
+    report = streaming.stream_monthly_sales(spark, folder, out)
+    assert tuples(report.drop("month")) == [(3, 300)]
 
 
 def test_a_late_lower_id_pushes_an_accepted_sale_into_the_quarantine(spark, tmp_path, out):
@@ -60,7 +63,9 @@ def test_a_late_lower_id_pushes_an_accepted_sale_into_the_quarantine(spark, tmp_
 
 def test_bad_price_updates_are_quarantined(spark, tmp_path, out):
     payloads = ["{", {"price": "-1"}, {"price": "n/a"}, {"price": None}, {"color": "red"}]
-    updates = [request(n, "update", "car_profiles", body, car_id=1) for n, body in enumerate(payloads)]
+    updates = [
+        request(n, "update", "car_profiles", body, car_id=1) for n, body in enumerate(payloads)
+    ]
     streaming.stream_profile_prices(spark, land(tmp_path, write_requests=updates * 2), out)
     quarantine = Store(spark, out)["quarantined_price_updates"].select("request_id", "fault")
     faults = ["broken_payload", "sign:price", "unreadable:price", "required:price"]

@@ -93,7 +93,8 @@ def test_append_sales_batches(spark, folder, out):
     last_id = max((row["id"] for row in tables["car_sales"]), default=0)
     after = Store(spark, out)["car_sales"]
     assert bag(after.where(f"id <= {last_id}")) == bag(tables["car_sales"])
-    assert bag(after.where(f"id > {last_id}").dropDuplicates(["id"]).drop("id", "recorded_at")) == bag(added)
+    one_per_new_id = after.where(f"id > {last_id}").dropDuplicates(["id"])
+    assert bag(one_per_new_id.drop("id", "recorded_at")) == bag(added)
 
 
 @pytest.mark.parametrize(
@@ -122,9 +123,14 @@ def test_deletes_leave_the_tables_of_a_run_one_by_one(spark, awkward, out, job,
 def test_the_refusal_log_names_the_cars_that_block_a_batch(spark, tmp_path, out):
     deletes = [request(car, "delete", "cars", car_id=car, batch_id=1) for car in (1, 2)]
     held = {"car_profiles": [{"car_id": 2}], "car_sales": [sale(2)]}
-    writes.delete_cars_cascade(spark, land(tmp_path, cars=cars(1, 2), write_requests=deletes, **held), out)
+    writes.delete_cars_cascade(
+        spark, land(tmp_path, cars=cars(1, 2), write_requests=deletes, **held), out
+    )
     refused = Store(spark, out)[REFUSED].select("car_id", "reason", "fault")
-    assert sorted(tuples(refused)) == [(1, "batch_refused", None), (2, "restricted", "car_profiles,car_sales")]
+    assert sorted(tuples(refused)) == [
+        (1, "batch_refused", None),
+        (2, "restricted", "car_profiles,car_sales"),
+    ]
 
 
 def test_stamps_change_only_the_stamped_rows(spark, awkward, out):
@@ -139,7 +145,12 @@ def test_stamps_change_only_the_stamped_rows(spark, awkward, out):
 
 @pytest.mark.parametrize(
     "job",
-    [writes.register_clients, writes.update_profiles, writes.upsert_profiles, writes.merge_dealer_links],
+    [
+        writes.register_clients,
+        writes.update_profiles,
+        writes.upsert_profiles,
+        writes.merge_dealer_links,
+    ],
 )
 def test_a_stop_before_publishing_and_a_rerun_change_nothing(spark, awkward, out, job, monkeypatch):
     def stop(*_):
@@ -157,14 +168,24 @@ def test_a_stop_before_publishing_and_a_rerun_change_nothing(spark, awkward, out
 
 
 def test_jobs_take_turns_on_one_store_and_never_reuse_an_id(spark, tmp_path, out):
-    folder = land(tmp_path, cars=cars(1, 2, 3), write_requests=[request(1, "delete", "cars", car_id=3)])
+    folder = land(
+        tmp_path, cars=cars(1, 2, 3), write_requests=[request(1, "delete", "cars", car_id=3)]
+    )
     writes.delete_cars_cascade(spark, folder, out)
 
     land(folder, write_requests=[new_car(2, 1, 1), new_car(3, 3, 3)])
-    assert sorted(tuples(writes.assign_identity_ids(spark, folder, out))) == [(2, "cars", 4), (3, "cars", 5)]
+    assert sorted(tuples(writes.assign_identity_ids(spark, folder, out))) == [
+        (2, "cars", 4),
+        (3, "cars", 5),
+    ]
 
     land(folder, write_requests=[new_car(4, 9, 9)])
     writes.register_cars(spark, folder, out)
     store = Store(spark, out)
-    assert {car["id"]: car["vin"] for car in records(store["cars"])} == {1: vin(1), 2: vin(2), 5: vin(3), 6: vin(9)}
+    assert {car["id"]: car["vin"] for car in records(store["cars"])} == {
+        1: vin(1),
+        2: vin(2),
+        5: vin(3),
+        6: vin(9),
+    }
     assert store.folders("cars")[0] == Store(spark, out, version=1).folders("cars")[0]

@@ -30,27 +30,13 @@ _SPELLINGS = {
     **_VARIANTS,
 }
 
-# Shorter names differ from other real names by a single letter too often.
-MIN_LETTERS_FOR_SLIP = 4
-
 
 def plain_name(name: Column | str) -> Column:
-    """The name's letters in lower case, Cyrillic and accents spelled out; null if it has none."""
+    """The name's letters in lower case, with Cyrillic and accented ones spelled in plain Latin."""
     letters = F.regexp_replace(F.lower(name), r"\P{L}", "")
     for letter, spelling in _SPELLINGS.items():
         if len(spelling) != 1:
             letters = F.replace(letters, F.lit(letter), F.lit(spelling))
     single = {letter: spelling for letter, spelling in _SPELLINGS.items() if len(spelling) == 1}
     letters = F.translate(letters, "".join(single), "".join(single.values()))
-    return F.nullif(F.replace(letters, F.lit("kh"), F.lit("h")), F.lit(""))
-
-
-def with_one_letter_less(name: Column, spare_ends: bool = False) -> Column:
-    """An array of the name with each letter left out in turn, optionally not the outer two.
-
-    Names that differ by one missing, wrong or swapped letter meet in one of these forms.
-    """
-    margin = int(spare_ends)
-    places = F.sequence(F.lit(1 + margin), F.length(name) - margin)
-    forms = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, F.lit(1)))
-    return F.when(F.length(name) >= MIN_LETTERS_FOR_SLIP, forms).otherwise(F.array())
+    return F.replace(letters, F.lit("kh"), F.lit("h"))

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.names import plain_name, with_one_letter_less
+from forecourt.functions.names import plain_name
 from forecourt.operators.components import connected_groups, with_loners
 from forecourt.operators.frames import splittable
 from forecourt.plans.matching.contacts import usable_email, usable_phone
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Source, Tables, client_ids, open_tables
 
+# Shorter names too often differ from another real name by a single letter.
+MIN_LETTERS_FOR_SLIP = 4
+
 
 def match_duplicate_clients(spark: SparkSession, source: Source) -> DataFrame:
     """Give every client record a ``person_id``: the lowest id among the records of that person.
@@ -23,13 +26,13 @@ def match_duplicate_clients(spark: SparkSession, source: Source) -> DataFrame:
     connect, so a phone that a whole company shares costs no more than any other.
     """
     tables = open_tables(spark, source)
-    names = tables["client_records"].select(
-        F.col("id").alias("member"),
-        plain_name("firstname").alias("given"),
-        plain_name("lastname").alias("family"),
+    suspects = materialize(
+        _shared_traces(tables)
+        .join(tables["client_records"], F.col("member") == F.col("id"))
+        .withColumns({"given": plain_name("firstname"), "family": plain_name("lastname")})
+        .select("member", "trace", "given", "family")
     )
-    suspects = materialize(_shared_traces(tables).join(names, "member"))
-    holdings = suspects.select("member", "trace", F.explode(_name_forms()).alias("name"))
+    holdings = _name_forms(suspects.where("given != '' AND family != ''"))
     people = with_loners(connected_groups(holdings), client_ids(tables))
     return people.toDF("client_id", "person_id", "record_count")
 
@@ -41,23 +44,33 @@ def _shared_traces(tables: Tables) -> DataFrame:
         "id", F.explode(F.array(usable_email(), usable_phone(dialled)))
     )
     cars = tables["car_links"].select("client_id", F.col("car_id").cast("string"))
-    traces = contacts.union(cars).toDF("member", "trace").dropna().distinct()
+    traces = materialize(contacts.union(cars).toDF("member", "trace").dropna().distinct())
     shared = traces.groupBy("trace").count().where("count > 1")
     return traces.join(splittable(shared), "trace", "left_semi")
 
 
-def _name_forms() -> Column:
-    """The full name as it is and with one letter less, its two parts in alphabetical order."""
-    given, family = F.col("given"), F.col("family")
+def _name_forms(suspects: DataFrame) -> DataFrame:
+    """Each full ``name`` as it is and with each letter left out in turn, its two parts sorted.
+
+    Names that differ by one missing, wrong or swapped letter meet in one of these forms.
+    """
 
-    def full_name(one: Column, other: Column) -> Column:
-        return F.concat_ws(" ", F.least(one, other), F.greatest(one, other))
+    def without_letter(part: str, place: Column, spared_at_ends: int) -> Column:
+        may_slip = (F.length(part) >= MIN_LETTERS_FOR_SLIP) & place.between(
+            1 + spared_at_ends, F.length(part) - spared_at_ends
+        )
+        return F.when(may_slip, F.overlay(part, F.lit(""), place, 1)).otherwise(F.col(part))
 
-    forms = F.concat(
-        F.array(full_name(given, family)),
-        F.transform(with_one_letter_less(family), lambda form: full_name(given, form)),
-        F.transform(
-            with_one_letter_less(given, spare_ends=True), lambda form: full_name(form, family)
-        ),
+    # Negative places are in the given name, positive ones in the family name, and 0 in neither.
+    places = F.explode(F.sequence(-F.length("given"), F.length("family")))
+    return (
+        suspects.withColumn("place", places)
+        .withColumns(
+            {
+                "given": without_letter("given", -F.col("place"), spared_at_ends=1),
+                "family": without_letter("family", F.col("place"), spared_at_ends=0),
+            }
+        )
+        .withColumn("name", F.expr("least(given, family) || ' ' || greatest(given, family)"))
+        .select("member", "trace", "name")
     )
-    return F.when(given.isNotNull() & family.isNotNull(), F.array_distinct(forms))

@@ -1,6 +1,8 @@
 """Reading landed tables as streams, and running a stream into a store exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,15 +85,23 @@ def run_query(
 ) -> None:
     """Run until all that has arrived is done or, with an ``interval``, until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are set only for that time."""
+    with _starting:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

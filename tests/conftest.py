@@ -5,7 +5,7 @@ import pytest
 
 from forecourt.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import land, settings
+from tests.support.tables import AS_ON_A_CLUSTER, land, settings
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tiny tables never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -64,13 +66,5 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small tables like large ones: several partitions, and no automatic broadcast."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-        },
-    ):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -17,6 +17,13 @@ from forecourt.schema.tables import LANDED_TABLES
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 
+# Plans small tables like large ones: several partitions, and no automatic broadcast.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

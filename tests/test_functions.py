@@ -123,4 +123,4 @@ def test_spellings_of_one_name_share_a_plain_form(spark):
         {"iurii"},
         {"maksim"},
     ]
-    assert plain["- 1"] is None
+    assert plain["- 1"] == ""

@@ -1,6 +1,6 @@
 from forecourt.plans.quality import load_validated_database
 from forecourt.plans.quality.audit import audit_passes
-from forecourt.plans.replay import replay_write_requests
+from forecourt.plans.replay import replay_write_requests, settle
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.sources.store import Store
 from forecourt.sources.tables import open_tables
@@ -82,7 +82,8 @@ def test_requests_see_what_went_before_them(spark, tmp_path, out):
         ([update("lookups", {"name": "photo"}, lookup_id=2)], None),
         ([update("lookups", {"name": "photo"}, lookup_id=3)], "duplicate"),
         ([update("lookups", {"name": "video"}, lookup_id=3)], None),
-        *[([insert("cars_dealers", **link)], None), ([delete("cars_dealers", **link)], None)] * 40,
+        ([insert("cars_dealers", **link)] * 2, "duplicate"),
+        ([insert("cars_dealers", **link)], None),
     ]
     folder = land(
         tmp_path,
@@ -101,6 +102,38 @@ def test_requests_see_what_went_before_them(spark, tmp_path, out):
     assert replay_and_compare(spark, folder, out) == [reason for _, reason in story]
 
 
+def test_long_runs_on_one_row_settle_in_a_few_passes(spark, tmp_path, out, caplog):
+    link = {"car_id": 1, "dealer_id": 1}
+
+    def back_and_forth(media_id):
+        return [update("media", media_id=media_id, car_id=car) for car in (2, 1)] * 25
+
+    story = [
+        *[insert("cars_dealers", **link), delete("cars_dealers", **link)] * 25,
+        *back_and_forth(media_id=1),
+        *back_and_forth(media_id=2),
+        delete("media", media_id=2),
+        *back_and_forth(media_id=2),
+        *[delete("cars", car_id=3)] * 25,
+        *back_and_forth(media_id=3),
+        delete("lookups", lookup_id=1),
+        *[update("lookups", {"name": "Wash"}, lookup_id=1)] * 25,
+    ]
+    folder = land(
+        tmp_path,
+        cars=cars(1, 2, 3),
+        dealers=[{"dealer_id": 1}],
+        lookups=[{"id": 1, "kind": "services", "name": "Wax"}],
+        media=[{"id": 1, "car_id": 1}, {"id": 2, "car_id": 1}, {"id": 3, "car_id": 3}],
+        photo_albums=[{"id": 1, "car_id": 1}],
+        album_media=[{"album_id": 1, "car_id": 1, "media_id": 1}],
+        write_requests=batches(*([step] for step in story)),
+    )
+    with caplog.at_level("INFO", settle.logger.name):
+        replay_and_compare(spark, folder, out)
+    assert 0 < sum(record.name == settle.logger.name for record in caplog.records) <= 6
+
+
 def test_a_valid_database_stays_valid_and_a_rerun_changes_nothing(spark, tmp_path, out):
     load_validated_database(spark, land(tmp_path, **awkward_tables(seed=2, batches=120)), out)
     first = bag(replay_write_requests(spark, out, out))

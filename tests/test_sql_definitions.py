@@ -1,9 +1,11 @@
 """Every job against the SQL kept beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.jobs import JOBS, sql_definition
-from tests.support.tables import bag, duck
+from tests.support.tables import AS_ON_A_CLUSTER, bag, duck, settings
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
@@ -24,30 +26,31 @@ ORDERED_BY = {
 }
 
 
-def assert_matches_definition(spark, name, folder):
-    actual = JOBS[name](spark, folder).toArrow()
-    expected = duck(folder, sql_definition(JOBS[name]))
-    assert actual.column_names == expected.column_names
-    assert _types(actual) == _types(expected)
-    assert bag(actual) == bag(expected)
-    order = ORDERED_BY.get(name, [])
-    assert actual.select(order).to_pylist() == expected.select(order).to_pylist()
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """A data set's folder, and the selected jobs' futures on it. Run together, they end sooner."""
+    folder = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
-def _types(table):
-    return [getattr(column, "value_type", column) for column in table.schema.types]
+    def run(name):
+        return JOBS[name](spark, folder).toArrow()
 
+    planning = AS_ON_A_CLUSTER if request.param == "awkward" else {}
+    with settings(spark, planning), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in selected}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample, name):
-    assert_matches_definition(spark, name, sample)
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables(spark, awkward, as_on_a_cluster, name):
-    assert_matches_definition(spark, name, awkward)
+def types_of(table):
+    return [getattr(column, "value_type", column) for column in table.schema.types]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_tables(spark, empty, name):
-    assert_matches_definition(spark, name, empty)
+def test_a_job_returns_what_its_sql_says(runs, name):
+    folder, futures = runs
+    actual, expected = futures[name].result(), duck(folder, sql_definition(JOBS[name]))
+    assert actual.column_names == expected.column_names
+    assert types_of(actual) == types_of(expected)
+    assert bag(actual) == bag(expected)
+    order = ORDERED_BY.get(name, [])
+    assert actual.select(order).to_pylist() == expected.select(order).to_pylist()

@@ -18,9 +18,9 @@ _FORMS = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Everything up to the next number outside a string, then that number unless it stands as a key.
-_BARE_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+# Any strings, whole numbers and punctuation, then a number with a fraction or an exponent.
+_FRACTIONAL_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE])|[^"0-9-]++)*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 )
 
@@ -28,12 +28,12 @@ _BARE_NUMBER = (
 def with_entries(requests: DataFrame) -> DataFrame:
     """Add ``entries``: the ``payload`` as a map of texts, or null unless it is one JSON object.
 
-    Numbers are quoted first, since Spark would respell them through a double. Spark also ignores
+    Fractions are quoted first, as Spark would respell them through a double. Spark also ignores
     whatever follows the first JSON value, so the payload is read inside an array that has to end
     in a closing null. The result passes through a generator, which keeps the optimizer from
     copying the parse into every filter that uses it.
     """
-    quoted = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("payload", _FRACTIONAL_NUMBER, '$1"$2"')
     wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     return requests.withColumn("entries", F.explode(F.array(parsed))).withColumn(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import not_matching, union_all
+from forecourt.operators.frames import union_all
 from forecourt.operators.rules import first_broken, value_rules
 from forecourt.plans.replay.apply import apply_steps
 from forecourt.plans.replay.settle import settle
@@ -62,8 +62,7 @@ def replay_write_requests(
 
 def _plan(tables: Tables, requests: DataFrame) -> Effect:
     steps = _screen(tables, requests)
-    hopeful = not_matching(steps, steps.where("reason IS NOT NULL").select("batch_id"))
-    outcomes = settle(tables, hopeful).withColumnRenamed("reason", "conflict")
+    outcomes = settle(tables, steps).withColumnRenamed("reason", "conflict")
     judged = steps.join(outcomes, "request_id", "left").withColumn(
         "reason", F.coalesce("reason", "conflict")
     )

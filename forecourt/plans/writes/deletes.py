@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from forecourt.operators.cascade import Deletion, cascade_delete, restricting_keys
 from forecourt.operators.frames import look_up, matching, not_matching, row_counts
 from forecourt.operators.keys import parent_keys
-from forecourt.plans.writes.identity import LAST_IDS, used_ids
+from forecourt.plans.writes.identity import LAST_IDS, last_ids, used_ids
 from forecourt.plans.writes.job import Effect, WriteJob, accepted, refuse_whole_batches
 from forecourt.plans.writes.requests import TARGET_COLUMN, is_request
 from forecourt.schema.model import Table
 from forecourt.schema.tables import CARS, CLIENTS, DEALERS, LOOKUPS
 from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Append
 from forecourt.sources.tables import Source, Tables
 
 Report = Callable[[Tables, DataFrame, Deletion], DataFrame]
@@ -73,7 +74,8 @@ def delete_media_and_albums(
 
     def plan(tables: Tables, requests: DataFrame) -> Effect:
         ids = {name: requested_deletes(requests, name) for name in names}
-        return Effect(cascade_delete(tables, ids).kept)
+        kept = cascade_delete(tables, ids).kept
+        return Effect({**kept, LAST_IDS: Append(last_ids(tables, names))})
 
     job = WriteJob("delete_media_and_albums", is_request("delete", *names), plan)
     return job.run(spark, source, output_dir)["album_media"].distinct()

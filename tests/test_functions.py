@@ -84,6 +84,8 @@ def test_a_payload_is_exactly_one_json_object(spark):
     broken = [None, "", "null", "[{}]", "{}{}", "{} x", "{},{}]", "{'a': 1}", "{1: 2}", '{"a": 01}']
     expected = {
         " {} ": [],
+        '{"a": -12, "b": [1], "c": 0.10}': [("a", "-12"), ("b", "[1]"), ("c", "0.10")],
+        "{1.5: 2}": None,
         '{"a": null, "A": "1 \\" 2"}': [("a", None), ("A", '1 " 2')],
         '{"a": 12345678.50, "b": -1e3, "c": true}': [
             ("a", "12345678.50"),

@@ -89,7 +89,7 @@ def scan(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFram
     sliced = slice_in_order(rows, order)
     slice_count = len(sliced.inputFiles())
     # Each slice gets a task of its own; hashing would pile several of them onto one.
-    spread = sliced.repartitionById(slice_count, SLICE) if slice_count > 1 else sliced.coalesce(1)
+    spread = sliced.repartitionById(slice_count, SLICE) if slice_count > 1 else sliced
     scanned = spread.withColumns(
         {
             name: measure.local(_window([SLICE, *measure.within], order[len(measure.within) :]))

@@ -5,8 +5,9 @@ from forecourt.schema.tables import DATA_TABLES
 from forecourt.sources.store import Store
 from forecourt.sources.tables import open_tables
 from tests.support.awkward import awkward_tables
+from tests.support.crowded import crowded_tables
 from tests.support.one_by_one import Database, requests_in
-from tests.support.tables import bag, cars, land, pts, records, request, vin
+from tests.support.tables import bag, cars, land, pts, records, request, sale, vin
 
 
 def replay_and_compare(spark, folder, out) -> list:
@@ -22,6 +23,12 @@ def replay_and_compare(spark, folder, out) -> list:
     return [reason for _, reason in expected.values()]
 
 
+def passes_of_replay(spark, folder, out, caplog) -> int:
+    with caplog.at_level("INFO", settle.logger.name):
+        replay_and_compare(spark, folder, out)
+    return sum(record.name == settle.logger.name for record in caplog.records)
+
+
 def batches(*groups):
     """Number groups of (verb, table, payload, ids) as consecutive batches."""
     members = [(batch, *member) for batch, group in enumerate(groups, 1) for member in group]
@@ -59,6 +66,11 @@ def test_awkward_tables(spark, awkward, out, as_on_a_cluster):
     assert set(replay_and_compare(spark, awkward, out)) == {None, *reasons}
 
 
+def test_mixed_batches_on_crowded_rows(spark, tmp_path, out):
+    reasons = replay_and_compare(spark, land(tmp_path, **crowded_tables(seed=1)), out)
+    assert set(reasons) == {None, "unknown_reference", "duplicate", "restricted"}
+
+
 def test_empty_tables(spark, empty, out):
     assert replay_and_compare(spark, empty, out) == []
 
@@ -129,9 +141,33 @@ def test_long_runs_on_one_row_settle_in_a_few_passes(spark, tmp_path, out, caplo
         album_media=[{"album_id": 1, "car_id": 1, "media_id": 1}],
         write_requests=batches(*([step] for step in story)),
     )
-    with caplog.at_level("INFO", settle.logger.name):
-        replay_and_compare(spark, folder, out)
-    assert 0 < sum(record.name == settle.logger.name for record in caplog.records) <= 6
+    assert 0 < passes_of_replay(spark, folder, out, caplog) <= 6
+
+
+def test_long_runs_of_refusals_do_not_take_a_pass_each(spark, tmp_path, out, caplog):
+    runs = [
+        [delete("dealers", dealer_id=1)],
+        [insert("cars_dealers", car_id=1, dealer_id=9)],
+        [insert("car_profiles", {"price": "1"}, car_id=2), delete("dealers", dealer_id=1)],
+        [update("lookups", {"name": "Wash"}, lookup_id=1)],
+        [update("lookups", {"name": "Wash"}, lookup_id=2)],
+        [delete("cars", car_id=3)],
+        [update("media", media_id=1, car_id=3)],
+        [insert("car_sales", {"sale_price": "1"}, car_id=1, client_id=1, dealer_id=1)],
+        [delete("cars", car_id=1)],
+        [insert("cars", {"vin": vin(3), "pts": pts(3)})],
+    ]
+    folder = land(
+        tmp_path,
+        cars=cars(1, 2, 3),
+        dealers=[{"dealer_id": 1}],
+        client_records=[{"id": 1}],
+        car_sales=[sale(9)],
+        lookups=[{"id": entry, "kind": "services", "name": f"Wax {entry}"} for entry in (1, 2)],
+        media=[{"id": 1, "car_id": 1}],
+        write_requests=batches(*(batch for batch in runs for _ in range(100))),
+    )
+    assert 0 < passes_of_replay(spark, folder, out, caplog) < 10
 
 
 def test_a_valid_database_stays_valid_and_a_rerun_changes_nothing(spark, tmp_path, out):

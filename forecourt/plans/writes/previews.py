@@ -1,5 +1,7 @@
 """What pending requests would do, or why they cannot, without changing any table."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,12 @@ def conform_profile_inserts(
 ) -> DataFrame:
     """Turn submitted profiles into the declared types, naming the values that cannot be read.
 
-    Such a value becomes null and its column is listed in ``bad_columns``; no other rule is tested.
-    Requests whose payload is no JSON object go to the output store's ``broken_profile_inserts``.
+    Such a value becomes null and its column is listed in ``bad_columns``. Texts stay as they are
+    and no other rule is tested. Requests whose payload is no JSON object go to the output store's
+    ``broken_profile_inserts``.
     """
     requests = open_tables(spark, source)["write_requests"]
-    fields = payload_fields(PROFILES)
+    fields = [replace(field, max_length=None) for field in payload_fields(PROFILES)]
     typed = with_values(requests.where(is_request("insert", "car_profiles")).distinct(), fields)
 
     store = Store(spark, output_folder(spark, output_dir, "conform_profile_inserts"))

@@ -120,6 +120,16 @@ def test_deletes_leave_the_tables_of_a_run_one_by_one(spark, awkward, out, job,
         assert bag(tables[name]) == bag(database.tables[name]), name
 
 
+def test_conforming_keeps_texts_whole_and_quarantines_broken_payloads(spark, tmp_path, out):
+    padded = "Alpha" + " " * 120
+    payloads = [{"model": padded, "price": "NaN"}, "[]"]
+    inserts = [request(n, "insert", "car_profiles", body) for n, body in enumerate(payloads)]
+    folder = land(tmp_path, write_requests=inserts)
+    conformed = writes.conform_profile_inserts(spark, folder, out)
+    assert tuples(conformed.select("model", "bad_columns")) == [(padded, ("price",))]
+    assert tuples(Store(spark, out)["broken_profile_inserts"].select("payload")) == [("[]",)]
+
+
 def test_the_refusal_log_names_the_cars_that_block_a_batch(spark, tmp_path, out):
     deletes = [request(car, "delete", "cars", car_id=car, batch_id=1) for car in (1, 2)]
     held = {"car_profiles": [{"car_id": 2}], "car_sales": [sale(2)]}

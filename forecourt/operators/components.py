@@ -1,9 +1,10 @@
 """Groups of records that are connected, through chains of any length, by shared values.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020). Every pass merges each node into the neighbour with the lowest
-hash and so removes a constant share of the nodes in expectation: even one long chain takes only
-logarithmically many passes. A pass is aggregations and joins, so hubs are harmless.
+component analysis", ICDE 2020) until no edge is left. Every pass merges each node into the lowest
+hash that it is seen to be connected with, and so removes a constant share of the nodes in
+expectation: even one long chain takes only logarithmically many passes. A pass is aggregations and
+joins, so hubs are harmless.
 """
 
 from collections.abc import Iterator
@@ -17,17 +18,14 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import splittable
 from forecourt.sources.scratch import materialize
 
-# Once the counted edges are this few (8 MB), one task finishes faster than another pass starts.
-MAX_EDGES_PER_TASK = 500_000
 
-
-def connected_groups(holdings: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_groups(holdings: DataFrame) -> DataFrame:
     """Group the ``member`` ids that agree on all other columns of ``holdings``, transitively.
 
     Returns ``member``, ``group_id`` (the group's lowest member) and ``group_size`` for the groups
     of two or more. A holding with a null links nothing.
     """
-    roots = _roots(_star_edges(holdings), max_task_edges)
+    roots = component_roots(_star_edges(holdings))
     groups = roots.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -46,6 +44,26 @@ def with_loners(groups: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """One ``root`` per ``node`` of the edges ``low`` to ``high``, which are bigint ids.
+
+    A root is some node of the component, and is shared by exactly that component's nodes.
+    """
+    merges = []
+    for seed in count():
+        edges = materialize(edges.select("low", "high").hint("rebalance", "low"))
+        if edges.isEmpty():
+            break
+        merges.append(materialize(_merge_targets(edges, seed)))
+        edges = _contract(edges, merges[-1])
+
+    roots = (merges.pop() if merges else edges).toDF("node", "root")
+    for merge in reversed(merges):
+        followed = merge.join(roots.withColumnRenamed("node", "target"), "target", "left")
+        roots = followed.select("node", F.coalesce("root", "target").alias("root"))
+    return materialize(roots) if merges else roots
+
+
 def _star_edges(holdings: DataFrame) -> DataFrame:
     """Tie each holder of a value to its lowest holder: n - 1 edges rather than all pairs."""
     value = [name for name in holdings.columns if name != "member"]
@@ -58,33 +76,30 @@ def _star_edges(holdings: DataFrame) -> DataFrame:
     return spokes.select("low", F.col("member").alias("high")).distinct()
 
 
-def _roots(edges: DataFrame, max_task_edges: int) -> DataFrame:
-    """One ``root`` per ``node``, shared by exactly the nodes of one component."""
-    merges = []
-    for seed in count():
-        edges = materialize(edges)
-        if edges.count() <= max_task_edges:
-            break
-        merges.append(materialize(_merge_into_neighbour(edges, seed)))
-        edges = _contract(edges, merges[-1])
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``target``: the lowest hash among the nodes that some batch ties it to.
 
-    roots = materialize(_roots_of_small_graph(edges))
-    for merge in reversed(merges):
-        later = roots.withColumnRenamed("node", "target")
-        followed = merge.join(later, "target", "left")
-        roots = materialize(followed.select("node", F.coalesce("root", "target").alias("root")))
-    return roots
-
-
-def _merge_into_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: whichever of itself and its neighbours has the lowest hash."""
-    low_hash, high_hash = F.xxhash64(F.lit(seed), "low"), F.xxhash64(F.lit(seed), "high")
-    offers = edges.select(
-        F.explode(F.array("low", "high")).alias("node"),
-        F.when(low_hash <= high_hash, F.col("low")).otherwise(F.col("high")).alias("target"),
-        F.least(low_hash, high_hash).alias("hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
+    Every neighbour is among those. Following the paths inside a batch as well is a map-side
+    combine: it needs no shuffle and saves passes.
+    """
+
+    # Nested, so that it is shipped by value and executors need no copy of this package.
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, end_hashes = np.stack([column.to_numpy() for column in batch]).reshape(2, -1)
+            hashes, firsts, places = np.unique(end_hashes, return_index=True, return_inverse=True)
+            nodes, (low, high) = ends[firsts], places.reshape(2, -1)
+            best = np.arange(len(nodes))
+            while (best[low] != best[high]).any():
+                one, other = best[low], best[high]
+                np.minimum.at(best, np.maximum(one, other), np.minimum(one, other))
+                while (best[best] != best).any():
+                    best = best[best]
+            yield pa.record_batch({"node": nodes, "target": nodes[best], "hash": hashes[best]})
+
+    hashed = edges.select("low", "high", *(F.xxhash64(F.lit(seed), end) for end in ("low", "high")))
+    offered = hashed.mapInArrow(offers, "node long, target long, hash long")
+    return offered.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -95,22 +110,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
         .distinct()
     )
-
-
-def _roots_of_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need no copy of this package.
-    def hook_and_shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["low"].to_numpy(), batch["high"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        low, high = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[low] != root[high]).any():
-            one, other = root[low], root[high]
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(hook_and_shortcut, "node long, root long")

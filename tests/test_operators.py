@@ -69,8 +69,8 @@ def test_a_join_to_a_summary_splits_the_hot_key(spark, skewed, as_on_a_cluster):
         assert "skew=true" in physical_plan(matching(skewed, skewed.select("key")))
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 10_000])
-def test_connected_groups_follow_long_chains_and_hubs(spark, max_task_edges):
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_connected_groups_follow_long_chains_and_hubs(spark, as_on_a_cluster, batch_rows):
     random = Random(3)
     ids = random.sample(range(-(2**40), 2**40), 700)
     chain = [(member, place + step) for place, member in enumerate(ids[:200]) for step in (0, 1)]
@@ -78,7 +78,8 @@ def test_connected_groups_follow_long_chains_and_hubs(spark, max_task_edges):
     rest = [(member, random.choice([None, *range(1000, 1400)])) for member in ids[440:] * 2]
     holdings = chain + hub + rest
 
-    groups = connected_groups(frame(spark, holdings, "member", "value"), max_task_edges)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        groups = connected_groups(frame(spark, holdings, "member", "value"))
     expected = [(member, *group) for member, group in groups_of(holdings).items() if group[1] > 1]
     assert bag(groups) == Counter(expected)
 

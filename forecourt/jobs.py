@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -23,5 +23,5 @@ def sql_definition(job: Job) -> str | None:
 
     These files put clarity before scale. The tests hold each job to its file.
     """
-    path = files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

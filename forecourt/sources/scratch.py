@@ -6,15 +6,17 @@ size, so a later join broadcasts it only if it really is small.
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import SharedPath
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -50,6 +52,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_only(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute(*arguments))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, at the end of the block, the intermediate tables that the block itself wrote."""
@@ -63,5 +72,19 @@ def scratch_scope() -> Iterator[None]:
             folder.delete()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, not at some later garbage collection.
+
+    For steps that materialize their results, and so never need those files again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/forecourt/{label}-{uuid4().hex}"

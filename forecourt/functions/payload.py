@@ -28,16 +28,24 @@ _FRACTIONAL_NUMBER = (
 def with_entries(requests: DataFrame) -> DataFrame:
     """Add ``entries``: the ``payload`` as a map of texts, or null unless it is one JSON object.
 
-    Fractions are quoted first, as Spark would respell them through a double. Spark also ignores
-    whatever follows the first JSON value, so the payload is read inside an array that has to end
-    in a closing null. The result passes through a generator, which keeps the optimizer from
-    copying the parse into every filter that uses it.
+    Fractions are quoted first, as Spark would respell them through a double; a nested array or
+    object is taken from the payload as it came. Spark also ignores whatever follows the first JSON
+    value, so the payload is read inside an array that has to end in the payload's own hash. The
+    result passes through a generator, which keeps the optimizer from copying the parse into every
+    filter that uses it.
     """
+
+    def without_added_quotes(key: Column, text: Column) -> Column:
+        as_it_came = F.from_json("payload", "map<string,string>", _STRICT_JSON)[key]
+        return F.when(F.left(text, F.lit(1)).isin("[", "{"), as_it_came).otherwise(text)
+
     quoted = F.regexp_replace("payload", _FRACTIONAL_NUMBER, '$1"$2"')
-    wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"seal":'), seal, F.lit("}]"))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    is_sealed = F.get("entries", 1)["seal"] == seal
     return requests.withColumn("entries", F.explode(F.array(parsed))).withColumn(
-        "entries", F.expr("IF(size(entries) = 2 AND entries[1] IS NULL, entries[0], NULL)")
+        "entries", F.when(is_sealed, F.transform_values(F.get("entries", 0), without_added_quotes))
     )
 
 

@@ -86,6 +86,9 @@ def test_a_payload_is_exactly_one_json_object(spark):
         " {} ": [],
         '{"a": -12, "b": [1], "c": 0.10}': [("a", "-12"), ("b", "[1]"), ("c", "0.10")],
         "{1.5: 2}": None,
+        '{"a": [1.5], "b": {"c": 2.5}}': [("a", "[1.5]"), ("b", '{"c":2.5}')],
+        '{"price":"5"},null]': None,
+        '{"price":"5"},{"seal":1}]': None,
         '{"a": null, "A": "1 \\" 2"}': [("a", None), ("A", '1 " 2')],
         '{"a": 12345678.50, "b": -1e3, "c": true}': [
             ("a", "12345678.50"),

@@ -87,19 +87,17 @@ def following(value: Column, within: Sequence[str] = ()) -> Measure:
 def scan(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure. ``order`` is ascending, nulls first, and must have no ties."""
     sliced = slice_in_order(rows, order)
-    slice_count = len(sliced.inputFiles())
     # Each slice gets a task of its own; hashing would pile several of them onto one.
-    spread = sliced.repartitionById(slice_count, SLICE) if slice_count > 1 else sliced
+    spread = sliced.repartitionById(len(sliced.inputFiles()), SLICE)
     scanned = spread.withColumns(
         {
             name: measure.local(_window([SLICE, *measure.within], order[len(measure.within) :]))
             for name, measure in measures.items()
         }
     )
-    if slice_count > 1:
-        for within in dict.fromkeys(measure.within for measure in measures.values()):
-            alike = {name: each for name, each in measures.items() if each.within == within}
-            scanned = _combine(scanned, _carried(sliced, order, within, alike), within, alike)
+    for within in dict.fromkeys(measure.within for measure in measures.values()):
+        alike = {name: each for name, each in measures.items() if each.within == within}
+        scanned = _combine(scanned, _carried(sliced, order, within, alike), within, alike)
     return scanned.select(*rows.columns, *measures)
 
 

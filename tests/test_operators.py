@@ -99,7 +99,7 @@ def test_claims_are_served_in_order_and_losers_block_nobody(spark):
             taken |= resources
 
     claims = [(claimant, resource) for claimant in wants for resource in wants[claimant]]
-    losers = losing_claimants(frame(spark, claims, "claimant", "resource"), claims_per_walk=251)
+    losers = losing_claimants(frame(spark, claims, "claimant", "resource"))
     assert set(tuples(losers)) == expected
 
 

@@ -21,11 +21,13 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> Da
         F.array().cast("array<bigint>").alias("itemset"), F.col("items").alias("rest"), "weight"
     )
     levels = []
-    for _ in range(max_size):
+    for size in range(1, max_size + 1):
         candidates = _extend_by_one(growing)
         supports = candidates.groupBy("itemset").agg(F.sum("weight").alias("support"))
         levels.append(materialize(supports.where(F.col("support") >= min_support)))
         growing = candidates.join(levels[-1], "itemset", "left_semi")
+        if size < max_size - 1:
+            growing = materialize(growing.where("size(rest) > 0"))
     return union_all(levels)
 
 

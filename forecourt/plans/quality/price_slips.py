@@ -1,9 +1,10 @@
 """Prices that keep every rule and are still almost certainly mistyped."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import splittable
+from forecourt.operators.ordered import group_sum, running_sum, scan
 from forecourt.sources.tables import Source, distinct_sales, open_tables
 
 _COHORT = ["model", "build_year"]
@@ -15,8 +16,7 @@ def find_price_slips(
     """Find list and sale prices that are ``factor`` times off, as when a zero is added or lost.
 
     The yardstick is the median list price of the same model and build year, given ``min_cars`` of
-    them. It is taken to two significant digits, so a cohort of any size has at most about a
-    thousand price steps to rank.
+    them. It is exact; of two middle prices it is the lower.
     """
     tables = open_tables(spark, source)
     cars = tables["car_profiles"].withColumn("build_year", F.year("date_of_production"))
@@ -37,16 +37,12 @@ def find_price_slips(
 
 
 def _typical_prices(cars: DataFrame, min_cars: int) -> DataFrame:
-    cents = (F.col("price") * 100).cast("long").cast("string")
-    step = F.rpad(F.left(cents, F.lit(2)), F.length(cents), "0").cast("decimal(12,0)") / 100
-    cohort = Window.partitionBy(*_COHORT)
-    return (
-        cars.where("price > 0")
-        .groupBy(*_COHORT, step.cast("decimal(12,2)").alias("step"))
-        .count()
-        .withColumn("so_far", F.sum("count").over(cohort.orderBy("step")))
-        .withColumn("in_all", F.sum("count").over(cohort))
-        .where((F.col("so_far") * 2 >= F.col("in_all")) & (F.col("in_all") >= min_cars))
-        .groupBy(*_COHORT)
-        .agg(F.min("step").alias("typical_price"))
+    prices = cars.where("price > 0").dropna(subset=_COHORT).groupBy(*_COHORT, "price").count()
+    ranked = scan(
+        prices,
+        [*_COHORT, "price"],
+        so_far=running_sum(F.col("count"), _COHORT),
+        in_all=group_sum(F.col("count"), _COHORT),
     )
+    upper_half = ranked.where("2 * so_far >= in_all").where(F.col("in_all") >= min_cars)
+    return upper_half.groupBy(*_COHORT).agg(F.min("price").alias("typical_price"))

@@ -1,7 +1,6 @@
 WITH medians AS (
     SELECT model, CAST(year(date_of_production) AS INTEGER) AS build_year,
-        CAST(quantile_disc(price, 0.5) * 100 AS BIGINT) AS cents,
-        CAST(pow(10, greatest(length(CAST(cents AS VARCHAR)) - 2, 0)) AS BIGINT) AS unit
+        quantile_disc(price, 0.5) AS typical_price
     FROM car_profiles
     WHERE price > 0
     GROUP BY model, build_year
@@ -11,8 +10,7 @@ prices (table_name, row_id, car_id, price) AS (
     SELECT 'car_profiles', car_id, car_id, price FROM car_profiles
     UNION SELECT 'car_sales', id, car_id, sale_price FROM car_sales
 )
-SELECT table_name, row_id, m.model, build_year, x.price,
-    CAST((cents - cents % unit) * 0.01 AS DECIMAL(12, 2)) AS typical_price
+SELECT table_name, row_id, m.model, build_year, x.price, typical_price
 FROM prices x
 JOIN car_profiles p USING (car_id)
 JOIN medians m ON m.model = p.model AND build_year = year(date_of_production)

@@ -170,6 +170,34 @@ def test_long_runs_of_refusals_do_not_take_a_pass_each(spark, tmp_path, out, cap
     assert 0 < passes_of_replay(spark, folder, out, caplog) < 10
 
 
+def test_long_chains_over_unique_values_settle_in_a_few_passes(spark, tmp_path, out, caplog):
+    def rename(entry, name):
+        return [update("lookups", {"name": name}, lookup_id=entry)]
+
+    def links(*offered):
+        return [insert("cars_dealers", car_id=car, dealer_id=1) for car in offered]
+
+    numbers = [{"vin": vin(500 + n // 2), "pts": pts(500 + (n + 1) // 2)} for n in range(1_000)]
+    swap = [rename(1, "Spare"), rename(2, "Wax"), rename(1, "Wash"), rename(2, "Wash")]
+    swap_back = [rename(2, "Spare"), rename(1, "Wax"), rename(1, "Wax"), rename(2, "Wash")]
+    folder = land(
+        tmp_path,
+        cars=cars(*range(1, 102)),
+        dealers=[{"dealer_id": 1}],
+        lookups=[
+            {"id": number, "kind": "services", "name": name}
+            for number, name in enumerate(["Wax", "Wash", "Oil"], 1)
+        ],
+        write_requests=batches(
+            *([insert("cars", payload)] for payload in numbers),
+            *[rename(3, "Tyres"), rename(3, "Oil")] * 50,
+            *(swap + swap_back) * 20,
+            *(links(car, car + 1) for car in range(1, 101)),
+        ),
+    )
+    assert 0 < passes_of_replay(spark, folder, out, caplog) <= 5
+
+
 def test_a_valid_database_stays_valid_and_a_rerun_changes_nothing(spark, tmp_path, out):
     load_validated_database(spark, land(tmp_path, **awkward_tables(seed=2, batches=120)), out)
     first = bag(replay_write_requests(spark, out, out))

@@ -25,8 +25,7 @@ from forecourt.operators.frames import empty_frame, latest_per_key, null_safe_jo
 from forecourt.session import concurrently
 from forecourt.sources.files import SharedPath
 
-# Upserts are merged on reading, so this many parts are folded into one to keep reads cheap.
-MAX_UPSERT_PARTS = 16
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -52,10 +51,17 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows, one per ``key``, that replace those with their key; the others are not rewritten."""
+    """Rows, one per ``key``, that replace those with their key.
+
+    With ``bucket_by``, columns that the key determines, the table is split by their hash into as
+    many folders as there are shuffle partitions at its first write. See ``Store.near``. Without
+    ``fold_into_base``, the rows of the table's first write are never rewritten.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    fold_into_base: bool = True
 
 
 # A plain DataFrame, or staged rows, replace the table.
@@ -89,12 +95,15 @@ class Store(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         entry = self._manifest["tables"][name]
-        schema, parts, key = StructType.fromJson(entry["schema"]), entry["parts"], entry["key"]
-        if not key or len(parts) < 2:
-            return self.read(Staged(schema, tuple(parts)))
-        newer = self._latest_rows(schema, parts[1:], key)
-        base = self.read(Staged(schema, (parts[0],)))
-        return null_safe_join(base, newer.select(*key), key, "left_anti").unionByName(newer)
+        if entry["key"]:
+            return self._merged(entry, entry["parts"])
+        return self.read(Staged(StructType.fromJson(entry["schema"]), tuple(entry["parts"])))
+
+    def near(self, name: str, rows: DataFrame) -> DataFrame:
+        """Just those buckets of a bucketed table into which ``rows`` would fall."""
+        entry = self._manifest["tables"][name]
+        touched = [bucket for (bucket,) in rows.select(_bucket_of(entry)).distinct().collect()]
+        return self._merged(entry, entry["parts"], touched)
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold the table, oldest first."""
@@ -123,12 +132,19 @@ class Store(Mapping[str, DataFrame]):
         return side(f"{part}/kept=true"), side(f"{part}/kept=false")
 
     def commit(
-        self, changes: Mapping[str, Change], properties: Mapping[str, Any] | None = None
+        self,
+        changes: Mapping[str, Change],
+        properties: Mapping[str, Any] | None = None,
+        without: Collection[str] = (),
     ) -> None:
-        """Write the changes and publish them, with ``properties``, as the next version."""
+        """Write the changes and publish them, with ``properties``, as the next version.
+
+        That version no longer lists the tables named in ``without``.
+        """
         entries = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
+        kept = {name: self._manifest["tables"][name] for name in self if name not in without}
         manifest = {
-            "tables": {**self._manifest["tables"], **entries},
+            "tables": {**kept, **entries},
             "properties": {**self.properties, **(properties or {})},
         }
         draft = SharedPath(self.spark, f"{self.root}/_versions/draft-{uuid4().hex}")
@@ -139,34 +155,72 @@ class Store(Mapping[str, DataFrame]):
 
     def _write(self, name: str, change: Change) -> dict[str, Any]:
         """Write one change and return the table's next manifest entry."""
-        kept_parts, key = [], []
+        if isinstance(change, Upsert):
+            return self._upsert(name, change)
+        kept_parts = []
         if isinstance(change, Staged):
             staged = change
         elif isinstance(change, Append):
             kept_parts, staged = self._parts(name), self.stage(name, change.rows)
-        elif isinstance(change, Upsert):
-            kept_parts, staged = self._parts(name), self.stage(name, change.rows)
-            key = list(change.key)
-            if len(kept_parts) >= MAX_UPSERT_PARTS:
-                folded = self._latest_rows(staged.schema, [*kept_parts[1:], *staged.parts], key)
-                kept_parts, staged = kept_parts[:1], self.stage(name, folded)
         else:
             staged = self.stage(name, change)
         parts = [*kept_parts, *staged.parts]
-        return {"schema": staged.schema.jsonValue(), "parts": parts, "key": key}
+        return {"schema": staged.schema.jsonValue(), "parts": parts, "key": []}
+
+    def _upsert(self, name: str, change: Upsert) -> dict[str, Any]:
+        """Add a part, and fold it with those before it that are less than twice as large.
+
+        A table thus has logarithmically many parts, and a row is rewritten as many times.
+        """
+        entry = self._manifest["tables"].get(name) or {
+            "schema": change.rows.schema.jsonValue(),
+            "parts": [],
+            "key": list(change.key),
+            "bucket_by": list(change.bucket_by),
+            "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+        }
+
+        def write(rows: DataFrame) -> str:
+            if not change.bucket_by:
+                return self.stage(name, rows).parts[0]
+            part = f"{name}/{uuid4().hex}"
+            spread = rows.withColumn(_BUCKET, _bucket_of(entry)).hint("rebalance", _BUCKET)
+            in_order = spread.sortWithinPartitions(_BUCKET, *change.bucket_by)
+            in_order.write.partitionBy(_BUCKET).parquet(f"{self.root}/{part}")
+            return part
+
+        entry = {**entry, "key": list(change.key)}
+        parts = [*entry["parts"], write(change.rows)]
+        sizes = [SharedPath(self.spark, f"{self.root}/{part}").size() for part in parts]
+        first, lowest = len(parts) - 1, 0 if change.fold_into_base else 1
+        while first > lowest and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if len(parts[first:]) > 1:
+            parts[first:] = [write(self._merged(entry, parts[first:]))]
+        return {**entry, "parts": parts}
+
+    def _merged(
+        self, entry: Mapping[str, Any], parts: Sequence[str], buckets: list[int] | None = None
+    ) -> DataFrame:
+        """Each key's row from the last of ``parts`` that has one. The first is not aggregated."""
+        schema, key = StructType.fromJson(entry["schema"]), entry["key"]
+        with_bucket = StructType([*schema]).add(_BUCKET, "integer")
+
+        def read(part: str) -> DataFrame:
+            rows = self.read(Staged(with_bucket, (part,)))
+            wanted = rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))
+            return wanted.drop(_BUCKET)
+
+        base, *later = map(read, parts)
+        if not later:
+            return base
+        numbered = union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(later))
+        newer = latest_per_key(numbered, key, ["_part"]).drop("_part")
+        return null_safe_join(base, newer.select(*key), key, "left_anti").unionByName(newer)
 
     def _parts(self, name: str) -> list[str]:
         return self._manifest["tables"][name]["parts"] if name in self else []
 
-    def _latest_rows(self, schema: StructType, parts: list[str], key: list[str]) -> DataFrame:
-        if len(parts) == 1:
-            return self.read(Staged(schema, tuple(parts)))
-        numbered = union_all(
-            self.read(Staged(schema, (part,))).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        )
-        return latest_per_key(numbered, key, ["_part"]).drop("_part")
-
     def _manifest_path(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version}.json")
 
@@ -180,3 +234,7 @@ class Store(Mapping[str, DataFrame]):
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
+
+def _bucket_of(entry: Mapping[str, Any]) -> Column:
+    return F.pmod(F.xxhash64(*entry["bucket_by"]), entry["buckets"]).cast("int")

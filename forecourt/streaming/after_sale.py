@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import SECONDS_PER_DAY, period_number, within_days
-from forecourt.sources.scratch import output_folder
-from forecourt.streaming.runner import read_stream, run_query
+from forecourt.operators.frames import not_matching, union_all
+from forecourt.sources.scratch import materialize, output_folder
+from forecourt.sources.store import Append, Change, Store, Upsert
+from forecourt.streaming.runner import read_stream, run_into_store
 
 WINDOW_DAYS = 90
 PERIOD_DAYS = 30
+MATCHES = "after_sale_services"
+
+_SALE = ["sale_id", "car_id", "dealer_id", "sold_at"]
+_SERVICE = ["car_id", "service_id", "serviced_at", "period"]
 
 
 def stream_after_sale_services(
@@ -16,34 +22,54 @@ def stream_after_sale_services(
 ) -> DataFrame:
     """Append each service done within 90 days of its car's sale to ``after_sale_services``.
 
-    Either of the two streams may be late by any time. They are joined on the car and a 30-day
-    period, a sale being offered to each period that its window touches. That spreads the house
-    car's services over many partitions and keeps a sale from scanning all of them.
+    Either of the two streams may be late by any time, so both are kept as bucketed tables rather
+    than as stream state. A batch's new rows meet only the buckets that they fall into, in an
+    ordinary join in which the house car's services can be split over many tasks.
     """
-    folder = output_folder(spark, output_dir, "stream_after_sale_services")
-    period_seconds = PERIOD_DAYS * SECONDS_PER_DAY
-    first_period = period_number("sold_at", period_seconds)
-    periods = F.sequence(first_period, first_period + WINDOW_DAYS // PERIOD_DAYS)
-    sales = (
+    store = Store(spark, output_folder(spark, output_dir, "stream_after_sale_services"))
+    arriving_sales = (
         read_stream(spark, source, "car_sales")
         .selectExpr("id AS sale_id", "car_id", "dealer_id", "sold_at")
         .dropna(subset=["car_id", "sold_at"])
-        .dropDuplicates(["sale_id"])
-        .withColumn("period", F.explode(periods))
     )
-    services = (
+    arriving_services = (
         read_stream(spark, source, "car_links")
         .selectExpr("car_id", "service_id", "created_at AS serviced_at")
         .dropna()
-        .dropDuplicates()
-        .withColumn("period", period_number("serviced_at", period_seconds))
+        .withColumn("period", period_number("serviced_at", PERIOD_DAYS * SECONDS_PER_DAY))
     )
-    matches = (
-        sales.join(services, ["car_id", "period"])
+
+    def match(arrived: DataFrame) -> dict[str, Change]:
+        sales = arrived.where("sale_id IS NOT NULL").select(*_SALE).distinct()
+        services = arrived.where("service_id IS NOT NULL").select(*_SERVICE).distinct()
+        old_sales, old_services = sales.limit(0), services.limit(0)
+        if MATCHES in store:
+            old_sales = store.near("seen_sales", arrived)
+            old_services = store.near("seen_services", union_all([services, _by_period(sales)]))
+        sales = materialize(not_matching(sales, old_sales.select("sale_id")))
+        services = materialize(not_matching(services, old_services))
+        matches = [_matches(sales.union(old_sales), services), _matches(sales, old_services)]
+        return {
+            MATCHES: Append(union_all(matches)),
+            "seen_sales": Upsert(sales, ["sale_id"], bucket_by=["car_id"]),
+            "seen_services": Upsert(services, _SERVICE, bucket_by=["car_id", "period"]),
+        }
+
+    run_into_store(union_all([arriving_sales, arriving_services]), store, MATCHES, match, interval)
+    return store[MATCHES]
+
+
+def _by_period(sales: DataFrame) -> DataFrame:
+    """Each sale once per period that its window touches, so it meets few services outside it."""
+    first = period_number("sold_at", PERIOD_DAYS * SECONDS_PER_DAY)
+    periods = F.sequence(first, first + WINDOW_DAYS // PERIOD_DAYS)
+    return sales.withColumn("period", F.explode(periods))
+
+
+def _matches(sales: DataFrame, services: DataFrame) -> DataFrame:
+    return (
+        _by_period(sales)
+        .join(services, ["car_id", "period"])
         .where(within_days("sold_at", "serviced_at", WINDOW_DAYS))
         .select("sale_id", "service_id", "serviced_at", "car_id", "dealer_id", "sold_at")
     )
-    table = f"{folder}/after_sale_services"
-    writer = matches.writeStream.format("parquet").option("path", table)
-    run_query(spark, writer, f"{folder}/_checkpoints/after_sale_services", interval)
-    return spark.read.schema(matches.schema).parquet(table)

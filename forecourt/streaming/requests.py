@@ -1,7 +1,8 @@
 """Write requests as they arrive, in any order.
 
 Each stored row remembers the request that last decided it, and only a later one can overrule it.
-Late and repeated requests therefore need no state beyond the table itself.
+Late and repeated requests therefore need no state beyond the table itself, of which a batch reads
+only the buckets that its keys fall into.
 """
 
 from collections.abc import Sequence
@@ -31,18 +32,17 @@ def stream_profile_prices(
     store = Store(spark, output_folder(spark, output_dir, "stream_profile_prices"))
     if "price_list" not in store:
         profiles = open_tables(spark, source)["car_profiles"]
-        store.commit(
-            {"price_list": profiles.selectExpr("car_id", "price", "updated_at", *_UNDECIDED)}
-        )
+        prices = profiles.selectExpr("car_id", "price", "updated_at", *_UNDECIDED)
+        store.commit({"price_list": _by_key(prices, ["car_id"])})
 
     def merge(updates: DataFrame) -> dict[str, Change]:
         changes = updates.where("fault IS NULL AND price IS NOT NULL").select(
             "car_id", "price", F.col("requested_at").alias("updated_at"), *REQUEST_ORDER
         )
-        newer = _overruling(changes, store["price_list"], ["car_id"])
+        newer = _overruling(changes, store.near("price_list", changes), ["car_id"])
         refused = updates.where("fault IS NOT NULL").drop("price").distinct()
         return {
-            "price_list": Upsert(newer.where("stored IS NOT NULL").drop("stored"), ["car_id"]),
+            "price_list": _by_key(newer.where("stored IS NOT NULL").drop("stored"), ["car_id"]),
             "quarantined_price_updates": Upsert(refused, ["request_id"]),
         }
 
@@ -63,8 +63,7 @@ def stream_dealer_stock(
     tables = open_tables(spark, source)
     if "dealer_stock" not in store:
         links = tables["cars_dealers"].distinct().selectExpr(*PAIR, "1 AS cars", *_UNDECIDED)
-        staged = store.stage("stock_links", links)
-        store.commit({"stock_links": staged, "dealer_stock": _per_dealer(store.read(staged))})
+        store.commit({"stock_links": _by_key(links, PAIR), "dealer_stock": _per_dealer(links)})
 
     def transfer(requests: DataFrame) -> dict[str, Change]:
         valid = (
@@ -72,11 +71,11 @@ def stream_dealer_stock(
             .where("verb = 'delete' OR car_known")
             .selectExpr(*PAIR, "IF(verb = 'insert', 1, 0) AS cars", *REQUEST_ORDER)
         )
-        newer = materialize(_overruling(valid, store["stock_links"], PAIR))
+        newer = materialize(_overruling(valid, store.near("stock_links", requests), PAIR))
         moved = _per_dealer(newer.withColumn("cars", F.expr("cars - coalesce(stored.cars, 0)")))
         counts = add_to_totals(store["dealer_stock"], moved, ["dealer_id"])
         return {
-            "stock_links": Upsert(newer.drop("stored"), PAIR),
+            "stock_links": _by_key(newer.drop("stored"), PAIR),
             "dealer_stock": Upsert(counts, ["dealer_id"]),
         }
 
@@ -86,6 +85,10 @@ def stream_dealer_stock(
     return dealer_names(tables).join(store["dealer_stock"].where("cars_count > 0"), "dealer_id")
 
 
+def _by_key(rows: DataFrame, key: Sequence[str]) -> Upsert:
+    return Upsert(rows, key, bucket_by=key)
+
+
 def _overruling(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's latest change if it is later than what decided its row, which is ``stored``."""
     rows = matching(table, changes.select(*key)).select(*key, F.struct("*").alias("stored"))

@@ -75,12 +75,12 @@ def run_into_store(
                 store.commit(plan(rows), {last_batch: number})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    run_query(store.spark, writer, f"{store.root}/_checkpoints/{name}", interval)
+    _run_query(store.spark, writer, f"{store.root}/_checkpoints/{name}", interval)
     if last_batch not in store.properties:
         store.commit(plan(empty_frame(store.spark, stream.schema)), {last_batch: -1})
 
 
-def run_query(
+def _run_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> None:
     """Run until all that has arrived is done or, with an ``interval``, until stopped."""

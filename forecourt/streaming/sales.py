@@ -83,14 +83,14 @@ def stream_sales_intake(
         )
         rivals = screened.where("reason IS NULL").drop("reason")
         if "accepted_sales" in store:
-            holders = matching(store["accepted_sales"], rivals.select("car_id"))
+            holders = matching(store.near("accepted_sales", rivals), rivals.select("car_id"))
             rivals = materialize(rivals.unionByName(holders).distinct())
         lowest_ids = rivals.groupBy("car_id").agg(F.min("id").alias("winner"))
         ranked = rivals.join(splittable(lowest_ids), "car_id")
         winners = ranked.where("id = winner").select(*SALES.columns)
         losers = ranked.where("id > winner").select(*SALES.columns, F.lit("already_sold"))
         return {
-            "accepted_sales": Upsert(winners, ["car_id"]),
+            "accepted_sales": Upsert(winners, ["car_id"], bucket_by=["car_id"]),
             "quarantined_sales": Upsert(screened.where("reason IS NOT NULL").union(losers), ["id"]),
         }
 

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from forecourt.sources import store as store_module
 from forecourt.sources import text_files
 from forecourt.sources.scratch import materialize, scratch_scope, shared_folder
 from forecourt.sources.store import Append, Store, Upsert
@@ -36,17 +35,25 @@ def test_the_latest_version_is_found_and_earlier_ones_stay_readable(spark, out):
     assert Store(spark, out, version=3)["rows"].count() == 3
 
 
-def test_upserts_replace_by_key_and_are_folded(spark, out, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+@pytest.mark.parametrize("bucket_by", [[], ["key"]])
+def test_upserts_replace_by_key_and_are_folded(spark, out, bucket_by):
     store, expected = Store(spark, out), {}
     for step in range(6):
         rows = spark.range(step, 8, step + 1).selectExpr("nullif(id, 5) AS key", f"{step} AS step")
-        store.commit({"table": Upsert(rows, ["key"])})
+        store.commit({"table": Upsert(rows, ["key"], bucket_by)})
         expected.update(tuples(rows))
         assert bag(store["table"]) == dict.fromkeys(expected.items(), 1)
         assert len(store.folders("table")) <= 3
 
 
+def test_only_changes_of_comparable_size_are_folded_into_the_base(spark, out):
+    store = Store(spark, out)
+    for rows, parts in [(50_000, 1), (10, 2), (10, 2), (40_000, 1)]:
+        store.commit({"table": Upsert(spark.range(rows), ["id"])})
+        assert len(store.folders("table")) == parts
+    assert store["table"].count() == 50_000
+
+
 def test_a_scope_removes_only_its_own_intermediate_tables(spark):
     def file_of(frame):
         return Path(frame.inputFiles()[0].removeprefix("file://"))

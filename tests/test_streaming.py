@@ -2,8 +2,10 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,7 @@ from forecourt.jobs import JOBS, sql_definition
 from forecourt.sources.files import SharedPath
 from forecourt.sources.store import Store
 from tests.support.awkward import awkward_tables
-from tests.support.tables import bag, cars, duck, land, request, sale, tuples
+from tests.support.tables import at, bag, cars, duck, land, request, sale, settings, tuples
 
 STREAMED = ("car_sales", "car_links", "write_requests")
 
@@ -38,6 +40,64 @@ def test_shuffled_instalments_and_a_repeated_batch(spark, tmp_path, out, name):
         forget_last_commit(out)
 
 
+def service(car, minutes):
+    done_at = at("2025-03-02") + timedelta(minutes=minutes)
+    return {"car_id": car, "service_id": 1, "created_at": done_at}
+
+
+@pytest.mark.parametrize(
+    ("name", "stored"),
+    [
+        ("stream_sales_intake", "accepted_sales"),
+        ("stream_profile_prices", "price_list"),
+        ("stream_dealer_stock", "stock_links"),
+        ("stream_after_sale_services", "seen_sales"),
+    ],
+)
+def test_a_small_batch_reads_only_the_buckets_it_touches(spark, tmp_path, out, name, stored):
+    ids = range(1, 3_001)
+    folder = land(
+        tmp_path,
+        cars=cars(*ids),
+        client_records=[{"id": 1}],
+        dealers=[{"dealer_id": 1}],
+        car_profiles=[{"car_id": car} for car in ids],
+        cars_dealers=[{"car_id": car, "dealer_id": 1} for car in ids],
+        car_sales=[sale(car) for car in ids],
+    )
+    JOBS[name](spark, folder, out)
+
+    files = Path(out, stored).rglob("*.parquet")
+    others = {f: f.read_bytes() for f in files if 7 not in pq.read_table(f)["car_id"].to_pylist()}
+    assert len(others) >= 7
+    for file, content in others.items():
+        # Deliberately damaged while the batch runs, so that reading it would fail.
+        file.write_bytes(bytes(len(content)))
+    changes = [
+        request(1, "update", "car_profiles", {"price": "5"}, car_id=7),
+        request(2, "delete", "cars_dealers", car_id=7, dealer_id=1),
+    ]
+    land(folder, car_sales=[sale(0, car_id=7)], car_links=[service(7, 0)], write_requests=changes)
+    result = JOBS[name](spark, folder, out)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert bag(result) == bag(duck(folder, sql_definition(JOBS[name])))
+
+
+def test_the_house_car_is_matched_by_several_tasks(spark, tmp_path, out, as_on_a_cluster):
+    links = [service(1, minutes) for minutes in range(5_000)]
+    folder = land(tmp_path, car_sales=[sale(1)], car_links=links)
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with settings(spark, small_tasks):
+        streaming.stream_after_sale_services(spark, folder, out)
+    files = Path(out, "after_sale_services").rglob("*.parquet")
+    per_task = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(per_task) == 5_000 and max(per_task) < 2_500
+
+
 def test_a_stop_before_publishing_loses_no_sale(spark, tmp_path, out, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
-from forecourt.operators.keys import flag_orphans, row_key, with_first_holder
+from forecourt.operators.keys import flag_orphans, missing_parents, row_key, with_first_holder
 from forecourt.operators.rules import Rule, any_broken, as_stored, value_rules
 from forecourt.schema.model import Table
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.session import concurrently
-from forecourt.sources.scratch import output_folder, scratch_scope
+from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.store import Staged, Store
-from forecourt.sources.tables import Source, Tables, open_tables
+from forecourt.sources.tables import Source, open_tables
 
 
 def audit_database(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -24,10 +24,11 @@ def audit_database(spark: SparkSession, source: Source, output_dir: str | None =
     store = Store(spark, output_folder(spark, output_dir, "audit"))
 
     def stage_violations(name: str) -> Staged:
-        with scratch_scope():
-            return store.stage("violations", find_violations(tables, DATA_TABLES[name]))
+        return store.stage("violations", find_violations(tables[name], DATA_TABLES[name], missing))
 
-    violations = Staged.together(concurrently(spark, stage_violations, DATA_TABLES).values())
+    with scratch_scope():
+        missing = materialize(missing_parents({name: tables[name] for name in DATA_TABLES}, tables))
+        violations = Staged.together(concurrently(spark, stage_violations, DATA_TABLES).values())
     summary = (
         store.read(violations)
         .groupBy("table_name", "rule")
@@ -43,17 +44,17 @@ def audit_passes(spark: SparkSession, source: Source, output_dir: str | None = N
     return audit_database(spark, source, output_dir).isEmpty()
 
 
-def find_violations(tables: Tables, table: Table) -> DataFrame:
+def find_violations(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
     """A row per offending row and kind of rule. A repeated key has one, for ``row_count`` rows."""
-    found = union_all([_row_violations(tables, table), _key_violations(tables[table.name], table)])
+    found = union_all([_row_violations(rows, table, missing), _key_violations(rows, table)])
     return found.select(
         F.lit(table.name).alias("table_name"), "rule", "row_key", "columns", "row_count"
     )
 
 
-def _row_violations(tables: Tables, table: Table) -> DataFrame:
-    stored = as_stored(tables[table.name], table)
-    rows, rules = flag_orphans(stored, table, tables[table.name], tables)
+def _row_violations(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
+    stored = as_stored(rows, table)
+    rows, rules = flag_orphans(stored, table, missing)
     rules += value_rules(table.fields)
     for unique_key in table.unique_keys:
         first = f"_first_{unique_key.column}"

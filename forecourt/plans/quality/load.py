@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import labels_frame, union_all
-from forecourt.operators.keys import flag_orphans, with_first_holder
+from forecourt.operators.keys import flag_orphans, missing_parents, with_first_holder
 from forecourt.operators.rules import Rule, as_stored, first_broken, value_rules
+from forecourt.plans.writes.identity import LAST_IDS
+from forecourt.plans.writes.job import RECORDS
 from forecourt.schema.model import Table
 from forecourt.schema.tables import CAR_LINKS, DATA_TABLES, TIERS
 from forecourt.session import concurrently
-from forecourt.sources.scratch import output_folder, scratch_scope
+from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.store import Staged, Store
-from forecourt.sources.tables import Source, Tables, open_tables, source_property, without_repeats
+from forecourt.sources.tables import Source, open_tables, source_property, without_repeats
 
 REASONS = ("bad_value", "bad_reference", "duplicate")
 
@@ -24,6 +26,9 @@ def load_validated_database(
     References are tested against the loaded parents, so a quarantined row takes its children with
     it. The output store gets each table and ``quarantine/<table>``, with the ``reason`` and the
     ``rule`` per row, as one version. It can be the source of any other job.
+
+    Loading again starts the database afresh. The logs and reports of the write jobs go with their
+    effects, so that all requests are pending again. Only the ids once issued stay used up.
     """
     tables = open_tables(spark, source)
     store = Store(spark, output_folder(spark, output_dir, "database"))
@@ -31,17 +36,20 @@ def load_validated_database(
     loaded: dict[str, DataFrame] = {}
 
     def stage_table(name: str) -> tuple[Staged, Staged]:
-        with scratch_scope():
-            judged = judge_rows(tables[name], DATA_TABLES[name], loaded)
-            return store.stage_split(name, judged, keep=F.isnull("reason"))
+        judged = judge_rows(tables[name], DATA_TABLES[name], missing)
+        return store.stage_split(name, judged, keep=F.isnull("reason"))
 
     for tier in TIERS:
-        sides = concurrently(spark, stage_table, [table.name for table in tier])
+        landed = {table.name: tables[table.name] for table in tier}
+        with scratch_scope():
+            missing = materialize(missing_parents(landed, loaded))
+            sides = concurrently(spark, stage_table, landed)
         for name, (accepted, refused) in sides.items():
             staged[name] = Staged(DATA_TABLES[name].struct, accepted.parts)
             staged[quarantine_of(name)] = refused
             loaded[name] = store.read(staged[name])
-    store.commit(staged, source_property(store, source))
+    records = {name for own in store.properties.get(RECORDS, {}).values() for name in own}
+    store.commit(staged, {RECORDS: {}, **source_property(store, source)}, records - {LAST_IDS})
     return _load_summary(store)
 
 
@@ -49,12 +57,14 @@ def quarantine_of(table_name: str) -> str:
     return f"quarantine/{table_name}"
 
 
-def judge_rows(landed: DataFrame, table: Table, parents: Tables) -> DataFrame:
+def judge_rows(landed: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
     """The distinct rows with the first ``reason`` to refuse each, and the ``rule`` behind it."""
     rows = as_stored(without_repeats(landed, table), table)
     rows = rows.withColumn("bad_value", first_broken(value_rules(table.fields)))
-    rows, references = flag_orphans(rows, table, landed, parents)
+    rows, references = flag_orphans(rows, table, missing)
     rows = rows.withColumn("bad_reference", first_broken(references))
+    if _exclusive_values(table):
+        rows = materialize(rows.select(*table.columns, "bad_value", "bad_reference"))
 
     rivals = rows.where("bad_value IS NULL AND bad_reference IS NULL")
     duplicates = []

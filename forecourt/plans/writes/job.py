@@ -6,13 +6,14 @@ handled requests are published in one version. A job that stopped has therefore
 and one that is run again finds nothing left to do.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import with_match_flag
+from forecourt.schema.model import Table
 from forecourt.schema.tables import DATA_TABLES, WRITE_REQUESTS
 from forecourt.sources.scratch import output_folder, scratch_scope
 from forecourt.sources.store import Append, Change, Store
@@ -21,6 +22,9 @@ from forecourt.sources.tables import Source, Tables, open_database, source_prope
 HANDLED = "handled_requests"
 REFUSED = "refused_requests"
 
+# The store's property that lists, per job, the logs and reports of what it did to the data tables.
+RECORDS = "write_records"
+
 
 @dataclass(frozen=True)
 class Effect:
@@ -46,19 +50,21 @@ class WriteJob:
     takes: Column
     plan: Callable[[Tables, DataFrame], Effect]
     log: str = HANDLED
+    requests: Table = WRITE_REQUESTS
+    refusals: str = REFUSED
 
     def run(self, spark: SparkSession, source: Source, output_dir: str | None) -> Store:
         store = Store(spark, output_folder(spark, output_dir, self.name))
         tables = open_database(store, source)
-        pending = tables["write_requests"].where(self.takes).distinct()
+        pending = tables[self.requests.name].where(self.takes).distinct()
         if self.log in store:
             pending = pending.join(store[self.log], "request_id", "left_anti")
-        runs = store.properties.get(f"{self.name}.runs", 0)
-        if runs and pending.isEmpty():
+        if has_run(store, self.name) and pending.isEmpty():
             return store
         with scratch_scope():
             changes = self._changes(self.plan(tables, pending), pending)
-            properties = {f"{self.name}.runs": runs + 1, **source_property(store, source)}
+            properties = records_property(store, self.name, changes)
+            properties |= source_property(store, source)
             store.commit(with_source_rows(changes, store, tables), properties)
         return store
 
@@ -71,14 +77,24 @@ class WriteJob:
         changes = {**effect.tables, self.log: Append(pending.select("request_id", job))}
         if effect.verdicts is not None:
             refused = effect.verdicts.where("reason IS NOT NULL")
-            changes[REFUSED] = Append(
-                refused.select(*WRITE_REQUESTS.columns, job, "reason", "fault")
+            changes[self.refusals] = Append(
+                refused.select(*self.requests.columns, job, "reason", "fault")
             )
         if effect.report is not None:
             changes[self.name] = effect.report
         return changes
 
 
+def has_run(store: Store, job: str) -> bool:
+    """Whether the job has been applied to the store's data tables since they were loaded."""
+    return job in store.properties.get(RECORDS, {})
+
+
+def records_property(store: Store, job: str, written: Iterable[str]) -> dict:
+    own = [name for name in written if name not in DATA_TABLES]
+    return {RECORDS: {**store.properties.get(RECORDS, {}), job: own}}
+
+
 def with_source_rows(changes: dict[str, Change], store: Store, tables: Tables) -> dict[str, Change]:
     """Let the first append to a data table bring that table's rows from the source along."""
     completed = {

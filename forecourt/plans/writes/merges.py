@@ -1,4 +1,10 @@
-"""Merges, where only the last valid request for a key matters."""
+"""Merges, where only the last valid request for a key matters.
+
+A job's report keeps the deciding request of every key, deleted ones included. So the outcome is the
+same whether the requests come in one run or, in any order, in several.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +14,7 @@ from forecourt.plans.writes.job import Effect, WriteJob, accepted
 from forecourt.plans.writes.requests import REQUEST_ORDER, is_request, payload_fields, read_payload
 from forecourt.schema.tables import PROFILES
 from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Upsert
 from forecourt.sources.tables import Source, Tables, car_ids
 
 PAIR = ["car_id", "dealer_id"]
@@ -23,7 +30,8 @@ def upsert_profiles(
     """
     job = WriteJob("upsert_profiles", is_request("insert", "car_profiles"), _plan_profiles)
     store = job.run(spark, source, output_dir)
-    return store["car_profiles"].join(store[job.name], "car_id", "left").fillna({"outcome": "kept"})
+    outcomes = store[job.name].selectExpr("car_id", "IF(existed, 'updated', 'inserted') AS outcome")
+    return store["car_profiles"].join(outcomes, "car_id", "left").fillna({"outcome": "kept"})
 
 
 def merge_dealer_links(
@@ -36,7 +44,8 @@ def merge_dealer_links(
     """
     job = WriteJob("merge_dealer_links", is_transfer(), _plan_links)
     store = job.run(spark, source, output_dir)
-    return store["cars_dealers"].join(store[job.name], PAIR, "left").fillna({"is_new": False})
+    requested = store[job.name].selectExpr(*PAIR, "NOT existed AS is_new")
+    return store["cars_dealers"].join(requested, PAIR, "left").fillna({"is_new": False})
 
 
 def is_transfer() -> Column:
@@ -48,20 +57,19 @@ def _plan_profiles(tables: Tables, requests: DataFrame) -> Effect:
     reason = F.when(F.isnotnull("fault"), "invalid").when(~F.col("car_known"), "unknown_reference")
     typed = read_payload(look_up(requests, car_known=car_ids(tables)), payload_fields(PROFILES))
     verdicts = materialize(typed.drop("entries").withColumn("reason", reason))
-    merged = (
+    latest = (
         latest_per_key(accepted(verdicts).drop("payload"), ["car_id"], REQUEST_ORDER)
-        .join(stored.selectExpr("car_id", "created_at", "true AS existed"), "car_id", "left")
-        .withColumns(
-            {
-                "created_at": F.expr("IF(existed, created_at, requested_at)"),
-                "updated_at": F.col("requested_at"),
-                "outcome": F.expr("IF(existed, 'updated', 'inserted')"),
-            }
-        )
+        .join(stored.selectExpr("car_id", "created_at", "true AS present"), "car_id", "left")
+        .withColumn("existed", F.isnotnull("present"))
     )
-    merged = materialize(merged.select(*PROFILES.columns, "outcome"))
-    profiles = stored.join(merged, "car_id", "left_anti").unionByName(merged.drop("outcome"))
-    return Effect({"car_profiles": profiles}, verdicts, merged.select("car_id", "outcome"))
+    stamps = {
+        "created_at": F.expr("IF(existed AND present, created_at, requested_at)"),
+        "updated_at": F.col("requested_at"),
+    }
+    merged, report = _deciding(latest, tables.get("upsert_profiles"), ["car_id"])
+    others = stored.join(merged, "car_id", "left_anti")
+    profiles = others.unionByName(merged.withColumns(stamps).select(*PROFILES.columns))
+    return Effect({"car_profiles": profiles}, verdicts, report)
 
 
 def _plan_links(tables: Tables, requests: DataFrame) -> Effect:
@@ -70,7 +78,7 @@ def _plan_links(tables: Tables, requests: DataFrame) -> Effect:
         requests,
         car_known=car_ids(tables),
         dealer_known=tables["dealers"].select("dealer_id"),
-        was_linked=stored,
+        existed=stored,
     )
     fault = F.when(~F.col("car_known"), "reference:car_id").when(
         ~F.col("dealer_known"), "reference:dealer_id"
@@ -80,8 +88,29 @@ def _plan_links(tables: Tables, requests: DataFrame) -> Effect:
             "reason", F.when(F.isnotnull("fault"), "unknown_reference")
         )
     )
-    transfers = accepted(verdicts).select(*PAIR, *REQUEST_ORDER, "verb", "was_linked")
-    last = latest_per_key(transfers, PAIR, REQUEST_ORDER)
-    added = last.where("verb = 'insert' AND NOT was_linked").select(*PAIR)
-    links = stored.distinct().join(last.where("verb = 'delete'"), PAIR, "left_anti").union(added)
-    return Effect({"cars_dealers": links}, verdicts, added.withColumn("is_new", F.lit(True)))
+    transfers = accepted(verdicts).select(*PAIR, *REQUEST_ORDER, "verb", "existed").dropna()
+    latest = latest_per_key(transfers, PAIR, REQUEST_ORDER)
+    last, report = _deciding(latest, tables.get("merge_dealer_links"), PAIR)
+    added = last.where("verb = 'insert'").select(*PAIR)
+    links = stored.distinct().join(last, PAIR, "left_anti").union(added)
+    return Effect({"cars_dealers": links}, verdicts, report)
+
+
+def _deciding(
+    latest: DataFrame, report: DataFrame | None, key: Sequence[str]
+) -> tuple[DataFrame, Upsert]:
+    """This run's ``latest`` requests that are later than those reported, and the next report.
+
+    Whether a key ``existed`` is as its first run found it.
+    """
+    decision = [*REQUEST_ORDER, "existed"]
+    if report is not None:
+        is_later = "(requested_at, request_id) > (earlier.requested_at, earlier.request_id)"
+        earlier = report.select(*key, F.struct(*decision).alias("earlier"))
+        latest = (
+            latest.join(earlier, list(key), "left")
+            .where(f"earlier IS NULL OR {is_later}")
+            .withColumn("existed", F.coalesce("earlier.existed", "existed"))
+        )
+    deciding = materialize(latest)
+    return deciding, Upsert(deciding.select(*key, *decision), key)

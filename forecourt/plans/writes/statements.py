@@ -1,6 +1,5 @@
 """Insert, update and delete on any table, for callers who hold a DataFrame and not requests."""
 
-from collections import ChainMap
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.payload import read_as
 from forecourt.operators.cascade import blocking_rows, cascade_delete, restricting_keys
 from forecourt.operators.frames import matching, null_safe_join, splittable_distinct, union_all
-from forecourt.operators.keys import parent_keys
+from forecourt.operators.keys import missing_parents, parent_keys
 from forecourt.operators.ordered import position, scan
 from forecourt.operators.rules import Rule, as_stored, first_broken
 from forecourt.plans.quality.audit import find_violations
@@ -109,7 +108,8 @@ class Database:
         clashing = [null_safe_join(others, new_keys, table.key, "left_semi")]
         clashing += [matching(others, new.select(*key.columns)) for key in table.unique_keys]
         audited = new.unionByName(materialize(union_all(clashing).distinct()))
-        violations = find_violations(ChainMap({table.name: audited}, self.tables), table)
+        missing = missing_parents({table.name: audited}, self.tables)
+        violations = find_violations(audited, table, materialize(missing))
         _require_none(violations, "Rows would break the declared rules")
 
 

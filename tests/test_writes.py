@@ -4,14 +4,28 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from forecourt.plans import writes
+from forecourt.jobs import sql_definition
+from forecourt.plans import quality, writes
 from forecourt.plans.writes.job import REFUSED
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.sources.files import SharedPath
 from forecourt.sources.store import Store
 from forecourt.sources.tables import open_tables
+from tests.support.awkward import awkward_tables
 from tests.support.one_by_one import Database, Refused, cut, entries_of, requests_in, screen
-from tests.support.tables import bag, cars, land, landed, pts, records, request, sale, tuples, vin
+from tests.support.tables import (
+    bag,
+    cars,
+    duck,
+    land,
+    landed,
+    pts,
+    records,
+    request,
+    sale,
+    tuples,
+    vin,
+)
 
 
 def values_or_reason(insert):
@@ -199,3 +213,47 @@ def test_jobs_take_turns_on_one_store_and_never_reuse_an_id(spark, tmp_path, out
         6: vin(9),
     }
     assert store.folders("cars")[0] == Store(spark, out, version=1).folders("cars")[0]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        writes.update_profiles,
+        writes.update_clients,
+        writes.upsert_profiles,
+        writes.merge_dealer_links,
+        writes.stamp_updated_rows,
+    ],
+)
+def test_shuffled_instalments_give_the_tables_of_one_run(spark, tmp_path, out, job):
+    tables = awkward_tables(seed=4)
+    requests = tables.pop("write_requests")
+    folder = land(tmp_path, **tables)
+    for instalment in range(3):
+        result = job(spark, land(folder, write_requests=requests[instalment::3]), out)
+    assert bag(result) == bag(duck(folder, sql_definition(job)))
+
+    job(spark, folder, f"{out}-at-once")
+    at_once, piecewise = Store(spark, f"{out}-at-once"), Store(spark, out)
+    for name in DATA_TABLES.keys() & at_once.keys():
+        assert bag(piecewise[name]) == bag(at_once[name]), name
+
+
+def test_a_late_update_sets_only_the_columns_that_nothing_newer_has(spark, tmp_path, out):
+    late = request(1, "update", "car_profiles", {"price": "1", "color": "red"}, car_id=1)
+    newer = request(2, "update", "car_profiles", {"price": "2"}, car_id=1)
+    folder = land(tmp_path, car_profiles=[{"car_id": 1}])
+    for update in (newer, late):
+        profiles = writes.update_profiles(spark, land(folder, write_requests=[update]), out)
+    expected = (2, "red", newer["requested_at"])
+    assert tuples(profiles.select("price", "color", "updated_at")) == [expected]
+
+
+def test_after_another_load_the_requests_are_applied_again(spark, tmp_path, out):
+    folder = land(tmp_path, cars=cars(1), write_requests=[new_car(1, 5, 5)])
+    for new_id in (2, 3):
+        quality.load_validated_database(spark, folder, out)
+        report = writes.register_cars(spark, out, out)
+        assert tuples(report.select("status", "new_id")) == [("accepted", new_id)]
+        stored = Store(spark, out)["cars"].select("id", "vin")
+        assert sorted(tuples(stored)) == [(1, vin(1)), (new_id, vin(5))]

@@ -9,6 +9,7 @@ from forecourt.plans.writes.deletes import (
 )
 from forecourt.plans.writes.history import profile_price_history
 from forecourt.plans.writes.identity import assign_identity_ids
+from forecourt.plans.writes.imports import import_linked_rows
 from forecourt.plans.writes.inserts import append_sales_batches, register_cars, register_clients
 from forecourt.plans.writes.merges import merge_dealer_links, upsert_profiles
 from forecourt.plans.writes.previews import (
@@ -32,6 +33,7 @@ __all__ = [
     "delete_dealers_cascade",
     "delete_lookups_cascade",
     "delete_media_and_albums",
+    "import_linked_rows",
     "merge_dealer_links",
     "profile_price_history",
     "register_cars",

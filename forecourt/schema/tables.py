@@ -24,6 +24,9 @@ BODY_TYPES = ("coupe", "wagon", "sedan", "suv", "hatchback", "convertible")
 TRANSMISSIONS = ("automatic", "manual", "robot", "DSG")
 ENGINES = ("petrol", "diesel", "hybrid", "electric")
 
+# The three lists that the lookups table stacks.
+LIST_KINDS = ("services", "features", "media_types")
+
 # The formats of vehicle numbers, title document numbers, E.164 phones and dealer emails.
 VIN_FORMAT = r"[A-HJ-NPR-Z0-9]{17}"
 PTS_FORMAT = r"[0-9]{15}"
@@ -246,6 +249,34 @@ WRITE_REQUESTS = Table(
     repeats=True,
 )
 
+LINKED_REQUESTS = replace(
+    WRITE_REQUESTS,
+    name="linked_requests",
+    description="Write requests that may refer to the rows that earlier ones insert.",
+    fields=(
+        *WRITE_REQUESTS.fields,
+        *(
+            Field(f"{sort}_ref", ID, f"The request that generates {sort}_id.", required=False)
+            for sort in ("car", "client", "dealer", "media", "album", "lookup")
+        ),
+    ),
+)
+
+DESK_CLIENTS = Table(
+    "desk_clients",
+    "Client records taken at a workshop desk and not yet matched. They follow no rules.",
+    (
+        Field("id", ID, "Id of the record."),
+        Field("firstname", TEXT, "Given name.", required=False),
+        Field("lastname", TEXT, "Family name.", required=False),
+        Field("email", TEXT, "Email in any form.", required=False),
+        Field("phone", TEXT, "Phone in any form.", required=False),
+        Field("car_id", ID, "The car brought in.", required=False),
+        Field("created_at", INSTANT, "When the record was taken.", required=False),
+    ),
+    key=("id",),
+)
+
 # The data tables in load order: every parent stands in an earlier tier than its children.
 TIERS = (
     (CARS, DEALERS, CLIENTS, LOOKUPS),
@@ -253,4 +284,6 @@ TIERS = (
     (ALBUM_ENTRIES,),
 )
 DATA_TABLES = {table.name: table for tier in TIERS for table in tier}
-LANDED_TABLES = {**DATA_TABLES, WRITE_REQUESTS.name: WRITE_REQUESTS}
+LANDED_TABLES = DATA_TABLES | {
+    table.name: table for table in (WRITE_REQUESTS, LINKED_REQUESTS, DESK_CLIENTS)
+}

@@ -88,13 +88,13 @@ def screen(request) -> dict:
         raise Refused("invalid")
     for column in VERBS[verb][name].split():
         if column in entries or (verb == "insert" and not column.endswith("_at")):
-            values[column] = _valid_value(table.field(column), entries.get(column))
+            values[column] = valid_value(table.field(column), entries.get(column))
         elif verb == "insert":
             values[column] = request["requested_at"]
     return values
 
 
-def _valid_value(field, text):
+def valid_value(field, text):
     try:
         value = None if text is None else cut(_typed(field.type.typeName(), text), field.max_length)
     except ValueError:

@@ -1,5 +1,6 @@
 """Publishing tables, and laying them out for the ways they are read."""
 
+from forecourt.plans.storage.access_paths import write_access_paths
 from forecourt.plans.storage.by_car import write_tables_by_car
 from forecourt.plans.storage.by_month import (
     refresh_monthly_sales,
@@ -8,12 +9,15 @@ from forecourt.plans.storage.by_month import (
 )
 from forecourt.plans.storage.database import rebuild_database
 from forecourt.plans.storage.dumps import export_import_profiles
+from forecourt.plans.storage.extracts import export_dealer_databases
 
 __all__ = [
+    "export_dealer_databases",
     "export_import_profiles",
     "rebuild_database",
     "refresh_monthly_sales",
     "sales_between",
+    "write_access_paths",
     "write_sales_by_month",
     "write_tables_by_car",
 ]

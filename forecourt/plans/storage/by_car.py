@@ -1,15 +1,13 @@
-"""The tables that hang on a car, bucketed and sorted by it in place of an index."""
-
-import math
+"""The tables that hang on a car, bucketed and sorted by it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
-from forecourt.plans.storage.database import create_database, new_build_folder, require_identifier
-from forecourt.schema.tables import DATA_TABLES
-from forecourt.session import concurrently
-from forecourt.sources.tables import Source, open_tables, without_repeats
+from forecourt.plans.storage.clustered import Layout
+from forecourt.sources.tables import Source, Tables
+
+DATABASE = "dealership_by_car"
 
 # The tables stored, each with the result column that counts a car's rows in it.
 _COUNT_COLUMNS = {
@@ -20,48 +18,31 @@ _COUNT_COLUMNS = {
     "photo_albums": "album_rows",
     "album_media": "album_entry_rows",
 }
-
-LINKS_PER_BUCKET = 8_000_000
-MIN_BUCKETS = 4
-MAX_BUCKETS = 65_536
+_LAYOUT = Layout(
+    "tables_by_car", {name: (name, "id" if name == "cars" else "car_id") for name in _COUNT_COLUMNS}
+)
 
 
 def write_tables_by_car(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    database: str = "dealership_by_car",
+    database: str = DATABASE,
     buckets: int | None = None,
 ) -> DataFrame:
     """Store the six car tables in ``database`` bucketed by car, and count each car's rows in them.
 
     A filter on one car then reads one bucket, and the tables join on the car without a shuffle.
-    ``buckets`` defaults to a power of two that fits the largest table.
+    ``buckets`` defaults to a power of two that fits the largest table. A rerun replaces the
+    copies, and ``attach_tables_by_car`` makes them known to another session.
     """
-    require_identifier(database)
-    tables = open_tables(spark, source)
-    buckets = buckets or _bucket_count(tables["car_links"].count())
-    build = new_build_folder(spark, output_dir, database)
-    create_database(spark, database, build)
-
-    def store(name: str) -> DataFrame:
-        table, car = DATA_TABLES[name], "id" if name == "cars" else "car_id"
-        (
-            without_repeats(tables[name], table)
-            .withColumn("bucket", F.pmod(F.hash(car), F.lit(buckets)))
-            # Few files per bucket, yet the bucket of a hot car is written by several tasks.
-            .hint("rebalance", "bucket")
-            .drop("bucket")
-            .write.bucketBy(buckets, car)
-            .sortBy(car)
-            .saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{build}/{name}")
-        )
-        # Counting reads the plain files: a bucketed scan would leave a hot bucket to one task.
-        stored = spark.read.schema(table.struct).parquet(f"{build}/{name}")
-        return stored.select(F.col(car).alias("car_id"), F.lit(1).alias(_COUNT_COLUMNS[name]))
-
+    stored = _LAYOUT.write(spark, source, output_dir, database, buckets)
+    marks = [
+        stored[name].select(F.col(car).alias("car_id"), F.lit(1).alias(_COUNT_COLUMNS[name]))
+        for name, car in _LAYOUT.copies.values()
+    ]
     return (
-        union_all(concurrently(spark, store, _COUNT_COLUMNS).values())
+        union_all(marks)
         .groupBy("car_id")
         .agg(*(F.count(column).alias(column) for column in _COUNT_COLUMNS.values()))
         .where("car_rows > 0")
@@ -69,6 +50,6 @@ def write_tables_by_car(
     )
 
 
-def _bucket_count(link_rows: int) -> int:
-    needed = min(max(link_rows / LINKS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-    return 2 ** math.ceil(math.log2(needed))
+def attach_tables_by_car(spark: SparkSession, output_dir: str, database: str = DATABASE) -> Tables:
+    """The tables that ``write_tables_by_car`` left in ``output_dir``, entered in ``database``."""
+    return {name: _LAYOUT.attach(spark, output_dir, database, name) for name in _LAYOUT.copies}

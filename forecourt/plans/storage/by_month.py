@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from forecourt.functions.timestamps import utc_month
-from forecourt.operators.frames import add_to_totals, null_safe_join
+from forecourt.operators.frames import add_to_totals, matching, not_matching, null_safe_join
 from forecourt.plans.reports.sales import totals_by_month
 from forecourt.schema.tables import SALES
-from forecourt.sources.scratch import output_folder
-from forecourt.sources.store import Staged, Store, Upsert
-from forecourt.sources.tables import Source, open_tables
+from forecourt.sources.scratch import materialize, output_folder, scratch_scope
+from forecourt.sources.store import Append, Change, Staged, Store, Upsert
+from forecourt.sources.tables import Source, as_globs, open_tables, table_files
 
 MONTHLY_REPORT = "monthly_sales"
 LAST_LOAD = "last_monthly_load"
 
-# Microseconds since 1970: the report holds exactly the sales recorded before this.
-READ_UNTIL = "monthly_sales.read_until"
+# How far the report has read: the ids of the sales in it, and the files that it has wholly.
+MERGED_SALES = "monthly_sales_ids"
+MERGED_FILES = "monthly_sales_files"
+
+# A digest of the names, sizes and times of the files that the monthly folders were written from.
+_WRITTEN_FROM = "sales_by_month.written_from"
 
 
 def write_sales_by_month(
@@ -29,7 +33,9 @@ def write_sales_by_month(
     The source must hold all sales of each month that it touches. Those months are replaced and
     the others stay as they are. Undated sales are kept under a null month.
     """
-    folder = f"{output_folder(spark, output_dir, 'sales')}/sales_by_month"
+    store = Store(spark, output_folder(spark, output_dir, "sales"))
+    folder, digest = f"{store.root}/sales_by_month", _sales_digest(spark, source)
+    store.commit({}, {_WRITTEN_FROM: None})
     (
         open_tables(spark, source)["car_sales"]
         .distinct()
@@ -40,6 +46,7 @@ def write_sales_by_month(
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(folder, mode="overwrite", partitionBy="sale_month")
     )
+    store.commit({}, {_WRITTEN_FROM: digest})
     return read_sales_by_month(spark, folder)
 
 
@@ -54,10 +61,13 @@ def sales_between(
     start: datetime = datetime(2024, 3, 15, tzinfo=UTC),
     end: datetime = datetime(2024, 9, 10, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Store the sales by month, then fetch those sold from ``start`` up to, but not at, ``end``.
+    """Fetch the sales sold from ``start`` up to, but not at, ``end`` from the monthly folders.
 
-    To query a store that exists, pass ``read_sales_by_month`` to ``sold_between``.
+    These are written first, unless ``output_dir`` has them from the very files of the source.
     """
+    written_from = output_dir and Store(spark, output_dir).properties.get(_WRITTEN_FROM)
+    if written_from and written_from == _sales_digest(spark, source):
+        return sold_between(read_sales_by_month(spark, f"{output_dir}/sales_by_month"), start, end)
     return sold_between(write_sales_by_month(spark, source, output_dir), start, end)
 
 
@@ -78,15 +88,22 @@ def refresh_monthly_sales(
 ) -> DataFrame:
     """Merge newly recorded sales into the stored monthly report, late ones for old months too.
 
-    An empty store first gets the sales recorded before ``first_load_until``. Returns the report
-    with what the latest load added to each month and whether that ``inserted``, ``updated`` or
-    ``kept`` it.
+    An empty store first gets the sales recorded before ``first_load_until``. After that only new
+    or changed files are read, and their sales may come in any order and any number of times.
+    Returns the report with what the latest load added to each month and whether that
+    ``inserted``, ``updated`` or ``kept`` it.
     """
     sales = open_tables(spark, source)["car_sales"]
     store = Store(spark, output_folder(spark, output_dir, "monthly_sales"))
-    if MONTHLY_REPORT not in store:
+    if MERGED_SALES not in store:
         merge_new_sales(store, sales.where(F.col("recorded_at") < first_load_until))
-    merge_new_sales(store, sales)
+    files = table_files(spark, source, "car_sales")
+    if files is None:
+        merge_new_sales(store, sales)
+    else:
+        unread = files.exceptAll(store[MERGED_FILES]) if MERGED_FILES in store else files
+        if paths := as_globs(file.path for file in unread.collect()):
+            merge_new_sales(store, spark.read.schema(SALES.struct).parquet(*paths), unread)
 
     added = store[LAST_LOAD].select("month", F.col("sales_count").alias("added_sales"))
     outcome = (
@@ -98,25 +115,34 @@ def refresh_monthly_sales(
     return report.fillna({"added_sales": 0}).withColumn("outcome", outcome)
 
 
-def merge_new_sales(store: Store, sales: DataFrame) -> None:
-    """Add the sales recorded since the last merge, writing only the months that they fall in.
+def merge_new_sales(store: Store, sales: DataFrame, files: DataFrame | None = None) -> None:
+    """Add the sales whose ids the report lacks, writing only the months that they fall in.
 
-    The totals and the mark of how far they reach are published together, so no sale is added
-    twice. This relies on sales landing in the order of their ``recorded_at``.
+    The totals, the ids and the ``files`` that were read are published together, so no sale is
+    added twice and none is skipped.
     """
-    read_until = store.properties.get(READ_UNTIL)
-    if read_until is not None:
-        sales = sales.where(F.col("recorded_at") >= F.timestamp_micros(F.lit(read_until)))
-    new_mark = sales.agg(F.unix_micros(F.max("recorded_at")) + 1).first()[0]
-    totals = totals_by_month(sales.select("id", "sold_at", "sale_price").distinct())
-    if MONTHLY_REPORT not in store:
-        nothing_added = Staged(totals.schema, parts=())
-        store.commit({MONTHLY_REPORT: totals, LAST_LOAD: nothing_added}, {READ_UNTIL: new_mark})
-    elif new_mark is not None:
-        added = store.stage(LAST_LOAD, totals)
-        months = add_to_totals(store[MONTHLY_REPORT], store.read(added), ["month"])
-        changes = {MONTHLY_REPORT: Upsert(months, ["month"]), LAST_LOAD: added}
-        store.commit(changes, {READ_UNTIL: new_mark})
+    new = sales.select("id", "sold_at", "sale_price").distinct()
+    if MERGED_SALES in store:
+        new = not_matching(new, matching(store[MERGED_SALES], sales.select("id")))
+    changes: dict[str, Change] = {} if files is None else {MERGED_FILES: Append(files)}
+    with scratch_scope():
+        new = materialize(new)
+        totals, ids = totals_by_month(new), Append(new.select("id"))
+        if MERGED_SALES not in store:
+            nothing_added = Staged(totals.schema, parts=())
+            changes |= {MONTHLY_REPORT: totals, LAST_LOAD: nothing_added, MERGED_SALES: ids}
+        elif not new.isEmpty():
+            added = store.stage(LAST_LOAD, totals)
+            months = add_to_totals(store[MONTHLY_REPORT], store.read(added), ["month"])
+            report = Upsert(months, ["month"], fold_into_base=False)
+            changes |= {MONTHLY_REPORT: report, LAST_LOAD: added, MERGED_SALES: ids}
+        if changes:
+            store.commit(changes)
+
+
+def _sales_digest(spark: SparkSession, source: Source) -> str | None:
+    files = table_files(spark, source, "car_sales")
+    return files and files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
 
 def _first_of_month(instant: datetime) -> date:

@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -13,8 +12,12 @@ from forecourt.schema.tables import CAR_LINKS, DATA_TABLES, LOOKUPS
 from forecourt.session import concurrently
 from forecourt.sources.files import SharedPath
 from forecourt.sources.scratch import output_folder
+from forecourt.sources.store import Store
 from forecourt.sources.tables import Source, Tables, open_tables, without_repeats
 
+_FOLDER = "database_tables"
+_COMPLETE = "database_tables.complete"
+
 
 @dataclass(frozen=True)
 class PublishedTable:
@@ -82,28 +85,40 @@ def rebuild_database(
 ) -> DataFrame:
     """Drop and recreate ``database`` with its 15 typed, described tables, and count their rows.
 
-    Exact repeats are stored once and no other rule is applied. All data is written to a new folder
-    first, so the earlier database stays usable until the catalog is switched, and a run that
-    stopped leaves nothing in the way of the next. The tables are external: dropping the database
-    forgets the files of the earlier build but does not delete them.
+    Exact repeats are stored once and no other rule is applied. The files lie in the subfolder
+    ``database_tables``, where a rerun replaces them. The database is absent while they are
+    written, so nobody reads a mixture. ``attach_database`` makes it known to another session.
     """
     require_identifier(database)
     tables = open_tables(spark, source)
-    build = new_build_folder(spark, output_dir, database)
+    store = Store(spark, output_folder(spark, output_dir, database))
 
     def write(name: str) -> None:
-        PUBLISHED_TABLES[name].rows(tables).write.parquet(f"{build}/{name}")
+        rows = PUBLISHED_TABLES[name].rows(tables)
+        rows.write.parquet(f"{store.root}/{_FOLDER}/{name}", mode="overwrite")
+
+    store.commit({}, {_COMPLETE: False})
+    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    concurrently(spark, write, PUBLISHED_TABLES)
+    store.commit({}, {_COMPLETE: True})
+    return row_counts(attach_database(spark, store.root, database), "table_name")
+
+
+def attach_database(spark: SparkSession, output_dir: str, database: str = "dealership") -> Tables:
+    """Enter the tables that ``rebuild_database`` wrote in a catalog that does not have them yet."""
+    require_identifier(database)
+    if not Store(spark, output_dir).properties.get(_COMPLETE):
+        raise FileNotFoundError(f"{output_dir} holds no complete database.")
+    folder = subfolder(spark, output_dir, _FOLDER)
 
     def register(name: str) -> DataFrame:
         table = PUBLISHED_TABLES[name]
         return spark.catalog.createTable(
-            f"{database}.{name}", f"{build}/{name}", "parquet", table.struct, table.description
+            f"{database}.{name}", f"{folder}/{name}", "parquet", table.struct, table.description
         )
 
-    concurrently(spark, write, PUBLISHED_TABLES)
-    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    create_database(spark, database, build)
-    return row_counts(concurrently(spark, register, PUBLISHED_TABLES), "table_name")
+    create_database(spark, database, folder)
+    return concurrently(spark, register, PUBLISHED_TABLES)
 
 
 def require_identifier(database: str) -> None:
@@ -111,13 +126,12 @@ def require_identifier(database: str) -> None:
         raise ValueError(f"A database name has only letters, digits and underscores: {database!r}")
 
 
-def new_build_folder(spark: SparkSession, output_dir: str | None, database: str) -> str:
-    """A fully qualified new folder; the catalog would read a relative one from its warehouse."""
-    folder = output_folder(spark, output_dir, database)
-    return str(SharedPath(spark, f"{folder}/build-{uuid4().hex}"))
+def subfolder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """A fully qualified folder; the catalog would read a relative one from its warehouse."""
+    return str(SharedPath(spark, f"{output_dir}/{name}"))
 
 
-def create_database(spark: SparkSession, database: str, build: str) -> None:
+def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create the database if it is missing. Its own folder holds none of the tables' files."""
     statement = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder"
-    spark.sql(statement, args={"folder": f"{build}/_database"})
+    spark.sql(statement, args={"folder": f"{folder}/_database"})

@@ -1,7 +1,9 @@
 """Opening a job's input tables."""
 
+import re
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,20 @@ def source_property(store: Store, source: Source) -> dict[str, list[str]]:
     return {"sources": [folder for folder in chain if folder != own_folder]}
 
 
+def table_files(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
+    """The ``path``, ``length`` and ``modificationTime`` of the table's files, without reading them.
+
+    None if it has none, or is a DataFrame, whose files need not tell what rows it has.
+    """
+    paths = [] if isinstance(source, Mapping) else open_tables(spark, source)[name].inputFiles()
+    return spark.read.format("binaryFile").load(as_globs(paths)).drop("content") if paths else None
+
+
+def as_globs(uris: Iterable[str]) -> list[str]:
+    """File URIs, as Spark reports them, in the form in which its readers take them."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
 def without_repeats(rows: DataFrame, table: Table) -> DataFrame:
     """Each row once. Tables whose extracts never repeat a key are spared the shuffle."""
     return rows.distinct() if table.repeats else rows

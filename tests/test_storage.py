@@ -1,11 +1,21 @@
 from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans import reports, storage
+from forecourt.plans.storage.access_paths import fetch_rows
+from forecourt.plans.storage.by_car import attach_tables_by_car
 from forecourt.plans.storage.by_month import MONTHLY_REPORT, sold_between
+from forecourt.plans.storage.database import attach_database
+from forecourt.plans.storage.extracts import read_dealer_extract
 from forecourt.sources.store import Store
-from tests.support.tables import at, bag, land, physical_plan, sale, tuples
+from tests.support.tables import at, bag, distinct, land, landed, physical_plan, sale, tuples
+
+
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
 def test_a_rebuild_replaces_the_whole_database_and_describes_it(spark, awkward, empty, out):
@@ -19,6 +29,10 @@ def test_a_rebuild_replaces_the_whole_database_and_describes_it(spark, awkward,
     columns = spark.catalog.listColumns("rebuilt.cars_services")
     assert [column.name for column in columns] == ["car_id", "service_id", "created_at"]
     assert all(column.description for column in columns)
+    assert rows_on_disk(out) == 0
+
+    assert attach_database(spark, out, "attached").keys() == counts.keys()
+    assert spark.catalog.getTable("attached.cars").description
 
 
 def test_a_database_name_cannot_carry_sql(spark, empty):
@@ -29,7 +43,11 @@ def test_a_database_name_cannot_carry_sql(spark, empty):
 def test_tables_by_car_are_pruned_and_join_without_a_shuffle(spark, awkward, out, as_on_a_cluster):
     for _ in range(2):
         storage.write_tables_by_car(spark, awkward, out, "by_car")
-    cars, media = spark.table("by_car.cars"), spark.table("by_car.media")
+    assert spark.table("by_car.cars").count() == 90
+    spark.sql("DROP DATABASE by_car CASCADE")
+    attached = attach_tables_by_car(spark, out, "by_car")
+    assert rows_on_disk(out) == sum(table.count() for table in attached.values())
+    cars, media = attached["cars"], attached["media"]
     assert cars.count() == 90
     joined = cars.join(media, cars.id == media.car_id)
     assert "Exchange" not in physical_plan(joined)
@@ -76,3 +94,66 @@ def test_a_refresh_writes_only_months_with_new_sales_and_only_once(spark, tmp_pa
 
     assert bag(storage.refresh_monthly_sales(spark, folder, out)) == bag(report)
     assert Store(spark, out).version == store.version
+
+
+def test_a_refresh_loses_no_sale_whenever_it_was_recorded(spark, tmp_path, out):
+    random = Random(1)
+    days = ["2025-06-01", "2026-01-04", "2026-01-05"]
+    sales = [
+        sale(n, str(n), f"2025-0{random.randint(1, 4)}-09", recorded_at=at(random.choice(days)))
+        for n in range(40)
+    ] * 2
+    random.shuffle(sales)
+    for instalment in range(3):
+        folder = land(tmp_path / "landed 100%", car_sales=sales[instalment::3])
+        report = storage.refresh_monthly_sales(spark, folder, out).drop("added_sales", "outcome")
+        assert bag(report) == bag(reports.monthly_sales(spark, folder))
+
+
+def test_a_range_reuses_the_folders_until_a_sale_lands(spark, tmp_path, out):
+    folder = land(tmp_path, car_sales=[sale(1, sold_at="2024-04-01")])
+    storage.sales_between(spark, folder, out)
+    files = set(Path(out).rglob("*.parquet"))
+    assert storage.sales_between(spark, folder, out).count() == 1
+    assert set(Path(out).rglob("*.parquet")) == files
+
+    land(folder, car_sales=[sale(2, sold_at="2024-04-02")])
+    assert storage.sales_between(spark, folder, out).count() == 2
+
+
+def test_an_access_path_fetches_a_keys_rows_from_its_bucket(spark, sample, awkward, out):
+    storage.write_access_paths(spark, sample, out, "paths", buckets=8)
+    report = storage.write_access_paths(spark, awkward, out, "paths")
+    assert rows_on_disk(out) == sum(row.row_count for row in report.collect())
+
+    files = Path(out, "access_paths", "car_sales_by_dealer_id").glob("*.parquet")
+    others = [file for file in files if 1 not in pq.read_table(file)["dealer_id"].to_pylist()]
+    assert others
+    for file in others:
+        # Deliberately damaged, so that reading another bucket would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    spark.sql("DROP DATABASE paths CASCADE")
+    fetched = fetch_rows(spark.newSession(), out, "car_sales", "dealer_id", [1], "paths")
+    expected = [row for row in distinct(landed(awkward, "car_sales")) if row["dealer_id"] == 1]
+    assert expected and bag(fetched) == bag(expected)
+
+
+def test_unfinished_copies_cannot_be_attached(spark, out):
+    for attach in (attach_database, attach_tables_by_car):
+        with pytest.raises(FileNotFoundError):
+            attach(spark, out)
+
+
+def test_a_dealers_extract_stands_alone_and_a_rerun_replaces_it(spark, awkward, empty, out):
+    report = storage.export_dealer_databases(spark, awkward, out).where("dealer_id = 1")
+    extract = read_dealer_extract(spark, out, 1)
+    counts = {name: rows.count() for name, rows in extract.items()}
+    assert counts == dict(tuples(report.drop("dealer_id")))
+    own_sales = [row for row in distinct(landed(awkward, "car_sales")) if row["dealer_id"] == 1]
+    assert bag(extract["car_sales"]) == bag(own_sales)
+    assert bag(extract["lookups"]) == bag(landed(awkward, "lookups"))
+    whole_network = reports.dealer_inventory(spark, awkward).where("dealer_id = 1")
+    assert bag(reports.dealer_inventory(spark, extract)) == bag(whole_network)
+
+    storage.export_dealer_databases(spark, empty, out)
+    assert rows_on_disk(out) == 0

@@ -6,7 +6,7 @@ from forecourt.plans.matching.groups import (
     client_contact_groups,
     duplicate_car_groups,
 )
-from forecourt.plans.matching.people import match_duplicate_clients
+from forecourt.plans.matching.people import match_desk_clients, match_duplicate_clients
 from forecourt.plans.matching.repair import merge_duplicate_cars
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "client_contact_groups",
     "duplicate_car_groups",
     "find_clients_by_contact",
+    "match_desk_clients",
     "match_duplicate_clients",
     "merge_duplicate_cars",
 ]

@@ -1,76 +1,160 @@
-"""Which client records are one person."""
+"""Which client records are one person.
+
+No two records are ever compared. Each yields a few keys of a trace and a form of its name, and
+equal keys connect, so a phone that a whole company shares costs no more than any other.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.names import plain_name
 from forecourt.operators.components import connected_groups, with_loners
-from forecourt.operators.frames import splittable
+from forecourt.operators.frames import splittable, union_all
 from forecourt.plans.matching.contacts import usable_email, usable_phone
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import Source, Tables, client_ids, open_tables
+from forecourt.sources.tables import Source, client_ids, open_tables
 
-# Shorter names too often differ from another real name by a single letter.
-MIN_LETTERS_FOR_SLIP = 4
+# However small the table, a spelling that fewer records have is not known to be a name.
+_MIN_NAMESAKES = 3
 
 
-def match_duplicate_clients(spark: SparkSession, source: Source) -> DataFrame:
+def match_duplicate_clients(
+    spark: SparkSession, source: Source, min_letters: int = 4, name_share: float = 0.0002
+) -> DataFrame:
     """Give every client record a ``person_id``: the lowest id among the records of that person.
 
-    Two records match if they share a phone, an email or a car, and their names agree. One trace is
-    enough, so contacts may change. Names agree across scripts, accents, case, swapped fields and
-    one slip. Relatives stay apart by their given names, in which the first and the last letter
-    are never a slip (Daniel and Daniela); namesakes stay apart for lack of a shared trace.
+    Two records match if they share a trace (a phone, an email or a car) and their names agree
+    across scripts, accents, case and swapped fields. One trace is enough, so contacts may change,
+    and namesakes stay apart for lack of one.
 
-    No two records are ever compared. Each yields a few keys of trace and name form, and equal keys
-    connect, so a phone that a whole company shares costs no more than any other.
+    A name of ``min_letters`` or more may have one slip, though not in its last letter (Petrov and
+    Petrova). Relatives may also be a slip apart (Maria and Marta), so a given name that
+    ``name_share`` of all records have is taken as meant. A rarer one counts as a slip of one such
+    name, or of another rare one if the records share a second trace.
     """
     tables = open_tables(spark, source)
-    suspects = materialize(
-        _shared_traces(tables)
-        .join(tables["client_records"], F.col("member") == F.col("id"))
-        .withColumns({"given": plain_name("firstname"), "family": plain_name("lastname")})
-        .select("member", "trace", "given", "family")
+    cars = tables["car_links"].select("client_id", "car_id")
+    groups = _people(tables["client_records"], cars, min_letters, name_share)
+    return with_loners(groups, client_ids(tables)).toDF("client_id", "person_id", "record_count")
+
+
+def match_desk_clients(
+    spark: SparkSession, source: Source, min_letters: int = 4, name_share: float = 0.0002
+) -> DataFrame:
+    """Tell which records from the workshop desks are returning clients, and which are one person.
+
+    The rules are those of ``match_duplicate_clients``. Per desk record, ``client_id`` is the
+    person's lowest id among the clients, null for a new one, and ``first_desk_id`` their lowest
+    among the desk records.
+    """
+    tables = open_tables(spark, source)
+    # The two tables number their rows independently, so their ids are interleaved.
+    clients = tables["client_records"].withColumn("id", 2 * F.col("id"))
+    desk = tables["desk_clients"].withColumn("id", 2 * F.col("id") + 1)
+    links = tables["car_links"].select(2 * F.col("client_id"), "car_id")
+    cars = links.union(desk.select("id", "car_id"))
+    groups = _people(union_all([clients, desk]), cars, min_letters, name_share)
+
+    own_id, at_desk = F.shiftright("member", 1), F.col("member") % 2 != 0
+    people = groups.groupBy("group_id").agg(
+        F.min(F.when(~at_desk, own_id)).alias("client_id"),
+        F.min(F.when(at_desk, own_id)).alias("first"),
+    )
+    matched = groups.join(splittable(people), "group_id")
+    return (
+        desk.select(F.col("id").alias("member"))
+        .join(matched, "member", "left")
+        .select(own_id, "client_id", F.coalesce("first", own_id))
+        .toDF("desk_id", "client_id", "first_desk_id")
     )
-    holdings = _name_forms(suspects.where("given != '' AND family != ''"))
-    people = with_loners(connected_groups(holdings), client_ids(tables))
-    return people.toDF("client_id", "person_id", "record_count")
 
 
-def _shared_traces(tables: Tables) -> DataFrame:
-    """Each client's phones, emails and cars that another client has too."""
-    dialled = F.concat(F.lit("+"), F.regexp_replace("phone", "[^0-9]", ""))
-    contacts = tables["client_records"].select(
-        "id", F.explode(F.array(usable_email(), usable_phone(dialled)))
+def _people(records: DataFrame, cars: DataFrame, min_letters: int, name_share: float) -> DataFrame:
+    """The ``connected_groups`` of the records, given pairs of a record's id and a car."""
+    names = _names(records, max(_MIN_NAMESAKES, name_share * records.count()))
+    suspects = materialize(_shared_traces(records, cars).join(names, "member"))
+
+    either_way = F.xxhash64("trace", F.sort_array(F.array("given", "family")))
+    family_slip = F.xxhash64("trace", "given", "form", F.lit("family"))
+    holdings = [
+        suspects.select("member", "trace", either_way),
+        _with_forms(suspects, "family", min_letters).select("member", "trace", family_slip),
+        _corrections(suspects, min_letters).select(
+            F.explode(F.array("member", "meant")), F.lit("correction"), F.col("member").alias("key")
+        ),
+    ]
+    return connected_groups(union_all(each.toDF("member", "trace", "key") for each in holdings))
+
+
+def _names(records: DataFrame, min_uses: float) -> DataFrame:
+    """Each named ``member``'s plain names, how many ``uses`` the given one has, and if ``enough``.
+
+    Fields are swapped back where each holds what the other usually does.
+    """
+    names = materialize(
+        records.select(F.col("id"), plain_name("firstname"), plain_name("lastname")).toDF(
+            "member", "first", "last"
+        )
+    ).where("first != '' AND last != ''")
+    spellings = materialize(
+        names.unpivot([], ["first", "last"], "field", "name")
+        .groupBy("name")
+        .agg(F.expr("count_if(field = 'first') AS uses"), F.count("*").alias("all_uses"))
     )
-    cars = tables["car_links"].select("client_id", F.col("car_id").cast("string"))
-    traces = materialize(contacts.union(cars).toDF("member", "trace").dropna().distinct())
+    for field in ("first", "last"):
+        usage = spellings.select(F.col("name").alias(field), F.struct("*").alias(f"in_{field}"))
+        names = names.join(usage, field)
+    swapped = "2 * in_first.uses < in_first.all_uses AND 2 * in_last.uses > in_last.all_uses"
+    return names.selectExpr(
+        "member",
+        f"IF({swapped}, last, first) AS given",
+        f"IF({swapped}, first, last) AS family",
+        f"IF({swapped}, in_last.uses, in_first.uses) AS uses",
+    ).withColumn("enough", F.col("uses") >= min_uses)
+
+
+def _shared_traces(records: DataFrame, cars: DataFrame) -> DataFrame:
+    """Each ``member``'s phone, email and cars that another has too; ``is_contact`` unless a car."""
+    dialled = F.concat(F.lit("+"), F.regexp_replace("phone", "[^0-9]", ""))
+    contact = F.explode(F.array(usable_email(), usable_phone(dialled)))
+    driven = cars.toDF("id", "car").select("id", F.col("car").cast("string"), F.lit(False))
+    both = records.select("id", contact, F.lit(True)).union(driven)
+    traces = materialize(both.toDF("member", "trace", "is_contact").dropna().distinct())
     shared = traces.groupBy("trace").count().where("count > 1")
     return traces.join(splittable(shared), "trace", "left_semi")
 
 
-def _name_forms(suspects: DataFrame) -> DataFrame:
-    """Each full ``name`` as it is and with each letter left out in turn, its two parts sorted.
+def _with_forms(suspects: DataFrame, part: str, min_letters: int) -> DataFrame:
+    """A row per ``form`` of that name: as it is, and without each letter but the last in turn.
 
     Names that differ by one missing, wrong or swapped letter meet in one of these forms.
     """
 
-    def without_letter(part: str, place: Column, spared_at_ends: int) -> Column:
-        may_slip = (F.length(part) >= MIN_LETTERS_FOR_SLIP) & place.between(
-            1 + spared_at_ends, F.length(part) - spared_at_ends
-        )
-        return F.when(may_slip, F.overlay(part, F.lit(""), place, 1)).otherwise(F.col(part))
+    def without(place: Column) -> Column:
+        return F.when(place > 0, F.overlay(part, F.lit(""), place, 1)).otherwise(F.col(part))
 
-    # Negative places are in the given name, positive ones in the family name, and 0 in neither.
-    places = F.explode(F.sequence(-F.length("given"), F.length("family")))
+    last_place = F.when(F.length(part) >= min_letters, F.length(part) - 1).otherwise(0)
+    placed = suspects.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+    return placed.withColumn("form", F.xxhash64(without(F.col("place"))))
+
+
+def _corrections(suspects: DataFrame, min_letters: int) -> DataFrame:
+    """For each ``member`` with a rare given name, the one record whose name it was ``meant`` as.
+
+    Choosing just one keeps a slip that lies between two relatives' names from joining them.
+    """
+    contacts = suspects.where("is_contact").selectExpr("member", "trace AS second_trace")
+    twice_traced = suspects.join(contacts, "member").where("trace != second_trace")
+    keyed = _with_forms(union_all([suspects, twice_traced]), "given", min_letters).select(
+        F.xxhash64("trace", "second_trace", "family", "form").alias("key"),
+        F.isnotnull("second_trace").alias("twice"),
+        F.struct("uses", "member", "given", "enough").alias("own"),
+    )
+    commonest = keyed.groupBy("key").agg(F.max("own").alias("best"))
     return (
-        suspects.withColumn("place", places)
-        .withColumns(
-            {
-                "given": without_letter("given", -F.col("place"), spared_at_ends=1),
-                "family": without_letter("family", F.col("place"), spared_at_ends=0),
-            }
-        )
-        .withColumn("name", F.expr("least(given, family) || ' ' || greatest(given, family)"))
-        .select("member", "trace", "name")
+        keyed.where("NOT own.enough")
+        .join(splittable(commonest), "key")
+        .where("best.given != own.given AND (best.enough OR twice)")
+        .groupBy(F.col("own.member").alias("member"))
+        .agg(F.max("best")["member"].alias("meant"))
     )

@@ -1,10 +1,12 @@
 import re
 from collections import Counter
+from math import comb
+from random import Random
 
 from forecourt.plans import matching
 from forecourt.sources.store import Store
 from tests.support.graphs import groups_of
-from tests.support.tables import at, bag, land, landed, tuples
+from tests.support.tables import at, bag, land, landed, pts, sale, tuples, vin
 
 
 def test_client_contact_groups(spark, folder):
@@ -33,12 +35,15 @@ def test_client_car_circles(spark, folder):
     assert bag(matching.client_car_circles(spark, folder)) == expected
 
 
+def usable_numbers(car):
+    for column, form in (("vin", b"[A-HJ-NPR-Z0-9]{17}"), ("pts", b"[0-9]{15}")):
+        number = (car[column] or "").strip(" \t\r\n").encode().upper()
+        if re.fullmatch(form, number):
+            yield column, number.decode()
+
+
 def test_duplicate_car_groups(spark, folder):
-    holdings = []
-    for car in landed(folder, "cars"):
-        for column, form in (("vin", b"[A-HJ-NPR-Z0-9]{17}"), ("pts", b"[0-9]{15}")):
-            number = (car[column] or "").strip(" \t\r\n").encode().upper()
-            holdings.append((car["id"], (column, number) if re.fullmatch(form, number) else None))
+    holdings = [(car["id"], each) for car in landed(folder, "cars") for each in usable_numbers(car)]
     expected = Counter((car, *group) for car, group in groups_of(holdings).items() if group[1] > 1)
     assert bag(matching.duplicate_car_groups(spark, folder)) == expected
 
@@ -74,6 +79,67 @@ def test_one_person_is_found_and_relatives_and_namesakes_stay_apart(spark, tmp_p
     assert [row[2] for row in rows] == [5] * 5 + [1] * 8
 
 
+def record(number, given, family, phone, **others):
+    names = {"firstname": given, "lastname": family}
+    return {"id": number, **names, "phone": f"+1999{phone:07}", **others}
+
+
+def test_relatives_one_letter_apart_stay_apart(spark, tmp_path):
+    # Made-up people. Only the last two share a second trace.
+    names = [(given, "Petrova") for given in "Maria Marina Marta Alina Arina Sasha".split()]
+    rows = [record(n, *name, phone=1) for n, name in enumerate([*names, ("Sasha", "Petrov")], 1)]
+    twice = {"family": "Petrov", "phone": 1, "email": "b@mail.test"}
+    rows += [record(8, "Boris", **twice), record(9, "Borys", **twice), record(10, "Bris", **twice)]
+    people = matching.match_duplicate_clients(spark, land(tmp_path, client_records=rows))
+    assert [row[1] for row in sorted(tuples(people))] == [1, 2, 3, 4, 5, 6, 7, 8, 8, 8]
+
+
+def test_precision_and_recall_on_generated_households(spark, tmp_path):
+    # Made-up people. Every household shares a phone and a family name, and some an email.
+    random, rows, truth = Random(2), [], []
+    given_names = "Maria Marina Marta Alina Arina Irina Daniel Daniela Anton Anatol".split()
+
+    def slipped(name):
+        at = random.randrange(1, len(name) - 1)
+        changes = [name[at + 1], "q" + name[at + 1], name[at + 1] + name[at]]
+        return name[:at] + random.choice(changes) + name[at + 2 :]
+
+    for home in range(300):
+        family = "".join(random.choices("bcdfglmnprstaeou", k=8))
+        email = f"{home}@mail.test" if home % 3 == 0 else None
+        for given in random.sample(given_names, 3):
+            spellings = [(given, family), (slipped(given), family), (given, slipped(family))]
+            for name in spellings[:1] + random.sample(spellings, random.random() < 0.2):
+                rows.append(record(len(rows), *name, phone=home, email=email))
+                truth.append((home, given))
+
+    people = matching.match_duplicate_clients(spark, land(tmp_path, client_records=rows))
+    found = [person for _, person, _ in sorted(tuples(people))]
+
+    def pairs(labels):
+        return sum(comb(size, 2) for size in Counter(labels).values())
+
+    assert pairs(zip(found, truth)) >= 0.98 * pairs(found)
+    assert pairs(zip(found, truth)) >= 0.85 * pairs(truth)
+
+
+def test_desk_records_find_their_client_or_each_other(spark, tmp_path):
+    # Made-up people.
+    folder = land(
+        tmp_path,
+        client_records=[record(2, "Anna", "Orlova", phone=1)],
+        car_links=[{"car_id": 7, "client_id": 2}],
+        desk_clients=[
+            record(1, "Анна", "Орлова", phone=2, car_id=7),
+            record(2, "Anna", "Orlova", phone=3),
+            record(3, "Oleg", "Orlov", phone=1),
+            record(4, "OLEG ", "Olrov", phone=1),
+        ],
+    )
+    matched = sorted(tuples(matching.match_desk_clients(spark, folder)))
+    assert matched == [(1, 2, 1), (2, None, 2), (3, None, 3), (4, None, 3)]
+
+
 def test_matching_keeps_every_client(spark, folder):
     rows = tuples(matching.match_duplicate_clients(spark, folder))
     assert sorted(row[0] for row in rows) == sorted(
@@ -92,9 +158,12 @@ def test_merging_moves_everything_to_the_surviving_car(spark, awkward, out):
     store = Store(spark, out)
 
     assert report.pop("cars") == len(merged_away) > 0
-    assert bag(store["cars"]) == bag(
-        [car for car in landed(awkward, "cars") if car["id"] not in merged_away]
-    )
+    entries = sorted(landed(awkward, "cars"), key=lambda car: -car["id"])
+    expected = {car["id"]: dict(car) for car in entries if car["id"] not in merged_away}
+    for car in entries:
+        if car["id"] in survivors:
+            expected[survivors[car["id"]]].update(usable_numbers(car))
+    assert bag(store["cars"]) == bag(list(expected.values()))
     assert matching.duplicate_car_groups(spark, out).isEmpty()
     for name, affected in report.items():
         rows = landed(awkward, name)
@@ -106,3 +175,25 @@ def test_merging_moves_everything_to_the_surviving_car(spark, awkward, out):
             assert bag(store[name].select("car_id", "updated_at")) == Counter(newest.items())
         else:
             assert set(tuples(store[name])) == set(tuples(moved))
+
+
+def test_a_merge_keeps_sound_numbers_and_records_what_it_drops(spark, tmp_path, out):
+    folder = land(
+        tmp_path,
+        cars=[{"id": 1, "vin": "UNKNOWN", "pts": pts(1)}, {"id": 2, "vin": vin(2), "pts": pts(1)}],
+        car_profiles=[
+            {"car_id": 1, "color": "old", "updated_at": at("2020-01-01")},
+            {"car_id": 2, "color": "new", "updated_at": at("2021-01-01")},
+        ],
+        car_sales=[sale(1), sale(2)],
+    )
+    report = bag(matching.merge_duplicate_cars(spark, folder, out))
+    assert bag(matching.merge_duplicate_cars(spark, folder, out)) == report
+
+    store = Store(spark, out)
+    assert store.version == 1
+    assert tuples(store["cars"]) == [(1, vin(2), pts(1))]
+    assert tuples(store["car_profiles"].select("car_id", "color")) == [(1, "new")]
+    assert tuples(store["dropped_profiles"].select("car_id", "color")) == [(1, "old")]
+    assert sorted(tuples(store["conflicting_sales"].select("id"))) == [(1,), (2,)]
+    assert sorted(tuples(store["merged_cars"].select("vin"))) == [(vin(2),), ("UNKNOWN",)]

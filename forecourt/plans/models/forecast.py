@@ -17,13 +17,17 @@ from forecourt.sources.tables import Source, distinct_sales, open_tables
 # In both shares a year counts this much as the one after it.
 _YEARLY_DECAY = 0.7
 
-# Last year's growth is assumed to go on, within these factors.
-_GROWTH_RANGE = (0.8, 1.15)
 
-
-def forecast_model_sales(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
+def forecast_model_sales(
+    spark: SparkSession,
+    source: Source,
+    year: int = 2025,
+    min_growth: float = 0.8,
+    max_growth: float = 1.15,
+) -> DataFrame:
     """Forecast each model's sales in the twelve UTC months of ``year``, from earlier sales only.
 
+    Last year's growth is assumed to go on, as a factor between ``min_growth`` and ``max_growth``.
     ``actual_sales`` shows what has been sold in those months so far.
     """
     tables = open_tables(spark, source)
@@ -45,7 +49,8 @@ def forecast_model_sales(spark: SparkSession, source: Source, year: int = 2025)
     seasons = past.groupBy(same_month).agg(F.sum("weight").alias("weight"))
 
     months = F.explode(F.lit([date(year, month, 1) for month in range(1, 13)])).alias("month")
-    forecast = _expected_year(past) * F.col("month_share") * F.col("model_share")
+    expected_year = _expected_year(past, F.lit(min_growth), F.lit(max_growth))
+    forecast = expected_year * F.col("month_share") * F.col("model_share")
     return (
         models.select("model", share.alias("model_share"), months)
         .join(seasons.select("month", share.alias("month_share")), "month", "left")
@@ -59,8 +64,7 @@ def forecast_model_sales(spark: SparkSession, source: Source, year: int = 2025)
     )
 
 
-def _expected_year(past: DataFrame) -> Column:
+def _expected_year(past: DataFrame, slowest: Column, fastest: Column) -> Column:
     last, before = (F.sum(F.when(F.col("years_ago") == ago, F.col("sales"))) for ago in (1, 2))
-    slowest, fastest = map(F.lit, _GROWTH_RANGE)
     growth = F.greatest(slowest, F.least(F.coalesce(last / before, F.lit(1.0)), fastest))
     return past.select(last * growth).scalar()

@@ -1,10 +1,11 @@
 """Describing cars to MLlib, and fitting, saving and loading its pipelines."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +13,15 @@ from forecourt.functions.timestamps import utc_date
 from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.store import Store
 
-# The commonest traits get a coefficient; a rarer one is treated like one never seen. This keeps a
-# model small and within the 4,096 features that least squares can solve in a single pass.
-MAX_TRAITS = 2_000
-
 DAYS_PER_YEAR = 365.25
-MAX_CREDIBLE_AGE = 40
-MAX_CREDIBLE_VOLUME = 10_000
+
+
+@dataclass(frozen=True)
+class Credible:
+    """An age in years or an engine volume in cc above these is taken for a slip, and as unknown."""
+
+    max_age: int = 40
+    max_volume: int = 10_000
 
 
 def traits(*columns: str) -> Column:
@@ -26,12 +29,12 @@ def traits(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns))
 
 
-def describe_car(cars: DataFrame, at: str) -> DataFrame:
+def describe_car(cars: DataFrame, at: str, credible: Credible) -> DataFrame:
     """Add ``traits`` and the never null ``age``, ``year`` and ``litres``, as of column ``at``."""
     years = F.datediff(utc_date(at), "date_of_production") / DAYS_PER_YEAR
-    age = F.when(years.between(-1, MAX_CREDIBLE_AGE), years)
+    age = F.when(years.between(-1, credible.max_age), years)
     volume = F.col("engine_volume")
-    litres = F.when(volume.between(1, MAX_CREDIBLE_VOLUME), volume / 1000)
+    litres = F.when(volume.between(1, credible.max_volume), volume / 1000)
     # An unknown age is filled with 0; a trait per category then learns what such ages tend to be.
     unknowns = F.array(
         F.when(age.isNull(), F.concat_ws("=", F.lit("unknown_age"), "category")),
@@ -48,10 +51,13 @@ def describe_car(cars: DataFrame, at: str) -> DataFrame:
     )
 
 
-def feature_stages(numbers: Sequence[str]) -> list:
-    """The stages that turn ``traits`` and the columns ``numbers`` into ``features``."""
+def feature_stages(numbers: Sequence[str], hash_bits: int = 16) -> list:
+    """The stages that turn ``traits`` and the columns ``numbers`` into ``features``.
+
+    Traits are hashed, so every one of them counts, however rare and however many there are.
+    """
     return [
-        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=MAX_TRAITS, binary=True),
+        HashingTF(inputCol="traits", outputCol="flags", numFeatures=2**hash_bits, binary=True),
         VectorAssembler(inputCols=["flags", *numbers], outputCol="features"),
     ]
 
@@ -64,15 +70,24 @@ def fit(stages: list, training: DataFrame) -> PipelineModel:
 
 
 def save_model(
-    spark: SparkSession, model: PipelineModel, output_dir: str | None, name: str
+    spark: SparkSession,
+    model: PipelineModel,
+    output_dir: str | None,
+    name: str,
+    credible: Credible | None = None,
 ) -> None:
     """Save to a new folder and then publish it, so that scoring never meets half a model."""
     store = Store(spark, output_folder(spark, output_dir, name))
     part = f"{name}/{uuid4().hex}"
     model.save(f"{store.root}/{part}")
-    store.commit({}, {name: part})
+    store.commit({}, {name: part, f"{name}.credible": credible and asdict(credible)})
 
 
 def load_model(spark: SparkSession, model_dir: str, name: str) -> PipelineModel:
     store = Store(spark, model_dir)
     return PipelineModel.load(f"{store.root}/{store.properties[name]}")
+
+
+def load_credible(spark: SparkSession, model_dir: str, name: str) -> Credible:
+    """The limits that the saved model was trained with."""
+    return Credible(**Store(spark, model_dir).properties.get(f"{name}.credible") or {})

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import within_days
 from forecourt.plans.models.pipelines import (
+    Credible,
     describe_car,
     feature_stages,
     fit,
+    load_credible,
     load_model,
     save_model,
 )
@@ -34,19 +36,23 @@ def predict_quick_sale(
     output_dir: str | None = None,
     train_until: datetime = datetime(2024, 10, 1, tzinfo=UTC),
     score_from: datetime = SCORE_FROM,
+    max_age: int = Credible.max_age,
+    max_volume: int = Credible.max_volume,
 ) -> DataFrame:
     """Learn which cars sell within 90 days of listing, save the model, and score newer listings.
 
     Training ends more than 90 days before scoring starts, so every outcome it learns from was known
     by then. The model is a logistic regression on the profile, its list price included.
+    An age over ``max_age`` years or an engine over ``max_volume`` cc counts as unknown.
     """
-    listings = _described_listings(open_tables(spark, source))
+    credible = Credible(max_age, max_volume)
+    listings = _described_listings(open_tables(spark, source), credible)
     training = listings.where(F.col("created_at") < train_until).select(
         "traits", *_NUMBERS, F.col("sold_quickly").cast("double").alias("label")
     )
     regression = LogisticRegression(family="binomial", regParam=0.003, maxIter=25, tol=1e-4)
     model = fit([*feature_stages(_NUMBERS), regression], training)
-    save_model(spark, model, output_dir, MODEL)
+    save_model(spark, model, output_dir, MODEL, credible)
     return _score(model, listings, score_from)
 
 
@@ -54,11 +60,12 @@ def score_quick_sale(
     spark: SparkSession, source: Source, model_dir: str, since: datetime = SCORE_FROM
 ) -> DataFrame:
     """Score the listings from ``since`` on with the model that ``predict_quick_sale`` saved."""
-    listings = _described_listings(open_tables(spark, source))
+    credible = load_credible(spark, model_dir, MODEL)
+    listings = _described_listings(open_tables(spark, source), credible)
     return _score(load_model(spark, model_dir, MODEL), listings, since)
 
 
-def _described_listings(tables: Tables) -> DataFrame:
+def _described_listings(tables: Tables, credible: Credible) -> DataFrame:
     profiles = tables["car_profiles"]
     quick = (
         tables["car_sales"]
@@ -69,7 +76,7 @@ def _described_listings(tables: Tables) -> DataFrame:
     )
     listings = profiles.join(quick, "car_id", "left").fillna({"sold_quickly": False})
     log_price = F.coalesce(F.log(F.col("price").cast("double") / _TYPICAL_PRICE), F.lit(0.0))
-    return describe_car(listings, at="created_at").withColumn("log_price", log_price)
+    return describe_car(listings, "created_at", credible).withColumn("log_price", log_price)
 
 
 def _score(model: PipelineModel, listings: DataFrame, since: datetime) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import splittable
 from forecourt.plans.models.pipelines import (
+    Credible,
     describe_car,
     feature_stages,
     fit,
+    load_credible,
     load_model,
     save_model,
 )
@@ -27,20 +29,27 @@ _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e10))
 
 
 def predict_sale_price(
-    spark: SparkSession, source: Source, output_dir: str | None = None, cutoff: datetime = CUTOFF
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    cutoff: datetime = CUTOFF,
+    max_age: int = Credible.max_age,
+    max_volume: int = Credible.max_volume,
 ) -> DataFrame:
     """Learn prices from the sales before ``cutoff``, save the model, and price the later sales.
 
     Age and options change a price by a factor, so the model is a ridge regression on its logarithm.
     That also blunts the odd tenfold typing error. The list price is deliberately not used.
+    An age over ``max_age`` years or an engine over ``max_volume`` cc counts as unknown.
     """
-    sales = _described_sales(open_tables(spark, source))
+    credible = Credible(max_age, max_volume)
+    sales = _described_sales(open_tables(spark, source), credible)
     training = sales.where(F.col("sold_at") < cutoff).select(
         "traits", *_NUMBERS, F.log("sale_price").alias("label")
     )
-    regression = LinearRegression(solver="normal", regParam=0.001)
+    regression = LinearRegression(solver="l-bfgs", regParam=0.001, maxIter=50)
     model = fit([*feature_stages(_NUMBERS), regression], training)
-    save_model(spark, model, output_dir, MODEL)
+    save_model(spark, model, output_dir, MODEL, credible)
     return _score(model, sales, cutoff)
 
 
@@ -48,11 +57,11 @@ def score_sale_price(
     spark: SparkSession, source: Source, model_dir: str, since: datetime = CUTOFF
 ) -> DataFrame:
     """Price the sales from ``since`` on with the model that ``predict_sale_price`` saved."""
-    sales = _described_sales(open_tables(spark, source))
+    sales = _described_sales(open_tables(spark, source), load_credible(spark, model_dir, MODEL))
     return _score(load_model(spark, model_dir, MODEL), sales, since)
 
 
-def _described_sales(tables: Tables) -> DataFrame:
+def _described_sales(tables: Tables, credible: Credible) -> DataFrame:
     cars = splittable(tables["car_profiles"].join(car_equipment(tables), "car_id", "left"))
     sales = (
         distinct_sales(tables, "car_id", "sale_price", "sold_at")
@@ -60,7 +69,8 @@ def _described_sales(tables: Tables) -> DataFrame:
         .join(cars, "car_id")
     )
     options = F.expr("transform(coalesce(feature_ids, array()), option -> 'option=' || option)")
-    return describe_car(sales, at="sold_at").withColumn("traits", F.concat("traits", options))
+    described = describe_car(sales, "sold_at", credible)
+    return described.withColumn("traits", F.concat("traits", options))
 
 
 def _score(model: PipelineModel, sales: DataFrame, since: datetime) -> DataFrame:

@@ -38,7 +38,9 @@ def recommend_services(
         .withColumn("traits", F.array_remove("traits", F.col("service")))
     )
     labels = StringIndexer(inputCol="service", outputCol="label", stringOrderType="alphabetAsc")
-    model = fit([labels, *feature_stages(numbers=[]), NaiveBayes(weightCol="cars")], training)
+    # Most hash slots stay empty, so each gets only a little of the smoothing.
+    bayes = NaiveBayes(weightCol="cars", smoothing=0.01)
+    model = fit([labels, *feature_stages(numbers=[], hash_bits=13), bayes], training)
     save_model(spark, model, output_dir, MODEL)
     return _suggest(model, cars, suggestions)
 

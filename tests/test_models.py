@@ -51,6 +51,16 @@ def test_sale_prices_beat_the_model_median(spark, sample, out):
     )
 
 
+def test_a_rare_model_among_thousands_still_counts(spark, tmp_path):
+    names = [f"Model {n // 2}" for n in range(5_000)] + ["Rare", "Rare", "Unseen"]
+    sales = [sale(n, str(100 + n % 7), "2024-01-01") for n in range(5_000)]
+    sales += [sale(5_000, "10000", "2024-01-01"), sale(5_001), sale(5_002)]
+    profiles = [{"car_id": car, "model": name} for car, name in enumerate(names)]
+    rows = models.predict_sale_price(spark, land(tmp_path, car_profiles=profiles, car_sales=sales))
+    predicted = by_key(records(rows), "sale_id", "predicted_price")
+    assert predicted[5_001] > 20 * predicted[5_002]
+
+
 def test_quick_sales_are_ranked_above_slow_ones(spark, sample, out):
     rows = records(models.predict_quick_sale(spark, sample, out))
     sql = """SELECT car_id, created_at < '2025-10-01' AS settled, EXISTS (

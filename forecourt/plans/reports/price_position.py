@@ -38,9 +38,9 @@ def top_decile_cars(
     Tied cars share the lowest percentile, so a wide tie at the top may leave a model without rows.
     Only the distinct prices are ranked, and the few that qualify are joined back to their cars.
     """
-    cars = _priced_cars(open_tables(spark, source))
+    tables = open_tables(spark, source)
     order, model, tied = ["model", "price"], ["model"], F.col("tied_cars")
-    prices = cars.groupBy(*order).agg(F.count("*").alias("tied_cars"))
+    prices = _priced_cars(tables).groupBy(*order).agg(F.count("*").alias("tied_cars"))
     ranked = scan(
         prices,
         order,
@@ -48,7 +48,9 @@ def top_decile_cars(
         model_cars=group_sum(tied, model),
         model_total=group_sum(tied * F.col("price"), model),
     ).withColumn("cheaper_cars", F.col("cars_so_far") - tied)
-    return top_decile_report(cars.join(ranked, order), min_percentile)
+    # The report's filter reaches the ranked prices, so only the dearest cars fetch their number.
+    dearest = _with_vin(tables["car_profiles"].join(ranked, order), tables)
+    return top_decile_report(dearest, min_percentile)
 
 
 def approx_top_decile_cars(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,12 +133,12 @@ def top_decile_report(positions: DataFrame, min_percentile: Decimal = TOP_DECILE
 
 
 def _priced_cars(tables: Tables) -> DataFrame:
-    return (
-        tables["car_profiles"]
-        .where("model IS NOT NULL AND price IS NOT NULL")
-        .join(tables["cars"].withColumnRenamed("id", "car_id"), "car_id")
-        .select("car_id", "vin", "model", "date_of_production", "price")
-    )
+    priced = tables["car_profiles"].where("model IS NOT NULL AND price IS NOT NULL")
+    return _with_vin(priced, tables).select("car_id", "vin", "model", "date_of_production", "price")
+
+
+def _with_vin(profiles: DataFrame, tables: Tables) -> DataFrame:
+    return profiles.join(tables["cars"].withColumnRenamed("id", "car_id"), "car_id")
 
 
 def _in_report_order(cars: DataFrame) -> DataFrame:

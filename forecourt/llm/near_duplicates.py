@@ -5,68 +5,32 @@ lets each text stay out of its most crowded buckets, which boilerplate fills, an
 candidate in a quieter one.
 
 Candidates are verified in three sweeps, each only between texts not yet known to be connected:
-with a bucket's first text, with the most promising partner, and then with all that are left. A
-large group of near copies thus costs a comparison or two per member, and no link is lost.
+with a bucket's first text, within tiles of bounded size, and finally across tiles. The first two
+are linear and connect the bulk of a large group. The last loses no link of those left outside.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
-from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import as_bytes, bounded, from_bytes, lengths, offsets_of
+from forecourt.llm.batches import bounded, from_bytes
 from forecourt.llm.columns import packed, text_or_empty, unpacked
-from forecourt.llm.probminhash import band_keys, probability_jaccard, shingle, sign, sketches
+from forecourt.llm.probminhash import BATCH_BYTES, Nearness, band_keys, shingle, sign, sketches
+from forecourt.llm.tiles import promising_texts, spanning_links
 from forecourt.operators.components import component_roots
 from forecourt.operators.frames import matching, null_safe_join, splittable
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_only, releasing_shuffles
 
 Batches = Iterator[pa.RecordBatch]
 
 _ROW = ["doc_id", "digest"]
-_BATCH_BYTES = 1 << 19
 _BATCH_ROWS = 2_000
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class Nearness:
-    """When two texts are near duplicates, and how hard to look for them.
-
-    ``threshold`` bounds the probability Jaccard similarity of shingles of ``shingle_words``. A
-    pair exactly at it fails each of the two signature filters with a chance below ``miss_rate``.
-    Buckets are compared in tiles of about ``tile_size`` texts a side, which changes no result.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 40
-    band_size: int = 4
-    miss_rate: float = 2e-4
-    tile_size: int = 1_000
-
-    @property
-    def registers(self) -> int:
-        return self.bands * self.band_size
-
-    @property
-    def shared_bands(self) -> int:
-        """How many bands a near pair can be trusted to share."""
-        return max(1, self._sure_successes(self.bands, self.threshold**self.band_size))
-
-    @property
-    def shared_registers(self) -> int:
-        return self._sure_successes(self.registers, self.threshold)
-
-    def _sure_successes(self, trials: int, p: float) -> int:
-        exactly = (comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(trials))
-        return sum(at_most <= self.miss_rate for at_most in accumulate(exactly))
+_BYTES_PER_TILE_PLACE = 4_096
+_LINKS = "low long, high long"
 
 
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -101,6 +65,16 @@ def _seniority() -> Column:
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """Every row's id and digest, with the ``first`` row and the ``class_size`` of its class."""
     rows = packed(docs, **_identity(), text=text_or_empty()).drop("row")
+    with releasing_shuffles(docs.sparkSession):
+        labelled = materialize_only(_label_rows, rows, nearness)
+    classes = labelled.groupBy("root").agg(
+        F.min(_seniority()).alias("first"), F.count("*").alias("class_size")
+    )
+    return labelled.join(splittable(classes), "root")
+
+
+def _label_rows(rows: DataFrame, nearness: Nearness) -> DataFrame:
+    """Every row's id and digest, with the ``root`` that stands for its class."""
     schema = "doc_id long, digest binary, buckets array<long>, sketch binary"
     signed = materialize(rows.mapInArrow(partial(_sign, nearness), schema))
     nodes = materialize(
@@ -113,11 +87,8 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     )
 
     roots = _connect(members, suspects, nearness)
-    labelled = signed.select(*_ROW).join(_labelled(nodes.select("digest", "node"), roots), "digest")
-    classes = labelled.groupBy("root").agg(
-        F.min(_seniority()).alias("first"), F.count("*").alias("class_size")
-    )
-    return labelled.join(splittable(classes), "root")
+    by_digest = _labelled(nodes.select("digest", "node"), roots).drop("node")
+    return signed.select(*_ROW).join(by_digest, "digest")
 
 
 def _sign(nearness: Nearness, batches: Batches) -> Batches:
@@ -126,7 +97,7 @@ def _sign(nearness: Nearness, batches: Batches) -> Batches:
         for batch in batches
         for first in range(0, len(batch), _BATCH_ROWS)
     )
-    for batch in bounded(few_rows, _BATCH_BYTES, "text"):
+    for batch in bounded(few_rows, BATCH_BYTES, "text"):
         signatures = sign(shingle(batch["text"], nearness.shingle_words), nearness.registers)
         keys = band_keys(signatures, nearness.bands)
         rows = np.arange(len(batch) + 1, dtype=np.int32)
@@ -157,108 +128,93 @@ def _bucket_members(nodes: DataFrame, nearness: Nearness) -> DataFrame:
 
 def _connect(members: DataFrame, suspects: DataFrame, nearness: Nearness) -> DataFrame:
     """The ``root`` of every ``node`` that has a verified link."""
+    links = materialize(_links_to_first(members, suspects, nearness))
+    placed = _arenas(members, suspects, links.selectExpr("high AS node", "low AS root"), nearness)
+    roots = component_roots(links.union(_tile_links(_own_tile(placed), suspects, nearness)))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return materialize(_verify(pairs, suspects, nearness))
-
-    def unconnected(roots: DataFrame, best_only: bool) -> DataFrame:
-        tiles = _tiles(members, _labelled(suspects.select("node", "sketch"), roots), nearness)
-        return tiles.mapInArrow(
-            partial(_likely_pairs, nearness, best_only), "node long, partner long, agreement long"
-        )
-
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("partner"))
-    behind = members.join(splittable(firsts), "bucket").where("partner < node")
-    links = verified(behind.groupBy("node").agg(F.min("partner").alias("partner")))
-
-    offers = unconnected(links.selectExpr("high AS node", "low AS root"), best_only=True)
-    best = offers.groupBy("node").agg(F.min_by("partner", -F.col("agreement")).alias("partner"))
-    roots = component_roots(links.unionByName(verified(best)))
-
-    last_links = verified(unconnected(roots, best_only=False))
+    unfinished = placed.where("width > 1").select("node")
+    if unfinished.isEmpty():
+        return roots
+    placed = _arenas(matching(members, unfinished), suspects, roots, nearness)
+    last_links = materialize(_tile_links(_all_tiles(placed), suspects, nearness))
     if last_links.isEmpty():
         return roots
-    return component_roots(last_links.unionByName(roots.selectExpr("root AS low", "node AS high")))
+    return component_roots(last_links.union(roots.select("root", "node")))
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _tiles(members: DataFrame, labelled: DataFrame, nearness: Nearness) -> DataFrame:
-    """Bounded lists of texts, in which each bucket's outsiders meet all of its members.
+def _links_to_first(members: DataFrame, suspects: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each text's link to the lowest node in any of its buckets, if they are near."""
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("low"))
+    behind = members.join(splittable(firsts), "bucket").where("low < node")
+    pairs = behind.groupBy(F.col("node").alias("high")).agg(F.min("low").alias("low"))
+    for end, seeks in (("high", True), ("low", False)):
+        text = f"(node, node AS root, sketch, text, {seeks} AS seeker, true AS sought)"
+        pairs = pairs.join(suspects.selectExpr(f"node AS {end}", f"{text} AS {end}_text"), end)
+    tiles = pairs.select(F.array("high_text", "low_text").alias("texts"))
+    return tiles.mapInArrow(partial(spanning_links, nearness), _LINKS)
 
-    Outsiders are the texts not connected to the bucket's largest class. A text is a ``seeker``
-    in one row of the bucket's grid of tiles if it is one, and ``sought`` in one column.
+
+def _arenas(
+    members: DataFrame, suspects: DataFrame, roots: DataFrame, nearness: Nearness
+) -> DataFrame:
+    """The texts of the buckets that still hold several classes, pooled by the largest of these.
+
+    That class's root names the ``arena``. Pooling lets two texts meet once rather than once per
+    band. An arena's outsiders fill ``height`` tile sides, and all its texts ``width`` sides.
     """
-    classes = members.join(labelled.drop("sketch"), "node").groupBy("bucket", "root").count()
+    places = F.ceil((F.octet_length("text") + 1) / _BYTES_PER_TILE_PLACE).alias("places")
+    classes = _labelled(members, roots).groupBy("bucket", "root").count()
     buckets = classes.groupBy("bucket").agg(
-        F.max_by("root", F.struct("count", "root")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / nearness.tile_size).alias("height"),
-        F.ceil(F.sum("count") / nearness.tile_size).alias("width"),
+        F.max_by("root", F.struct("count", "root")).alias("arena"), F.count("*").alias("classes")
+    )
+    entrants = (
+        members.join(splittable(buckets.where("classes > 1")), "bucket")
+        .select("arena", "node")
+        .distinct()
+        .join(_labelled(suspects.select("node", "sketch", places), roots), "node")
     )
-    mixed = members.join(splittable(buckets.where("height > 0")), "bucket").join(labelled, "node")
+    entrants = materialize(entrants)
+    grids = entrants.groupBy("arena").agg(
+        F.ceil(F.expr("sum(IF(root = arena, 0, places))") / nearness.tile_size).alias("height"),
+        F.ceil(F.sum("places") / nearness.tile_size).alias("width"),
+    )
+    return entrants.join(splittable(grids), "arena")
+
 
-    height, width = F.col("height"), F.col("width")
-    row = F.when(F.col("root") != F.col("largest"), F.pmod(F.xxhash64("node"), height))
-    column = F.pmod(F.xxhash64("node"), width)
-    down = F.sequence(column, height * width - 1, width)
+def _side(sides: str) -> Column:
+    return F.pmod(F.xxhash64("arena", "node"), F.col(sides))
+
+
+def _own_tile(placed: DataFrame) -> DataFrame:
+    """Put each text into one tile of its arena."""
+    outsider = F.col("root") != F.col("arena")
+    return placed.withColumns({"tile": _side("width"), "seeker": outsider, "sought": F.lit(True)})
+
+
+def _all_tiles(placed: DataFrame) -> DataFrame:
+    """Lay out a grid in which outsiders seek along a row, and texts are sought in a column."""
+    row, column = F.when(F.col("root") != F.col("arena"), _side("height")), _side("width")
+    tile, width = F.col("tile"), F.col("width")
+    down = F.sequence(column, F.col("height") * width - 1, width)
     across = F.sequence(row * width, (row + 1) * width - 1)
-    placed = mixed.withColumn("tile", F.explode(F.coalesce(F.array_union(down, across), down)))
-    text = F.struct(
-        "node",
-        "root",
-        "sketch",
-        F.floor(F.col("tile") / width).eqNullSafe(row).alias("seeker"),
-        (F.col("tile") % width == column).alias("sought"),
+    spread = placed.withColumn("tile", F.explode(F.coalesce(F.array_union(down, across), down)))
+    return spread.withColumns(
+        {"seeker": F.floor(tile / width).eqNullSafe(row), "sought": tile % width == column}
     )
-    return placed.groupBy("bucket", "tile").agg(F.collect_list(text).alias("texts")).select("texts")
-
-
-def _likely_pairs(nearness: Nearness, best_only: bool, batches: Batches) -> Batches:
-    """Each seeker's partners from other classes whose sketch agrees enough, or just the best."""
-    enough = nearness.shared_registers
-    for batch in bounded(batches, nearness.tile_size, "texts"):
-        texts, offsets = batch["texts"].flatten(), offsets_of(lengths(batch["texts"]))
-        sketch = as_bytes(texts.field("sketch"))[0].reshape(len(texts), -1)
-        node, root, seeker, sought = (
-            texts.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "root", "seeker", "sought")
-        )
-        found = [np.empty((3, 0), np.int64)]
-        for one in np.flatnonzero(seeker):
-            after = np.searchsorted(offsets, one, side="right")
-            tile = slice(offsets[after - 1], offsets[after])
-            agreement = (sketch[tile] == sketch[one]).sum(axis=1)
-            agreement *= sought[tile] & (root[tile] != root[one])
-            others = np.flatnonzero(agreement >= enough)
-            if len(others):
-                others = agreement.argmax(keepdims=True) if best_only else others
-                found.append([node[one].repeat(len(others)), node[tile][others], agreement[others]])
-        yield pa.record_batch(list(np.hstack(found)), ["node", "partner", "agreement"])
-
-
-def _verify(pairs: DataFrame, suspects: DataFrame, nearness: Nearness) -> DataFrame:
-    """The pairs, as ``low`` and ``high``, whose exact similarity reaches the threshold."""
-
-    def near(batches: Batches) -> Batches:
-        enough = nearness.shared_registers
-        for batch in bounded(batches, 2 * _BATCH_BYTES, "low_text", "high_text"):
-            agreeing = as_bytes(batch["low_sketch"])[0] == as_bytes(batch["high_sketch"])[0]
-            batch = batch.filter(agreeing.reshape(len(batch), -1).sum(axis=1) >= enough)
-            if len(batch):
-                both = pa.concat_arrays([batch["low_text"], batch["high_text"]])
-                texts = both.dictionary_encode()
-                shingles = shingle(texts.dictionary, nearness.shingle_words)
-                ends = texts.indices.to_numpy().reshape(2, -1).T
-                similarity = np.array([probability_jaccard(shingles, *pair) for pair in ends])
-                is_near = similarity + _ROUNDING >= nearness.threshold
-                yield batch.select(["low", "high"]).filter(is_near)
-
-    joined = pairs.select(
-        F.least("node", "partner").alias("low"), F.greatest("node", "partner").alias("high")
-    ).distinct()
-    for end in ("low", "high"):
-        texts = suspects.select("node", "text", "sketch").toDF(end, f"{end}_text", f"{end}_sketch")
-        joined = joined.join(texts, end)
-    return joined.mapInArrow(near, "low long, high long")
+
+
+def _tile_links(tiled: DataFrame, suspects: DataFrame, nearness: Nearness) -> DataFrame:
+    """Compare sketches first, so that a crowd of dissimilar texts is never shipped."""
+
+    def as_tiles(rows: DataFrame) -> DataFrame:
+        texts = F.collect_list(F.struct(*rows.columns)).alias("texts")
+        return rows.groupBy("arena", "tile").agg(texts)
+
+    sketched = tiled.select("arena", "tile", "node", "root", "sketch", "seeker", "sought")
+    promising = as_tiles(sketched).mapInArrow(partial(promising_texts, nearness), sketched.schema)
+    with_texts = promising.join(suspects.select("node", "text"), "node")
+    return as_tiles(with_texts).mapInArrow(partial(spanning_links, nearness), _LINKS)

@@ -6,6 +6,8 @@ follows algorithm 1a of Ertl, "ProbMinHash", IEEE TKDE 2020.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,48 @@ import pyarrow.compute as pc
 
 from forecourt.llm.batches import GOLDEN, as_bytes, fingerprints, offsets_of, run_starts, scramble
 
+# How much text to shingle at a time.
+BATCH_BYTES = 1 << 19
+
 _ARRIVALS_PER_STEP = 1 << 17
 
+# One text's sorted shingle hashes, and their weights.
+Bag = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Nearness:
+    """When two texts are near duplicates, and how hard to look for them.
+
+    ``threshold`` bounds the probability Jaccard similarity of shingles of ``shingle_words``. A
+    pair exactly at it fails each of the two signature filters with a chance below ``miss_rate``.
+    Texts are compared in tiles of about ``tile_size`` a side, long ones counting as several.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 40
+    band_size: int = 4
+    miss_rate: float = 2e-4
+    tile_size: int = 1_000
+
+    @property
+    def registers(self) -> int:
+        return self.bands * self.band_size
+
+    @property
+    def shared_bands(self) -> int:
+        """How many bands a near pair can be trusted to share."""
+        return max(1, self._sure_successes(self.bands, self.threshold**self.band_size))
+
+    @property
+    def shared_registers(self) -> int:
+        return self._sure_successes(self.registers, self.threshold)
+
+    def _sure_successes(self, trials: int, p: float) -> int:
+        exactly = (comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(trials))
+        return sum(at_most <= self.miss_rate for at_most in accumulate(exactly))
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -24,9 +66,9 @@ class Shingles:
     weights: np.ndarray
     offsets: np.ndarray
 
-    def of(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        own = slice(self.offsets[row], self.offsets[row + 1])
-        return self.hashes[own], self.weights[own]
+    def by_text(self) -> list[Bag]:
+        borders = self.offsets[1:-1]
+        return list(zip(np.split(self.hashes, borders), np.split(self.weights, borders)))
 
 
 def shingle(texts: pa.Array, width: int) -> Shingles:
@@ -103,16 +145,24 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     return scramble(signatures ^ salts).astype(np.uint8)
 
 
-def probability_jaccard(shingles: Shingles, one: int, other: int) -> float:
-    """The sum over shared shingles i of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.
+def probability_jaccard(one: Bag, others: list[Bag]) -> np.ndarray:
+    """Per other text, the sum over shared shingles i of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.
 
     With the shared shingles sorted by x / y, each inner sum is two running totals.
     """
-    (x_hashes, all_x), (y_hashes, all_y) = shingles.of(one), shingles.of(other)
-    places = np.minimum(np.searchsorted(y_hashes, x_hashes), len(y_hashes) - 1)
-    shared = y_hashes[places] == x_hashes
-    x, y = all_x[shared], all_y[places[shared]]
-    order = np.argsort(x / y)
+    (x_hashes, all_x), (y_hashes, all_y) = one, map(np.concatenate, zip(*others))
+    owner = np.repeat(np.arange(len(others)), [len(hashes) for hashes, _ in others])
+    places = np.minimum(np.searchsorted(x_hashes, y_hashes), len(x_hashes) - 1)
+    shared = x_hashes[places] == y_hashes
+    y_alone = np.bincount(owner, all_y * ~shared)
+
+    x, y, owner = all_x[places[shared]], all_y[shared], owner[shared]
+    order = np.lexsort((x / y, owner))
     x, y = x[order], y[order]
-    x_above, y_below = all_x.sum() - np.cumsum(x), all_y.sum() - y.sum() + np.cumsum(y)
-    return float((1 / (x_above / x + y_below / y)).sum())
+
+    def running_total(weights: np.ndarray) -> np.ndarray:
+        totals = np.bincount(owner, weights)
+        return np.cumsum(weights) - (np.cumsum(totals) - totals)[owner]
+
+    x_above, y_below = all_x.sum() - running_total(x), y_alone[owner] + running_total(y)
+    return np.bincount(owner, 1 / (x_above / x + y_below / y), len(others))

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
-from forecourt.llm.probminhash import probability_jaccard, shingle, sign
+from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from forecourt.llm.probminhash import Nearness, probability_jaccard, shingle, sign
 from tests.llm.corpus import by_id, documents, numbered, prose
 
 
@@ -54,7 +54,9 @@ def edited(text, edits, seed):
 )
 def test_signatures_estimate_the_exact_similarity(one, other):
     shingles, exact = shingle(pa.array([one, other]), 5), similarity(counted(one), counted(other))
-    assert probability_jaccard(shingles, 0, 1) == pytest.approx(exact)
+    x, y = shingles.by_text()
+    assert probability_jaccard(x, [y, x, y]) == pytest.approx([exact, 1, exact])
+    assert probability_jaccard(y, [x]) == pytest.approx([exact])
     assert np.equal(*sign(shingles, 4_096)).mean() == pytest.approx(exact, abs=0.03)
 
 

@@ -114,11 +114,12 @@ def _carried(
 ) -> DataFrame:
     """What the other slices contribute, per slice of each group that may span several.
 
-    Such a group is the first of some slice. So there are no more of them than slices, and the
+    Such a group is the first of some later slice. So there are fewer of them than slices, and the
     result has at most two rows per slice.
     """
     if within:
-        first_groups = sliced.groupBy(SLICE).agg(F.min(F.struct(*within)).alias("first"))
+        later = sliced.where(F.col(SLICE) > 0)
+        first_groups = later.groupBy(SLICE).agg(F.min(F.struct(*within)).alias("first"))
         spanning = F.broadcast(first_groups.select("first.*"))
         sliced = null_safe_join(sliced, spanning, within, "left_semi")
     sort_key = F.struct(*order)

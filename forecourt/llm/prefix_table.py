@@ -1,18 +1,46 @@
-"""Byte-pair encoding of one word without running the merges over it.
+"""Byte-pair encoding of a batch of words without running the merges over them.
 
 A sequence of pieces is the encoding of its text exactly if every two neighbours are the encoding
 of theirs (van Antwerpen and Neubeck, 2024). So each prefix of a word has just one piece that ends
-it and is compatible with the last piece of the prefix before. One pass of an Aho-Corasick automaton
-fills that table, and the ids are read from it backwards.
+it and is compatible with the last piece of the prefix before. An Aho-Corasick automaton lists the
+pieces that end at each position, which fills that table, and the ids are read from it backwards.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, lru_cache
 from math import inf
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
 
-_CACHED_PAIRS = 1 << 17
+from forecourt.llm.batches import GOLDEN, as_bytes, offsets_of
+
+# All words advance together through so many characters. The few that are longer go on singly.
+_LOCKSTEP_CHARACTERS = 48
+_MEMO_BITS = 21
+_CACHED_CALLS = 1 << 16
+
+
+class PieceAutomaton:
+    """A state for every prefix of a piece. State 0 is the empty one, and also means no piece."""
+
+    def __init__(self, ids: Mapping[str, int]):
+        self.texts = sorted({piece[:size] for piece in ids for size in range(len(piece) + 1)})
+        self._states = {text: state for state, text in enumerate(self.texts)}
+
+        def last_piece(text: str) -> int:
+            return next((self._states[text[at:]] for at in range(len(text)) if text[at:] in ids), 0)
+
+        self.longest_match = np.array([last_piece(text) for text in self.texts])
+        self.next_match = np.array([last_piece(text[1:]) for text in self.texts])
+        self.sizes = np.array([max(1, len(text)) for text in self.texts])
+        self.ids = np.array([ids.get(text, -1) for text in self.texts], np.int32)
+
+    def step(self, state: int, character: int) -> int:
+        text = self.texts[state] + chr(character)
+        while text not in self._states:
+            text = text[1:]
+        return self._states[text]
 
 
 class PrefixTableEncoder:
@@ -22,40 +50,64 @@ class PrefixTableEncoder:
     """
 
     def __init__(
-        self, ids: Mapping[str, int], scores: Mapping[str, float], byte_ids: Sequence[int]
+        self, pieces: PieceAutomaton, scores: Mapping[str, float], byte_ids: Sequence[int]
     ):
-        self._ids, self._scores, self._byte_ids = ids, scores, byte_ids
-        self._automaton = ahocorasick.Automaton()
-        for piece in ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+        self._pieces, self._scores, self._byte_ids = pieces, scores, np.array(byte_ids, np.int32)
         self._history = cache(self._merge_history)
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    def encode(self, word: str) -> list[int]:
-        # last[i] ends the prefix through character i. The spare entry is the empty prefix, at -1.
-        last = [""] * (len(word) + 1)
-        compatible = self._compatible
-        for end, piece in self._automaton.iter(word):
-            if not last[end] and compatible(last[end - len(piece)], piece):
-                last[end] = piece
-
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            if piece := last[end]:
-                ids.append(self._ids[piece])
-                end -= len(piece)
-            else:
-                ids += [self._byte_ids[byte] for byte in reversed(word[end].encode())]
-                end -= 1
-        return ids[::-1]
+        self._step, self._compatible = _Memo(pieces.step), _Memo(self._stay_apart)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = as_bytes(words)
+        leads = data & 0xC0 != 0x80
+        characters_before = offsets_of(leads)
+        starts, sizes = characters_before[offsets[:-1]], np.diff(characters_before[offsets])
+        # The table has a spare entry ahead of each word, for its empty prefix.
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        spares = starts + np.arange(len(starts))
+        last = self._last_pieces(np.insert(characters.astype(np.int64), starts, 0), spares, sizes)
 
-    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
+        ends_piece, at, stop = np.zeros(len(last), bool), spares + sizes, spares
+        while len(at):
+            ends_piece[at] = True
+            at = at - self._pieces.sizes[last[at]]
+            at, stop = at[at > stop], stop[at > stop]
+
+        entry = np.delete(np.arange(len(last)), spares)[characters_before[1:] - 1]
+        emits = ends_piece[entry] & (leads | (last[entry] == 0))
+        piece = last[entry[emits]]
+        ids = np.where(piece > 0, self._pieces.ids[piece], self._byte_ids[data[emits]])
+        return pa.ListArray.from_arrays(offsets_of(emits)[offsets].astype(np.int32), ids)
+
+    def _last_pieces(
+        self, characters: np.ndarray, spares: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """The table: at every position, the longest match that fits what comes before it."""
+        pieces, state, last = self._pieces, np.zeros_like(characters), np.zeros_like(characters)
+        for depth in range(1, min(sizes.max(initial=0), _LOCKSTEP_CHARACTERS) + 1):
+            spares, sizes = spares[sizes >= depth], sizes[sizes >= depth]
+            at = spares + depth
+            state[at] = self._step.many(state[at - 1], characters[at])
+            match = pieces.longest_match[state[at]]
+            while len(at):
+                last[at] = match
+                misfits = self._compatible.many(last[at - pieces.sizes[match]], match) == 0
+                at, match = at[misfits], pieces.next_match[match[misfits]]
+
+        for spare, size in zip(spares.tolist(), sizes.tolist()):
+            for at in range(spare + _LOCKSTEP_CHARACTERS + 1, spare + size + 1):
+                state[at] = self._step.one(state[at - 1], characters[at])
+                match = pieces.longest_match[state[at]]
+                while not self._compatible.one(last[at - pieces.sizes[match]], match):
+                    match = pieces.next_match[match]
+                last[at] = match
+        return last
+
+    def _merge_history(self, piece: int) -> list[tuple[float, str, str]]:
         """Step by step as the piece's text merges: the next score, the first and the last part.
 
         Empty if the merges never arrive at the piece.
         """
-        parts, history = list(piece), []
+        parts, history = list(self._pieces.texts[piece]), []
         while len(parts) > 1:
             scores = [self._scores.get(a + b, -inf) for a, b in zip(parts, parts[1:])]
             if (best := max(scores)) == -inf:
@@ -63,10 +115,12 @@ class PrefixTableEncoder:
             history.append((best, parts[0], parts[-1]))
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*history, (-inf, piece, piece)]
+        return [*history, (-inf, parts[0], parts[0])]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether both pieces form side by side before any merge crosses their border."""
+        if not right:
+            return True
         rights = self._history(right)
         if not left or not rights:
             return bool(rights)
@@ -82,3 +136,20 @@ class PrefixTableEncoder:
                 i += 1
             else:
                 return True
+
+
+class _Memo:
+    """A function of two 31-bit numbers, remembered in fixed space and applicable to arrays."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self.one = lru_cache(_CACHED_CALLS)(function)
+        self._keys = np.full(1 << _MEMO_BITS, -1)
+        self._values = np.zeros(1 << _MEMO_BITS, np.int32)
+
+    def many(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        keys = first << 32 | second
+        slots = (keys.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
+        values, missed = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
+        values[missed] = list(map(self.one, first[missed].tolist(), second[missed].tolist()))
+        self._keys[slots[missed]], self._values[slots[missed]] = keys[missed], values[missed]
+        return values

@@ -9,7 +9,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,14 @@ from sentencepiece import SentencePieceProcessor
 
 from forecourt.llm.batches import as_bytes, bounded, from_bytes, lengths, offsets_of
 from forecourt.llm.columns import text_or_empty
-from forecourt.llm.prefix_table import PrefixTableEncoder
+from forecourt.llm.prefix_table import PieceAutomaton, PrefixTableEncoder
 
 Batches = Iterable[pa.RecordBatch]
 
-# How a model spells a space.
+# How a model spells a space, and a byte that is no part of a character.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
-_CACHED_WORDS = 1 << 17
 _BATCH_SIZE = 1 << 21
 
 
@@ -39,6 +39,7 @@ class PieceModel:
     scores: dict[str, float]
     byte_ids: list[int]
     surfaces: list[bytes]
+    automaton: PieceAutomaton
 
 
 def load_piece_model(name: str, folder: str | None = None) -> PieceModel:
@@ -49,28 +50,29 @@ def load_piece_model(name: str, folder: str | None = None) -> PieceModel:
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     file = SentencePieceProcessor(model_file=path)
-    model = PieceModel({}, {}, [], [])
+    ids, scores, byte_ids, surfaces = {}, {}, [], []
     for number in range(file.get_piece_size()):
         piece = file.id_to_piece(number).replace(_SPACE_MARK, " ")
         if file.is_byte(number):
-            model.surfaces.append(bytes([len(model.byte_ids)]))
-            model.byte_ids.append(number)
+            surfaces.append(bytes([len(byte_ids)]))
+            byte_ids.append(number)
         elif file.is_control(number) or file.is_unknown(number):
-            model.surfaces.append(file.decode([number]).encode())
+            surfaces.append(file.decode([number]).encode())
         else:
-            model.surfaces.append(piece.encode())
-            model.ids[piece], model.scores[piece] = number, file.get_score(number)
+            surfaces.append(piece.encode())
+            ids[piece], scores[piece] = number, file.get_score(number)
 
+    # A BPE model's scores are ranks, where a unigram model's are log probabilities.
     probe = " \N{FULLWIDTH LATIN CAPITAL LETTER A}  \N{LATIN SMALL LIGATURE FI}\t"
     if (
-        len(model.byte_ids) != 256
+        len(byte_ids) != 256
         or file.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK)
-        or not all(score.is_integer() for score in model.scores.values())
-        or any(" " in piece.lstrip(" ") for piece in model.ids)
-        or not set("".join(model.ids)) <= model.ids.keys()
+        or not all(score.is_integer() for score in scores.values())
+        or any(" " in piece.lstrip(" ") for piece in ids)
+        or not set("".join(ids)) <= ids.keys()
     ):
         raise ValueError(f"{path} is not a plain BPE model with byte fallback.")
-    return model
+    return PieceModel(ids, scores, byte_ids, surfaces, PieceAutomaton(ids))
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -108,18 +110,15 @@ def _spaced(docs: DataFrame) -> DataFrame:
 
 
 def _encode(model: PieceModel, batches: Batches) -> Iterator[pa.RecordBatch]:
-    encoder = PrefixTableEncoder(model.ids, model.scores, model.byte_ids)
-    encode_word = lru_cache(_CACHED_WORDS)(lambda word: tuple(encoder.encode(word)))
+    encoder = PrefixTableEncoder(model.automaton, model.scores, model.byte_ids)
     for batch in bounded(batches, _BATCH_SIZE, "text"):
         data, offsets = as_bytes(batch["text"])
         is_border = np.zeros(len(data) + 1, bool)
         is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        words = from_bytes(data, borders).view(pa.large_string()).dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(encode_word, distinct)), pa.list_(pa.int32())).take(words.indices)
+        words = from_bytes(data, borders).dictionary_encode()
+        ids = encoder.encode(words.dictionary).take(words.indices)
         first_id = ids.offsets.take(np.searchsorted(borders, offsets))
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(first_id, ids.values)}
@@ -148,4 +147,4 @@ def _as_text(spelled: pa.Array) -> pa.Array:
         return spelled.cast(pa.string())
     except pa.ArrowInvalid:
         escaped = (text.decode(errors="surrogateescape") for text in spelled.to_pylist())
-        return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in escaped])
+        return pa.array([re.sub(r"[\udc80-\udcff]", _REPLACEMENT, text) for text in escaped])

@@ -1,12 +1,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from forecourt.llm.prefix_table import PrefixTableEncoder
+from forecourt.llm.prefix_table import PieceAutomaton, PrefixTableEncoder
 from forecourt.llm.queries import PIECE_MODEL
 from forecourt.llm.sentence_pieces import decode, encode, load_piece_model, round_trip
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
@@ -25,7 +26,7 @@ def model():
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(
     st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-3, 0), max_size=25),
-    st.text("ab", max_size=30),
+    st.text("ab", max_size=80),
 )
 def test_the_prefix_table_equals_merging_for_any_scores(merges, word):
     scores = {"a": 0, "b": 0} | merges
@@ -34,7 +35,8 @@ def test_the_prefix_table_equals_merging_for_any_scores(merges, word):
     while pairs := [at for at in range(len(parts) - 1) if parts[at] + parts[at + 1] in scores]:
         best = max(pairs, key=lambda at: scores[parts[at] + parts[at + 1]])
         parts[best : best + 2] = [parts[best] + parts[best + 1]]
-    assert PrefixTableEncoder(ids, scores, []).encode(word) == [ids[part] for part in parts]
+    encoder = PrefixTableEncoder(PieceAutomaton(ids), scores, range(256))
+    assert encoder.encode(pa.array([word] * 2)).to_pylist() == [[ids[part] for part in parts]] * 2
 
 
 def test_encoding_and_decoding_match_the_library(spark, model, library):

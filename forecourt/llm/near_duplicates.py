@@ -212,7 +212,8 @@ def _tile_links(tiled: DataFrame, suspects: DataFrame, nearness: Nearness) -> Da
 
     def as_tiles(rows: DataFrame) -> DataFrame:
         texts = F.collect_list(F.struct(*rows.columns)).alias("texts")
-        return rows.groupBy("arena", "tile").agg(texts)
+        # One key, or Spark would make do with a partitioning by arena and give it a single task.
+        return rows.groupBy(F.struct("arena", "tile")).agg(texts).select("texts")
 
     sketched = tiled.select("arena", "tile", "node", "root", "sketch", "seeker", "sought")
     promising = as_tiles(sketched).mapInArrow(partial(promising_texts, nearness), sketched.schema)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import empty_frame, matching, union_all
-from forecourt.schema.tables import DATA_TABLES, ID
-from forecourt.session import concurrently
-from forecourt.sources.files import SharedPath
+from forecourt.operators.frames import matching, union_all
+from forecourt.schema.tables import DATA_TABLES
 from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.tables import Source, Tables, open_tables, without_repeats
 
+_FOLDER = "dealer_extracts"
+
 # The dealer whose extract a row is in. It names a folder and is no column of the files.
-_OWNER = "extract"
+_OWNER = "dealer"
 
 
 def export_dealer_databases(
@@ -20,46 +20,35 @@ def export_dealer_databases(
     """Give every dealer its stock and sales with all they refer to, and no other dealer's sales.
 
     An extract has the dealer's own row, links and sales; their cars with profiles, links, files
-    and albums; the clients that any of these name; and all list entries. It lies in the folders
-    ``dealer_extracts/<table>/extract=<dealer_id>``, which a rerun replaces. Exact repeats are
-    written once and no rule is tested. Returns the rows read back per dealer and table.
-    """
-    folder = output_folder(spark, output_dir, "dealer_extracts")
-
-    def write(name: str) -> DataFrame:
-        table, path = DATA_TABLES[name], _table_folder(folder, name)
-        (
-            extracts[name]
-            .select(*table.columns, _OWNER)
-            # Small dealers share a task and a large one is split over many.
-            .hint("rebalance", _OWNER)
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(path, mode="overwrite", partitionBy=_OWNER)
-        )
-        written = spark.read.schema(table.struct.add(_OWNER, ID)).parquet(path)
-        return written.select(F.col(_OWNER).alias("dealer_id"), F.lit(1).alias(name))
+    and albums; the clients that any of these name; and all list entries. Exact repeats are written
+    once and no rule is tested. Returns the rows read back per dealer and table.
 
+    Each extract is the one folder ``dealer_extracts/dealer=<dealer_id>``, ready to hand over, and
+    a rerun replaces them all. Its files have a struct column per table, of which each row fills
+    one, so that a small dealer gets one file and not eleven.
+    """
+    folder = f"{output_folder(spark, output_dir, _FOLDER)}/{_FOLDER}"
     with scratch_scope():
-        extracts = _extracts(open_tables(spark, source))
-        marks = union_all(concurrently(spark, write, DATA_TABLES).values())
-    counts = marks.groupBy("dealer_id").agg(*(F.count(name).alias(name) for name in DATA_TABLES))
-    return counts.unpivot("dealer_id", list(DATA_TABLES), "table_name", "row_count")
+        stacked = union_all(
+            rows.select(_OWNER, F.struct(*DATA_TABLES[name].columns).alias(name))
+            for name, rows in _extracts(open_tables(spark, source)).items()
+        )
+        # Small dealers share a task and a large one is split over many.
+        writer = stacked.hint("rebalance", _OWNER).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=_OWNER)
+    return (
+        spark.read.schema(stacked.schema)
+        .parquet(folder)
+        .groupBy(F.col(_OWNER).alias("dealer_id"))
+        .agg(*(F.count(name).alias(name) for name in DATA_TABLES))
+        .unpivot("dealer_id", list(DATA_TABLES), "table_name", "row_count")
+    )
 
 
 def read_dealer_extract(spark: SparkSession, output_dir: str, dealer_id: int) -> Tables:
     """One dealer's tables, read without touching another's. They can be the source of any job."""
-
-    def read(name: str) -> DataFrame:
-        path = f"{_table_folder(output_dir, name)}/{_OWNER}={dealer_id}"
-        if SharedPath(spark, path).exists():
-            return spark.read.schema(DATA_TABLES[name].struct).parquet(path)
-        return empty_frame(spark, DATA_TABLES[name].struct)
-
-    return {name: read(name) for name in DATA_TABLES}
-
-
-def _table_folder(output_dir: str, name: str) -> str:
-    return f"{output_dir}/dealer_extracts/{name}"
+    stacked = spark.read.parquet(f"{output_dir}/{_FOLDER}/{_OWNER}={dealer_id}")
+    return {name: stacked.where(F.isnotnull(name)).select(f"{name}.*") for name in DATA_TABLES}
 
 
 def _extracts(tables: Tables) -> dict[str, DataFrame]:

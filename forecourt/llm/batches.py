@@ -25,6 +25,8 @@ def bounded(
             last = max(first + 1, int(np.searchsorted(ends, allowed, side="right")))
             yield batch.slice(first, last - first)
             first = last
+        # A worker outlives its task, and would go on holding what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def lengths(values: pa.Array) -> np.ndarray:

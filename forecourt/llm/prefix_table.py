@@ -17,8 +17,8 @@ from forecourt.llm.batches import GOLDEN, as_bytes, offsets_of
 
 # All words advance together through so many characters. The few that are longer go on singly.
 _LOCKSTEP_CHARACTERS = 48
-_MEMO_BITS = 21
-_CACHED_CALLS = 1 << 16
+_MEMO_BITS = 20
+_CACHED_CALLS = 1 << 15
 
 
 class PieceAutomaton:

@@ -28,7 +28,7 @@ Batches = Iterable[pa.RecordBatch]
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
-_BATCH_SIZE = 1 << 21
+_BATCH_SIZE = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,7 @@ def train_language_model(
     Rows without a label or without a letter are left out. The sample depends only on texts and
     labels, so neither ids nor partitioning change the model.
     """
-    sample = _balanced_sample(docs, max_documents, seed).collect()
+    sample = sorted(materialize(_balanced_sample(docs, max_documents, seed)).collect())
     languages = sorted({row.lang for row in sample})
     random = np.random.default_rng(seed)
     network = ByteCnn(len(languages), random)

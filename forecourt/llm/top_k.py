@@ -76,7 +76,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, block_size: int = 5
     indexed = index.withColumn("lane", F.pmod(F.hash(F.col("ids")[0]), lanes)).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
-    meetings = indexed.repartition(tasks, "block", "lane").join(asked, ["block", "lane"])
+    # Spark's size estimates miss the copies, so it must not be left to choose a broadcast.
+    key = ["block", "lane"]
+    meetings = indexed.repartition(tasks, *key).join(asked.hint("merge"), key)
     found = meetings.mapInArrow(
         partial(_search_blocks, k), "query_id long, vec_id long, score long"
     )

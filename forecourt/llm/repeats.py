@@ -28,8 +28,8 @@ from forecourt.llm.batches import (
 )
 from forecourt.llm.columns import bind, text_or_empty
 from forecourt.llm.prefix_free import PrefixFreeParser
-from forecourt.operators.frames import null_safe_join, splittable, with_match_flag
-from forecourt.sources.scratch import materialize
+from forecourt.operators.frames import null_safe_join, splittable
+from forecourt.sources.scratch import materialize, releasing_shuffles
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_phrases: int = 5
     )
     texts = rows.dropDuplicates(_DOCUMENT) if ids_repeat else rows
 
-    shared = materialize(_shared_phrases(_parse(texts, parser)))
+    with releasing_shuffles(docs.sparkSession):
+        shared = materialize(_shared_phrases(_parse(texts, parser)))
     branching = _with_bytes(shared.where("NOT repeated"), texts, block_phrases)
     spans = (
         shared.where("repeated")
@@ -146,7 +147,8 @@ def _shared_phrases(phrases: DataFrame) -> DataFrame:
 def _with_bytes(phrases: DataFrame, texts: DataFrame, block_phrases: int) -> DataFrame:
     """Add each phrase's ``bytes``, and whether its trigger is too ``crowded`` for one task."""
     crowded = phrases.groupBy("trigger").count().where(F.col("count") > block_phrases)
-    flagged = with_match_flag(phrases, crowded.select("trigger"), "crowded")
+    counted = phrases.join(materialize(crowded), "trigger", "left")
+    flagged = counted.withColumn("crowded", F.isnotnull("count"))
     wanted = flagged.groupBy(*_DOCUMENT).agg(
         F.collect_list(F.struct("trigger", "crowded", "start", "end")).alias("phrases")
     )

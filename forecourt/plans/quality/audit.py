@@ -1,6 +1,9 @@
 """Every declared rule over the whole data set, in one job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
@@ -11,7 +14,7 @@ from forecourt.schema.tables import DATA_TABLES
 from forecourt.session import concurrently
 from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.store import Staged, Store
-from forecourt.sources.tables import Source, open_tables
+from forecourt.sources.tables import Source, Tables, open_tables
 
 
 def audit_database(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -20,15 +23,24 @@ def audit_database(spark: SparkSession, source: Source, output_dir: str | None =
     The output store gets ``violations`` (table, rule, row key and columns of each), ``summary``
     and the property ``passed``. From the command line, violations give exit status 1.
     """
-    tables = open_tables(spark, source)
+    opened = open_tables(spark, source)
+    tables = {name: opened[name] for name in DATA_TABLES}
+    children = [name for name, table in DATA_TABLES.items() if table.foreign_keys]
     store = Store(spark, output_folder(spark, output_dir, "audit"))
 
-    def stage_violations(name: str) -> Staged:
-        return store.stage("violations", find_violations(tables[name], DATA_TABLES[name], missing))
+    def stage_rows(name: str, missing: DataFrame | None = None) -> Staged:
+        return store.stage("violations", _row_violations(tables[name], DATA_TABLES[name], missing))
 
+    # Only the children's rows wait for the missing parents. All else runs beside that lookup.
+    steps = {
+        "missing": lambda: materialize(missing_parents(tables, tables)),
+        "keys": lambda: store.stage("violations", _key_violations(tables)),
+        **{name: partial(stage_rows, name) for name in tables if name not in children},
+    }
     with scratch_scope():
-        missing = materialize(missing_parents({name: tables[name] for name in DATA_TABLES}, tables))
-        violations = Staged.together(concurrently(spark, stage_violations, DATA_TABLES).values())
+        done = concurrently(spark, lambda step: steps[step](), steps)
+        done |= concurrently(spark, partial(stage_rows, missing=done.pop("missing")), children)
+    violations = Staged.together(done.values())
     summary = (
         store.read(violations)
         .groupBy("table_name", "rule")
@@ -46,15 +58,13 @@ def audit_passes(spark: SparkSession, source: Source, output_dir: str | None = N
 
 def find_violations(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
     """A row per offending row and kind of rule. A repeated key has one, for ``row_count`` rows."""
-    found = union_all([_row_violations(rows, table, missing), _key_violations(rows, table)])
-    return found.select(
-        F.lit(table.name).alias("table_name"), "rule", "row_key", "columns", "row_count"
-    )
+    return union_all([_row_violations(rows, table, missing), _key_violations({table.name: rows})])
 
 
-def _row_violations(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
+def _row_violations(rows: DataFrame, table: Table, missing: DataFrame | None) -> DataFrame:
+    """What single rows break. A table without foreign keys needs no ``missing`` parents."""
     stored = as_stored(rows, table)
-    rows, rules = flag_orphans(stored, table, missing)
+    rows, rules = flag_orphans(stored, table, missing) if table.foreign_keys else (stored, [])
     rules += value_rules(table.fields)
     for unique_key in table.unique_keys:
         first = f"_first_{unique_key.column}"
@@ -74,18 +84,28 @@ def _row_violations(rows: DataFrame, table: Table, missing: DataFrame) -> DataFr
             F.lit(1).cast("long").alias("row_count"),
         )
         .where("columns != ''")
+        .select(F.lit(table.name).alias("table_name"), "rule", "row_key", "columns", "row_count")
     )
 
 
-def _key_violations(rows: DataFrame, table: Table) -> DataFrame:
-    return (
-        rows.groupBy(*table.key)
-        .agg(F.count("*").alias("row_count"))
-        .where("row_count > 1")
-        .select(
-            row_key(table).alias("row_key"),
-            F.lit("key").alias("rule"),
-            F.lit(",".join(table.key)).alias("columns"),
-            "row_count",
-        )
+def _key_violations(tables: Tables) -> DataFrame:
+    """The repeated keys of all ``tables``. Keys are a few ids each, so one aggregation serves."""
+    keys = [DATA_TABLES[name].key for name in tables]
+    slots = [f"key_{place}" for place in range(max(map(len, keys)))]
+    stacked = union_all(
+        rows.select(F.lit(number), *key).toDF("table", *slots[: len(key)])
+        for number, (rows, key) in enumerate(zip(tables.values(), keys))
+    )
+
+    def by_table(values: Iterable[object]) -> Column:
+        return F.lit(list(values))[F.col("table")]
+
+    parts = F.slice(F.array(*slots).cast("array<string>"), 1, by_table(map(len, keys)))
+    repeated = stacked.groupBy("table", *slots).count().where("count > 1")
+    return repeated.select(
+        by_table(tables).alias("table_name"),
+        F.lit("key").alias("rule"),
+        F.array_join(parts, ":", null_replacement="").alias("row_key"),
+        by_table(map(",".join, keys)).alias("columns"),
+        F.col("count").alias("row_count"),
     )

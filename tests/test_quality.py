@@ -1,11 +1,13 @@
 import pytest
 
+from forecourt.operators.keys import missing_parents
 from forecourt.plans import quality, reports
 from forecourt.plans.quality.audit import audit_passes
 from forecourt.plans.quality.load import quarantine_of
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.sources.store import Store
-from tests.support.tables import bag, cars, land, pts, tuples, vin
+from forecourt.sources.tables import open_tables
+from tests.support.tables import bag, cars, land, physical_plan, pts, tuples, vin
 
 
 @pytest.fixture
@@ -34,6 +36,28 @@ def test_the_audit_stores_each_violation(spark, flawed, out):
     ]
 
 
+def test_repeated_keys_of_any_width_are_counted_per_table(spark, tmp_path, out):
+    folder = land(
+        tmp_path,
+        cars=cars(1),
+        photo_albums=[{"id": 1, "name": "Front", "car_id": 1}],
+        cars_dealers=[{"car_id": 1, "dealer_id": 2}] * 3,
+        car_links=[{"car_id": 1, "service_id": 2}, *[{"car_id": 1, "feature_id": 2}] * 2],
+    )
+    quality.audit_database(spark, folder, out)
+    assert sorted(tuples(Store(spark, out)["violations"].where("rule = 'key'"))) == [
+        ("car_links", "key", "1::2:", "car_id,service_id,feature_id,client_id", 2),
+        ("cars_dealers", "key", "1:2", "car_id,dealer_id", 3),
+    ]
+
+
+def test_all_parents_are_looked_up_in_one_shuffle(spark, flawed, as_on_a_cluster):
+    tables = open_tables(spark, flawed)
+    missing = missing_parents({name: tables[name] for name in DATA_TABLES}, tables)
+    assert tuples(missing) == [("photo_albums", "car_id", 9, 0, 1)]
+    assert physical_plan(missing).count("Exchange ") == 1
+
+
 def test_the_quarantine_passes_down_to_children(spark, flawed, out):
     quality.load_validated_database(spark, flawed, out)
     store = Store(spark, out)

@@ -56,8 +56,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_documents``, 1 KiB of each.
 
-    Rows without a label or without a letter are left out. The sample depends only on texts and
-    labels, so neither ids nor partitioning change the model.
+    Rows without a label or without a letter are left out. The sample depends only on the distinct
+    texts and their labels, so neither ids, copies nor partitioning change the model.
     """
     sample = sorted(materialize(_balanced_sample(docs, max_documents, seed)).collect())
     languages = sorted({row.lang for row in sample})
@@ -85,7 +85,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with ``min_score``."""
+    """The rows, unchanged, whose text is in one of the model's languages with ``min_score``.
+
+    A model without languages has nothing to judge by, and rejects only texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     judged = identify_language(packed(docs, text=F.col("text")), model)
     return unpacked(judged.where((judged.lang_pred != UNDETERMINED) & (judged.score >= min_score)))
 
@@ -95,19 +100,22 @@ def _has_letter() -> Column:
 
 
 def _balanced_sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
-    """Equally many documents per language where there are enough, each as a random excerpt."""
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    counts = materialize(labelled.groupBy("lang").count())
+    """Equally many texts per language where there are enough, each as a random excerpt.
+
+    Copies count once. A large group of them would otherwise fill the sample if it were drawn, and
+    take its language's share with it if it were not.
+    """
+    usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
+    counts = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
     data = F.col("text").cast("binary")
     slack = F.greatest(F.length(data) - _EXCERPT_BYTES + 1, F.lit(1))
     start = 1 + F.pmod(F.xxhash64("text"), slack).cast("int")
-    # About the place that the document would get if its language were shuffled.
+    # About the place that the text would get if its language were shuffled.
     place = uniform(F.lit(seed), F.col("text")) * F.col("count")
-    usable = labelled.where(_has_letter()).join(counts, "lang")
-    excerpts = usable.select(
+    excerpts = usable.join(counts, "lang").select(
         place.alias("place"), "lang", F.substring(data, start, _EXCERPT_BYTES).alias("excerpt")
     )
-    return excerpts.where(F.col("place") < size).orderBy(*excerpts.columns).limit(size)
+    return excerpts.where(F.col("place") < size).distinct().orderBy(*excerpts.columns).limit(size)
 
 
 def _training_batches(

@@ -63,6 +63,18 @@ def test_partitioning_does_not_change_the_model(spark, model):
     assert (again.network.weights["filters"] == model.network.weights["filters"]).all()
 
 
+def test_a_large_group_of_copies_does_not_change_the_model(spark, model):
+    copies = documents(spark, [(None, prose(544, 300, "ru"), "ru")] * 2_000)
+    again = train_language_model(labelled(spark, 3).union(copies), max_documents=60, steps=200)
+    assert again.languages == model.languages
+    assert (again.network.weights["filters"] == model.network.weights["filters"]).all()
+
+
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    docs = numbered(spark, [prose(1, 20), None, "123"])
+    assert [row.doc_id for row in by_id(keep_identified(docs, train_language_model(docs)))] == [0]
+
+
 def test_nothing_is_determined_without_training_rows(spark):
     untrained = train_language_model(documents(spark, []))
     assert identify_language(numbered(spark, ["words"]), untrained).first().lang_pred == "und"

@@ -94,6 +94,22 @@ def test_every_stage_takes_effect(spark):
     assert Counter(row.doc_id for row in after["sentencepiece"] if row.ids) == taken
 
 
+def test_an_unlabelled_corpus_of_odd_rows_passes_all_stages(spark):
+    texts = {None: prose(1, 60_000), 2: prose(2, 50)}
+    like_results = ("score", "lang_pred", "class_id", "spans", "size", "copies", "target", "ids")
+    docs = documents(spark, [*texts.items(), *texts.items(), (3, None), (4, "")]).selectExpr(
+        "*", "bigint(NULL) AS n_chars", *(f"'mine' AS {name}" for name in like_results)
+    )
+    *filters, (_, tokenize) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        docs = materialize(stage(spark, docs, ""))
+        rows = docs.collect()
+        assert {row.doc_id: row.text for row in rows} == texts
+        assert {row[name] for row in rows for name in like_results} == {"mine"}
+    decoded = {row.doc_id: row.decoded_sha256 for row in tokenize(spark, docs, "").collect()}
+    assert decoded == {doc_id: digest(text) for doc_id, text in texts.items()}
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -3,6 +3,9 @@
 Each stage takes the session, what the stage before it kept and the landing folder. All but the
 last return the columns of the documents. ``run`` writes each result to the shared checkpoint
 folder before the next stage reads it, so a lost executor never costs an earlier stage.
+
+Every stage reads whole texts, however long, and makes an empty table of an empty one. All but the
+last pass further columns through unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +21,46 @@ from forecourt.sources.scratch import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the languages that the corpus labels."""
+    """Drop the documents that are not mostly in one of the languages that the corpus labels.
+
+    Null, empty and letterless texts go. Each row is judged by its text alone, so repeated rows
+    share their fate and other nulls do not matter. If no row has a ``lang``, all others stay.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of near duplicates."""
+    """Keep the document with the lowest id of each class of near duplicates.
+
+    A null id comes last, and of rows that tie on the id exactly one stays. Null, empty and blank
+    texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count the characters anew.
+
+    Every row stays, repeated or not. A null text stays null, and so does its ``n_chars``.
+    """
     masked = redact_pii(docs, fit_pii_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document: none, one or two."""
+    """One row for each time that the mix takes a document: none, one or two.
+
+    A null ``source`` is a source of its own. Texts without a word go, and repeated rows are drawn
+    together.
+    """
     return mix(docs, MIX_RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and a digest of the text that they decode to."""
+    """Each row's token ids, their number, and a digest of the text that they decode to.
+
+    Null and empty texts have no ids. A ``doc_id`` passes through, be it null or repeated.
+    """
     return round_trip(docs, load_piece_model(PIECE_MODEL)).select(
         "doc_id",
         "ids",

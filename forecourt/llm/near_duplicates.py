@@ -64,7 +64,7 @@ def _seniority() -> Column:
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """Every row's id and digest, with the ``first`` row and the ``class_size`` of its class."""
-    rows = packed(docs, **_identity(), text=text_or_empty()).drop("row")
+    rows = packed(docs, **_identity(), text=F.make_valid_utf8(text_or_empty())).drop("row")
     with releasing_shuffles(docs.sparkSession):
         labelled = materialize_only(_label_rows, rows, nearness)
     classes = labelled.groupBy("root").agg(

@@ -72,7 +72,11 @@ def listing(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` for each of the ordered spans; overlapping ones become the first."""
+    """The text with ``[KIND]`` for each of the ordered spans; overlapping ones become the first.
+
+    In a text with a span, bytes that are not UTF-8 become U+FFFD just as the patterns read them.
+    ``length`` and ``make_valid_utf8`` count such bytes differently, and would shift the spans.
+    """
 
     def rewrite(parts: Column) -> Column:
         # Four bytes per code point, so that a piece is cut without walking the text up to it.
@@ -85,14 +89,14 @@ def mask(text: Column, spans: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(each.kind), F.lit("]"))
             return F.when(each.start >= done, F.concat(piece(done, each.start), label))
 
-        rest = piece(F.element_at(parts.reach, -1), F.length(text))
+        rest = piece(F.element_at(parts.reach, -1), (F.length(parts.wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(parts.spans, up_to), ""), rest)
 
     def prepare(found: Column) -> Column:
         parts = F.struct(
             found.alias("spans"),
             running(found.end, F.greatest).alias("reach"),
-            F.encode(F.make_valid_utf8(text), "UTF-32").alias("wide"),
+            F.encode(text, "UTF-32").alias("wide"),
         )
         return F.when(F.size(found) > 0, bind(parts, rewrite)).otherwise(text)
 

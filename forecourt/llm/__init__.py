@@ -4,6 +4,9 @@ Documents are DataFrames with a bigint ``doc_id`` and a ``text``. A null text co
 one everywhere. Each operator's docstring says what it does with null or repeated ids. Operators
 that return the input's columns pass any further column through, whatever its name, and replace
 only those named like one of their own results.
+
+A text may hold bytes that are not UTF-8. Language identification and the removal of repeats take
+them as they are. Patterns, shingles and the tokenizer read them as U+FFFD.
 """
 
 import sys

@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import language, mixing, pii, quality, secret_scan, top_k, url_filter
+from forecourt.llm import language, mixing, pii, quality, secret_scan, sharding, top_k, url_filter
+from forecourt.llm.columns import text_or_empty
 from forecourt.llm.near_duplicates import near_duplicate_classes
 from forecourt.llm.pii_kinds import KINDS
 from forecourt.llm.repeats import remove_repeats
@@ -25,6 +26,7 @@ URL_RULES = (
 )
 MIX_RECIPE = mixing.Recipe(mixing.weights_in_turn([3, 1, 2]), budget=1.5, max_epochs=2)
 PIECE_MODEL = "piece_bpe_32k.model"
+SHARDS = 24
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -114,6 +116,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in ``SHARDS`` shards of nearly equal bytes, equal texts together.
+
+    Such shards are planned anew for another number, so there is no ``grown_shard``.
+    """
+    docs = read_corpus(spark, folder)
+    checksum = F.crc32(text_or_empty()).alias("text_crc32")
+    placed = sharding.assign_shards(docs, sharding.plan_shards(docs, SHARDS), "doc_id", checksum)
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
 def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """Counts and a digest of the certain spans, and a listing of all."""
     certain = F.filter("spans", lambda each: each.certain)

@@ -52,6 +52,20 @@ def test_quality_verdicts_follow_the_labels(spark, sample):
     assert sum(agreeing) >= 0.98 * len(agreeing)
 
 
+def test_the_sample_fills_all_shards_about_evenly(spark, sample):
+    texts = {row["doc_id"]: row["text"].encode() for row in landed(sample, "documents")}
+    rows = queries.document_shards(spark, sample).collect()
+    assert {row[:4] for row in rows} == {
+        (doc_id, len(text) + 8, crc32(text), "bytes") for doc_id, text in texts.items()
+    }
+    loads, groups = Counter(), Counter()
+    for row in rows:
+        loads[row.shard] += row.size
+        groups[texts[row.doc_id]] += row.size
+    assert sorted(loads) == list(range(24))
+    assert max(loads.values()) - min(loads.values()) <= max(groups.values())
+
+
 def test_the_reports_spell_out_spans_ids_and_bytes(spark, tmp_path):
     # The address and the token are made up.
     text = "é a@b.cd token=aaaaaaaa " + "z" * 101

@@ -56,11 +56,6 @@ def audit_passes(spark: SparkSession, source: Source, output_dir: str | None = N
     return audit_database(spark, source, output_dir).isEmpty()
 
 
-def find_violations(rows: DataFrame, table: Table, missing: DataFrame) -> DataFrame:
-    """A row per offending row and kind of rule. A repeated key has one, for ``row_count`` rows."""
-    return union_all([_row_violations(rows, table, missing), _key_violations({table.name: rows})])
-
-
 def _row_violations(rows: DataFrame, table: Table, missing: DataFrame | None) -> DataFrame:
     """What single rows break. A table without foreign keys needs no ``missing`` parents."""
     stored = as_stored(rows, table)

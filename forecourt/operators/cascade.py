@@ -11,15 +11,20 @@ from forecourt.operators.keys import parent_keys
 from forecourt.schema.model import CASCADE, RESTRICT, ForeignKey, Table
 from forecourt.schema.tables import DATA_TABLES, TIERS
 from forecourt.session import concurrently
+from forecourt.sources.patches import Patch
 from forecourt.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Deletion:
-    """The rows of every table that a delete reaches, divided into those kept and removed."""
+    """The rows of every table that a delete reaches, divided into those kept and removed.
+
+    ``patches`` make the stored tables equal to the rows kept.
+    """
 
     kept: dict[str, DataFrame]
     removed: dict[str, DataFrame]
+    patches: dict[str, Patch]
 
 
 def restricting_keys(parent: Table) -> list[tuple[Table, ForeignKey]]:
@@ -47,7 +52,7 @@ def cascade_delete(tables: Mapping[str, DataFrame], ids: Mapping[str, DataFrame]
     The keys that go in one tier are written before the next is planned. Their size is then known,
     and for a delete of ordinary size the large child tables are filtered without a shuffle.
     """
-    deletion = Deletion({}, {})
+    deletion = Deletion({}, {}, {})
     removed_keys: dict[str, DataFrame] = {}
 
     def write_keys(name: str) -> DataFrame:
@@ -65,6 +70,7 @@ def cascade_delete(tables: Mapping[str, DataFrame], ids: Mapping[str, DataFrame]
             if causes:
                 kept, removed = _divide(tables[table.name], causes)
                 deletion.kept[table.name], deletion.removed[table.name] = kept, removed
+                deletion.patches[table.name] = _without(tables[table.name], causes)
         reached = [table.name for table in tier if table.name in deletion.removed]
         if parents := [name for name in reached if _cascading_columns(name)]:
             removed_keys |= concurrently(tables[parents[0]].sparkSession, write_keys, parents)
@@ -88,6 +94,10 @@ def _cascading_columns(parent: str) -> list[str]:
     return sorted(columns)
 
 
+def _without(rows: DataFrame, causes: list[DataFrame]) -> Patch:
+    return Patch(rows, causes, lambda some: _divide(some, causes)[0])
+
+
 def _divide(rows: DataFrame, causes: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
     kept, removed = rows, []
     for keys in causes:

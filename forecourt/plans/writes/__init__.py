@@ -11,6 +11,7 @@ from forecourt.plans.writes.history import profile_price_history
 from forecourt.plans.writes.identity import assign_identity_ids
 from forecourt.plans.writes.imports import import_linked_rows
 from forecourt.plans.writes.inserts import append_sales_batches, register_cars, register_clients
+from forecourt.plans.writes.media import patch_media_tables
 from forecourt.plans.writes.merges import merge_dealer_links, upsert_profiles
 from forecourt.plans.writes.previews import (
     apply_timestamp_defaults,
@@ -35,6 +36,7 @@ __all__ = [
     "delete_media_and_albums",
     "import_linked_rows",
     "merge_dealer_links",
+    "patch_media_tables",
     "profile_price_history",
     "register_cars",
     "register_clients",

@@ -74,8 +74,8 @@ def delete_media_and_albums(
 
     def plan(tables: Tables, requests: DataFrame) -> Effect:
         ids = {name: requested_deletes(requests, name) for name in names}
-        kept = cascade_delete(tables, ids).kept
-        return Effect({**kept, LAST_IDS: Append(last_ids(tables, names))})
+        patches = cascade_delete(tables, ids).patches
+        return Effect({**patches, LAST_IDS: Append(last_ids(tables, names))})
 
     job = WriteJob("delete_media_and_albums", is_request("delete", *names), plan)
     return job.run(spark, source, output_dir)["album_media"].distinct()
@@ -94,7 +94,7 @@ def _delete_job(name: str, table: Table, report: Report) -> WriteJob:
         verdicts = _judge_deletes(tables, requests, table)
         granted = accepted(verdicts).where("found")
         deletion = cascade_delete(tables, {table.name: granted.select(target)})
-        changes = {**deletion.kept, LAST_IDS: used_ids(granted, target)}
+        changes = {**deletion.patches, LAST_IDS: used_ids(granted, target)}
         return Effect(changes, verdicts, report(tables, verdicts, deletion))
 
     return WriteJob(name, is_request("delete", table.name), plan)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import with_match_flag
 from forecourt.schema.model import Table
 from forecourt.schema.tables import DATA_TABLES, WRITE_REQUESTS
+from forecourt.session import concurrently
+from forecourt.sources.patches import Patch, stage_patch
 from forecourt.sources.scratch import output_folder, scratch_scope
 from forecourt.sources.store import Append, Change, Store
 from forecourt.sources.tables import Source, Tables, open_database, source_property
@@ -34,7 +36,7 @@ class Effect:
     it. ``report`` is stored under the job's name.
     """
 
-    tables: dict[str, Change]
+    tables: dict[str, Change | Patch]
     verdicts: DataFrame | None = None
     report: Change | None = None
 
@@ -65,14 +67,14 @@ class WriteJob:
             changes = self._changes(self.plan(tables, pending), pending)
             properties = records_property(store, self.name, changes)
             properties |= source_property(store, source)
-            store.commit(with_source_rows(changes, store, tables), properties)
+            store.commit(_for_store(changes, store, tables), properties)
         return store
 
     def report(self, spark: SparkSession, source: Source, output_dir: str | None) -> DataFrame:
         """Run the job and read back its report."""
         return self.run(spark, source, output_dir)[self.name]
 
-    def _changes(self, effect: Effect, pending: DataFrame) -> dict[str, Change]:
+    def _changes(self, effect: Effect, pending: DataFrame) -> dict[str, Change | Patch]:
         job = F.lit(self.name).alias("job")
         changes = {**effect.tables, self.log: Append(pending.select("request_id", job))}
         if effect.verdicts is not None:
@@ -95,14 +97,20 @@ def records_property(store: Store, job: str, written: Iterable[str]) -> dict:
     return {RECORDS: {**store.properties.get(RECORDS, {}), job: own}}
 
 
-def with_source_rows(changes: dict[str, Change], store: Store, tables: Tables) -> dict[str, Change]:
-    """Let the first append to a data table bring that table's rows from the source along."""
-    completed = {
-        name: tables[name].unionByName(change.rows)
-        for name, change in changes.items()
-        if isinstance(change, Append) and name in DATA_TABLES and name not in store
-    }
-    return {**changes, **completed}
+def _for_store(
+    changes: dict[str, Change | Patch], store: Store, tables: Tables
+) -> dict[str, Change]:
+    """Stage the patches, and let a first append bring its table's rows from the source along."""
+
+    def resolved(name: str) -> Change:
+        change = changes[name]
+        if isinstance(change, Patch):
+            return stage_patch(store, name, change)
+        if isinstance(change, Append) and name in DATA_TABLES and name not in store:
+            return tables[name].unionByName(change.rows)
+        return change
+
+    return concurrently(store.spark, resolved, changes)
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:

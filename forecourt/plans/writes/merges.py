@@ -13,6 +13,7 @@ from forecourt.operators.frames import latest_per_key, look_up
 from forecourt.plans.writes.job import Effect, WriteJob, accepted
 from forecourt.plans.writes.requests import REQUEST_ORDER, is_request, payload_fields, read_payload
 from forecourt.schema.tables import PROFILES
+from forecourt.sources.patches import Patch
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Upsert
 from forecourt.sources.tables import Source, Tables, car_ids
@@ -67,9 +68,9 @@ def _plan_profiles(tables: Tables, requests: DataFrame) -> Effect:
         "updated_at": F.col("requested_at"),
     }
     merged, report = _deciding(latest, tables.get("upsert_profiles"), ["car_id"])
-    others = stored.join(merged, "car_id", "left_anti")
-    profiles = others.unionByName(merged.withColumns(stamps).select(*PROFILES.columns))
-    return Effect({"car_profiles": profiles}, verdicts, report)
+    profiles = merged.withColumns(stamps).select(*PROFILES.columns)
+    patch = _replacing(stored, merged.select("car_id"), profiles)
+    return Effect({"car_profiles": patch}, verdicts, report)
 
 
 def _plan_links(tables: Tables, requests: DataFrame) -> Effect:
@@ -92,10 +93,16 @@ def _plan_links(tables: Tables, requests: DataFrame) -> Effect:
     latest = latest_per_key(transfers, PAIR, REQUEST_ORDER)
     last, report = _deciding(latest, tables.get("merge_dealer_links"), PAIR)
     added = last.where("verb = 'insert'").select(*PAIR)
-    links = stored.distinct().join(last, PAIR, "left_anti").union(added)
+    patch = _replacing(stored, last.select(*PAIR), added)
+    # The first run drops repeated links, wherever they lie.
+    links = patch if "merge_dealer_links" in tables else patch.apply(stored.distinct())
     return Effect({"cars_dealers": links}, verdicts, report)
 
 
+def _replacing(stored: DataFrame, keys: DataFrame, new: DataFrame) -> Patch:
+    return Patch(stored, [keys], lambda some: some.join(keys, keys.columns, "left_anti").union(new))
+
+
 def _deciding(
     latest: DataFrame, report: DataFrame | None, key: Sequence[str]
 ) -> tuple[DataFrame, Upsert]:

@@ -9,7 +9,7 @@ from forecourt.functions.payload import is_supplied, read_as, supplied_text, wit
 from forecourt.functions.text import cut_padding
 from forecourt.operators.rules import Rule, first_broken, value_rules
 from forecourt.schema.model import Field, Table
-from forecourt.schema.tables import PROFILES, TEXT
+from forecourt.schema.tables import CAR_LINKS, DATA_TABLES, PROFILES, TEXT
 
 # Requests that stand alone apply in this order.
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -25,6 +25,18 @@ TARGET_COLUMN = {
     "photo_albums": "album_id",
 }
 
+# The request column for each sort of generated id that a request can name.
+GENERATED_COLUMN = {name: TARGET_COLUMN[name] for name in TARGET_COLUMN if name != "car_profiles"}
+
+# The ways in which an update or delete means rows: their columns, and its own that these equal.
+ROW_MEANT = {
+    **{name: [{DATA_TABLES[name].id_column: column}] for name, column in TARGET_COLUMN.items()},
+    "car_sales": [{"car_id": "car_id"}],
+    "cars_dealers": [{"car_id": "car_id", "dealer_id": "dealer_id"}],
+    "album_media": [{"album_id": "album_id", "media_id": "media_id"}],
+    "car_links": [{"car_id": "car_id", end: end} for end in CAR_LINKS.key[1:]],
+}
+
 # The columns that a payload may set. Ids and references come from the request's own columns.
 PAYLOAD_COLUMNS = {
     "cars": ("vin", "pts"),
@@ -61,6 +73,18 @@ def target_id(*table_names: str) -> Column:
     )
 
 
+def with_link_ends(requests: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Add the ``kind`` that ``kinds`` has for the ``lookup_id``, and so a link's other end.
+
+    Unless a request names a client, the entry is its ``service_id`` or its ``feature_id``.
+    """
+    ends = {
+        end: F.when(F.isnull("client_id") & (F.col("kind") == kind), F.col("lookup_id"))
+        for end, kind in (("service_id", "services"), ("feature_id", "features"))
+    }
+    return requests.join(kinds, "lookup_id", "left").withColumns(ends)
+
+
 def payload_fields(table: Table) -> list[Field]:
     return [table.field(name) for name in PAYLOAD_COLUMNS[table.name]]
 

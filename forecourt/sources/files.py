@@ -20,6 +20,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def names(self) -> list[str]:
+        """The names of what the folder holds."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -25,12 +25,10 @@ from forecourt.operators.frames import empty_frame, latest_per_key, null_safe_jo
 from forecourt.session import concurrently
 from forecourt.sources.files import SharedPath
 
-_BUCKET = "key_bucket"
-
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet published; ``parts`` are folders below the root."""
+    """Rows that are written but not yet published; ``parts`` are paths below the root."""
 
     schema: StructType
     parts: tuple[str, ...]
@@ -46,21 +44,18 @@ class Staged:
 class Append:
     """Rows to add to a table without rewriting it."""
 
-    rows: DataFrame
+    rows: DataFrame | Staged
 
 
 @dataclass(frozen=True)
 class Upsert:
     """Rows, one per ``key``, that replace those with their key.
 
-    With ``bucket_by``, columns that the key determines, the table is split by their hash into as
-    many folders as there are shuffle partitions at its first write. See ``Store.near``. Without
-    ``fold_into_base``, the rows of the table's first write are never rewritten.
+    Without ``fold_into_base``, the rows of the table's first write are never rewritten.
     """
 
     rows: DataFrame
     key: Sequence[str]
-    bucket_by: Sequence[str] = ()
     fold_into_base: bool = True
 
 
@@ -99,14 +94,8 @@ class Store(Mapping[str, DataFrame]):
             return self._merged(entry, entry["parts"])
         return self.read(Staged(StructType.fromJson(entry["schema"]), tuple(entry["parts"])))
 
-    def near(self, name: str, rows: DataFrame) -> DataFrame:
-        """Just those buckets of a bucketed table into which ``rows`` would fall."""
-        entry = self._manifest["tables"][name]
-        touched = [bucket for (bucket,) in rows.select(_bucket_of(entry)).distinct().collect()]
-        return self._merged(entry, entry["parts"], touched)
-
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that hold the table, oldest first."""
+        """The Parquet folders, or single files, that hold the table, oldest first."""
         return [f"{self.root}/{part}" for part in self._parts(name)]
 
     def read(self, staged: Staged) -> DataFrame:
@@ -115,9 +104,10 @@ class Store(Mapping[str, DataFrame]):
         folders = [f"{self.root}/{part}" for part in staged.parts]
         return self.spark.read.schema(staged.schema).parquet(*folders)
 
-    def stage(self, name: str, rows: DataFrame) -> Staged:
+    def stage(self, name: str, rows: DataFrame, **options: Any) -> Staged:
+        """Write rows to a new folder, with any further ``options`` of Spark's writer."""
         part = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{part}")
+        rows.write.save(f"{self.root}/{part}", "parquet", **options)
         return Staged(rows.schema, (part,))
 
     def stage_split(self, name: str, rows: DataFrame, keep: Column) -> tuple[Staged, Staged]:
@@ -157,14 +147,10 @@ class Store(Mapping[str, DataFrame]):
         """Write one change and return the table's next manifest entry."""
         if isinstance(change, Upsert):
             return self._upsert(name, change)
-        kept_parts = []
-        if isinstance(change, Staged):
-            staged = change
-        elif isinstance(change, Append):
-            kept_parts, staged = self._parts(name), self.stage(name, change.rows)
-        else:
-            staged = self.stage(name, change)
-        parts = [*kept_parts, *staged.parts]
+        kept = self._parts(name) if isinstance(change, Append) else []
+        rows = change.rows if isinstance(change, Append) else change
+        staged = rows if isinstance(rows, Staged) else self.stage(name, rows)
+        parts = [*kept, *staged.parts]
         return {"schema": staged.schema.jsonValue(), "parts": parts, "key": []}
 
     def _upsert(self, name: str, change: Upsert) -> dict[str, Any]:
@@ -172,46 +158,20 @@ class Store(Mapping[str, DataFrame]):
 
         A table thus has logarithmically many parts, and a row is rewritten as many times.
         """
-        entry = self._manifest["tables"].get(name) or {
-            "schema": change.rows.schema.jsonValue(),
-            "parts": [],
-            "key": list(change.key),
-            "bucket_by": list(change.bucket_by),
-            "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-        }
-
-        def write(rows: DataFrame) -> str:
-            if not change.bucket_by:
-                return self.stage(name, rows).parts[0]
-            part = f"{name}/{uuid4().hex}"
-            spread = rows.withColumn(_BUCKET, _bucket_of(entry)).hint("rebalance", _BUCKET)
-            in_order = spread.sortWithinPartitions(_BUCKET, *change.bucket_by)
-            in_order.write.partitionBy(_BUCKET).parquet(f"{self.root}/{part}")
-            return part
-
-        entry = {**entry, "key": list(change.key)}
-        parts = [*entry["parts"], write(change.rows)]
+        entry = {"schema": change.rows.schema.jsonValue(), "key": list(change.key)}
+        parts = [*self._parts(name), *self.stage(name, change.rows).parts]
         sizes = [SharedPath(self.spark, f"{self.root}/{part}").size() for part in parts]
         first, lowest = len(parts) - 1, 0 if change.fold_into_base else 1
         while first > lowest and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         if len(parts[first:]) > 1:
-            parts[first:] = [write(self._merged(entry, parts[first:]))]
+            parts[first:] = self.stage(name, self._merged(entry, parts[first:])).parts
         return {**entry, "parts": parts}
 
-    def _merged(
-        self, entry: Mapping[str, Any], parts: Sequence[str], buckets: list[int] | None = None
-    ) -> DataFrame:
+    def _merged(self, entry: Mapping[str, Any], parts: Sequence[str]) -> DataFrame:
         """Each key's row from the last of ``parts`` that has one. The first is not aggregated."""
         schema, key = StructType.fromJson(entry["schema"]), entry["key"]
-        with_bucket = StructType([*schema]).add(_BUCKET, "integer")
-
-        def read(part: str) -> DataFrame:
-            rows = self.read(Staged(with_bucket, (part,)))
-            wanted = rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))
-            return wanted.drop(_BUCKET)
-
-        base, *later = map(read, parts)
+        base, *later = (self.read(Staged(schema, (part,))) for part in parts)
         if not later:
             return base
         numbered = union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(later))
@@ -234,7 +194,3 @@ class Store(Mapping[str, DataFrame]):
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-
-
-def _bucket_of(entry: Mapping[str, Any]) -> Column:
-    return F.pmod(F.xxhash64(*entry["bucket_by"]), entry["buckets"]).cast("int")

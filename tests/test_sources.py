@@ -35,12 +35,11 @@ def test_the_latest_version_is_found_and_earlier_ones_stay_readable(spark, out):
     assert Store(spark, out, version=3)["rows"].count() == 3
 
 
-@pytest.mark.parametrize("bucket_by", [[], ["key"]])
-def test_upserts_replace_by_key_and_are_folded(spark, out, bucket_by):
+def test_upserts_replace_by_key_and_are_folded(spark, out):
     store, expected = Store(spark, out), {}
     for step in range(6):
         rows = spark.range(step, 8, step + 1).selectExpr("nullif(id, 5) AS key", f"{step} AS step")
-        store.commit({"table": Upsert(rows, ["key"], bucket_by)})
+        store.commit({"table": Upsert(rows, ["key"])})
         expected.update(tuples(rows))
         assert bag(store["table"]) == dict.fromkeys(expected.items(), 1)
         assert len(store.folders("table")) <= 3

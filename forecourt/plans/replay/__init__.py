@@ -1,7 +1,9 @@
 """Applying all kinds of write requests together, with the result of running them one by one."""
 
 from forecourt.plans.replay.job import replay_write_requests
+from forecourt.plans.replay.linked import replay_linked_requests
 
 __all__ = [
+    "replay_linked_requests",
     "replay_write_requests",
 ]

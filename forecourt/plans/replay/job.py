@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import not_matching, union_all
 from forecourt.operators.rules import first_broken, value_rules
-from forecourt.plans.replay.apply import apply_steps
+from forecourt.plans.replay.apply import fates
 from forecourt.plans.replay.settle import settle
+from forecourt.plans.replay.steps import addressed, typed
 from forecourt.plans.writes.identity import (
     LAST_IDS,
     NUMBERED_TABLES,
@@ -22,7 +23,6 @@ from forecourt.plans.writes.requests import (
     payload_fault,
     payload_fields,
     target_id,
-    with_values,
 )
 from forecourt.schema.tables import (
     ALBUMS,
@@ -61,17 +61,20 @@ def replay_write_requests(
 
 
 def _plan(tables: Tables, requests: DataFrame) -> Effect:
-    steps = _screen(tables, requests)
-    outcomes = settle(tables, steps).withColumnRenamed("reason", "conflict")
-    judged = steps.join(outcomes, "request_id", "left").withColumn(
+    steps = materialize(addressed(tables, _screen(tables, requests)))
+    sound = not_matching(steps, steps.where("reason IS NOT NULL").select("batch_id"))
+    outcomes = settle(tables, sound, tests_unchanged=False).withColumnRenamed("reason", "conflict")
+    judged = steps.join(outcomes.drop("batch_id"), "request_id", "left").withColumn(
         "reason", F.coalesce("reason", "conflict")
     )
     verdicts = materialize(refuse_whole_batches(judged))
 
     deleted_id = F.when((F.col("verb") == "delete") & F.col("found"), target_id(*TARGET_COLUMN))
     with_ids = verdicts.withColumn("used_id", F.coalesce("new_id", deleted_id))
-    changes = {**apply_steps(tables, accepted(verdicts)), LAST_IDS: used_ids(with_ids, "used_id")}
-    return Effect(changes, verdicts, Append(_batch_report(verdicts)))
+    changes = {name: fate.patch() for name, fate in fates(tables, accepted(verdicts)).items()}
+    changes[LAST_IDS] = used_ids(with_ids, "used_id")
+    refusals = verdicts.select("request.*", "reason", "fault")
+    return Effect(changes, refusals, Append(_batch_report(verdicts)))
 
 
 def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -80,17 +83,15 @@ def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
     As with a sequence, an insert that is refused later has still used up its number. Ids are thus
     known from the start, and later requests can refer to them.
     """
-    fields, faults = {}, []
+    faults = []
     for table in INSERTABLE:
         references = [table.field(key.columns[0]) for key in table.foreign_keys]
         fault = first_broken(value_rules(references))
         if supplied := insert_fields(table):
             fault = F.coalesce(fault, payload_fault(supplied))
-        fields |= {field.name: field for field in supplied}
         faults.append(F.when(is_request("insert", table.name), fault))
     for table in UPDATABLE:
         fault = payload_fault(payload_fields(table), partial=True)
-        fields |= {field.name: field for field in payload_fields(table)}
         faults.append(F.when(is_request("update", table.name), fault))
 
     reason = (
@@ -99,9 +100,7 @@ def _screen(tables: Tables, requests: DataFrame) -> DataFrame:
         .when(F.isnotnull("fault"), "invalid")
     )
     screened = materialize(
-        with_values(requests, list(fields.values()))
-        .withColumn("fault", F.coalesce(*faults))
-        .withColumn("reason", reason)
+        typed(requests).withColumn("fault", F.coalesce(*faults)).withColumn("reason", reason)
     )
     wants_id = is_request("insert", *NUMBERED_TABLES) & F.isnull("reason")
     numbered = issue_ids(tables, screened.where(wants_id), F.lit(True), NUMBERED_TABLES)

@@ -1,6 +1,8 @@
-"""The declared integrity rules as jobs: single checks, a full audit and a validating load."""
+"""The declared integrity rules as jobs: single checks, audits and validating loads."""
 
 from forecourt.plans.quality.audit import audit_database
+from forecourt.plans.quality.deliveries import load_deliveries
+from forecourt.plans.quality.instalments import audit_instalment
 from forecourt.plans.quality.key_checks import (
     check_album_same_car,
     check_foreign_keys,
@@ -21,6 +23,7 @@ from forecourt.plans.quality.value_checks import (
 
 __all__ = [
     "audit_database",
+    "audit_instalment",
     "check_album_same_car",
     "check_blank_text",
     "check_car_identifiers",
@@ -33,5 +36,6 @@ __all__ = [
     "check_text_lengths",
     "check_unique_keys",
     "find_price_slips",
+    "load_deliveries",
     "load_validated_database",
 ]

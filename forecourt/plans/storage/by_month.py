@@ -24,6 +24,9 @@ MERGED_FILES = "monthly_sales_files"
 # A digest of the names, sizes and times of the files that the monthly folders were written from.
 _WRITTEN_FROM = "sales_by_month.written_from"
 
+# The months that this last write had sales in. Other folders are left from earlier sources.
+_WRITTEN_MONTHS = "sales_by_month.written_months"
+
 
 def write_sales_by_month(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -35,18 +38,18 @@ def write_sales_by_month(
     """
     store = Store(spark, output_folder(spark, output_dir, "sales"))
     folder, digest = f"{store.root}/sales_by_month", _sales_digest(spark, source)
+    sales = open_tables(spark, source)["car_sales"].withColumn("sale_month", utc_month("sold_at"))
+    months = sales.agg(F.collect_set(F.unix_date("sale_month"))).first()[0]
     store.commit({}, {_WRITTEN_FROM: None})
     (
-        open_tables(spark, source)["car_sales"]
-        .distinct()
-        .withColumn("sale_month", utc_month("sold_at"))
+        sales.distinct()
         # Quiet months share a task and a busy one is split over many.
         .hint("rebalance", "sale_month")
         .sortWithinPartitions("sale_month", "sold_at")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(folder, mode="overwrite", partitionBy="sale_month")
     )
-    store.commit({}, {_WRITTEN_FROM: digest})
+    store.commit({}, {_WRITTEN_FROM: digest, _WRITTEN_MONTHS: months})
     return read_sales_by_month(spark, folder)
 
 
@@ -64,11 +67,15 @@ def sales_between(
     """Fetch the sales sold from ``start`` up to, but not at, ``end`` from the monthly folders.
 
     These are written first, unless ``output_dir`` has them from the very files of the source.
+    A month that the source no longer has any sale in is not read, although its folder stays.
     """
-    written_from = output_dir and Store(spark, output_dir).properties.get(_WRITTEN_FROM)
-    if written_from and written_from == _sales_digest(spark, source):
-        return sold_between(read_sales_by_month(spark, f"{output_dir}/sales_by_month"), start, end)
-    return sold_between(write_sales_by_month(spark, source, output_dir), start, end)
+    folder = output_folder(spark, output_dir, "sales")
+    written_from = Store(spark, folder).properties.get(_WRITTEN_FROM)
+    if not written_from or written_from != _sales_digest(spark, source):
+        write_sales_by_month(spark, source, folder)
+    is_current = F.unix_date("sale_month").isin(Store(spark, folder).properties[_WRITTEN_MONTHS])
+    stored = read_sales_by_month(spark, f"{folder}/sales_by_month")
+    return sold_between(stored.where(is_current), start, end)
 
 
 def sold_between(sales_by_month: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -1,11 +1,23 @@
-"""The tables that hang on a car, bucketed and sorted by it."""
+"""The tables that hang on a car, bucketed and sorted by it, with the busiest cars split up.
+
+Every stored row has a ``car_part``, such as ``17/0``, by which it is bucketed. An ordinary car has
+one part. One that would swell its bucket, like the house car, has many, and its row in ``cars`` is
+stored once for each. A join with the cars thus needs no shuffle and still has no hot task.
+"""
+
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
-from forecourt.plans.storage.clustered import Layout
-from forecourt.sources.tables import Source, Tables
+from forecourt.operators.hot_keys import HotKeys
+from forecourt.plans.storage.clustered import Layout, bucket_count
+from forecourt.schema.tables import DATA_TABLES
+from forecourt.sources.scratch import output_folder
+from forecourt.sources.store import Store
+from forecourt.sources.tables import Source, Tables, open_tables
 
 DATABASE = "dealership_by_car"
 
@@ -18,9 +30,35 @@ _COUNT_COLUMNS = {
     "photo_albums": "album_rows",
     "album_media": "album_entry_rows",
 }
-_LAYOUT = Layout(
-    "tables_by_car", {name: (name, "id" if name == "cars" else "car_id") for name in _COUNT_COLUMNS}
-)
+_LAYOUT = Layout("tables_by_car", {name: (name, "car_part") for name in _COUNT_COLUMNS})
+_HOT_CARS = "tables_by_car.hot_cars"
+
+# No part holds more than this fraction of an average bucket.
+_PARTS_PER_BUCKET = 8
+
+
+@dataclass(frozen=True)
+class TablesByCar:
+    """The ``stored`` tables as bucketed, and how to read them as if no car were split."""
+
+    stored: Tables
+    hot_cars: HotKeys
+
+    def rows(self, name: str, cars: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or only those of some ``cars``, which reads only their buckets."""
+        rows = self._of_cars(name, cars)
+        return rows.where("endswith(car_part, '/0')" if name == "cars" else "true").drop("car_part")
+
+    def with_cars(self, name: str, cars: Collection[int] | None = None) -> DataFrame:
+        """The ``rows`` that have a car, with its ``vin`` and ``pts``, without a shuffle."""
+        numbers = self._of_cars("cars", cars).drop("id")
+        return self._of_cars(name, cars).join(numbers, "car_part").drop("car_part")
+
+    def _of_cars(self, name: str, cars: Collection[int] | None) -> DataFrame:
+        if cars is None:
+            return self.stored[name]
+        parts = [f"{car}/{part}" for car in cars for part in range(self.hot_cars.count(car))]
+        return self.stored[name].where(F.col("car_part").isin(parts))
 
 
 def write_tables_by_car(
@@ -32,14 +70,14 @@ def write_tables_by_car(
 ) -> DataFrame:
     """Store the six car tables in ``database`` bucketed by car, and count each car's rows in them.
 
-    A filter on one car then reads one bucket, and the tables join on the car without a shuffle.
+    A sketch finds the cars with very many rows, and these are spread over several buckets.
     ``buckets`` defaults to a power of two that fits the largest table. A rerun replaces the
     copies, and ``attach_tables_by_car`` makes them known to another session.
     """
-    stored = _LAYOUT.write(spark, source, output_dir, database, buckets)
+    stored = _write(spark, source, output_dir, database, buckets)
     marks = [
-        stored[name].select(F.col(car).alias("car_id"), F.lit(1).alias(_COUNT_COLUMNS[name]))
-        for name, car in _LAYOUT.copies.values()
+        rows.select(F.col(_car_column(name)).alias("car_id"), F.lit(1).alias(_COUNT_COLUMNS[name]))
+        for name, rows in stored.items()
     ]
     return (
         union_all(marks)
@@ -50,6 +88,48 @@ def write_tables_by_car(
     )
 
 
-def attach_tables_by_car(spark: SparkSession, output_dir: str, database: str = DATABASE) -> Tables:
+def vehicle_service_records(
+    spark: SparkSession, source: Source, output_dir: str | None = None, database: str = "workshop"
+) -> DataFrame:
+    """List every workshop service under its car's vehicle and title numbers, as a service book.
+
+    It joins the tables that ``output_dir`` has by car, which are written first if it has none.
+    """
+    folder = output_folder(spark, output_dir, _LAYOUT.name)
+    if not _LAYOUT.buckets(Store(spark, folder)):
+        _write(spark, source, folder, database, buckets=None)
+    links = attach_tables_by_car(spark, folder, database).with_cars("car_links")
+    return links.where("service_id IS NOT NULL").selectExpr(
+        "car_id", "vin", "pts", "service_id", "created_at AS serviced_at"
+    )
+
+
+def attach_tables_by_car(
+    spark: SparkSession, output_dir: str, database: str = DATABASE
+) -> TablesByCar:
     """The tables that ``write_tables_by_car`` left in ``output_dir``, entered in ``database``."""
-    return {name: _LAYOUT.attach(spark, output_dir, database, name) for name in _LAYOUT.copies}
+    stored = {name: _LAYOUT.attach(spark, output_dir, database, name) for name in _LAYOUT.copies}
+    return TablesByCar(stored, HotKeys(**Store(spark, output_dir).properties[_HOT_CARS]))
+
+
+def _write(
+    spark: SparkSession, source: Source, output_dir: str | None, database: str, buckets: int | None
+) -> Tables:
+    tables = open_tables(spark, source)
+    buckets = buckets or bucket_count(tables)
+    named = union_all(tables[name].select("car_id") for name in _COUNT_COLUMNS if name != "cars")
+    hot_cars = HotKeys.of(named, buckets * _PARTS_PER_BUCKET)
+
+    def with_part(name: str) -> DataFrame:
+        car, key = _car_column(name), DATA_TABLES[name].key
+        part = hot_cars.every_part(car) if name == "cars" else hot_cars.own_part(car, *key)
+        # Rows without a car meet none, so they may lie anywhere.
+        label = F.expr(f"nvl({car} || '/' || part, string(hash({', '.join(key)})))")
+        return tables[name].withColumn("part", part).withColumn("car_part", label).drop("part")
+
+    split = {name: with_part(name) for name in _COUNT_COLUMNS}
+    return _LAYOUT.write(spark, split, output_dir, database, buckets, {_HOT_CARS: asdict(hot_cars)})
+
+
+def _car_column(name: str) -> str:
+    return "id" if name == "cars" else "car_id"

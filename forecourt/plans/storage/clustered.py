@@ -3,16 +3,18 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.plans.storage.database import create_database, require_identifier, subfolder
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.session import concurrently
 from forecourt.sources.scratch import output_folder
 from forecourt.sources.store import Store
-from forecourt.sources.tables import Source, open_tables, without_repeats
+from forecourt.sources.tables import Source, Tables, open_tables, without_repeats
 
 LINKS_PER_BUCKET = 8_000_000
 MIN_BUCKETS = 4
@@ -34,14 +36,16 @@ class Layout:
         output_dir: str | None,
         database: str,
         buckets: int | None,
+        properties: Mapping[str, Any] | None = None,
     ) -> dict[str, DataFrame]:
         """Replace the copies, enter them in ``database`` and read them back as plain files.
 
         A bucketed scan would leave a hot bucket to one task, which whole-table work must avoid.
+        The ``properties`` are published when the copies are complete.
         """
         require_identifier(database)
         tables = open_tables(spark, source)
-        buckets = buckets or _bucket_count(tables["car_links"].count())
+        buckets = buckets or bucket_count(tables)
         store = Store(spark, output_folder(spark, output_dir, self.name))
         folder = subfolder(spark, store.root, self.name)
 
@@ -58,35 +62,46 @@ class Layout:
                 .sortBy(key)
                 .saveAsTable(f"{database}.{copy}", "parquet", "overwrite", path=f"{folder}/{copy}")
             )
-            return spark.read.schema(DATA_TABLES[name].struct).parquet(f"{folder}/{copy}")
+            return spark.read.schema(self._schema(copy)).parquet(f"{folder}/{copy}")
 
         store.commit({}, {self._buckets_property: None})
         create_database(spark, database, folder)
         written = concurrently(spark, write_copy, self.copies)
-        store.commit({}, {self._buckets_property: buckets})
+        store.commit({}, {self._buckets_property: buckets, **(properties or {})})
         return written
 
     def attach(self, spark: SparkSession, output_dir: str, database: str, copy: str) -> DataFrame:
         """Enter a copy that any session has written in this one's catalog, buckets included."""
         require_identifier(database)
-        buckets = Store(spark, output_dir).properties.get(self._buckets_property)
+        buckets = self.buckets(Store(spark, output_dir))
         if not buckets:
             raise FileNotFoundError(f"{output_dir} holds no complete {self.name}.")
-        (name, key), folder = self.copies[copy], subfolder(spark, output_dir, self.name)
+        (_, key), folder = self.copies[copy], subfolder(spark, output_dir, self.name)
         create_database(spark, database, folder)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{copy}")
         spark.sql(
-            f"""CREATE TABLE {database}.{copy} ({DATA_TABLES[name].struct.toDDL()}) USING parquet
+            f"""CREATE TABLE {database}.{copy} ({self._schema(copy).toDDL()}) USING parquet
             CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :folder""",
             args={"folder": f"{folder}/{copy}"},
         )
         return spark.table(f"{database}.{copy}")
 
+    def buckets(self, store: Store) -> int | None:
+        """The number of buckets, if the store's folder holds complete copies."""
+        return store.properties.get(self._buckets_property)
+
+    def _schema(self, copy: str) -> StructType:
+        """A key that is none of the table's columns is a text that the source adds to them."""
+        name, key = self.copies[copy]
+        declared = DATA_TABLES[name].struct
+        return declared if key in declared.names else declared.add(key, "string")
+
     @property
     def _buckets_property(self) -> str:
         return f"{self.name}.buckets"
 
 
-def _bucket_count(link_rows: int) -> int:
-    needed = min(max(link_rows / LINKS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+def bucket_count(tables: Tables) -> int:
+    """A power of two that fits the largest table."""
+    needed = min(max(tables["car_links"].count() / LINKS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
     return 2 ** math.ceil(math.log2(needed))

@@ -43,15 +43,13 @@ def test_a_database_name_cannot_carry_sql(spark, empty):
 def test_tables_by_car_are_pruned_and_join_without_a_shuffle(spark, awkward, out, as_on_a_cluster):
     for _ in range(2):
         storage.write_tables_by_car(spark, awkward, out, "by_car")
-    assert spark.table("by_car.cars").count() == 90
+    assert spark.table("by_car.cars").select("id").distinct().count() == 90
     spark.sql("DROP DATABASE by_car CASCADE")
     attached = attach_tables_by_car(spark, out, "by_car")
-    assert rows_on_disk(out) == sum(table.count() for table in attached.values())
-    cars, media = attached["cars"], attached["media"]
-    assert cars.count() == 90
-    joined = cars.join(media, cars.id == media.car_id)
-    assert "Exchange" not in physical_plan(joined)
-    assert "SelectedBucketsCount: 1 out of 4" in physical_plan(joined.where("car_id = 1"))
+    assert rows_on_disk(out) == sum(table.count() for table in attached.stored.values())
+    assert attached.rows("cars").count() == 90
+    assert "Exchange" not in physical_plan(attached.with_cars("media"))
+    assert "SelectedBucketsCount: 1 out of 4" in physical_plan(attached.with_cars("media", [2]))
 
 
 def test_rewriting_a_month_leaves_the_others(spark, tmp_path, out):
@@ -121,6 +119,13 @@ def test_a_range_reuses_the_folders_until_a_sale_lands(spark, tmp_path, out):
     assert storage.sales_between(spark, folder, out).count() == 2
 
 
+def test_a_sale_whose_date_was_corrected_is_fetched_once(spark, tmp_path, out):
+    for day in ("2024-04-01", "2024-05-01"):
+        folder = land(tmp_path / day, car_sales=[sale(1, sold_at=day)])
+        fetched = storage.sales_between(spark, folder, out)
+        assert tuples(fetched.select("id", "sold_at")) == [(1, at(day))]
+
+
 def test_an_access_path_fetches_a_keys_rows_from_its_bucket(spark, sample, awkward, out):
     storage.write_access_paths(spark, sample, out, "paths", buckets=8)
     report = storage.write_access_paths(spark, awkward, out, "paths")

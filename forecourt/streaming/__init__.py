@@ -2,11 +2,12 @@
 
 Each takes in what has arrived and returns its result, or keeps running if given an ``interval``.
 Run again with the same output folder, it goes on where it stopped. Rows arrive up to years late and
-none may be lost, so there are no watermarks; state lives on disk, in RocksDB or in the store.
+none may be lost, so there are no watermarks; state lives on disk, in RocksDB.
 """
 
 from forecourt.streaming.after_sale import stream_after_sale_services
-from forecourt.streaming.requests import stream_dealer_stock, stream_profile_prices
+from forecourt.streaming.inventory import stream_dealer_inventory, stream_dealer_stock
+from forecourt.streaming.requests import stream_profile_prices
 from forecourt.streaming.sales import (
     stream_dealer_ranking,
     stream_monthly_sales,
@@ -15,6 +16,7 @@ from forecourt.streaming.sales import (
 
 __all__ = [
     "stream_after_sale_services",
+    "stream_dealer_inventory",
     "stream_dealer_ranking",
     "stream_dealer_stock",
     "stream_monthly_sales",

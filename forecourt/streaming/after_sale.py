@@ -1,20 +1,22 @@
 """Cars that come back to the workshop soon after their sale."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import SECONDS_PER_DAY, period_number, within_days
-from forecourt.operators.frames import not_matching, union_all
-from forecourt.sources.scratch import materialize, output_folder
-from forecourt.sources.store import Append, Change, Store, Upsert
-from forecourt.streaming.runner import read_stream, run_into_store
+from forecourt.operators.hot_keys import HotKeys
+from forecourt.sources.scratch import output_folder
+from forecourt.sources.store import Append, Store
+from forecourt.sources.tables import open_tables
+from forecourt.streaming.runner import read_stream, run_into_store, without_copies
 
 WINDOW_DAYS = 90
-PERIOD_DAYS = 30
 MATCHES = "after_sale_services"
 
-_SALE = ["sale_id", "car_id", "dealer_id", "sold_at"]
-_SERVICE = ["car_id", "service_id", "serviced_at", "period"]
+_HOT_CARS = f"{MATCHES}.hot_cars"
+_PARTS_PER_TASK = 4
 
 
 def stream_after_sale_services(
@@ -22,54 +24,38 @@ def stream_after_sale_services(
 ) -> DataFrame:
     """Append each service done within 90 days of its car's sale to ``after_sale_services``.
 
-    Either of the two streams may be late by any time, so both are kept as bucketed tables rather
-    than as stream state. A batch's new rows meet only the buckets that they fall into, in an
-    ordinary join in which the house car's services can be split over many tasks.
+    Either stream may be late by any time, so both stay in the state of a join by car and period.
+    The services of cars that are busy when the stream first starts, like the house car, are split
+    further, and those cars' sales meet every part.
     """
     store = Store(spark, output_folder(spark, output_dir, "stream_after_sale_services"))
-    arriving_sales = (
-        read_stream(spark, source, "car_sales")
-        .selectExpr("id AS sale_id", "car_id", "dealer_id", "sold_at")
-        .dropna(subset=["car_id", "sold_at"])
+    if _HOT_CARS not in store.properties:
+        pieces = _PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        serviced = _services(open_tables(spark, source)["car_links"]).select("car_id")
+        store.commit({}, {_HOT_CARS: asdict(HotKeys.of(serviced, pieces))})
+    hot_cars, seconds = HotKeys(**store.properties[_HOT_CARS]), WINDOW_DAYS * SECONDS_PER_DAY
+
+    services = without_copies(_services(read_stream(spark, source, "car_links"))).withColumns(
+        {
+            "period": period_number("serviced_at", seconds),
+            "part": hot_cars.own_part("car_id", "service_id", "serviced_at"),
+        }
     )
-    arriving_services = (
-        read_stream(spark, source, "car_links")
-        .selectExpr("car_id", "service_id", "created_at AS serviced_at")
-        .dropna()
-        .withColumn("period", period_number("serviced_at", PERIOD_DAYS * SECONDS_PER_DAY))
+    sold = read_stream(spark, source, "car_sales").dropna(subset=["car_id", "sold_at"])
+    first = period_number("sold_at", seconds)
+    sales = (
+        without_copies(sold.selectExpr("id AS sale_id", "car_id", "dealer_id", "sold_at"))
+        .withColumn("period", F.explode(F.array(first, first + 1)))
+        .withColumn("part", hot_cars.every_part("car_id"))
     )
-
-    def match(arrived: DataFrame) -> dict[str, Change]:
-        sales = arrived.where("sale_id IS NOT NULL").select(*_SALE).distinct()
-        services = arrived.where("service_id IS NOT NULL").select(*_SERVICE).distinct()
-        old_sales, old_services = sales.limit(0), services.limit(0)
-        if MATCHES in store:
-            old_sales = store.near("seen_sales", arrived)
-            old_services = store.near("seen_services", union_all([services, _by_period(sales)]))
-        sales = materialize(not_matching(sales, old_sales.select("sale_id")))
-        services = materialize(not_matching(services, old_services))
-        matches = [_matches(sales.union(old_sales), services), _matches(sales, old_services)]
-        return {
-            MATCHES: Append(union_all(matches)),
-            "seen_sales": Upsert(sales, ["sale_id"], bucket_by=["car_id"]),
-            "seen_services": Upsert(services, _SERVICE, bucket_by=["car_id", "period"]),
-        }
-
-    run_into_store(union_all([arriving_sales, arriving_services]), store, MATCHES, match, interval)
-    return store[MATCHES]
-
-
-def _by_period(sales: DataFrame) -> DataFrame:
-    """Each sale once per period that its window touches, so it meets few services outside it."""
-    first = period_number("sold_at", PERIOD_DAYS * SECONDS_PER_DAY)
-    periods = F.sequence(first, first + WINDOW_DAYS // PERIOD_DAYS)
-    return sales.withColumn("period", F.explode(periods))
-
-
-def _matches(sales: DataFrame, services: DataFrame) -> DataFrame:
-    return (
-        _by_period(sales)
-        .join(services, ["car_id", "period"])
+    matches = (
+        sales.join(services, ["car_id", "period", "part"])
         .where(within_days("sold_at", "serviced_at", WINDOW_DAYS))
         .select("sale_id", "service_id", "serviced_at", "car_id", "dealer_id", "sold_at")
     )
+    run_into_store(matches, store, MATCHES, lambda new: {MATCHES: Append(new)}, interval, "append")
+    return store[MATCHES]
+
+
+def _services(links: DataFrame) -> DataFrame:
+    return links.selectExpr("car_id", "service_id", "created_at AS serviced_at").dropna()

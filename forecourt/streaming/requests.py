@@ -1,104 +1,48 @@
-"""Write requests as they arrive, in any order.
-
-Each stored row remembers the request that last decided it, and only a later one can overrule it.
-Late and repeated requests therefore need no state beyond the table itself, of which a batch reads
-only the buckets that its keys fall into.
-"""
-
-from collections.abc import Sequence
+"""Price changes as they arrive, in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import add_to_totals, latest_per_key, look_up, matching
-from forecourt.plans.writes.merges import PAIR, is_transfer
+from forecourt.operators.frames import union_all
 from forecourt.plans.writes.requests import REQUEST_ORDER, price_updates
 from forecourt.schema.tables import WRITE_REQUESTS
-from forecourt.sources.scratch import materialize, output_folder
+from forecourt.sources.scratch import output_folder
 from forecourt.sources.store import Change, Store, Upsert
-from forecourt.sources.tables import car_ids, dealer_names, open_tables
 from forecourt.streaming.runner import read_stream, run_into_store
 
-_UNDECIDED = ("CAST(NULL AS timestamp) AS requested_at", "CAST(NULL AS bigint) AS request_id")
-
 
 def stream_profile_prices(
     spark: SparkSession, source: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Merge arriving price changes into the stored ``price_list``, which starts from the profiles.
 
-    Updates with a broken payload or a bad price go to ``quarantined_price_updates``.
+    The stream's state has each car's latest change, so a batch writes its cars' prices without
+    reading the list. Updates with a broken payload or a bad price go to
+    ``quarantined_price_updates``.
     """
     store = Store(spark, output_folder(spark, output_dir, "stream_profile_prices"))
-    if "price_list" not in store:
-        profiles = open_tables(spark, source)["car_profiles"]
-        prices = profiles.selectExpr("car_id", "price", "updated_at", *_UNDECIDED)
-        store.commit({"price_list": _by_key(prices, ["car_id"])})
-
-    def merge(updates: DataFrame) -> dict[str, Change]:
-        changes = updates.where("fault IS NULL AND price IS NOT NULL").select(
-            "car_id", "price", F.col("requested_at").alias("updated_at"), *REQUEST_ORDER
-        )
-        newer = _overruling(changes, store.near("price_list", changes), ["car_id"])
-        refused = updates.where("fault IS NOT NULL").drop("price").distinct()
-        return {
-            "price_list": _by_key(newer.where("stored IS NOT NULL").drop("stored"), ["car_id"]),
-            "quarantined_price_updates": Upsert(refused, ["request_id"]),
-        }
-
     updates = price_updates(read_stream(spark, source, "write_requests"))
-    updates = updates.select(*WRITE_REQUESTS.columns, "price", "fault")
-    run_into_store(updates, store, "profile_prices", merge, interval)
-    return store["price_list"].select("car_id", "price", "updated_at")
-
-
-def stream_dealer_stock(
-    spark: SparkSession, source: str, output_dir: str | None = None, interval: str | None = None
-) -> DataFrame:
-    """Keep each dealer's number of cars, ``dealer_stock``, current as cars are transferred.
-
-    The counts move by the links that a batch really adds or removes, and are never recounted.
-    """
-    store = Store(spark, output_folder(spark, output_dir, "stream_dealer_stock"))
-    tables = open_tables(spark, source)
-    if "dealer_stock" not in store:
-        links = tables["cars_dealers"].distinct().selectExpr(*PAIR, "1 AS cars", *_UNDECIDED)
-        store.commit({"stock_links": _by_key(links, PAIR), "dealer_stock": _per_dealer(links)})
+    changes = updates.where("fault IS NULL AND price IS NOT NULL").selectExpr(
+        "car_id", "price", "requested_at AS updated_at", *REQUEST_ORDER
+    )
+    profiles = read_stream(spark, source, "car_profiles").select("car_id", "price", "updated_at")
+    # A profile has no request, and so comes before all changes.
+    latest = F.max(F.struct(*REQUEST_ORDER, "price", "updated_at")).alias("latest")
+    prices = (
+        union_all([profiles, changes])
+        .groupBy("car_id")
+        .agg(latest, F.bool_or(F.isnull("request_id")).alias("has_profile"))
+    )
+    refusal = F.struct(*WRITE_REQUESTS.columns, "fault").alias("refused")
+    refusals = updates.where("fault IS NOT NULL").select(refusal)
 
-    def transfer(requests: DataFrame) -> dict[str, Change]:
-        valid = (
-            look_up(requests, car_known=car_ids(tables))
-            .where("verb = 'delete' OR car_known")
-            .selectExpr(*PAIR, "IF(verb = 'insert', 1, 0) AS cars", *REQUEST_ORDER)
-        )
-        newer = materialize(_overruling(valid, store.near("stock_links", requests), PAIR))
-        moved = _per_dealer(newer.withColumn("cars", F.expr("cars - coalesce(stored.cars, 0)")))
-        counts = add_to_totals(store["dealer_stock"], moved, ["dealer_id"])
+    def merge(rows: DataFrame) -> dict[str, Change]:
+        current = rows.where("has_profile").select("car_id", "latest.price", "latest.updated_at")
+        refused = rows.where("refused IS NOT NULL").select("refused.*").distinct()
         return {
-            "stock_links": _by_key(newer.drop("stored"), PAIR),
-            "dealer_stock": Upsert(counts, ["dealer_id"]),
+            "price_list": Upsert(current, ["car_id"]),
+            "quarantined_price_updates": Upsert(refused, ["request_id"]),
         }
 
-    requests = read_stream(spark, source, "write_requests").where(is_transfer())
-    requests = requests.select(*PAIR, "verb", *REQUEST_ORDER).dropna()
-    run_into_store(requests, store, "dealer_stock", transfer, interval)
-    return dealer_names(tables).join(store["dealer_stock"].where("cars_count > 0"), "dealer_id")
-
-
-def _by_key(rows: DataFrame, key: Sequence[str]) -> Upsert:
-    return Upsert(rows, key, bucket_by=key)
-
-
-def _overruling(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's latest change if it is later than what decided its row, which is ``stored``."""
-    rows = matching(table, changes.select(*key)).select(*key, F.struct("*").alias("stored"))
-    is_later = "(requested_at, request_id) > (stored.requested_at, stored.request_id)"
-    return (
-        latest_per_key(changes, key, REQUEST_ORDER)
-        .join(rows, list(key), "left")
-        .where(f"stored.request_id IS NULL OR {is_later}")
-    )
-
-
-def _per_dealer(links: DataFrame) -> DataFrame:
-    return links.groupBy("dealer_id").agg(F.sum("cars").alias("cars_count"))
+    run_into_store(union_all([prices, refusals]), store, "profile_prices", merge, interval)
+    return store["price_list"]

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -53,16 +55,50 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(stream: DataFrame) -> DataFrame:
+    """``first_arrivals`` for a stream that goes into a join, which allows no aggregation first."""
+
+    # Nested, so that it is shipped by value and executors need no copy of this package.
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return stream.mapInArrow(fold, stream.schema).dropDuplicates()
+
+
+def relay(
+    stream: DataFrame, store: Store, name: str, prepare: Callable[[DataFrame], DataFrame]
+) -> tuple[DataStreamWriter, DataFrame]:
+    """A feed that writes what ``prepare`` makes of each batch, and the stream of those rows.
+
+    It puts ordinary joins, whose hot keys can be split, in front of keyed state. After a stop a
+    row may come twice.
+    """
+    folder = f"{store.root}/_feeds/{name}"
+
+    def write(batch: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            prepare(materialize(batch, store.spark)).write.parquet(f"{folder}/rows-{uuid4().hex}")
+
+    reader = store.spark.readStream.schema(prepare(empty_frame(store.spark, stream.schema)).schema)
+    rows = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(f"{folder}/rows-*")
+    return stream.writeStream.foreachBatch(write), rows
+
+
 def run_into_store(
     stream: DataFrame,
     store: Store,
     name: str,
     plan: Callable[[DataFrame], Mapping[str, Change]],
     interval: str | None,
+    mode: str = "update",
+    feed: DataStreamWriter | None = None,
 ) -> None:
     """Publish the changes that ``plan`` makes of each batch, together with the batch's number.
 
     After a stop Spark may deliver the last batch again, and the number tells if it is already in.
+    A stream that comes from a ``relay`` is run together with its ``feed``.
     """
     last_batch = f"{name}.batch"
 
@@ -74,23 +110,30 @@ def run_into_store(
             if number > store.properties.get(last_batch, -1):
                 store.commit(plan(rows), {last_batch: number})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    _run_query(store.spark, writer, f"{store.root}/_checkpoints/{name}", interval)
+    writers = {f"{store.root}/_feeds/{name}/checkpoint": feed} if feed else {}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
+    _run_queries(store.spark, {**writers, f"{store.root}/_checkpoints/{name}": writer}, interval)
     if last_batch not in store.properties:
         store.commit(plan(empty_frame(store.spark, stream.schema)), {last_batch: -1})
 
 
-def _run_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+def _run_queries(
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], interval: str | None
 ) -> None:
-    """Run until all that has arrived is done or, with an ``interval``, until stopped."""
+    """Run each in turn on all that has arrived or, with an ``interval``, all until one stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    queries = []
     try:
-        query.awaitTermination()
+        for checkpoint, writer in writers.items():
+            with _state_on_disk(spark):
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            if not interval:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 @contextmanager

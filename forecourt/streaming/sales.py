@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import total
-from forecourt.operators.frames import add_to_totals, look_up, matching, splittable, union_all
+from forecourt.operators.frames import add_to_totals, look_up, union_all
 from forecourt.operators.rules import any_broken, value_rules
 from forecourt.plans.reports.sales import rank_by_revenue, totals_by_month
 from forecourt.schema.tables import SALES
-from forecourt.sources.scratch import materialize, output_folder
+from forecourt.sources.scratch import output_folder
 from forecourt.sources.store import Change, Store, Upsert
 from forecourt.sources.tables import dealer_names, open_tables, sale_parents
-from forecourt.streaming.runner import first_arrivals, read_stream, run_into_store
+from forecourt.streaming.keyed import deciding_rows
+from forecourt.streaming.runner import first_arrivals, read_stream, relay, run_into_store
+
+# A sale's columns as keyed state needs them, and back: whole numbers, of which the greatest wins.
+_AS_NUMBERS = {
+    "id": ("~id", "~id"),
+    "sale_price": ("sale_price * 100", "CAST(sale_price * 0.01 AS decimal(12,2))"),
+    "sold_at": ("unix_micros(sold_at)", "timestamp_micros(sold_at)"),
+    "recorded_at": ("unix_micros(recorded_at)", "timestamp_micros(recorded_at)"),
+}
 
 
 def stream_monthly_sales(
@@ -69,7 +78,8 @@ def stream_sales_intake(
 
     A sale is refused as ``invalid``, for an ``unknown_reference`` or as ``already_sold``. Of a
     car's sound sales the lowest id wins, so one that arrives late can push an accepted sale into
-    the quarantine. Returns every sale's status.
+    the quarantine. Keyed state holds each car's winner, so a batch reads neither table. Returns
+    every sale's status.
     """
     store = Store(spark, output_folder(spark, output_dir, "stream_sales_intake"))
     parents = sale_parents(open_tables(spark, source))
@@ -77,25 +87,23 @@ def stream_sales_intake(
         F.expr("NOT (car_known AND client_known AND dealer_known)"), "unknown_reference"
     )
 
-    def take_in(arrived: DataFrame) -> dict[str, Change]:
-        screened = materialize(
-            look_up(arrived.distinct(), **parents).select(*SALES.columns, reason.alias("reason"))
-        )
-        rivals = screened.where("reason IS NULL").drop("reason")
-        if "accepted_sales" in store:
-            holders = matching(store.near("accepted_sales", rivals), rivals.select("car_id"))
-            rivals = materialize(rivals.unionByName(holders).distinct())
-        lowest_ids = rivals.groupBy("car_id").agg(F.min("id").alias("winner"))
-        ranked = rivals.join(splittable(lowest_ids), "car_id")
-        winners = ranked.where("id = winner").select(*SALES.columns)
-        losers = ranked.where("id > winner").select(*SALES.columns, F.lit("already_sold"))
+    def screen(arrived: DataFrame) -> DataFrame:
+        return look_up(arrived.distinct(), **parents).select(*SALES.columns, reason.alias("reason"))
+
+    feed, screened = relay(read_stream(spark, source, "car_sales"), store, "sales_intake", screen)
+    there, back = ({name: F.expr(ways[n]) for name, ways in _AS_NUMBERS.items()} for n in (0, 1))
+    sound = screened.where("reason IS NULL").drop("reason")
+    holders = deciding_rows(sound.withColumns(there), ["car_id"]).withColumns(back)
+
+    def take_in(rows: DataFrame) -> dict[str, Change]:
+        winners = rows.where("sign = 1").select(*SALES.columns)
+        others = rows.drop("sign").distinct().join(winners.select("id"), "id", "left_anti")
         return {
-            "accepted_sales": Upsert(winners, ["car_id"], bucket_by=["car_id"]),
-            "quarantined_sales": Upsert(screened.where("reason IS NOT NULL").union(losers), ["id"]),
+            "accepted_sales": Upsert(winners, ["car_id"]),
+            "quarantined_sales": Upsert(others.fillna({"reason": "already_sold"}), ["id"]),
         }
 
-    run_into_store(
-        read_stream(spark, source, "car_sales"), store, "sales_intake", take_in, interval
-    )
+    rows = union_all([screened, holders])
+    run_into_store(rows, store, "sales_intake", take_in, interval, feed=feed)
     accepted = store["accepted_sales"].selectExpr("id", "car_id", "'accepted' AS status")
     return accepted.union(store["quarantined_sales"].select("id", "car_id", "reason"))

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from forecourt.jobs import JOBS, sql_definition
 from forecourt.sources.files import SharedPath
 from forecourt.sources.store import Store
 from tests.support.awkward import awkward_tables
-from tests.support.tables import at, bag, cars, duck, land, request, sale, settings, tuples
+from tests.support.tables import at, bag, cars, duck, land, priced, request, sale, tuples
 
 STREAMED = ("car_sales", "car_links", "write_requests")
 
@@ -45,54 +46,69 @@ def service(car, minutes):
     return {"car_id": car, "service_id": 1, "created_at": done_at}
 
 
+def damage(files) -> dict:
+    """Deliberately overwrite the files, so that reading one fails, and return what they held."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    return contents
+
+
 @pytest.mark.parametrize(
-    ("name", "stored"),
+    ("name", "large"),
     [
-        ("stream_sales_intake", "accepted_sales"),
-        ("stream_profile_prices", "price_list"),
-        ("stream_dealer_stock", "stock_links"),
-        ("stream_after_sale_services", "seen_sales"),
+        ("stream_sales_intake", "out/accepted_sales"),
+        ("stream_profile_prices", "out/price_list"),
+        ("stream_dealer_inventory", "out/dealer_offers"),
+        ("stream_dealer_stock", "cars_dealers.parquet"),
+        ("stream_after_sale_services", "car_sales.parquet"),
     ],
 )
-def test_a_small_batch_reads_only_the_buckets_it_touches(spark, tmp_path, out, name, stored):
-    ids = range(1, 3_001)
+def test_a_batch_of_scattered_keys_reads_no_earlier_rows(spark, tmp_path, out, name, large):
+    ids = range(1, 20_001)
     folder = land(
         tmp_path,
         cars=cars(*ids),
         client_records=[{"id": 1}],
         dealers=[{"dealer_id": 1}],
-        car_profiles=[{"car_id": car} for car in ids],
+        car_profiles=[{"car_id": car, "price": Decimal(car)} for car in ids],
         cars_dealers=[{"car_id": car, "dealer_id": 1} for car in ids],
         car_sales=[sale(car) for car in ids],
     )
     JOBS[name](spark, folder, out)
 
-    files = Path(out, stored).rglob("*.parquet")
-    others = {f: f.read_bytes() for f in files if 7 not in pq.read_table(f)["car_id"].to_pylist()}
-    assert len(others) >= 7
-    for file, content in others.items():
-        # Deliberately damaged while the batch runs, so that reading it would fail.
-        file.write_bytes(bytes(len(content)))
-    changes = [
-        request(1, "update", "car_profiles", {"price": "5"}, car_id=7),
-        request(2, "delete", "cars_dealers", car_id=7, dealer_id=1),
-    ]
-    land(folder, car_sales=[sale(0, car_id=7)], car_links=[service(7, 0)], write_requests=changes)
+    contents, scattered = damage(Path(folder, large).rglob("*.parquet")), ids[5::10]
+    assert contents and len(scattered) == 2_000
+    changes = [request(n, "update", "car_profiles", {"price": "5"}, car_id=n) for n in scattered]
+    changes += [request(-n, "delete", "cars_dealers", car_id=n, dealer_id=1) for n in scattered]
+    sales = [sale(-car, car_id=car) for car in scattered]
+    links = [service(car, 0) for car in scattered]
+    land(folder, car_sales=sales, car_links=links, write_requests=changes)
     result = JOBS[name](spark, folder, out)
-    for file, content in others.items():
+    for file, content in contents.items():
         file.write_bytes(content)
     assert bag(result) == bag(duck(folder, sql_definition(JOBS[name])))
 
 
+def test_the_extremes_move_when_the_last_car_at_one_leaves(spark, tmp_path, out):
+    links = [{"car_id": car, "dealer_id": 1} for car in range(1, 6)]
+    stock = priced("10", "10", "20", "30", "90") | {"dealers": [{"dealer_id": 1}]}
+    folder = land(tmp_path, **stock, cars_dealers=links)
+    story = [
+        ([request(1, "delete", "cars_dealers", **links[0])], (4, Decimal("37.5"), 10, 90)),
+        ([request(2, "delete", "car_profiles", car_id=2)], (3, Decimal("46.67"), 20, 90)),
+        ([request(3, "update", "car_profiles", {"price": "1"}, car_id=5)], (3, 17, 1, 30)),
+    ]
+    for requests, expected in story:
+        land(folder, write_requests=requests)
+        report = streaming.stream_dealer_inventory(spark, folder, out)
+        assert tuples(report) == [(1, None, *expected)]
+
+
 def test_the_house_car_is_matched_by_several_tasks(spark, tmp_path, out, as_on_a_cluster):
     links = [service(1, minutes) for minutes in range(5_000)]
     folder = land(tmp_path, car_sales=[sale(1)], car_links=links)
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    with settings(spark, small_tasks):
-        streaming.stream_after_sale_services(spark, folder, out)
+    streaming.stream_after_sale_services(spark, folder, out)
     files = Path(out, "after_sale_services").rglob("*.parquet")
     per_task = [pq.read_metadata(file).num_rows for file in files]
     assert sum(per_task) == 5_000 and max(per_task) < 2_500

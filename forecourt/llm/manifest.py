@@ -69,7 +69,7 @@ def build_manifest(
     rows = docs.select(F.col(group_by).alias("group"), *_identity(fields, "digest"))
     leaves = materialize_only(_ranked, rows)
     lower = _levels(leaves, fan_out)
-    subroots = union_all(level.where("width = 1").select("low", "high", "digest") for level in lower)
+    subroots = union_all(lower).where("width = 1").select("low", "high", "digest")
     crown = scan(subroots, ["low"], place=position(), width=group_sum(F.lit(1)))
     upper = _levels(materialize(crown.withColumn("tree", F.lit(0))), fan_out)
 

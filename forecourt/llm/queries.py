@@ -125,7 +125,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     checksum = F.crc32(text_or_empty()).alias("text_crc32")
     placed = sharding.assign_shards(docs, sharding.plan_shards(docs, SHARDS), "doc_id", checksum)
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -52,7 +52,8 @@ def inner_products(
     if span < HIGHEST:
         return wrapped
     rough = _from_digits(digits, primes, np.float64)
-    return np.where(np.abs(rough - wrapped) < 2.0**62, wrapped, np.where(rough < 0, LOWEST, HIGHEST))
+    fits = np.abs(rough - wrapped) < 2.0**62
+    return np.where(fits, np.maximum(wrapped, LOWEST), np.where(rough < 0, LOWEST, HIGHEST))
 
 
 def _multiply(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:

@@ -129,7 +129,7 @@ def _around(borders: DataFrame, cuts: Sequence[int], detail: int) -> DataFrame:
     behind, ahead = at - F.get(listed, F.col("cut")), F.get(listed, F.col("cut") + 1) - at
     cell = F.floor(detail * F.log1p(F.least(behind, ahead)))
     # All three columns rise together, so their extremes are those of one border.
-    ends = [F.struct(*(end(name).alias(name) for name in borders.columns)) for end in (F.min, F.max)]
+    ends = [F.struct(*(of(name).alias(name) for name in borders.columns)) for of in (F.min, F.max)]
     return (
         borders.withColumn("cut", _last_at_most(listed, at))
         .groupBy("cut", behind < ahead, cell)

@@ -16,7 +16,9 @@ WINDOW_DAYS = 90
 MATCHES = "after_sale_services"
 
 _HOT_CARS = f"{MATCHES}.hot_cars"
-_PARTS_PER_TASK = 4
+
+# Parts reach their tasks by hash, which evens out only if there are many for each.
+_PARTS_PER_TASK = 16
 
 
 def stream_after_sale_services(

@@ -45,19 +45,19 @@ def weighted_sums(columns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     """For each row of ``weights``, the sliced weighted sum of the columns, less a constant.
 
     A negative weight takes the column's complement instead, which keeps every term non-negative.
-    Also returns the constants.
+    Also returns the constants, as integers of any size.
     """
     count = columns.shape[1]
     terms = np.concatenate([columns, ~columns, np.zeros_like(columns[:, :1])], axis=1)
     own, zero = np.arange(count) + count * (weights < 0), 2 * count
-    sizes = np.abs(weights)
+    sizes = np.abs(weights).astype(np.uint64)
     total = np.zeros((0, len(weights), columns.shape[-1]), np.uint64)
     for bit in range(int(sizes.max()).bit_length()):
         chosen = np.sort(np.where(sizes >> bit & 1, own, zero), axis=1)
         needed = max(1, (chosen < zero).sum(axis=1).max())
         partial = _add_all(terms.take(chosen[:, :needed].T, axis=1))
         total = np.concatenate([total[:bit], add(total[bit:], partial)])
-    return total, np.minimum(weights, 0).sum(axis=1) * ((1 << len(columns)) - 1)
+    return total, np.minimum(weights, 0).astype(object).sum(axis=1) * ((1 << len(columns)) - 1)
 
 
 def highest(numbers: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
@@ -74,9 +74,9 @@ def highest(numbers: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
 
 
 def read(numbers: np.ndarray, sets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The numbers of these rows in these sets, modulo 2^64."""
-    bits = numbers[:64, sets, rows // 64] >> (rows % 64).astype(np.uint64) & 1
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+    """The numbers of these few rows in these sets, as integers of any size."""
+    bits = numbers[:, sets, rows // 64] >> (rows % 64).astype(np.uint64) & 1
+    return (1 << np.arange(len(bits), dtype=object)) @ bits.astype(object)
 
 
 def _add_all(terms: np.ndarray) -> np.ndarray:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import lengths
-from forecourt.llm.residues import HIGHEST, ResidueMatrix, inner_products
-from forecourt.llm.vectors import alike_in_length, as_matrix
+from forecourt.llm.residues import ResidueMatrix, inner_products
+from forecourt.llm.vectors import alike_in_length, as_matrix, fitting_score
 from forecourt.sources.scratch import materialize
 
 _FOUND = ("anchor_id", "window", "vec_id", "score")
@@ -59,13 +59,11 @@ def mine_hard_negatives(
     vectors, anchors = (materialize(rows.select(*columns)) for rows in (vectors, anchors))
     grid = _grid(vectors, anchors, mining.block_components)
 
-    overflow = F.format_string("A score of anchor %s does not fit into a bigint.", "anchor_id")
-    score = F.when(F.col("score") < HIGHEST, F.col("score")).otherwise(F.raise_error(overflow))
     percent = F.col("score").cast("decimal(19,0)") / 100
     positive = F.struct(
         "rank",
         "vec_id",
-        score.alias("score"),
+        fitting_score("anchor", "anchor_id"),
         F.ceil(percent * mining.low_percent).cast("long").alias("low"),
         F.floor(percent * mining.high_percent).cast("long").alias("high"),
     )

@@ -16,6 +16,7 @@ from forecourt.llm.pii_kinds import KINDS
 from forecourt.llm.repeats import remove_repeats
 from forecourt.llm.sentence_pieces import load_piece_model, round_trip
 from forecourt.llm.spans import listing
+from forecourt.llm.vectors import quantize
 from forecourt.sources.tables import landed_path
 
 URL_RULES = (
@@ -66,8 +67,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches among all embeddings for each one whose id is divisible by 50."""
     embeddings = read_corpus(spark, folder, "embeddings")
-    queries = top_k.quantize(embeddings.where(F.col("vec_id") % 50 == 0))
-    return top_k.search(top_k.build_index(top_k.quantize(embeddings)), queries, k=5)
+    queries = quantize(embeddings.where(F.col("vec_id") % 50 == 0))
+    return top_k.search(top_k.build_index(quantize(embeddings)), queries, k=5)
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +79,7 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether it is the one that is ``kept``."""
+    """Each document's class of near duplicates, and whether its id is the one ``kept``."""
     classes = near_duplicate_classes(read_corpus(spark, folder))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 

@@ -9,8 +9,7 @@ from math import isqrt, prod
 
 import numpy as np
 
-# The bigint range. A product beyond it is reported as the nearest of these two.
-LOWEST, HIGHEST = -(2**63) + 1, 2**63 - 1
+from forecourt.llm.vectors import HIGHEST, LOWEST
 
 # Residues lie within 254 of zero, so sums of this many products stay below 2^24.
 _DEPTH = 256

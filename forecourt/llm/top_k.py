@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import bounded, lengths
 from forecourt.llm.bit_slices import highest, pack, read, slice_columns, weighted_sums
+from forecourt.llm.vectors import HIGHEST, LOWEST, alike_in_length, as_matrix, fitting_score
 from forecourt.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,33 +23,18 @@ _BLOCK_COMPONENTS = 1 << 20
 _WORDS_PER_STEP = 512
 
 
-def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Per ``vec_id``, the ``vector`` of ``floor(scale * x)`` for each x of its ``embedding``.
-
-    A row takes no part if its id or embedding is null, a component is null or not finite, or its
-    squared length reaches 2^63, beyond which scores would overflow. Of several rows with one id
-    the greatest vector counts. Other columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (square < 2.0**63))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.max(F.transform(scaled, lambda x: F.floor(x))).alias("vector")
-    )
-
-
 def build_index(vectors: DataFrame) -> DataFrame:
     """One row per block of quantized vectors: its ``ids``, and ``slices`` above the ``floors``."""
 
     def index(batches: Batches) -> Batches:
-        for batch in bounded(batches, _BLOCK_COMPONENTS, "vector"):
-            batch = batch.sort_by("vec_id")
-            values = _matrix(batch["vector"])
-            floors = values.min(axis=0)
-            slices = slice_columns(values - floors).ravel().view(np.int64)
-            yield pa.record_batch(
-                {"ids": [batch["vec_id"].to_numpy()], "floors": [floors], "slices": [slices]}
-            )
+        for batch in batches:
+            for block in alike_in_length(batch.sort_by("vec_id"), _BLOCK_COMPONENTS, len(batch)):
+                values = as_matrix(block["vector"])
+                floors = values.min(axis=0)
+                slices = slice_columns((values - floors).view(np.uint64)).ravel().view(np.int64)
+                yield pa.record_batch(
+                    {"ids": [block["vec_id"].to_numpy()], "floors": [floors], "slices": [slices]}
+                )
 
     return vectors.select("vec_id", "vector").mapInArrow(
         index, "ids array<long>, floors array<long>, slices array<long>"
@@ -60,7 +45,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, block_size: int = 5
     """Each quantized query's ``k`` best rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The row with the query's own id is no candidate, and ties go to the smaller id. Components
-    that a shorter vector lacks are 0. Queries travel in blocks of about ``block_size``.
+    that a shorter vector lacks are 0, however long the other is. Scores of any size are ranked
+    exactly, and one that is to be returned but exceeds a bigint is an error. An empty index or no
+    queries give no rows. Queries travel in blocks of about ``block_size``.
     """
     queries = materialize(queries.select("vec_id", "vector"))
     blocks = max(1, -(-queries.count() // block_size))
@@ -83,7 +70,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, block_size: int = 5
         partial(_search_blocks, k), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", fitting_score("query", "query_id"))
 
 
 def _search_blocks(k: int, batches: Batches) -> Batches:
@@ -94,22 +82,16 @@ def _search_blocks(k: int, batches: Batches) -> Batches:
             )
             words = -(-len(ids) // 64)
             columns = slices.view(np.uint64).reshape(-1, len(floors), words)
-            queries, step = batch["queries"][row].values, -(-_WORDS_PER_STEP // words)
-            for first in range(0, len(queries), step):
-                some = queries.slice(first, step)
-                query_ids = some.field("vec_id").to_numpy()
-                weights = _matrix(some.field("vector"), len(floors))[:, : len(floors)]
-                sums, constants = weighted_sums(columns, weights)
+            queries = pa.RecordBatch.from_struct_array(batch["queries"][row].values)
+            step = -(-_WORDS_PER_STEP // words)
+            for some in alike_in_length(queries, _BLOCK_COMPONENTS, step):
+                query_ids = some["vec_id"].to_numpy()
+                weights = as_matrix(some["vector"])[:, : len(floors)]
+                shared = slice(weights.shape[1])
+                sums, constants = weighted_sums(columns[:, shared], weights)
+                constants += weights.astype(object) @ floors[shared].astype(object)
                 query, best = np.nonzero(highest(sums, pack(query_ids[:, None] != ids), k))
-                score = read(sums, query, best) + (constants + weights @ floors)[query]
+                score = (read(sums, query, best) + constants[query]).clip(LOWEST, HIGHEST)
                 yield pa.record_batch(
-                    {"query_id": query_ids[query], "vec_id": ids[best], "score": score}
+                    {"query_id": query_ids[query], "vec_id": ids[best], "score": np.int64(score)}
                 )
-
-
-def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
-    sizes = lengths(vectors)
-    present = np.arange(max(min_width, sizes.max())) < sizes[:, None]
-    matrix = np.zeros(present.shape, np.int64)
-    matrix[present] = vectors.flatten().to_numpy()
-    return matrix

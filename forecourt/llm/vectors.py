@@ -4,11 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import lengths
 
+# The bigint range. A score beyond it travels as the nearest of these two.
+LOWEST, HIGHEST = -(2**63) + 1, 2**63 - 1
+
 
 def quantize(embeddings: DataFrame, *kept: str, scale: int = 256) -> DataFrame:
     """Per ``vec_id``, the ``vector`` of ``floor(scale * x)`` for each x of its ``embedding``.
@@ -28,6 +31,13 @@ def quantize(embeddings: DataFrame, *kept: str, scale: int = 256) -> DataFrame:
     return usable.groupBy("vec_id").agg(greatest).select(F.col("vec_id").cast("long"), "row.*")
 
 
+def fitting_score(role: str, id_column: str) -> Column:
+    """The column ``score``, or an error that names the vector if that is beyond the range."""
+    error = F.format_string(f"A score of {role} %s does not fit into a bigint.", id_column)
+    score = F.when(F.abs("score") < HIGHEST, F.col("score")).otherwise(F.raise_error(error))
+    return score.alias("score")
+
+
 def alike_in_length(rows: pa.RecordBatch, components: int, most: int) -> Iterator[pa.RecordBatch]:
     """The rows in pieces of at ``most`` so many, whose matrix has at most so many ``components``.
 

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm.bit_slices import highest, pack, read, slice_columns, weighted_sums
-from forecourt.llm.top_k import build_index, quantize, search
+from forecourt.llm.top_k import build_index, search
+from forecourt.llm.vectors import quantize
 
 
 def searched(spark, rows, every, **options):
@@ -53,11 +54,24 @@ def test_many_blocks_with_ties_match_brute_force(spark, as_on_a_cluster):
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -1.0]), (1, []), (2, [3.0]), (3, [-4e6, 4e6, 0.5]), (4, [0.0, 0.0])]
-    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30])]
+    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf])]
     repeated = [usable[0], (2, [2.0]), (None, [1.0])]
     assert searched(spark, usable + unusable + repeated, every=1) == brute_force(usable, every=1)
 
 
+def test_large_and_very_long_vectors_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 0.0]), (3, [0.1, 3e16]), (4, [0.2, -3e16])]
+    rows += [(5, [-3e16]), (6, [0.3] * 300_000), *((n, [-1.0]) for n in range(7, 5_000))]
+    found = searched(spark, rows, every=5_000)
+    assert found == brute_force(rows, every=5_000) and found[0] == (0, 1, 1, 1_310_720_000_000)
+
+
+@pytest.mark.parametrize("large, message", [(1e30, "Vector 1"), (3e16, "score of query 0")])
+def test_what_exceeds_a_bigint_is_an_error(spark, large, message):
+    with pytest.raises(Exception, match=f"{message} does not fit"):
+        searched(spark, [(0, [1.0]), (1, [large])], every=2)
+
+
 def test_no_rows_and_no_candidates(spark):
     assert searched(spark, [], every=1) == []
     assert searched(spark, [(0, [1.0])], every=1) == []

@@ -7,7 +7,7 @@ pieces that end at each position, which fills that table, and the ids are read f
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from math import inf
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow as pa
 
 from forecourt.llm.batches import GOLDEN, as_bytes, offsets_of
 
-# All words advance together through so many characters. The few that are longer go on singly.
-_LOCKSTEP_CHARACTERS = 48
+# Words are filled in stretches of so many times the longest piece, all stretches advancing together.
+_STRETCH_PIECES = 3
 _MEMO_BITS = 20
 _CACHED_CALLS = 1 << 15
 
@@ -66,11 +66,13 @@ class PrefixTableEncoder:
         spares = starts + np.arange(len(starts))
         last = self._last_pieces(np.insert(characters.astype(np.int64), starts, 0), spares, sizes)
 
-        ends_piece, at, stop = np.zeros(len(last), bool), spares + sizes, spares
-        while len(at):
-            ends_piece[at] = True
-            at = at - self._pieces.sizes[last[at]]
-            at, stop = at[at > stop], stop[at > stop]
+        # Following the table backwards by doubling takes few steps, however long a word is.
+        ends_piece, at = np.zeros(len(last), bool), spares + sizes
+        back = np.arange(len(last)) - self._pieces.sizes[last]
+        back[spares], ends_piece[spares], ends_piece[at] = spares, True, True
+        while len(further := back[at][~ends_piece[back[at]]]):
+            ends_piece[further] = True
+            at, back = np.concatenate([at, further]), back[back]
 
         entry = np.delete(np.arange(len(last)), spares)[characters_before[1:] - 1]
         emits = ends_piece[entry] & (leads | (last[entry] == 0))
@@ -81,26 +83,62 @@ class PrefixTableEncoder:
     def _last_pieces(
         self, characters: np.ndarray, spares: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
-        """The table: at every position, the longest match that fits what comes before it."""
-        pieces, state, last = self._pieces, np.zeros_like(characters), np.zeros_like(characters)
-        for depth in range(1, min(sizes.max(initial=0), _LOCKSTEP_CHARACTERS) + 1):
-            spares, sizes = spares[sizes >= depth], sizes[sizes >= depth]
-            at = spares + depth
+        """The table: at every position, the longest match that fits what comes before it.
+
+        A stretch depends only on the last few entries before it, and these hardly ever on where
+        the word began. So each is filled as if it began the word, and then again from the entries
+        before it. Only one whose entries have changed since is left to repair.
+        """
+        reach = self._pieces.sizes.max()
+        counts = -(-sizes // (_STRETCH_PIECES * reach))
+        word = np.repeat(np.arange(len(sizes)), counts)
+        skipped = (np.arange(len(word)) - offsets_of(counts)[word]) * _STRETCH_PIECES * reach
+        starts = spares[word] + skipped + 1
+        ends = np.minimum(starts + _STRETCH_PIECES * reach, (spares + sizes + 1)[word])
+        state, last = np.zeros_like(characters), np.zeros_like(characters)
+        fill = partial(self._fill, characters, state, last)
+        fill(starts, ends)
+
+        starts, ends = starts[skipped > 0], ends[skipped > 0]
+        before = starts[:, None] - 1 - np.arange(reach)
+        assumed = last[before]
+        fill(starts, ends)
+
+        # Repairs run from stretch to stretch only in periodic text, where the same few cases recur.
+        known, suspects, waiting = {}, np.arange(len(starts)), np.arange(0)
+        while True:
+            is_stale = (last[before[suspects]] != assumed[suspects]).any(axis=1)
+            if not len(waiting := np.union1d(waiting, suspects[is_stale])):
+                return last
+            is_first = np.diff(waiting, prepend=-2) > 1
+            firsts, waiting = waiting[is_first], waiting[~is_first]
+            assumed[firsts], suspects = last[before[firsts]], firsts[firsts + 1 < len(starts)] + 1
+            texts = {each: characters[starts[each] - reach : ends[each]] for each in firsts}
+            cases = {each: assumed[each].tobytes() + text.tobytes() for each, text in texts.items()}
+            if new := [each for each, case in cases.items() if case not in known]:
+                fill(starts[new], ends[new])
+            for each, case in cases.items():
+                entries = last[starts[each] : ends[each]]
+                entries[:] = known.setdefault(case, entries.copy())
+
+    def _fill(
+        self,
+        characters: np.ndarray,
+        state: np.ndarray,
+        last: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+    ) -> None:
+        """Work out the automaton's ``state`` and the ``last`` piece in these stretches, in step."""
+        pieces = self._pieces
+        while len(at := starts):
             state[at] = self._step.many(state[at - 1], characters[at])
             match = pieces.longest_match[state[at]]
             while len(at):
                 last[at] = match
                 misfits = self._compatible.many(last[at - pieces.sizes[match]], match) == 0
                 at, match = at[misfits], pieces.next_match[match[misfits]]
-
-        for spare, size in zip(spares.tolist(), sizes.tolist()):
-            for at in range(spare + _LOCKSTEP_CHARACTERS + 1, spare + size + 1):
-                state[at] = self._step.one(state[at - 1], characters[at])
-                match = pieces.longest_match[state[at]]
-                while not self._compatible.one(last[at - pieces.sizes[match]], match):
-                    match = pieces.next_match[match]
-                last[at] = match
-        return last
+            starts, ends = starts[starts + 1 < ends] + 1, ends[starts + 1 < ends]
 
     def _merge_history(self, piece: int) -> list[tuple[float, str, str]]:
         """Step by step as the piece's text merges: the next score, the first and the last part.
@@ -142,7 +180,7 @@ class _Memo:
     """A function of two 31-bit numbers, remembered in fixed space and applicable to arrays."""
 
     def __init__(self, function: Callable[[int, int], int]):
-        self.one = lru_cache(_CACHED_CALLS)(function)
+        self._one = lru_cache(_CACHED_CALLS)(function)
         self._keys = np.full(1 << _MEMO_BITS, -1)
         self._values = np.zeros(1 << _MEMO_BITS, np.int32)
 
@@ -150,6 +188,6 @@ class _Memo:
         keys = first << 32 | second
         slots = (keys.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
         values, missed = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
-        values[missed] = list(map(self.one, first[missed].tolist(), second[missed].tolist()))
+        values[missed] = list(map(self._one, first[missed].tolist(), second[missed].tolist()))
         self._keys[slots[missed]], self._values[slots[missed]] = keys[missed], values[missed]
         return values

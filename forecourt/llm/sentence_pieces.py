@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from forecourt.llm.batches import as_bytes, bounded, from_bytes, lengths, offsets_of
 from forecourt.llm.columns import text_or_empty
@@ -48,6 +47,9 @@ def load_piece_model(name: str, folder: str | None = None) -> PieceModel:
     Raises ValueError unless it is a BPE model with byte fallback that leaves text as it is, but
     for one leading space, and whose pieces stay within words.
     """
+    # Imported here, since no other operator needs this optional package.
+    from sentencepiece import SentencePieceProcessor
+
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     file = SentencePieceProcessor(model_file=path)
     ids, scores, byte_ids, surfaces = {}, {}, [], []
@@ -79,7 +81,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row ``doc_id`` and the ``ids`` of its whole text, without begin or end ids.
 
     A null or empty text has no ids. Ids of documents pass through, null or repeated. Other
-    columns are ignored.
+    columns are ignored. Texts and words may be of any length, and no rows give no rows.
     """
     return _spaced(docs).mapInArrow(partial(_encode, model), "doc_id long, ids array<int>")
 

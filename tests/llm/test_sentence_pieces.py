@@ -39,6 +39,17 @@ def test_the_prefix_table_equals_merging_for_any_scores(merges, word):
     assert encoder.encode(pa.array([word] * 2)).to_pylist() == [[ids[part] for part in parts]] * 2
 
 
+def test_words_of_any_length_match_the_library(model, library):
+    chance = random.Random(5)
+    periods = ["a", "=", ".", "ab", "abc", "hello", "-=", "é", "😀", "tion", "0", "中文"]
+    words = [f" {'x' * lead}{period * 700}" for period in periods for lead in range(4)]
+    words += [" " * 999 + "x"]
+    words += [" " + "".join(chance.choices(letters, k=5_000)) for letters in ("ab", "中文字", "=-")]
+    words += [" " + "".join(chance.choice("a=.") * chance.randint(1, 200) for _ in range(200))]
+    encoder = PrefixTableEncoder(model.automaton, model.scores, model.byte_ids)
+    assert encoder.encode(pa.array(words)).to_pylist() == library.encode([w[1:] for w in words])
+
+
 def test_encoding_and_decoding_match_the_library(spark, model, library):
     chance, pieces = random.Random(6), list(model.ids)
     rare = [" ", "  ", "\u2581", "\n", "\r", "\x00", "𝔘", "😀", "<s>", "<0x41>", "\ufffd", "aaa"]

@@ -20,7 +20,6 @@ from forecourt.sources.scratch import materialize
 UNDETERMINED = "und"
 
 _WINDOW_BYTES = 64
-_EXCERPT_BYTES = 1_024
 _BATCH_WINDOWS = 64
 
 
@@ -52,14 +51,20 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_documents: int = 8_000, steps: int = 1_200, seed: int = 0
+    docs: DataFrame,
+    max_documents: int = 8_000,
+    excerpt_bytes: int = 1_024,
+    steps: int = 1_200,
+    seed: int = 0,
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``max_documents``, 1 KiB of each.
+    """Learn from the ``text`` and ``lang`` of at most ``max_documents``.
 
-    Rows without a label or without a letter are left out. The sample depends only on the distinct
-    texts and their labels, so neither ids, copies nor partitioning change the model.
+    Each gives a random excerpt of at most ``excerpt_bytes``. Rows without a label or without a
+    letter are left out. The sample depends only on the distinct texts and their labels, so neither
+    ids, copies nor partitioning change the model. Without rows it has no languages.
     """
-    sample = sorted(materialize(_balanced_sample(docs, max_documents, seed)).collect())
+    drawn = _balanced_sample(docs, max_documents, excerpt_bytes, seed)
+    sample = sorted(materialize(drawn).collect())
     languages = sorted({row.lang for row in sample})
     random = np.random.default_rng(seed)
     network = ByteCnn(len(languages), random)
@@ -73,7 +78,9 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1 to every row, judging by ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. Any other votes with all its
+    bytes, however many, and a tie goes to the language that sorts first. Repeated rows get the same
+    answer, and an empty table stays empty.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -99,7 +106,7 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _balanced_sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
+def _balanced_sample(docs: DataFrame, size: int, excerpt_bytes: int, seed: int) -> DataFrame:
     """Equally many texts per language where there are enough, each as a random excerpt.
 
     Copies count once. A large group of them would otherwise fill the sample if it were drawn, and
@@ -108,12 +115,12 @@ def _balanced_sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
     usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
     counts = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
     data = F.col("text").cast("binary")
-    slack = F.greatest(F.length(data) - _EXCERPT_BYTES + 1, F.lit(1))
+    slack = F.greatest(F.length(data) - excerpt_bytes + 1, F.lit(1))
     start = 1 + F.pmod(F.xxhash64("text"), slack).cast("int")
     # About the place that the text would get if its language were shuffled.
     place = uniform(F.lit(seed), F.col("text")) * F.col("count")
     excerpts = usable.join(counts, "lang").select(
-        place.alias("place"), "lang", F.substring(data, start, _EXCERPT_BYTES).alias("excerpt")
+        place.alias("place"), "lang", F.substring(data, start, excerpt_bytes).alias("excerpt")
     )
     return excerpts.where(F.col("place") < size).distinct().orderBy(*excerpts.columns).limit(size)
 

@@ -69,9 +69,10 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each row's words (``size``), its ``source_size`` and ``target``, and its ``copies``.
 
-    A source's taken words miss its target by at most half a document. A null ``source`` is a
-    source like any other. Rows without words get no copy. Repeated rows each count, and are
-    drawn together. The draw depends only on the seed, ``doc_id`` (null or not) and ``text``.
+    Repeated rows each count, and are drawn together. A source's taken words miss its target by at
+    most half of such a draw, so by half a document however long if no row repeats. A null
+    ``source`` is a source like any other. Rows without words get no copy, and an empty table stays
+    empty. The draw depends only on the seed, ``doc_id`` (null or not) and ``text``.
     """
     quality = F.greatest(F.nanvl(recipe.quality().cast("double"), F.lit(0.0)), F.lit(_MIN_QUALITY))
     draw = uniform(F.lit(recipe.seed), F.col("doc_id"), text_or_empty())

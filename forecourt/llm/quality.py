@@ -156,7 +156,8 @@ def judge_quality(
 
     Reported measures are computed for every row, so the rules that need nothing else are free
     and run first. ``kept`` never depends on the order; which of several broken rules is named
-    does. Each row is judged by its own text, and null or empty ones measure 0 throughout.
+    does. Each row is judged by its own whole text, however long, and null or empty ones measure 0
+    throughout. An empty table stays empty.
     """
     free = [rule for rule in rules if set(rule.measures) <= set(report)]
     costly = [rule for rule in rules if rule not in free]

@@ -31,7 +31,6 @@ _MIN_ASSIGNED = 8
 # keeps words that the samples lack from looking random.
 _CLASS_SHARE = 0.3
 
-_SAMPLES_PER_DOCUMENT = 8
 _THREE_WORDS = r"\b[A-Za-z]{2,20}(?:\W{1,3}[A-Za-z]{2,20}){2}"
 
 
@@ -48,11 +47,14 @@ class SecretModel:
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
 
 
-def label_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
+def label_samples(
+    docs: DataFrame, max_documents: int = 2_000, phrases_per_document: int = 8
+) -> DataFrame:
     """Labelled tokens (``token``, ``is_secret``) for a corpus that comes without any.
 
-    Runs of three words from at most ``max_documents`` are written the way identifiers are, as
-    the ordinary ones. Their digests, written the way keys are, stand for secrets.
+    At most ``max_documents`` each give at most ``phrases_per_document`` random runs of three words.
+    These are written the way identifiers are, as the ordinary tokens. Their digests, written the
+    way keys are, stand for secrets.
     """
     drawn = docs.select(uniform(F.col("doc_id")).alias("draw"), text_or_empty().alias("text"))
     phrases = F.regexp_extract_all("text", F.lit(_THREE_WORDS), 0)
@@ -61,10 +63,11 @@ def label_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
     )
     sample = (
         drawn.where(F.col("draw") * docs.count() <= max_documents)
-        .select("draw", F.slice(shuffled.phrase, 1, _SAMPLES_PER_DOCUMENT).alias("phrases"))
+        .select("draw", F.slice(shuffled.phrase, 1, phrases_per_document).alias("phrases"))
         .orderBy("draw", "phrases")
         .limit(max_documents)
         .select(F.explode("phrases").alias("phrase"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
     )
 
     def joined(separator: str) -> Column:
@@ -107,7 +110,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = 10.
     Matches of ``PATTERNS`` are ``certain`` and have no score. Tokens of 16 or more characters
     whose log-likelihood ratio reaches ``min_log_ratio`` are listed as ``random``, whether or not
     a pattern found them too. Spans are ordered by start and then by kind. Each row is judged by
-    its own text alone; a null or empty one has no spans.
+    its own whole text, however long; a null or empty one has no spans. An empty table stays empty.
     """
     return docs.withColumn("spans", _spans(model, min_log_ratio))
 

@@ -37,7 +37,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path. A rule without a host or a
     verdict is ignored, and one without a path fits every path. Every row is judged by itself,
-    repeated or not. ``prefix_bytes`` is the length of the join key and changes no result.
+    repeated or not and however long its URL, and an empty table stays empty. ``prefix_bytes`` is
+    the length of the join key and changes no result.
     """
     rules = rules.where("host != '' AND verdict IS NOT NULL").select(
         "verdict",

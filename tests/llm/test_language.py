@@ -1,9 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm.byte_cnn import ByteCnn
-from forecourt.llm.language import identify_language, keep_identified, train_language_model
+from forecourt.llm.language import (
+    LanguageModel,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
 from tests.llm.corpus import SYLLABLES, by_id, documents, numbered, prose
 
 
@@ -34,6 +40,30 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx((gradient**2).sum(), rel=1e-3)
 
 
+def test_the_network_equals_plain_loops():
+    chance = np.random.default_rng(1)
+    network = ByteCnn(3, chance, widths=(1, 3), filters_per_width=2)
+    weights, window = network.weights, chance.integers(0, 257, 12)
+    weights["filter_bias"] += 0.1
+    features = []
+    for number, width in enumerate([1, 1, 3, 3]):
+        taps = weights["filters"][:, number].reshape(3, -1)
+        responses = [
+            sum(weights["embedding"][window[at + n]] @ taps[n] for n in range(width))
+            for at in range(len(window) - 2)
+        ]
+        features.append(max(0, max(responses) + weights["filter_bias"][number]))
+    odds = np.exp(features @ weights["output"] + weights["output_bias"])
+    assert network.probabilities(window[None])[0] == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = ByteCnn(2, np.random.default_rng(0))
+    network.weights["output"][:] = 0
+    (guess,) = LanguageModel(("de", "en"), network).predict(pa.array(["words"])).to_pylist()
+    assert guess == {"lang_pred": "de", "score": 0.5}
+
+
 def test_held_out_texts_are_identified_even_in_a_rare_language(spark, model):
     languages = list(SYLLABLES) * 50
     texts = [prose(10_000 + seed, 6 + seed, lang) for seed, lang in enumerate(languages)]

@@ -1,8 +1,10 @@
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm.columns import uniform
 from forecourt.llm.mixing import Recipe, mix, plan_mix, weights_by_name, weights_in_turn
 from forecourt.llm.queries import MIX_RECIPE
 from tests.llm.corpus import by_id, documents, runs_python
@@ -25,6 +27,16 @@ def reshared(sizes, weights, budget):
         full |= over
 
 
+def test_the_lowest_keys_fill_the_last_epoch(spark, as_on_a_cluster):
+    docs = sized(spark, {"web": range(1, 80)}).withColumn("weight", 1 + F.col("doc_id") % 4)
+    draws = docs.select("doc_id", "weight", uniform(F.lit(0), F.col("doc_id"), F.col("text")))
+    left, copies = 0.4 * sum(range(1, 80)), {}
+    for doc_id, _, _ in sorted(draws.collect(), key=lambda row: -math.log(row[2]) / row.weight):
+        copies[doc_id], left = 1 + ((doc_id + 1) / 2 <= left), left - (doc_id + 1)
+    recipe = Recipe(weights_in_turn([1]), budget=1.4, quality=lambda: F.col("weight"))
+    assert dict(plan_mix(docs, recipe).select("doc_id", "copies").collect()) == copies
+
+
 def test_targets_are_reshared_and_met(spark, as_on_a_cluster):
     sizes = {
         "Z": [5] * 4,

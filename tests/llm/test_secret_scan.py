@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 from string import ascii_letters, digits
 
 import pytest
@@ -41,6 +42,13 @@ def model(spark):
     return train_secret_model(label_samples(docs))
 
 
+def test_a_score_is_the_sum_over_neighbouring_characters(spark, model):
+    alphabet, token = f"{ascii_letters}{digits}+/_-", "x9Qz+7Lk/0Vb_3Tm-8Wq"
+    places = pairwise(map(alphabet.index, token))
+    (span,) = find_secrets(numbered(spark, [f"é {token}"]), model).first().spans
+    assert span.score == pytest.approx(sum(model.log_ratios[pair] for pair in places), abs=0.01)
+
+
 def test_certain_spans_match_the_plain_patterns(spark, model):
     chance = random.Random(4)
     parts = ["Token", "token=", "API_key", "passwd: ", "\u017fecret", "=", ":", " ", '"', "'"]

@@ -14,30 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.columns import bind, text_or_empty
-from forecourt.llm.pii_kinds import KINDS, Kind
+from forecourt.llm.gazetteers import Gazetteers
+from forecourt.llm.pii_kinds import KINDS, Kind, announcing
 from forecourt.llm.spans import find_matches, in_text_order, mask, span
 from forecourt.llm.weak_labels import estimate_reliabilities, fit_logistic
 
-# Words that announce a number or name of something other than a person.
-_OTHER_CUES = "build|invoice|isbn|order|part|ref|release|serial|sku|ticket|version"
-
-
-def _announced(match: Column, cues: str) -> Column:
-    """Whether one of the cues is among the last three words before the match."""
-    return match.before.rlike(rf"(?iU)\b(?:{cues})\b(?:\W++\w++){{0,2}}\W*+\z")
-
 
 def _glued(match: Column) -> Column:
     return match.before.rlike(r"[\p{L}\p{N}_]\z") | match.after.rlike(r"^[\p{L}\p{N}_]")
 
 
 # Each votes true for personal data, false against, or null.
-LABELERS: dict[str, Callable[[Kind, Column], Column]] = {
-    "form": lambda kind, match: kind.form(match.value),
-    "gazetteer": lambda kind, match: kind.gazetteer(match.value),
-    "cue": lambda kind, match: F.when(_announced(match, kind.cues), True),
-    "other_cue": lambda _, match: F.when(_announced(match, _OTHER_CUES), False),
-    "glued": lambda _, match: F.when(_glued(match), False),
+LABELERS: dict[str, Callable[[Kind, Gazetteers, Column], Column]] = {
+    "form": lambda kind, _, match: kind.form(match.value),
+    "gazetteer": lambda kind, lists, match: kind.gazetteer(lists, match.value),
+    "cue": lambda kind, _, match: F.when(match.before.rlike(announcing(kind.cues)), True),
+    "other_cue": lambda kind, _, match: F.when(match.before.rlike(kind.against), False),
+    "glued": lambda _kind, _, match: F.when(_glued(match), False),
 }
 
 # What the classifier sees besides the votes and the kind.
@@ -50,20 +43,21 @@ TRAITS: dict[str, Callable[[Column], Column]] = {
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The labelers' reliabilities, the weights of votes and traits, and a bias per kind."""
+    """The labelers' lists and reliabilities, the weights of the evidence, and a bias per kind."""
 
+    gazetteers: Gazetteers
     reliabilities: dict[str, float]
     weights: list[float]
     biases: list[float]
 
 
-def fit_pii_model(docs: DataFrame) -> PiiModel:
+def fit_pii_model(docs: DataFrame, gazetteers: Gazetteers = Gazetteers()) -> PiiModel:
     """Learn from every candidate in every ``text``. Without any, all labelers weigh the same."""
 
     def pattern(rank: int, _match: Column, evidence: Column) -> Column:
         return F.array_append(evidence, rank)
 
-    candidates = _per_kind(text_or_empty(), pattern, lambda lists: F.concat(*lists))
+    candidates = _per_kind(gazetteers, pattern, lambda lists: F.concat(*lists))
     counted = docs.select(F.explode(candidates).alias("pattern")).groupBy("pattern").count()
     # At most 3^labelers * 2^traits * kinds rows, whatever the corpus.
     rows = sorted([*pattern, count] for pattern, count in counted.collect())
@@ -74,9 +68,8 @@ def fit_pii_model(docs: DataFrame) -> PiiModel:
     features = np.hstack([evidence, np.eye(len(KINDS))[ranks]])
     prior = np.pad(np.log(reliabilities / (1 - reliabilities)), (0, len(TRAITS) + len(KINDS)))
     weights = fit_logistic(features, truth, counts, prior).tolist()
-    return PiiModel(
-        dict(zip(LABELERS, reliabilities.tolist())), weights[: -len(KINDS)], weights[-len(KINDS) :]
-    )
+    by_labeler = dict(zip(LABELERS, reliabilities.tolist()))
+    return PiiModel(gazetteers, by_labeler, weights[: -len(KINDS)], weights[-len(KINDS) :])
 
 
 def find_pii(docs: DataFrame, model: PiiModel, min_score: float = 0.7) -> DataFrame:
@@ -84,8 +77,8 @@ def find_pii(docs: DataFrame, model: PiiModel, min_score: float = 0.7) -> DataFr
 
     Well-formed emails, IP addresses, cards and international phone numbers are ``certain`` and
     always listed; any other candidate needs the classifier's probability to reach ``min_score``.
-    Spans are ordered by start and then as in ``KINDS``, and different kinds may overlap. Each row
-    is judged by its own text alone; a null or empty one has no spans.
+    Spans are ordered by start and then as in ``KINDS``, and may overlap. Each row is judged by its
+    own whole text, however long; a null or empty one has no spans. An empty table stays empty.
     """
     return docs.withColumn("spans", _spans(model, min_score))
 
@@ -103,24 +96,27 @@ def _spans(model: PiiModel, min_score: float) -> Column:
         certain = well_formed & KINDS[rank].form_decides
         return span(match, KINDS[rank].name, rank, certain, 1 / (1 + F.exp(-logit)))
 
-    candidates = _per_kind(text_or_empty(), scored, in_text_order)
+    candidates = _per_kind(model.gazetteers, scored, in_text_order)
     return F.filter(candidates, lambda each: each.certain | (each.score >= min_score))
 
 
 def _per_kind(
-    text: Column,
+    lists: Gazetteers,
     describe: Callable[[int, Column, Column], Column],
     combine: Callable[[list[Column]], Column],
 ) -> Column:
     """Combine one list per kind, of ``describe(rank, match, evidence)`` for each candidate."""
+    text = text_or_empty()
     hints = list(dict.fromkeys(kind.hint for kind in KINDS if kind.hint))
 
     def candidates(rank: int, kind: Kind, hinted: Column) -> Column:
         hint = hinted[hints.index(kind.hint)] if kind.hint else None
-        return F.transform(
-            find_matches(text, kind.pattern, hint),
-            lambda match: bind(_evidence(kind, match), lambda seen: describe(rank, match, seen)),
-        )
+        matches = [find_matches(text, each, hint) for each in (kind.pattern, *kind.overlapping)]
+
+        def described(match: Column) -> Column:
+            return bind(_evidence(kind, lists, match), lambda seen: describe(rank, match, seen))
+
+        return F.transform(F.concat(*matches), described)
 
     return bind(
         F.array(*(text.rlike(hint) for hint in hints)),
@@ -128,9 +124,8 @@ def _per_kind(
     )
 
 
-def _evidence(kind: Kind, match: Column) -> Column:
+def _evidence(kind: Kind, lists: Gazetteers, match: Column) -> Column:
     """The votes as 1, -1 or 0, followed by the traits as 1 or 0."""
-    votes = [
-        F.coalesce(2 * vote(kind, match).cast("int") - 1, F.lit(0)) for vote in LABELERS.values()
-    ]
+    opinions = [labeler(kind, lists, match) for labeler in LABELERS.values()]
+    votes = [F.coalesce(2 * opinion.cast("int") - 1, F.lit(0)) for opinion in opinions]
     return F.array(*votes, *(trait(match).cast("int") for trait in TRAITS.values()))

@@ -6,54 +6,52 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.llm.columns import bind
+from forecourt.llm.gazetteers import Gazetteers
+
 # True for, false against, null for no opinion.
 Opinion = Callable[[Column], Column]
 
-# Gazetteers: mailboxes of no person, frequent top-level domains, addresses of no subscriber,
-# card issuers' prefixes, country calling codes, IBAN countries and frequent given names.
-ROLE_MAILBOXES = "abuse admin contact info no-reply noreply postmaster sales support webmaster"
-TOP_LEVEL_DOMAINS = "au br ca ch cn com de edu es eu fr gov in io it jp net nl org pl ru uk us"
-RESERVED_NETWORKS = "0. 10. 127. 169.254. 192.168. 255."
-CARD_ISSUERS = "22 23 24 25 26 27 34 35 36 37 4 51 52 53 54 55 6011 62 65"
-CALLING_CODES = "1 7 20 27 31 32 33 34 39 41 43 44 46 48 49 52 55 61 81 82 86 90 91"
-IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB IE IT LU NL NO PL PT SE"
-GIVEN_NAMES = (
-    "Alice Anna Barbara Carlos Carmen Daniel David Elizabeth Emily Emma Hans James Jean Jennifer "
-    "John José Juan Julia Klaus Laura Linda Lucas Luis Maria Marie Mary Michael Mohammed Olga "
-    "Patricia Paul Peter Pierre Richard Robert Sarah Sophie Susan Thomas Ursula William Wolfgang"
+# Words that announce a number of something other than a person.
+_OTHER_CUES = "build|invoice|isbn|order|part|ref|release|serial|sku|ticket|version"
+
+# Articles, which people's names go without, and last words of the names of places and bodies.
+_ARTICLES = "a|an|the|der|die|das|le|la|les|el|los|las"
+_IMPERSONAL = (
+    "Avenue|Bank|Bay|Bridge|Center|Centre|Church|City|College|Company|County|Department|Foundation|"
+    "Group|Hospital|Hotel|Inc|Institute|Island|Lake|License|Ltd|Museum|Office|River|Road|School|"
+    "Service|Square|Station|Street|Support|Team|University|Valley"
 )
 
 _TITLE = r"(?:Mr|Mrs|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.? "
 _NAME = r"\p{Lu}\p{Ll}++"
+_UNTITLED = f"(?!{_TITLE}){_NAME}"
+
+
+def announcing(cues: str) -> str:
+    """A pattern for texts that have one of the cues among their last three words."""
+    return rf"(?iU)\b(?:{cues})\b(?:\W++\w++){{0,2}}\W*+\z"
 
 
 @dataclass(frozen=True)
 class Kind:
     """Candidates match ``pattern``, which cannot happen unless the text matches ``hint``.
 
-    ``form`` and ``gazetteer`` judge a candidate's value, and ``cues`` are words that announce
-    one. If ``form_decides``, a well-formed candidate is personal data whatever else is said.
+    ``form`` and ``gazetteer`` judge a candidate's value, ``cues`` are words that announce one, and
+    ``against`` matches a preceding text that speaks for something else. If ``form_decides``, a
+    well-formed candidate is personal data whatever else is said. ``overlapping`` has patterns for
+    the candidates that a match of the first would hide.
     """
 
     name: str
     pattern: str
     hint: str | None
     form: Opinion
-    gazetteer: Opinion
+    gazetteer: Callable[[Gazetteers, Column], Column]
     cues: str
     form_decides: bool = False
-
-
-def _no_opinion(_value: Column) -> Column:
-    return F.lit(None).cast("boolean")
-
-
-def _any_of(entries: str) -> str:
-    return "(?:" + "|".join(entries.replace(".", r"\.").split()) + ")"
-
-
-def _starts_with(entries: str, lead: str = "") -> Opinion:
-    return lambda value: value.rlike(f"^{lead}{_any_of(entries)}")
+    against: str = announcing(_OTHER_CUES)
+    overlapping: tuple[str, ...] = ()
 
 
 def _digits(value: Column) -> Column:
@@ -80,15 +78,32 @@ def _is_iban(value: Column) -> Column:
     return remainder == 1
 
 
-def _known_mailbox(value: Column) -> Column:
-    impersonal = value.rlike(rf"(?i)^{_any_of(ROLE_MAILBOXES)}[@ \[(]")
-    known_domain = value.rlike(rf"(?i)\W{_any_of(TOP_LEVEL_DOMAINS)}\z")
+def _known_mailbox(lists: Gazetteers, value: Column) -> Column:
+    impersonal = lists.has("mailboxes", F.substring_index(value, "@", 1))
+    known_domain = lists.has("domains", F.substring_index(value, ".", -1))
     return F.when(impersonal, False).when(known_domain, True)
 
 
-def _known_name(value: Column) -> Column:
-    listed = value.rlike(f"^(?:{_TITLE})?{_any_of(GIVEN_NAMES)} ")
-    return F.when(listed, True).when(~value.rlike(f"^{_TITLE}"), False)
+def _known_number(name: str, fewest: int, most: int) -> Callable[[Gazetteers, Column], Column]:
+    """So many digits, of which the first are in the list."""
+    return lambda lists, value: bind(
+        _digits(value),
+        lambda digits: F.length(digits).between(fewest, most) & lists.has_prefix(name, digits),
+    )
+
+
+def _is_name(value: Column) -> Column:
+    is_impersonal = value.rlike(rf" (?:{_IMPERSONAL})\z")
+    return F.when(value.rlike(f"^{_TITLE}"), True).when(is_impersonal, False)
+
+
+def _known_name(lists: Gazetteers, value: Column) -> Column:
+    """No list has all names, so one that is in none gets no vote."""
+    first = F.substring_index(F.regexp_replace(value, f"^{_TITLE}", ""), " ", 1)
+    last = F.substring_index(value, " ", -1)
+    is_common = lists.has("common_words", first) | lists.has("common_words", last)
+    is_listed = lists.has("given_names", first) | lists.has("family_names", last)
+    return F.when(is_common, False).when(is_listed, True)
 
 
 # Possessive repeats and the look-behinds change no match. They keep the regex engine from
@@ -108,7 +123,7 @@ KINDS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         hint="[0-9]",
         form=lambda value: ~value.rlike("[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]"),
-        gazetteer=lambda value: ~_starts_with(RESERVED_NETWORKS)(value),
+        gazetteer=lambda lists, value: ~lists.has_prefix("reserved_networks", value),
         cues="ip|address|host|client|login|logged in",
         form_decides=True,
     ),
@@ -117,7 +132,7 @@ KINDS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         hint="[0-9]",
         form=_is_card,
-        gazetteer=lambda value: _digits(value).rlike(rf"^(?=.{{13,19}}\z){_any_of(CARD_ISSUERS)}"),
+        gazetteer=_known_number("card_issuers", 13, 19),
         cues="card|visa|mastercard|amex|karte|carte|tarjeta",
         form_decides=True,
     ),
@@ -126,7 +141,7 @@ KINDS = (
         r"\+[0-9][\x20().0-9-]+[0-9]",
         hint="[0-9]",
         form=lambda value: F.length(_digits(value)).between(9, 15),
-        gazetteer=lambda value: _digits(value).rlike(rf"^{_any_of(CALLING_CODES)}.{{6,13}}\z"),
+        gazetteer=_known_number("calling_codes", 7, 15),
         cues="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
         form_decides=True,
     ),
@@ -135,7 +150,7 @@ KINDS = (
         r"(?<![0-9+]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![.-]?[0-9])",
         hint="[0-9]",
         form=lambda value: _digits(value).rlike("^[2-9]..[2-9]"),
-        gazetteer=lambda value: F.when(_digits(value).rlike("^8(00|33|44|55|66|77|88)"), False),
+        gazetteer=lambda _, value: F.when(_digits(value).rlike("^8(00|33|44|55|66|77|88)"), False),
         cues="phone|tel|call|mobile|fax",
     ),
     Kind(
@@ -143,7 +158,7 @@ KINDS = (
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         hint="[0-9]",
         form=lambda value: ~value.rlike("^(000|666|9)|-00-|-0000"),
-        gazetteer=_no_opinion,
+        gazetteer=lambda *_: F.lit(None).cast("boolean"),
         cues="ssn|social security|taxpayer",
     ),
     Kind(
@@ -151,15 +166,18 @@ KINDS = (
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         hint="[0-9]",
         form=_is_iban,
-        gazetteer=lambda value: F.when(~_starts_with(IBAN_COUNTRIES)(value), False),
+        gazetteer=lambda lists, value: F.when(~lists.has_prefix("iban_countries", value), False),
         cues="iban|account|konto|compte|cuenta",
     ),
     Kind(
         "name",
         rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLE}(?:{_NAME} )?|{_NAME} (?!{_TITLE})){_NAME}",
         hint=None,
-        form=lambda value: F.when(value.rlike(f"^{_TITLE}"), True),
+        form=_is_name,
         gazetteer=_known_name,
         cues="name|named|dear|signed|regards|patient|customer|nom|nombre",
+        against=rf"(?iU)\b(?:{_ARTICLES}) \z",
+        # In a run of capitalised words, the pairs that start at the second, fourth and so on.
+        overlapping=(rf"(?=\p{{Lu}})(?<=\p{{Lu}}\p{{Ll}}{{1,30}} ){_UNTITLED} {_UNTITLED}",),
     ),
 )

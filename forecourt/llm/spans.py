@@ -18,10 +18,13 @@ _UTF32_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 def find_matches(text: Column, pattern: str, hint: Column | None = None) -> Column:
     """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, ``before``, ``after``.
 
-    The last two are the nearest characters up to the neighbouring matches. ``hint`` is a cheap
-    condition that every text with a match meets.
+    The last two are the nearest characters, back through the previous match and up to the next.
+    ``hint`` is a cheap condition that every text with a match meets.
     """
 
+    def tail(passage: Column) -> Column:
+        return F.substring(passage, -_CONTEXT_CHARACTERS, _CONTEXT_CHARACTERS)
+
     def locate(parts: Column) -> Column:
         values, gaps = parts[0], parts[1]
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -31,7 +34,7 @@ def find_matches(text: Column, pattern: str, hint: Column | None = None) -> Colu
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.substring(gaps[i], -_CONTEXT_CHARACTERS, _CONTEXT_CHARACTERS).alias("before"),
+                tail(F.concat_ws("", F.get(values, i - 1), tail(gaps[i]))).alias("before"),
                 F.substring(gaps[i + 1], 1, _CONTEXT_CHARACTERS).alias("after"),
             ),
         )

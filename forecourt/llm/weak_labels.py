@@ -25,7 +25,9 @@ def estimate_reliabilities(
         truth = _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         previous = reliabilities
-        reliabilities = (right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        estimates = (right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        # A labeler that only ever contradicts a better one is ignored, not turned around.
+        reliabilities = np.maximum(estimates, 0.5)
         if np.abs(reliabilities - previous).max() < _TOLERANCE:
             break
     return reliabilities, truth

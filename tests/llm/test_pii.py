@@ -1,11 +1,13 @@
 """Every name, address and number in these tests is made up."""
 
+import math
 import random
 import re
 
 import numpy as np
 import pytest
 
+from forecourt.llm.gazetteers import Gazetteers
 from forecourt.llm.pii import find_pii, fit_pii_model, redact_pii
 from forecourt.llm.weak_labels import estimate_reliabilities, fit_logistic
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, runs_python
@@ -78,6 +80,10 @@ def test_the_classifier_adds_what_the_labelers_support_and_masking_merges_overla
         "to DE89 3704 0044 0532 0130 00, not DE88 3704 0044": "to [IBAN], not DE88 3704 0044",
         "Ask Dr. Sample or Peter Sample of Blue Lake": "Ask [NAME] or [NAME] of Blue Lake",
         "\ufeff😀 4111111111111111@example.org\ufeff é": "\ufeff😀 [EMAIL]\ufeff é",
+        "Dear Mary Smith": "Dear [NAME]",
+        "My name is Priya Sharma": "My name is [NAME]",
+        "patient: Wei Zhang": "patient: [NAME]",
+        "the Paul Street station": "the Paul Street station",
         "a@b.c 192.0.2.1": "[EMAIL] [IP]",
         "Apache License, Version 2.0 of 2004": "Apache License, Version 2.0 of 2004",
         **{text: text for text in [*ODD_TEXTS, prose(1, 300)]},
@@ -86,6 +92,48 @@ def test_the_classifier_adds_what_the_labelers_support_and_masking_merges_overla
     assert [row.text for row in by_id(masked)] == list(expected.values())
 
 
+def test_unlisted_names_are_found_with_precision_and_recall(spark):
+    chance = random.Random(8)
+    personal = ["Dear {}, hello", "Hello. My name is {}.", "patient: {} is", "signed by {} on"]
+    personal += ["Kind regards,\n{}", "Our Customer {} called", "a man named {} came"]
+    personal = personal * 2 + ["then {} left"]
+    other = ["at the {} today", "We saw {} Street", "dear {} Team", "the Maria {} was", "in {} we"]
+    other += ["along a {} Road", "a {} Museum", "die {} Bank"]
+
+    def sentences(count, *known):
+        for seed in chance.sample(range(10**6), count):
+            template = chance.choice(personal + other * 2)
+            two_words = template in personal or "the {}" in template or "in {}" in template
+            filler = prose(seed, 1 + two_words, "de").title()
+            if template in personal:
+                filler = chance.choice([filler, *known])
+            start = template.index("{}")
+            spans = {(start, start + len(filler))} if template in personal else set()
+            yield template.format(filler), spans
+
+    training = sentences(4_000, "Dr. Sample", "Anna Sample")
+    model = fit_pii_model(numbered(spark, [text for text, _ in training]))
+    texts, truth = zip(*sentences(600))
+    rows = by_id(find_pii(numbered(spark, texts), model))
+    found = [{(span.start, span.end) for span in row.spans} for row in rows]
+    right = sum(len(ours & true) for ours, true in zip(found, truth))
+    assert right >= 0.9 * sum(map(len, found)) and right >= 0.9 * sum(map(len, truth))
+
+
+def test_a_table_extends_the_gazetteers_and_scores_follow_the_weights(spark):
+    names = [("given_names", f"Name{n}") for n in range(5_000)] + [("given_names", "ÞÓRA")]
+    table = spark.createDataFrame([*names, (None, "x")], "list string, entry string")
+    model = fit_pii_model(documents(spark, []), Gazetteers().extended(table))
+    (row,) = find_pii(numbered(spark, ["dear Þóra Ek, so says Þóra Ek to Una Ek"]), model).collect()
+
+    _, gazetteer, cue, *_ = model.weights
+    logits = [model.biases[-1] + gazetteer + cue, model.biases[-1] + gazetteer]
+    assert [span.start for span in row.spans] == [5, 22]
+    assert [math.log(span.score / (1 - span.score)) for span in row.spans] == pytest.approx(logits)
+    with pytest.raises(ValueError, match="more than 10 entries"):
+        Gazetteers().extended(table, max_entries=10)
+
+
 def test_very_long_texts_and_runs(spark, model):
     texts = ["é a@b.cd " * 20_000, "1 " * 200_000, "a" * 500_000 + " @", "a@b" + ".c" * 100_000]
     masked = [row.text for row in by_id(redact_pii(numbered(spark, texts), model))]

@@ -7,6 +7,7 @@ candidate in a quieter one.
 Candidates are verified in three sweeps, each only between texts not yet known to be connected:
 with a bucket's first text, within tiles of bounded size, and finally across tiles. The first two
 are linear and connect the bulk of a large group. The last loses no link of those left outside.
+After the first, buckets that still hold a crowd of classes give way to those of ``prefixes``.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import bounded, from_bytes
 from forecourt.llm.columns import packed, text_or_empty, unpacked
+from forecourt.llm.prefixes import prefix_buckets
 from forecourt.llm.probminhash import BATCH_BYTES, Nearness, band_keys, shingle, sign, sketches
 from forecourt.llm.tiles import promising_texts, spanning_links
 from forecourt.operators.components import component_roots
@@ -31,6 +33,7 @@ _ROW = ["doc_id", "digest"]
 _BATCH_ROWS = 2_000
 _BYTES_PER_TILE_PLACE = 4_096
 _LINKS = "low long, high long"
+_OUTSIDER = "root != arena"
 
 
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -38,7 +41,8 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
 
     ``class_id`` is the class's lowest id, and null only if it has none. Case and the kind of
     white space do not matter, so null, empty and blank texts form one class. Rows are classed by
-    their text, whether or not their ids are null or repeated. Other columns are ignored.
+    their whole text, however long, whether or not their ids are null or repeated. Other columns are
+    ignored, and an empty table has no classes.
     """
     return _classes(docs, nearness).select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size"
@@ -129,7 +133,9 @@ def _bucket_members(nodes: DataFrame, nearness: Nearness) -> DataFrame:
 def _connect(members: DataFrame, suspects: DataFrame, nearness: Nearness) -> DataFrame:
     """The ``root`` of every ``node`` that has a verified link."""
     links = materialize(_links_to_first(members, suspects, nearness))
-    placed = _arenas(members, suspects, links.selectExpr("high AS node", "low AS root"), nearness)
+    linked = links.selectExpr("high AS node", "low AS root")
+    members = _without_crowds(members, suspects, linked, nearness)
+    placed = _arenas(members, suspects, linked, nearness)
     roots = component_roots(links.union(_tile_links(_own_tile(placed), suspects, nearness)))
 
     unfinished = placed.where("width > 1").select("node")
@@ -158,13 +164,29 @@ def _links_to_first(members: DataFrame, suspects: DataFrame, nearness: Nearness)
     return tiles.mapInArrow(partial(spanning_links, nearness), _LINKS)
 
 
+def _without_crowds(
+    members: DataFrame, suspects: DataFrame, roots: DataFrame, nearness: Nearness
+) -> DataFrame:
+    """The buckets to go on with. Of two near texts in one, at least one ``is_central`` there."""
+    classes = _labelled(members, roots).select("bucket", "root").distinct()
+    crowded = classes.groupBy("bucket").count().where(F.col("count") > nearness.crowd)
+    crowded, members = materialize(crowded), members.withColumn("is_central", F.lit(True))
+    if crowded.isEmpty():
+        return members
+    crowd = members.join(crowded, "bucket", "left_semi").select("node")
+    texts = matching(suspects.select("node", "text"), crowd)
+    sharper = materialize_only(prefix_buckets, texts, nearness)
+    return members.join(crowded, "bucket", "left_anti").unionByName(sharper)
+
+
 def _arenas(
     members: DataFrame, suspects: DataFrame, roots: DataFrame, nearness: Nearness
 ) -> DataFrame:
     """The texts of the buckets that still hold several classes, pooled by the largest of these.
 
     That class's root names the ``arena``. Pooling lets two texts meet once rather than once per
-    band. An arena's outsiders fill ``height`` tile sides, and all its texts ``width`` sides.
+    band. Every missing link has an outsider and a central text, so whichever are fewer each
+    ``seeks``. They fill ``height`` tile sides, and all the arena's texts ``width`` sides.
     """
     places = F.ceil((F.octet_length("text") + 1) / _BYTES_PER_TILE_PLACE).alias("places")
     classes = _labelled(members, roots).groupBy("bucket", "root").count()
@@ -173,16 +195,19 @@ def _arenas(
     )
     entrants = (
         members.join(splittable(buckets.where("classes > 1")), "bucket")
-        .select("arena", "node")
-        .distinct()
+        .groupBy("arena", "node")
+        .agg(F.bool_or("is_central").alias("is_central"))
         .join(_labelled(suspects.select("node", "sketch", places), roots), "node")
     )
     entrants = materialize(entrants)
+    outer, central = (F.expr(f"sum(IF({who}, places, 0))") for who in (_OUTSIDER, "is_central"))
     grids = entrants.groupBy("arena").agg(
-        F.ceil(F.expr("sum(IF(root = arena, 0, places))") / nearness.tile_size).alias("height"),
+        (central < outer).alias("from_centre"),
+        F.ceil(F.least(central, outer) / nearness.tile_size).alias("height"),
         F.ceil(F.sum("places") / nearness.tile_size).alias("width"),
     )
-    return entrants.join(splittable(grids), "arena")
+    placed = entrants.join(splittable(grids.where("height > 0")), "arena")
+    return placed.withColumn("seeks", F.expr(f"IF(from_centre, is_central, {_OUTSIDER})"))
 
 
 def _side(sides: str) -> Column:
@@ -191,13 +216,13 @@ def _side(sides: str) -> Column:
 
 def _own_tile(placed: DataFrame) -> DataFrame:
     """Put each text into one tile of its arena."""
-    outsider = F.col("root") != F.col("arena")
-    return placed.withColumns({"tile": _side("width"), "seeker": outsider, "sought": F.lit(True)})
+    roles = {"seeker": F.col("seeks"), "sought": F.lit(True)}
+    return placed.withColumns({"tile": _side("width"), **roles})
 
 
 def _all_tiles(placed: DataFrame) -> DataFrame:
     """Lay out a grid in which outsiders seek along a row, and texts are sought in a column."""
-    row, column = F.when(F.col("root") != F.col("arena"), _side("height")), _side("width")
+    row, column = F.when(F.col("seeks"), _side("height")), _side("width")
     tile, width = F.col("tile"), F.col("width")
     down = F.sequence(column, F.col("height") * width - 1, width)
     across = F.sequence(row * width, (row + 1) * width - 1)

@@ -31,6 +31,7 @@ class Nearness:
     ``threshold`` bounds the probability Jaccard similarity of shingles of ``shingle_words``. A
     pair exactly at it fails each of the two signature filters with a chance below ``miss_rate``.
     Texts are compared in tiles of about ``tile_size`` a side, long ones counting as several.
+    Those in a bucket of more than ``crowd`` classes first pass an exact filter on rare shingles.
     """
 
     threshold: float = 0.8
@@ -39,6 +40,7 @@ class Nearness:
     band_size: int = 4
     miss_rate: float = 2e-4
     tile_size: int = 1_000
+    crowd: int = 32
 
     @property
     def registers(self) -> int:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from forecourt.llm import tiles
 from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from forecourt.llm.probminhash import Nearness, probability_jaccard, shingle, sign
 from tests.llm.corpus import by_id, documents, numbered, prose
@@ -66,7 +67,16 @@ def test_a_signature_does_not_depend_on_the_batch():
     assert (sign(shingle(pa.array(texts), 5), 160) == alone).all()
 
 
-def test_classes_match_brute_force_in_crowded_buckets(spark, as_on_a_cluster):
+def test_unshared_weight_bounds_the_similarity():
+    chance = random.Random(2)
+    for _ in range(300):
+        x, y = (Counter(chance.choices(range(12), k=chance.randint(5, 60)) + [0]) for _ in range(2))
+        odds = [own.total() / sum(own[each] for each in x & y) - 1 for own in (x, y)]
+        assert similarity(x, y) <= 1 / (1 + sum(odds)) + 1e-12
+
+
+@pytest.mark.parametrize("crowd", [4, 1_000])
+def test_classes_match_brute_force_in_crowded_buckets(spark, as_on_a_cluster, crowd):
     texts = [edited(prose(1, 150), 1 + seed % 5, seed) for seed in range(90)]
     texts += [f"{prose(2, 100)} {prose(100 + seed, 8 + seed)}" for seed in range(60)]
     chain = prose(3, 600).split()
@@ -75,11 +85,31 @@ def test_classes_match_brute_force_in_crowded_buckets(spark, as_on_a_cluster):
     random.Random(0).shuffle(texts)
 
     expected = classes_by_brute_force(texts)
-    rows = by_id(near_duplicate_classes(numbered(spark, texts), Nearness(tile_size=8)))
+    nearness = Nearness(tile_size=8, crowd=crowd)
+    rows = by_id(near_duplicate_classes(numbered(spark, texts), nearness))
     assert [row.class_id for row in rows] == expected
     assert [row.class_size for row in rows] == [expected.count(each) for each in expected]
 
 
+def test_pages_of_one_template_take_linearly_many_comparisons(spark, monkeypatch):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def counting(one, others):
+        comparisons.add(len(others))
+        return probability_jaccard(one, others)
+
+    monkeypatch.setattr(tiles, "probability_jaccard", counting)
+    counts = []
+    for pages in (250, 1_000):
+        texts = [f"{prose(0, 100)} {prose(seed, 22)}" for seed in range(1, pages + 1)]
+        texts += [f"{text} more" for text in texts[::10]] + [prose(0, 70)]
+        rows = by_id(near_duplicate_classes(numbered(spark, texts)))
+        expected = [*range(pages), *range(0, pages, 10), len(texts) - 1]
+        assert [row.class_id for row in rows] == expected
+        counts.append(comparisons.value - sum(counts))
+    assert 0 < counts[1] < 5 * counts[0] < 25 * 250
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(1, 150_000)
     rows = [(5, long_text), (4, edited(long_text, 100, seed=1)), (None, long_text.upper())]

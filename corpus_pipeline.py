@@ -18,6 +18,7 @@ from forecourt.llm.pii import fit_pii_model, redact_pii
 from forecourt.llm.queries import MIX_RECIPE, PIECE_MODEL, read_corpus
 from forecourt.llm.sentence_pieces import load_piece_model, round_trip
 from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Store
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,9 +79,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of the landing folder ``sf_dir``."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of the landing folder ``sf_dir``.
+
+    The result goes with the application, unless ``output_dir`` names a store. That then keeps each
+    stage as a table, and a run that was stopped goes on after the last stage that it has.
+    """
+    docs, store = read_corpus(spark, sf_dir), Store(spark, output_dir) if output_dir else None
+    for name, stage in STAGES:
+        if store is None:
+            docs = materialize(stage(spark, docs, sf_dir))
+            continue
+        if name not in store:
+            store.commit({name: stage(spark, docs, sf_dir)})
+        docs = store[name]
     return docs

@@ -13,6 +13,7 @@ import corpus_pipeline
 from forecourt.jobs import sql_definition
 from forecourt.llm import queries
 from forecourt.sources.scratch import materialize
+from forecourt.sources.store import Store
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support.tables import bag, landed
 
@@ -124,6 +125,8 @@ def test_an_unlabelled_corpus_of_odd_rows_passes_all_stages(spark):
     assert decoded == {doc_id: digest(text) for doc_id, text in texts.items()}
 
 
-def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
+def test_the_pipeline_runs_on_an_empty_corpus_and_keeps_its_stages(spark, tmp_path, out):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    for output_dir in (None, out, out):
+        assert corpus_pipeline.run(spark, str(tmp_path), output_dir).isEmpty()
+    assert Store(spark, out).version == len(corpus_pipeline.STAGES)

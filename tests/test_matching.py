@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from functools import partial
 from math import comb
 from random import Random
 
@@ -94,20 +95,23 @@ def test_relatives_one_letter_apart_stay_apart(spark, tmp_path):
     assert [row[1] for row in sorted(tuples(people))] == [1, 2, 3, 4, 5, 6, 7, 8, 8, 8]
 
 
+GIVEN_NAMES = "Maria Marina Marta Alina Arina Irina Daniel Daniela Anton Anatol".split()
+
+
+def with_a_slip(random, name):
+    at = random.randrange(1, len(name) - 1)
+    changes = [name[at + 1], "q" + name[at + 1], name[at + 1] + name[at]]
+    return name[:at] + random.choice(changes) + name[at + 2 :]
+
+
 def test_precision_and_recall_on_generated_households(spark, tmp_path):
     # Made-up people. Every household shares a phone and a family name, and some an email.
     random, rows, truth = Random(2), [], []
-    given_names = "Maria Marina Marta Alina Arina Irina Daniel Daniela Anton Anatol".split()
-
-    def slipped(name):
-        at = random.randrange(1, len(name) - 1)
-        changes = [name[at + 1], "q" + name[at + 1], name[at + 1] + name[at]]
-        return name[:at] + random.choice(changes) + name[at + 2 :]
-
+    slipped = partial(with_a_slip, random)
     for home in range(300):
         family = "".join(random.choices("bcdfglmnprstaeou", k=8))
         email = f"{home}@mail.test" if home % 3 == 0 else None
-        for given in random.sample(given_names, 3):
+        for given in random.sample(GIVEN_NAMES, 3):
             spellings = [(given, family), (slipped(given), family), (given, slipped(family))]
             for name in spellings[:1] + random.sample(spellings, random.random() < 0.2):
                 rows.append(record(len(rows), *name, phone=home, email=email))
@@ -140,6 +144,34 @@ def test_desk_records_find_their_client_or_each_other(spark, tmp_path):
     assert matched == [(1, 2, 1), (2, None, 2), (3, None, 3), (4, None, 3)]
 
 
+def test_precision_and_recall_at_the_desk(spark, tmp_path):
+    # Made-up people. Of each household one client returns, and a relative and a namesake come too.
+    random, clients, desk, truth = Random(3), [], [], []
+    for home in range(400):
+        family = "".join(random.choices("bcdfglmnprstaeou", k=8))
+        given, stays_away, relative = random.sample(GIVEN_NAMES, 3)
+        clients += [record(2 * home, given, family, home, email=f"{home}@mail.test")]
+        clients += [record(2 * home + 1, stays_away, family, home)]
+        returning = [
+            (given, family, home, {}),
+            (f" {given.upper()}", family, home, {"car_id": home}),
+            (given, with_a_slip(random, family), home, {}),
+            (with_a_slip(random, given), family, home, {"email": f"{home}@mail.test"}),
+            (given, family, 1_000 + home, {"car_id": home}),
+            (given, family, 1_000 + home, {"email": f"{home}@mail.test"}),
+        ]
+        others = [(relative, family, home, {}), (given, family, 2_000 + home, {})]
+        for *names, traces in [random.choice(returning), *others]:
+            desk.append(record(len(desk), *names, **traces))
+        truth += [2 * home, None, None]
+
+    links = [{"car_id": home, "client_id": 2 * home} for home in range(400)]
+    folder = land(tmp_path, client_records=clients, desk_clients=desk, car_links=links)
+    found = [client for _, client, _ in sorted(tuples(matching.match_desk_clients(spark, folder)))]
+    right = [ours == true for ours, true in zip(found, truth) if ours is not None]
+    assert sum(right) >= 0.98 * len(right) and sum(right) >= 0.95 * 400
+
+
 def test_matching_keeps_every_client(spark, folder):
     rows = tuples(matching.match_duplicate_clients(spark, folder))
     assert sorted(row[0] for row in rows) == sorted(

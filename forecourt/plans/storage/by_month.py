@@ -70,7 +70,8 @@ def sales_between(
     A month that the source no longer has any sale in is not read, although its folder stays.
     """
     folder = output_folder(spark, output_dir, "sales")
-    written_from = Store(spark, folder).properties.get(_WRITTEN_FROM)
+    known = Store(spark, folder).properties
+    written_from = _WRITTEN_MONTHS in known and known[_WRITTEN_FROM]
     if not written_from or written_from != _sales_digest(spark, source):
         write_sales_by_month(spark, source, folder)
     is_current = F.unix_date("sale_month").isin(Store(spark, folder).properties[_WRITTEN_MONTHS])

@@ -92,18 +92,21 @@ def _known_number(name: str, fewest: int, most: int) -> Callable[[Gazetteers, Co
     )
 
 
+def _is_impersonal(value: Column) -> Column:
+    return value.rlike(rf" (?:{_IMPERSONAL})\z")
+
+
 def _is_name(value: Column) -> Column:
-    is_impersonal = value.rlike(rf" (?:{_IMPERSONAL})\z")
-    return F.when(value.rlike(f"^{_TITLE}"), True).when(is_impersonal, False)
+    return F.when(value.rlike(f"^{_TITLE}"), True).when(_is_impersonal(value), False)
 
 
 def _known_name(lists: Gazetteers, value: Column) -> Column:
-    """No list has all names, so one that is in none gets no vote."""
+    """No list has all names, so one that is in none gets no vote. Places often bear one."""
     first = F.substring_index(F.regexp_replace(value, f"^{_TITLE}", ""), " ", 1)
     last = F.substring_index(value, " ", -1)
     is_common = lists.has("common_words", first) | lists.has("common_words", last)
     is_listed = lists.has("given_names", first) | lists.has("family_names", last)
-    return F.when(is_common, False).when(is_listed, True)
+    return F.when(is_common | _is_impersonal(value), False).when(is_listed, True)
 
 
 # Possessive repeats and the look-behinds change no match. They keep the regex engine from

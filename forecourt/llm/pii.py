@@ -20,6 +20,11 @@ from forecourt.llm.spans import find_matches, in_text_order, mask, span
 from forecourt.llm.weak_labels import estimate_reliabilities, fit_logistic
 
 
+def _announced(kind: Kind, match: Column) -> Column:
+    """A cue vouches only for a value that could be of its kind, so not for "dear Sales Team"."""
+    return match.before.rlike(announcing(kind.cues)) & ~kind.form(match.value).eqNullSafe(False)
+
+
 def _glued(match: Column) -> Column:
     return match.before.rlike(r"[\p{L}\p{N}_]\z") | match.after.rlike(r"^[\p{L}\p{N}_]")
 
@@ -28,7 +33,7 @@ def _glued(match: Column) -> Column:
 LABELERS: dict[str, Callable[[Kind, Gazetteers, Column], Column]] = {
     "form": lambda kind, _, match: kind.form(match.value),
     "gazetteer": lambda kind, lists, match: kind.gazetteer(lists, match.value),
-    "cue": lambda kind, _, match: F.when(match.before.rlike(announcing(kind.cues)), True),
+    "cue": lambda kind, _, match: F.when(_announced(kind, match), True),
     "other_cue": lambda kind, _, match: F.when(match.before.rlike(kind.against), False),
     "glued": lambda _kind, _, match: F.when(_glued(match), False),
 }

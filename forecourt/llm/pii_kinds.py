@@ -106,7 +106,7 @@ def _known_name(lists: Gazetteers, value: Column) -> Column:
     last = F.substring_index(value, " ", -1)
     is_common = lists.has("common_words", first) | lists.has("common_words", last)
     is_listed = lists.has("given_names", first) | lists.has("family_names", last)
-    return F.when(is_common | _is_impersonal(value), False).when(is_listed, True)
+    return F.when(is_common, False).when(is_listed & ~_is_impersonal(value), True)
 
 
 # Possessive repeats and the look-behinds change no match. They keep the regex engine from

@@ -104,7 +104,7 @@ def test_unlisted_names_are_found_with_precision_and_recall(spark):
         for seed in chance.sample(range(10**6), count):
             template = chance.choice(personal + other * 2)
             two_words = template in personal or "the {}" in template or "in {}" in template
-            filler = prose(seed, 1 + two_words, "de").title()
+            filler = " ".join(f"{word}a" for word in prose(seed, 1 + two_words).title().split())
             if template in personal:
                 filler = chance.choice([filler, *known])
             start = template.index("{}")

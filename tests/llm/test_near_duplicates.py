@@ -101,7 +101,8 @@ def test_pages_of_one_template_take_linearly_many_comparisons(spark, monkeypatch
     monkeypatch.setattr(tiles, "probability_jaccard", counting)
     counts = []
     for pages in (250, 1_000):
-        texts = [f"{prose(0, 100)} {prose(seed, 22)}" for seed in range(1, pages + 1)]
+        own_words = (" ".join(f"own{page}x{n}" for n in range(22)) for page in range(pages))
+        texts = [f"{prose(0, 100)} {words}" for words in own_words]
         texts += [f"{text} more" for text in texts[::10]] + [prose(0, 70)]
         rows = by_id(near_duplicate_classes(numbered(spark, texts)))
         expected = [*range(pages), *range(0, pages, 10), len(texts) - 1]

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from forecourt.llm.batches import GOLDEN, as_bytes, offsets_of
 
-# Words are filled in stretches of so many times the longest piece, all stretches advancing together.
+# Words are filled in stretches of so many times the longest piece, which all advance together.
 _STRETCH_PIECES = 3
 _MEMO_BITS = 20
 _CACHED_CALLS = 1 << 15

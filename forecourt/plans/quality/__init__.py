@@ -2,7 +2,7 @@
 
 from forecourt.plans.quality.audit import audit_database
 from forecourt.plans.quality.deliveries import load_deliveries
-from forecourt.plans.quality.instalments import audit_instalment
+from forecourt.plans.quality.instalments import audit_instalment, open_violations
 from forecourt.plans.quality.key_checks import (
     check_album_same_car,
     check_foreign_keys,
@@ -38,4 +38,5 @@ __all__ = [
     "find_price_slips",
     "load_deliveries",
     "load_validated_database",
+    "open_violations",
 ]

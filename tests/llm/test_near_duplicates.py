@@ -91,6 +91,18 @@ def test_classes_match_brute_force_in_crowded_buckets(spark, as_on_a_cluster, cr
     assert [row.class_size for row in rows] == [expected.count(each) for each in expected]
 
 
+def test_copies_are_found_from_the_threshold_up_and_never_below(spark):
+    # Of a text's 100 shingles, a copy that is cut short keeps just so many.
+    percents = [percent for percent in (70, 75, 79, 80, 81, 85, 90, 99) for _ in range(200)]
+    texts = []
+    for pair, percent in enumerate(percents):
+        words = [f"word{pair}x{n}" for n in range(104)]
+        texts += [" ".join(words), " ".join(words[: percent + 4])]
+    copies = by_id(near_duplicate_classes(numbered(spark, texts)))[1::2]
+    found = Counter(percent for percent, row in zip(percents, copies) if row.class_size == 2)
+    assert found == dict.fromkeys((80, 81, 85, 90, 99), 200)
+
+
 def test_pages_of_one_template_take_linearly_many_comparisons(spark, monkeypatch):
     comparisons = spark.sparkContext.accumulator(0)
 

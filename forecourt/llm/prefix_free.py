@@ -13,9 +13,18 @@ every string of the length looked for holds one, whatever the text.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from forecourt.llm.batches import GOLDEN, fingerprints, octets, run_starts
+from forecourt.llm.batches import (
+    GOLDEN,
+    as_bytes,
+    fingerprints,
+    from_bytes,
+    octets,
+    offsets_of,
+    run_starts,
+)
 
 _HASHED_BYTES = 8
 
@@ -35,6 +44,43 @@ class Phrases:
     name: np.ndarray
 
 
+class SuffixArray:
+    """Suffixes in sorted ``order``, with the bytes that each has in ``common`` with the next."""
+
+    def __init__(self, order: np.ndarray, common: np.ndarray):
+        self.order, self.common, self._place = order, common, np.argsort(order)
+
+    def ranks(self, length: int) -> np.ndarray:
+        """Each suffix's rank from 0 by its first ``length`` bytes, equal ones sharing a rank."""
+        return offsets_of(self.common < length)[self._place]
+
+
+class Dictionary:
+    """The distinct ``phrases`` among some ranges of bytes, sorted, and each range's rank."""
+
+    def __init__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray):
+        sizes = end - start
+        self._width = int(sizes.max())
+        spelled = _rows(data, start, self._width)[np.arange(self._width) < sizes[:, None]]
+        encoded = from_bytes(spelled, offsets_of(sizes)).dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary)
+        self.phrases = encoded.dictionary.take(order)
+        self.ranks = np.argsort(order.to_numpy())[encoded.indices.to_numpy()]
+        self._data, self._offsets = as_bytes(self.phrases)
+
+    def suffixes(self) -> SuffixArray:
+        """The phrases sorted backwards, which lists equal suffixes of every length side by side."""
+        backwards = _rows(self._data[::-1], len(self._data) - self._offsets[1:], self._width)
+        order = np.argsort(backwards.view(f"S{self._width}").ravel())
+        return SuffixArray(order, _agreement(backwards[order[:-1]], backwards[order[1:]]))
+
+    def common_prefix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many bytes the phrases of each two ranks start alike with."""
+        sizes = np.diff(self._offsets)
+        spelled = (_rows(self._data, self._offsets[ranks], self._width) for ranks in (left, right))
+        return np.minimum.reduce([_agreement(*spelled), sizes[left], sizes[right]])
+
+
 class PrefixFreeParser:
     """Parses texts and orders their suffixes, as far as their first ``depth`` bytes."""
 
@@ -70,24 +116,54 @@ class PrefixFreeParser:
             fingerprints(data, start, end - start).view(np.int64),
         )
 
+    def order(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[Dictionary, np.ndarray, SuffixArray]:
+        """Parse passages that each hold a trigger, and sort the parse after their first phrases.
+
+        Gives the dictionary, the rank of each passage's first phrase in it, and the order of the
+        passages from their first triggers on. That order comes from phrase ranks alone. A passage
+        ends with a phrase that is cut short, and so sorts before those that it is a prefix of.
+        """
+        opening = self.triggers(data)
+        row = np.searchsorted(offsets, opening, side="right") - 1
+        inside = opening + self.trigger_size <= offsets[row + 1]
+        opening, row = opening[inside], row[inside]
+        is_first = run_starts(row)
+        first, is_last = np.flatnonzero(is_first), np.roll(is_first, -1)
+        end = np.where(is_last, offsets[row + 1], np.roll(opening, -1) + self.trigger_size)
+        dictionary = Dictionary(
+            data,
+            np.concatenate([offsets[:-1], opening]),
+            np.concatenate([opening[first] + self.trigger_size, end]),
+        )
+        heads, following = np.split(dictionary.ranks, [len(first)])
+
+        step = np.arange(len(row)) - first[row]
+        parse = np.full((len(first), step.max() + 1), -1, np.int32)
+        parse[row, step] = following
+        order = np.lexsort(parse.T[::-1])
+        # Neighbours share their equal phrases, and then the start of the first two that differ.
+        left, right = order[:-1], order[1:]
+        parting = np.minimum(_agreement(parse[left], parse[right]), step[is_last][left])
+        common = opening[first[left] + parting] - opening[first[left]]
+        common += dictionary.common_prefix(parse[left, parting], parse[right, parting])
+        return dictionary, heads, SuffixArray(order, common)
+
     def repeats(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The range of each phrase that is covered by suffixes equal to an earlier phrase's.
 
         ``data`` holds the bytes of phrases in corpus order. A range without a repeat is empty.
         """
-        triggers = self.triggers(data)
-        closing = triggers[np.searchsorted(triggers, offsets[:-1])]
-        lead, reach = closing - offsets[:-1], offsets[1:] - closing
-        padded = np.pad(data, (self.max_gap, self.depth))
-        aligned = sliding_window_view(padded, self.max_gap + self.depth)[closing]
-        # Sorted backwards, the phrases list their equal suffixes of every length side by side.
-        dictionary = _SuffixArray(aligned[:, self.max_gap + self.trigger_size - 1 :: -1])
-        parse = _SuffixArray(aligned[:, self.max_gap :])
+        dictionary, heads, parse = self.order(data, offsets)
+        suffixes = dictionary.suffixes()
+        lead = pc.binary_length(dictionary.phrases).to_numpy()[heads] - self.trigger_size
+        reach = np.diff(offsets) - lead
 
         start, end = np.zeros_like(lead), np.zeros_like(lead)
         for ahead in range(self.max_gap):
             rows = np.flatnonzero((ahead <= lead) & (ahead + reach >= self.depth))
-            ranks = dictionary.ranks(ahead + self.trigger_size)[rows] * len(lead)
+            ranks = suffixes.ranks(ahead + self.trigger_size)[heads[rows]] * len(lead)
             ranks += parse.ranks(self.depth - ahead)[rows]
             order = np.argsort(ranks, kind="stable")
             later = rows[order[~run_starts(ranks[order])]]
@@ -96,18 +172,12 @@ class PrefixFreeParser:
         return start, end
 
 
-class _SuffixArray:
-    """The rows of a byte matrix in sorted order, with the common prefixes of neighbours."""
+def _rows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A matrix of the ``width`` bytes from each start, with zeros past the end."""
+    return sliding_window_view(np.pad(data, (0, width)), width)[starts]
 
-    def __init__(self, suffixes: np.ndarray):
-        suffixes = np.ascontiguousarray(suffixes)
-        width = suffixes.shape[1]
-        order = np.argsort(suffixes.view(f"S{width}").ravel())
-        differs = suffixes[order[1:]] != suffixes[order[:-1]]
-        common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-        self._common_prefix = np.concatenate([[width], common])
-        self._place = np.argsort(order)
 
-    def ranks(self, length: int) -> np.ndarray:
-        """Each row's rank from 0 by its first ``length`` bytes, equal ones sharing a rank."""
-        return np.cumsum(self._common_prefix < length)[self._place]
+def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many leading columns the rows of two matrices are equal."""
+    differs = left != right
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), left.shape[1])

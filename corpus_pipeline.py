@@ -17,7 +17,7 @@ from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.pii import fit_pii_model, redact_pii
 from forecourt.llm.queries import MIX_RECIPE, PIECE_MODEL, read_corpus
 from forecourt.llm.sentence_pieces import load_piece_model, round_trip
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize_only
 from forecourt.sources.store import Store
 
 
@@ -82,15 +82,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents of the landing folder ``sf_dir``.
 
-    The result goes with the application, unless ``output_dir`` names a store. That then keeps each
-    stage as a table, and a run that was stopped goes on after the last stage that it has.
+    A stage's table is removed once the next is written, and the result goes with the application,
+    unless ``output_dir`` names a store. That then keeps each stage as a table, and a run that was
+    stopped goes on after the last stage that it has.
     """
-    docs, store = read_corpus(spark, sf_dir), Store(spark, output_dir) if output_dir else None
+    if not output_dir:
+        return materialize_only(_apply_first, spark, sf_dir, len(STAGES))
+    docs, store = read_corpus(spark, sf_dir), Store(spark, output_dir)
     for name, stage in STAGES:
-        if store is None:
-            docs = materialize(stage(spark, docs, sf_dir))
-            continue
         if name not in store:
             store.commit({name: stage(spark, docs, sf_dir)})
         docs = store[name]
     return docs
+
+
+def _apply_first(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """The result of the first ``count`` stages, the last of which reads a written table."""
+    _, stage = STAGES[count - 1]
+    if count == 1:
+        return stage(spark, read_corpus(spark, sf_dir), sf_dir)
+    return stage(spark, materialize_only(_apply_first, spark, sf_dir, count - 1), sf_dir)

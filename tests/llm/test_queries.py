@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 from zlib import crc32
 
 import duckdb
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from forecourt.jobs import sql_definition
 from forecourt.llm import queries
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, shared_folder
 from forecourt.sources.store import Store
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support.tables import bag, landed
@@ -130,3 +131,14 @@ def test_the_pipeline_runs_on_an_empty_corpus_and_keeps_its_stages(spark, tmp_pa
     for output_dir in (None, out, out):
         assert corpus_pipeline.run(spark, str(tmp_path), output_dir).isEmpty()
     assert Store(spark, out).version == len(corpus_pipeline.STAGES)
+
+
+def test_the_pipeline_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    texts = {1: prose(1, 60), 2: prose(2, 60)}
+    docs = documents(spark, [*texts.items(), (3, texts[1])])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(Path(shared_folder(spark)).glob("*/scratch-*"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(Path(shared_folder(spark)).glob("*/scratch-*")) - before) == 1
+    decoded = {row.doc_id: row.decoded_sha256 for row in tokens.collect()}
+    assert decoded == {doc_id: digest(text) for doc_id, text in texts.items()}

@@ -3,10 +3,13 @@
 Equal passages are neighbours in suffix order, and they share the trigger that closes their first
 phrase. So the order is built per trigger, from about one row per 23 bytes rather than one per byte:
 
-1. The parse is sorted by trigger and by the name of what follows. A phrase that continues like
-   an earlier one repeats in all its suffixes, which settles most of a repetitive corpus.
-2. Only where one trigger has different surroundings are the bytes fetched. The suffix arrays of
-   those phrases and of the parse after them are combined to find the exact edges of each repeat.
+1. Phrases are named by a fingerprint of their bytes and of what follows, and reduced to the first
+   of each name: by every task for itself, then across tasks. The others repeat in all their
+   suffixes, which settles most of a repetitive corpus. A name that is alone with its trigger has
+   no neighbour left to be compared with.
+2. Only where one trigger has different names are the bytes fetched. For each block of triggers, the
+   distinct phrases are sorted into a dictionary and the parse is sorted by their ranks. These two
+   orders combine into that of the suffixes, which gives the exact edges of each repeat.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,7 @@ from forecourt.llm.batches import (
 )
 from forecourt.llm.columns import bind, text_or_empty
 from forecourt.llm.prefix_free import PrefixFreeParser
+from forecourt.llm.recent_phrases import RecentPhrases
 from forecourt.operators.frames import null_safe_join, splittable
 from forecourt.sources.scratch import materialize, releasing_shuffles
 
@@ -39,6 +43,7 @@ _SPAN_SCHEMA = "doc_id long, variant long, start int, end int"
 _LAST_ID = 2**63 - 1
 _PIECE_BYTES = 1 << 18
 _BATCH_BYTES = 1 << 21
+_REMEMBERED_BATCHES = 16
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_phrases: int = 50_000) -> DataFrame:
@@ -51,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_phrases: int = 5
     A trigger with over ``block_phrases`` different surroundings is ordered by a shuffle instead
     of within a task, with the same result. Null and short texts lose nothing. A null id comes
     last. Repeated rows are one document and share its result; different texts under one id are
-    ordered by a hash.
+    ordered by a hash. Texts are read whole however long, and an empty table gives no rows.
     """
     parser = PrefixFreeParser(min_bytes)
     ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
@@ -86,41 +91,40 @@ def _parse(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     offsets = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(_PIECE_BYTES)))
     piece = F.substring("bytes", F.col("offset") + 1, _PIECE_BYTES + parser.depth - 1)
     pieces = texts.withColumn("offset", F.explode(offsets)).withColumn("bytes", piece)
-    return pieces.mapInArrow(
-        partial(_parse_batches, parser),
-        f"trigger long, name long, {_SPAN_SCHEMA}, salt long, repeated boolean, branches boolean",
+    in_order = pieces.sortWithinPartitions(F.asc_nulls_last("doc_id"), "variant", "offset")
+    return in_order.mapInArrow(
+        partial(_parse_batches, parser), f"trigger long, name long, {_SPAN_SCHEMA}, salt long"
     )
 
 
 def _parse_batches(parser: PrefixFreeParser, batches: Batches) -> Batches:
-    """Parse, and settle what a batch can by itself.
+    """Parse pieces that come in corpus order, and settle what the task can by itself.
 
-    Only a trigger's first phrase in the batch has to meet those of other batches. The rest
-    already know that they are ``repeated`` or that the trigger ``branches``, and get a ``salt``.
+    A run of phrases that it has met before becomes one row without a ``name``. Two names prove that
+    a trigger branches, so only its first two have to meet all those of other tasks. Further ones
+    get a ``salt``, and meet only their own copies.
     """
+    recent = RecentPhrases(_REMEMBERED_BATCHES)
     for batch in bounded(batches, _BATCH_BYTES, "bytes"):
-        batch = _in_corpus_order(batch, "offset")
         phrases = parser.parse(*as_bytes(batch["bytes"]))
-        order = np.lexsort((phrases.name, phrases.trigger))
-        row, trigger, name = phrases.row[order], phrases.trigger[order], phrases.name[order]
+        number = recent.enter(phrases.trigger, phrases.name)
+        opens = (number > 0) | run_starts(phrases.row, number)
+        row, name, number = phrases.row[opens], phrases.name[opens], number[opens]
         offset = batch["offset"].to_numpy()[row]
-        start, end = phrases.start[order] + offset, phrases.end[order] + offset
+        start, end = phrases.start[opens] + offset, phrases.end[np.roll(opens, -1)] + offset
 
-        leads, is_new = run_starts(trigger), run_starts(trigger, name)
-        group = np.cumsum(leads) - 1
         ids = batch["doc_id"].take(row)
         place = ids.fill_null(_LAST_ID).to_numpy().view(np.uint64) * GOLDEN + start.view(np.uint64)
+        salt = np.where(number == 0, scramble(place).view(np.int64), name) >> 40 | 1
         yield pa.record_batch(
             {
-                "trigger": trigger,
-                "name": name,
+                "trigger": phrases.trigger[opens],
+                "name": pa.array(name, mask=number == 0),
                 "doc_id": ids,
                 "variant": batch["variant"].take(row),
                 "start": start.astype(np.int32),
                 "end": end.astype(np.int32),
-                "salt": np.where(leads, 0, 1 + (scramble(place) >> 40).view(np.int64)),
-                "repeated": ~is_new,
-                "branches": np.bincount(group, is_new)[group] > 1,
+                "salt": np.where((number == 1) | (number == 2), 0, salt),
             }
         )
 
@@ -132,12 +136,12 @@ def _shared_phrases(phrases: DataFrame) -> DataFrame:
     )
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     names_differ = F.min("name").over(whole) != F.max("name").over(whole)
-    seen_before = F.lag("name").over(in_order).eqNullSafe(F.col("name"))
+    seen_before = F.isnull("name") | F.lag("name").over(in_order).eqNullSafe(F.col("name"))
     judged = phrases.select(
         *_SPAN,
         "trigger",
-        (F.col("repeated") | seen_before).alias("repeated"),
-        (F.max("branches").over(whole) | names_differ).alias("branches"),
+        seen_before.alias("repeated"),
+        ((F.col("salt") != 0) | names_differ).alias("branches"),
     )
     return judged.where("repeated OR branches").select(
         *_SPAN, "repeated", F.when(~F.col("repeated"), F.col("trigger")).alias("trigger")
@@ -165,7 +169,7 @@ def _with_bytes(phrases: DataFrame, texts: DataFrame, block_phrases: int) -> Dat
 def _repeats_in_blocks(phrases: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     def order_suffixes(batches: Batches) -> Batches:
         for block in _whole_triggers(batches):
-            block = _in_corpus_order(block, "start")
+            block = block.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
             start, end = parser.repeats(*as_bytes(block["bytes"]))
             offset = block["start"].to_numpy()
             edges = [pa.array(offset + edge, pa.int32()) for edge in (start, end)]
@@ -206,10 +210,6 @@ def _whole_triggers(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _in_corpus_order(batch: pa.RecordBatch, position: str) -> pa.RecordBatch:
-    return batch.sort_by([(name, "ascending") for name in (*_DOCUMENT, position)])
-
-
 def _cut(batches: Batches) -> Batches:
     """Merge each text's spans where they touch, and keep the bytes outside them."""
     for batch in bounded(batches, _BATCH_BYTES, "bytes"):

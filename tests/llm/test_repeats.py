@@ -1,13 +1,22 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from forecourt.llm import repeats
+from forecourt.llm.batches import as_bytes
 from forecourt.llm.prefix_free import PrefixFreeParser
+from forecourt.llm.recent_phrases import RecentPhrases
 from forecourt.llm.repeats import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
+from tests.support import tables
 
 
 def brute_force(texts, size):
@@ -50,6 +59,62 @@ def test_every_string_of_full_depth_holds_a_trigger(text):
     assert (triggers[np.searchsorted(triggers, starts)] + parser.trigger_size <= starts + 100).all()
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(
+        st.lists(st.sampled_from([b"\0" * 6, b"abcdef", b"abcde\xff"]), min_size=3, max_size=8),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_phrase_ranks_order_the_parse_as_its_bytes_would(stitches):
+    parser, passages = PrefixFreeParser(17), [b"".join(parts) for parts in stitches]
+    dictionary, heads, parse = parser.order(*as_bytes(pa.array(passages)))
+    phrases = dictionary.phrases.to_pylist()
+    assert phrases == sorted(set(phrases))
+
+    leads = [parser.triggers(np.frombuffer(passage, np.uint8))[0] for passage in passages]
+    first_phrases = [each[: lead + parser.trigger_size] for each, lead in zip(passages, leads)]
+    assert [phrases[head] for head in heads] == first_phrases
+    tails = [passages[row][leads[row] :] for row in parse.order]
+    assert tails == sorted(tails)
+    assert parse.common.tolist() == [len(commonprefix(pair)) for pair in pairwise(tails)]
+
+
+def test_a_task_forgets_only_the_phrases_that_stay_away():
+    recent = RecentPhrases(batches=2)
+
+    def enter(*entries):
+        return recent.enter(*np.array(entries, np.int64).reshape(-1, 2).T).tolist()
+
+    assert enter((7, 1), (8, 1), (7, 1), (7, 2)) == [1, 1, 0, 2]
+    assert enter((7, 3), (7, 1)) == [3, 0]
+    assert enter() == []
+    assert enter((7, 1), (8, 1), (7, 2)) == [0, 1, 3]
+
+
+def test_a_passage_in_every_batch_leaves_a_task_only_a_few_times():
+    def batch(number):
+        text = f"{prose(number, 30)} {prose(0, 80)} {prose(1_000 + number, 30)}".encode()
+        return pa.record_batch({"doc_id": [number], "variant": [0], "offset": [0], "bytes": [text]})
+
+    parser = PrefixFreeParser(100)
+    parsed = repeats._parse_batches(parser, map(batch, range(1, 201)))
+    rows = pa.Table.from_batches(parsed).to_pylist()
+    sent = Counter((row["trigger"], row["salt"]) for row in rows)
+    hot = parser.parse(*as_bytes(pa.array([prose(0, 80)]))).trigger.tolist()
+    assert max(sent[trigger, 0] for trigger in hot) == 2
+    # Triggers across the passage's edges come only now and then, and may be forgotten in between.
+    assert max(sent.values()) <= 2 * 200 / repeats._REMEMBERED_BATCHES
+    assert [row["doc_id"] for row in rows if row["name"] is None] == list(range(2, 201))
+
+
+def test_many_batches_out_of_order_match_brute_force(spark):
+    texts = [*patchwork(300), *patchwork(100)]
+    with tables.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert cut(numbered(spark, texts).repartition(2)) == brute_force(texts, 100)
+
+
 @pytest.mark.parametrize("min_bytes, block_phrases", [(100, 50_000), (100, 6), (17, 50_000)])
 def test_matches_brute_force(spark, as_on_a_cluster, min_bytes, block_phrases):
     texts = [*patchwork(300), *ODD_TEXTS, *patchwork(20)]

@@ -153,11 +153,14 @@ def _search(outline: DataFrame, shards: int, total: int) -> Row:
         return F.aggregate(_up_to(shards), _long(0), lambda start, _: fill(start, room)) < total
 
     in_order = outline.agg(F.sort_array(F.collect_set(F.struct("*"))).alias("borders"))
+    # A generator builds each array once. A projection would be folded into the loops, and copy a
+    # whole array for every look at one of its elements.
+    arrays = F.struct(*(F.col("borders")[name].alias(name) for name in outline.columns))
     first_keys = F.transform(
         _even_cuts(at, capacity, shards, total), lambda cut: F.col("key")[_last_at_most(at, cut)]
     )
     return (
-        in_order.select("borders.at", "borders.number", "borders.key")
+        in_order.select(F.inline(F.array(arrays)))
         .withColumn("capacity", _highest(too_small, F.lit(total)) + 1)
         .withColumn("cuts", _walk(0, shards, lambda start, _: fill(start, capacity)))
         .select(

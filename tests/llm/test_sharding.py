@@ -52,6 +52,24 @@ def test_the_largest_shard_is_as_small_as_can_be(spark, as_on_a_cluster, seed, s
     assert min(loads) > 0
 
 
+def test_a_thousand_shards_have_no_byte_of_capacity_to_spare(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "concat(id, repeat('x', int(pmod(hash(id), 200)))) AS text"
+    )
+    plan = plan_shards(docs, 1_000)
+    sized = docs.select(plan.key().alias("key"), (F.length("text") + 8).alias("size"))
+    line = sized.orderBy("key").toArrow()
+    ends = np.cumsum([0, *line["size"].to_numpy()])
+    cuts = ends[np.searchsorted(line["key"].to_numpy(), plan.first_keys)]
+    assert len(cuts) == 1_000 and cuts[0] == 0
+    assert np.diff(cuts, append=ends[-1]).max() == plan.capacity
+
+    reached = 0
+    for _ in range(1_000):
+        reached = ends[np.searchsorted(ends, reached + plan.capacity) - 1]
+    assert reached < ends[-1]
+
+
 def test_a_huge_group_and_a_very_long_text_get_shards_of_their_own(spark, as_on_a_cluster):
     texts = ["copy " * 20] * 1_000 + ["long " * 200_000] + [f"text {n:04}" for n in range(2_200)]
     assert checked_loads(numbered(spark, texts), 24) == [1_000_008, 108_000, *[1_700] * 22]

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import splittable, union_all
 from forecourt.operators.keys import missing_parents, row_key
 from forecourt.operators.rules import as_stored
+from forecourt.operators.sizing import bounded_tasks
 from forecourt.schema.model import Table, UniqueKey
 from forecourt.schema.tables import ALBUM_ENTRIES, DATA_TABLES
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Source, open_tables, without_repeats
 
 
@@ -17,9 +19,10 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     ``distinct_rows`` is 1 for harmless exact repeats and higher where the rows conflict.
     """
     tables = open_tables(spark, source)
-    return union_all(
-        _repeated_keys(tables[table.name], table) for table in DATA_TABLES.values() if table.repeats
-    )
+    landed = {name: tables[name] for name, table in DATA_TABLES.items() if table.repeats}
+    repeated = union_all(_repeated_keys(rows, DATA_TABLES[name]) for name, rows in landed.items())
+    with bounded_tasks(*landed.values()):
+        return materialize(repeated)
 
 
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:

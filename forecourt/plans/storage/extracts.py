@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import matching, union_all
+from forecourt.operators.hot_keys import HotKeys
+from forecourt.operators.sizing import bounded_tasks
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.sources.scratch import materialize, output_folder, scratch_scope
 from forecourt.sources.tables import Source, Tables, open_tables, without_repeats
@@ -13,6 +15,12 @@ _FOLDER = "dealer_extracts"
 # The dealer whose extract a row is in. It names a folder and is no column of the files.
 _OWNER = "dealer"
 
+# The tables that may repeat a row and hold any number of rows per car.
+_MANY_PER_CAR = ("car_links", "media", "album_media")
+
+# A car with more than one in so many of their rows is split.
+_PIECES = 1_000
+
 
 def export_dealer_databases(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -28,14 +36,15 @@ def export_dealer_databases(
     one, so that a small dealer gets one file and not eleven.
     """
     folder = f"{output_folder(spark, output_dir, _FOLDER)}/{_FOLDER}"
-    with scratch_scope():
+    tables = open_tables(spark, source)
+    with scratch_scope(), bounded_tasks(*(tables[name] for name in DATA_TABLES)):
         stacked = union_all(
             rows.select(_OWNER, F.struct(*DATA_TABLES[name].columns).alias(name))
-            for name, rows in _extracts(open_tables(spark, source)).items()
+            for name, rows in _extracts(tables).items()
         )
         # Small dealers share a task and a large one is split over many.
         writer = stacked.hint("rebalance", _OWNER).write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=_OWNER)
+        writer.parquet(folder, mode="overwrite", partitionBy=_OWNER, compression="zstd")
     return (
         spark.read.schema(stacked.schema)
         .parquet(folder)
@@ -55,24 +64,32 @@ def _extracts(tables: Tables) -> dict[str, DataFrame]:
     """Each table's distinct rows, once per extract that holds them."""
     rows = {name: without_repeats(tables[name], table) for name, table in DATA_TABLES.items()}
     dealers = rows["dealers"].select("dealer_id")
-    held = {
-        name: matching(rows[name], dealers).withColumn(_OWNER, F.col("dealer_id"))
-        for name in ("dealers", "cars_dealers", "car_sales")
-    }
+
+    def of_dealers(own: DataFrame) -> DataFrame:
+        return matching(own, dealers).withColumn(_OWNER, F.col("dealer_id"))
 
     def named(column: str, *naming: DataFrame) -> DataFrame:
         ids = union_all(each.select(_OWNER, column) for each in naming)
-        return materialize(ids.dropna().distinct())
+        return materialize(ids.where(F.isnotnull(column)).distinct())
 
-    cars = named("car_id", held["cars_dealers"], held["car_sales"])
+    held = {name: of_dealers(rows[name]) for name in ("dealers", "cars_dealers", "car_sales")}
+    sales = of_dealers(tables["car_sales"])
+    cars = named("car_id", of_dealers(tables["cars_dealers"]), sales)
     held["cars"] = rows["cars"].join(cars.toDF(_OWNER, "id"), "id")
-    for name in ("car_profiles", "car_links", "media", "photo_albums", "album_media"):
+    for name in ("car_profiles", "photo_albums"):
         held[name] = rows[name].join(cars, "car_id")
+
+    # Repeats share their car and its part, so one shuffle both drops them and finds the owners.
+    hot = HotKeys.of(union_all(tables[name].select("car_id") for name in _MANY_PER_CAR), _PIECES)
+    owners, place = cars.withColumn("part", hot.every_part("car_id")), ["car_id", "part"]
+    for name in _MANY_PER_CAR:
+        parted = tables[name].withColumn("part", hot.own_part("car_id", *DATA_TABLES[name].columns))
+        held[name] = parted.repartition(*place).distinct().join(owners.hint("merge"), place)
     for name, column in (("photo_albums", "album_id"), ("media", "media_id")):
         ids = tables[name].join(cars, "car_id").select(_OWNER, F.col("id").alias(column))
         held["album_media"] = matching(held["album_media"], ids)
 
-    clients = named("client_id", held["car_sales"], tables["car_links"].join(cars, "car_id"))
+    clients = named("client_id", sales, tables["car_links"].join(cars, "car_id"))
     held["client_records"] = rows["client_records"].join(clients.toDF(_OWNER, "id"), "id")
     # The lists are a fixed hundred entries or so.
     lists = rows["lookups"].agg(F.collect_list(F.struct("*"))).scalar()

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
+from forecourt.operators.sizing import bounded_tasks
 from forecourt.plans.storage.clustered import Layout
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Source
 
 DATABASE = "dealership_paths"
@@ -47,9 +49,11 @@ def write_access_paths(
         )
         for copy, (name, key) in _LAYOUT.copies.items()
     )
-    return keyed.groupBy("table_name", "key_column", "key_value").agg(
+    counts = keyed.groupBy("table_name", "key_column", "key_value").agg(
         F.count("*").alias("row_count"), F.count_distinct("car_id").alias("cars_count")
     )
+    with bounded_tasks(*stored.values()):
+        return materialize(counts)
 
 
 def fetch_rows(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.sizing import bounded_tasks
 from forecourt.plans.storage.database import create_database, require_identifier, subfolder
 from forecourt.schema.tables import DATA_TABLES
 from forecourt.session import concurrently
@@ -66,7 +67,8 @@ class Layout:
 
         store.commit({}, {self._buckets_property: None})
         create_database(spark, database, folder)
-        written = concurrently(spark, write_copy, self.copies)
+        with bounded_tasks(*(tables[name] for name in dict(self.copies.values()))):
+            written = concurrently(spark, write_copy, self.copies)
         store.commit({}, {self._buckets_property: buckets, **(properties or {})})
         return written
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import labels_frame, union_all
 from forecourt.operators.keys import flag_orphans, missing_parents, with_first_holder
 from forecourt.operators.rules import Rule, as_stored, first_broken, value_rules
+from forecourt.operators.sizing import bounded_tasks
 from forecourt.plans.writes.identity import LAST_IDS
 from forecourt.plans.writes.job import RECORDS
 from forecourt.schema.model import Table
@@ -41,7 +42,7 @@ def load_validated_database(
 
     for tier in TIERS:
         landed = {table.name: tables[table.name] for table in tier}
-        with scratch_scope():
+        with scratch_scope(), bounded_tasks(*landed.values(), *loaded.values()):
             missing = materialize(missing_parents(landed, loaded))
             sides = concurrently(spark, stage_table, landed)
         for name, (accepted, refused) in sides.items():

@@ -5,6 +5,9 @@ the weight of those that it does. Their probability Jaccard similarity is at mos
 ``1 / (1 + odds of one + odds of the other)``. With all shingles ordered from the rarest, neither
 text shares any before the first that both have, which bounds both odds at that shingle. Pages of
 one template have spent their allowance on their own words before the template begins.
+
+Any order keeps that bound. So a short list of the commonest shingles is put last and given to every
+task, which then sends on only the weight of those that lie beyond a text's allowance.
 """
 
 from collections.abc import Iterator
@@ -12,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from forecourt.operators.frames import splittable
 from forecourt.sources.scratch import materialize
 
 _ROUNDING = 1e-6
+_LISTED_SHINGLES = 1 << 16
 
 
 def prefix_buckets(texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -28,14 +33,18 @@ def prefix_buckets(texts: DataFrame, nearness: Nearness) -> DataFrame:
 
     Any two near texts meet in a bucket where at least one of them ``is_central``.
     """
-    schema = "node long, bucket long, share double"
-    shingles = materialize(texts.mapInArrow(partial(_shingles, nearness), schema))
-    shared = shingles.groupBy("bucket").count().where("count > 1")
-    from_here_on = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     odds, allowance = F.col("odds"), 1 / nearness.threshold - 1 + _ROUNDING
+    common = _commonest(texts, nearness)
+    schema = "node long, bucket long, share double, rank int, beyond double"
+    leading = partial(_shingles, nearness, common, allowance)
+    shingles = materialize(texts.mapInArrow(leading, schema))
+    counts = shingles.groupBy("bucket", "rank").count()
+    shared = counts.where(f"count > 1 OR rank < {len(common)}").drop("rank")
+    from_here_on = Window.partitionBy("node").orderBy("rank", F.desc("count"), "bucket")
+    weight = F.col("beyond") + F.sum("share").over(from_here_on)
     prefixes = materialize(
         shingles.join(splittable(shared), "bucket")
-        .select("bucket", "node", (1 / F.sum("share").over(from_here_on) - 1).alias("odds"))
+        .select("bucket", "node", (1 / weight - 1).alias("odds"))
         .where(odds <= allowance)
     )
     lowest = prefixes.groupBy("bucket").agg(F.min("odds").alias("lowest"))
@@ -46,14 +55,46 @@ def prefix_buckets(texts: DataFrame, nearness: Nearness) -> DataFrame:
     )
 
 
-def _shingles(nearness: Nearness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _commonest(texts: DataFrame, nearness: Nearness) -> np.ndarray:
+    """A bounded list of shingles that a crowd of texts have, from the most common."""
+    repeated = texts.select("text").mapInArrow(partial(_repeated, nearness), "bucket long, n long")
+    totals = repeated.groupBy("bucket").agg(F.sum("n").alias("n")).where(f"n > {nearness.crowd}")
+    listed = totals.orderBy(F.desc("n"), "bucket").limit(_LISTED_SHINGLES)
+    return listed.toArrow()["bucket"].to_numpy()
+
+
+def _repeated(nearness: Nearness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, BATCH_BYTES, "text"):
+        hashes = shingle(batch["text"], nearness.shingle_words).hashes.view(np.int64)
+        buckets, counts = np.unique(hashes, return_counts=True)
+        yield pa.record_batch({"bucket": buckets[counts > 1], "n": counts[counts > 1]})
+
+
+def _shingles(
+    nearness: Nearness, common: np.ndarray, allowance: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles with their ``rank`` in ``common``, which is its length for the others.
+
+    The common ones that are out of the text's ``allowance`` have no row, and weigh ``beyond``.
+    """
     for batch in bounded(batches, BATCH_BYTES, "text"):
         found = shingle(batch["text"], nearness.shingle_words)
         text = np.repeat(np.arange(len(batch)), np.diff(found.offsets))
+        bucket = found.hashes.view(np.int64)
+        share = found.weights / np.bincount(text, found.weights)[text]
+        rank = pc.index_in(bucket, pa.array(common)).fill_null(len(common)).to_numpy()
+        order = np.lexsort((rank, text))
+        bucket, share, rank = bucket[order], share[order], rank[order]
+
+        total = np.cumsum(share)
+        from_here_on = total - (total - share)[found.offsets[text]]
+        is_beyond = (rank < len(common)) & (from_here_on * (1 + allowance) < 1)
         yield pa.record_batch(
             {
                 "node": batch["node"].take(text),
-                "bucket": found.hashes.view(np.int64),
-                "share": found.weights / np.bincount(text, found.weights)[text],
+                "bucket": bucket,
+                "share": share,
+                "rank": rank,
+                "beyond": np.bincount(text, share * is_beyond)[text],
             }
-        )
+        ).filter(~is_beyond)

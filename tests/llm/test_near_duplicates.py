@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm import tiles
+from forecourt.llm import prefixes, tiles
 from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from forecourt.llm.probminhash import Nearness, probability_jaccard, shingle, sign
 from tests.llm.corpus import by_id, documents, numbered, prose
@@ -123,6 +123,28 @@ def test_pages_of_one_template_take_linearly_many_comparisons(spark, monkeypatch
     assert 0 < counts[1] < 5 * counts[0] < 25 * 250
 
 
+def test_a_crowd_sends_on_few_shingles_and_all_its_near_pairs_meet(spark, monkeypatch):
+    sizes, materialize = [], prefixes.materialize
+
+    def counting(rows):
+        written = materialize(rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(prefixes, "materialize", counting)
+    texts = [edited(prose(1, 150), 1 + seed % 3, seed) for seed in range(120)]
+    crowd = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    buckets = [{} for _ in texts]
+    for bucket, node, is_central in prefixes.prefix_buckets(crowd, Nearness()).collect():
+        buckets[node][bucket] = is_central
+
+    shingles = list(map(counted, texts))
+    assert max(sizes) < sum(map(len, shingles)) / 4
+    for (x, ours), (y, theirs) in combinations(zip(shingles, buckets), 2):
+        if similarity(x, y) >= 0.8 - 1e-9:
+            assert any(ours[each] or theirs[each] for each in ours.keys() & theirs.keys())
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(1, 150_000)
     rows = [(5, long_text), (4, edited(long_text, 100, seed=1)), (None, long_text.upper())]

@@ -8,6 +8,9 @@ one template have spent their allowance on their own words before the template b
 
 Any order keeps that bound. So a short list of the commonest shingles is put last and given to every
 task, which then sends on only the weight of those that lie beyond a text's allowance.
+
+Most other shingles belong to a single text, and can start no match. They are told apart in one
+shuffle, which deals packed shingles into parts of bounded size. Only the shared ones become rows.
 """
 
 from collections.abc import Iterator
@@ -19,13 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import bounded
+from forecourt.llm.batches import as_bytes, bounded, from_bytes, offsets_of, scramble
 from forecourt.llm.probminhash import BATCH_BYTES, Nearness, shingle
 from forecourt.operators.frames import splittable
 from forecourt.sources.scratch import materialize
 
 _ROUNDING = 1e-6
 _LISTED_SHINGLES = 1 << 16
+_UNLISTED = np.iinfo(np.int32).max
+_SHINGLES_PER_PART = 1 << 19
+_PACKED = np.dtype([("bucket", "<i8"), ("node", "<i8"), ("share", "<f8"), ("rank", "<i4")])
 
 
 def prefix_buckets(texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -34,18 +40,17 @@ def prefix_buckets(texts: DataFrame, nearness: Nearness) -> DataFrame:
     Any two near texts meet in a bucket where at least one of them ``is_central``.
     """
     odds, allowance = F.col("odds"), 1 / nearness.threshold - 1 + _ROUNDING
-    common = _commonest(texts, nearness)
-    schema = "node long, bucket long, share double, rank int, beyond double"
-    leading = partial(_shingles, nearness, common, allowance)
-    shingles = materialize(texts.mapInArrow(leading, schema))
-    counts = shingles.groupBy("bucket", "rank").count()
-    shared = counts.where(f"count > 1 OR rank < {len(common)}").drop("rank")
+    common, total = _census(texts, nearness)
+    dealing = partial(_parcels, nearness, common, allowance, 1 + total // _SHINGLES_PER_PART)
+    shared = (
+        texts.mapInArrow(dealing, "part long, shingles binary")
+        .groupBy("part")
+        .applyInArrow(_shared, "bucket long, node long, share double, rank int, count long")
+    )
     from_here_on = Window.partitionBy("node").orderBy("rank", F.desc("count"), "bucket")
-    weight = F.col("beyond") + F.sum("share").over(from_here_on)
+    weight = F.sum("share").over(from_here_on)
     prefixes = materialize(
-        shingles.join(splittable(shared), "bucket")
-        .select("bucket", "node", (1 / weight - 1).alias("odds"))
-        .where(odds <= allowance)
+        shared.select("bucket", "node", (1 / weight - 1).alias("odds")).where(odds <= allowance)
     )
     lowest = prefixes.groupBy("bucket").agg(F.min("odds").alias("lowest"))
     return (
@@ -55,46 +60,80 @@ def prefix_buckets(texts: DataFrame, nearness: Nearness) -> DataFrame:
     )
 
 
-def _commonest(texts: DataFrame, nearness: Nearness) -> np.ndarray:
-    """A bounded list of shingles that a crowd of texts have, from the most common."""
+def _census(texts: DataFrame, nearness: Nearness) -> tuple[np.ndarray, int]:
+    """A bounded list of shingles that a crowd has, from the most common, and the number of all."""
     repeated = texts.select("text").mapInArrow(partial(_repeated, nearness), "bucket long, n long")
     totals = repeated.groupBy("bucket").agg(F.sum("n").alias("n")).where(f"n > {nearness.crowd}")
-    listed = totals.orderBy(F.desc("n"), "bucket").limit(_LISTED_SHINGLES)
-    return listed.toArrow()["bucket"].to_numpy()
+    listed = totals.orderBy(F.desc("n"), "bucket").limit(1 + _LISTED_SHINGLES).toArrow()
+    return listed["bucket"].drop_null().to_numpy(), pc.max(listed["n"]).as_py() or 0
 
 
 def _repeated(nearness: Nearness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each shingle that several texts of a batch have, and under a null ``bucket`` all."""
     for batch in bounded(batches, BATCH_BYTES, "text"):
         hashes = shingle(batch["text"], nearness.shingle_words).hashes.view(np.int64)
         buckets, counts = np.unique(hashes, return_counts=True)
         yield pa.record_batch({"bucket": buckets[counts > 1], "n": counts[counts > 1]})
+        yield pa.record_batch({"bucket": pa.nulls(1, pa.int64()), "n": [len(hashes)]})
 
 
-def _shingles(
-    nearness: Nearness, common: np.ndarray, allowance: float, batches: Iterator[pa.RecordBatch]
+def _parcels(
+    nearness: Nearness,
+    common: np.ndarray,
+    allowance: float,
+    parts: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles with their ``rank`` in ``common``, which is its length for the others.
+    """A task's ``shingles``, packed by ``part`` whenever it holds as many as a part does."""
+    held = []
+    for batch in bounded(batches, BATCH_BYTES, "text"):
+        binary = pa.large_binary() if pa.types.is_large_string(batch["text"].type) else pa.binary()
+        held.append(_shingles(nearness, common, allowance, batch))
+        if sum(map(len, held)) >= _SHINGLES_PER_PART:
+            yield _dealt(np.concatenate(held), parts, binary)
+            held = []
+    if held:
+        yield _dealt(np.concatenate(held), parts, binary)
+
 
-    The common ones that are out of the text's ``allowance`` have no row, and weigh ``beyond``.
+def _dealt(shingles: np.ndarray, parts: int, binary: pa.DataType) -> pa.RecordBatch:
+    """Equal shingles go to one part, except the listed ones: they need no count, and are many."""
+    key = shingles["bucket"] ^ np.where(shingles["rank"] == _UNLISTED, 0, shingles["node"])
+    part = (scramble(key.view(np.uint64)) % parts).view(np.int64)
+    filled, sizes = np.unique(part, return_counts=True)
+    data = shingles.take(np.argsort(part, kind="stable")).view(np.uint8)
+    packed = from_bytes(data, offsets_of(sizes) * _PACKED.itemsize)
+    return pa.record_batch({"part": filled, "shingles": packed.cast(binary)})
+
+
+def _shingles(
+    nearness: Nearness, common: np.ndarray, allowance: float, batch: pa.RecordBatch
+) -> np.ndarray:
+    """Each text's shingles with their ``share`` of its weight and their ``rank`` in ``common``.
+
+    Of the common ones that are out of the text's ``allowance``, the rarest stands for them all.
     """
-    for batch in bounded(batches, BATCH_BYTES, "text"):
-        found = shingle(batch["text"], nearness.shingle_words)
-        text = np.repeat(np.arange(len(batch)), np.diff(found.offsets))
-        bucket = found.hashes.view(np.int64)
-        share = found.weights / np.bincount(text, found.weights)[text]
-        rank = pc.index_in(bucket, pa.array(common)).fill_null(len(common)).to_numpy()
-        order = np.lexsort((rank, text))
-        bucket, share, rank = bucket[order], share[order], rank[order]
-
-        total = np.cumsum(share)
-        from_here_on = total - (total - share)[found.offsets[text]]
-        is_beyond = (rank < len(common)) & (from_here_on * (1 + allowance) < 1)
-        yield pa.record_batch(
-            {
-                "node": batch["node"].take(text),
-                "bucket": bucket,
-                "share": share,
-                "rank": rank,
-                "beyond": np.bincount(text, share * is_beyond)[text],
-            }
-        ).filter(~is_beyond)
+    found = shingle(batch["text"], nearness.shingle_words)
+    text = np.repeat(np.arange(len(batch)), np.diff(found.offsets))
+    bucket = found.hashes.view(np.int64)
+    share = found.weights / np.bincount(text, found.weights)[text]
+    rank = pc.index_in(bucket, pa.array(common)).fill_null(_UNLISTED).to_numpy()
+    order = np.lexsort((rank, text))
+    bucket, share, rank = bucket[order], share[order], rank[order]
+
+    total = np.cumsum(share)
+    from_here_on = total - (total - share)[found.offsets[text]]
+    is_beyond = (rank != _UNLISTED) & (from_here_on * (1 + allowance) < 1)
+    share = np.where(is_beyond, np.bincount(text, share * is_beyond)[text], share)
+    is_sent = np.append(~is_beyond[1:] | (text[1:] != text[:-1]), True)
+    columns = bucket, batch["node"].to_numpy()[text], share, rank
+    return np.rec.fromarrays([column[is_sent] for column in columns], dtype=_PACKED)
+
+
+def _shared(parcels: pa.Table) -> pa.Table:
+    """The shingles of a part that several texts have, and the ``count`` of each within the part."""
+    shingles = as_bytes(parcels["shingles"].combine_chunks())[0].view(_PACKED)
+    _, which, counts = np.unique(shingles["bucket"], return_inverse=True, return_counts=True)
+    is_shared = (counts[which] > 1) | (shingles["rank"] != _UNLISTED)
+    columns = {name: shingles[name][is_shared] for name in _PACKED.names}
+    return pa.table({**columns, "count": counts[which[is_shared]]})

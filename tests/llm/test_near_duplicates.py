@@ -145,6 +145,70 @@ def test_a_crowd_sends_on_few_shingles_and_all_its_near_pairs_meet(spark, monkey
             assert any(ours[each] or theirs[each] for each in ours.keys() & theirs.keys())
 
 
+def pages_with_a_refrain(count):
+    """Made-up pages whose own words are most of their shingles, but little of their weight."""
+    own_words = (" ".join(f"own{page}x{n}" for n in range(60)) for page in range(count))
+    return [f"{words} {'buy now ' * 300}" for words in own_words]
+
+
+def crowd_of(spark, texts):
+    return spark.createDataFrame(list(enumerate(texts)), "node long, text string").repartition(3)
+
+
+@pytest.mark.parametrize("pages", [100, 400])
+def test_shingles_of_a_single_text_never_become_rows(spark, monkeypatch, pages):
+    crowd, made = crowd_of(spark, pages_with_a_refrain(pages)), []
+
+    def recording(step):
+        def recorded(*arguments):
+            made.append(step(*arguments))
+            return made[-1]
+
+        return recorded
+
+    for kind, name in (type(crowd), "mapInArrow"), (type(crowd.groupBy()), "applyInArrow"):
+        monkeypatch.setattr(kind, name, recording(getattr(kind, name)))
+    rows = prefixes.prefix_buckets(crowd, Nearness()).collect()
+
+    assert sorted(rows) == [(rows[0].bucket, page, True) for page in range(pages)]
+    assert max(step.count() for step in made) <= 2 * pages
+
+
+@pytest.mark.parametrize("listed", [0, 20, 1_000])
+def test_near_pairs_meet_alike_in_one_part_and_in_many(spark, monkeypatch, listed):
+    texts = [edited(prose(1, 150), 1 + seed % 4, seed) for seed in range(60)]
+    texts += [prose(100 + pair, words) for pair in range(10) for words in (44, 54)] + ["", "a b"]
+    crowd = crowd_of(spark, texts)
+    monkeypatch.setattr(prefixes, "_LISTED_SHINGLES", listed)
+    rows = sorted(prefixes.prefix_buckets(crowd, Nearness()).collect())
+    monkeypatch.setattr(prefixes, "_SHINGLES_PER_PART", 100)
+    assert sorted(prefixes.prefix_buckets(crowd, Nearness()).collect()) == rows
+
+    buckets = [{} for _ in texts]
+    for bucket, node, is_central in rows:
+        buckets[node][bucket] = is_central
+    for (x, ours), (y, theirs) in combinations(zip(map(counted, texts), buckets), 2):
+        if similarity(x, y) >= 0.8 - 1e-9:
+            assert any(ours[each] or theirs[each] for each in ours.keys() & theirs.keys())
+
+
+def test_a_larger_crowd_takes_more_parts_and_not_larger_ones(spark, monkeypatch):
+    sent, shared, packed = spark.sparkContext.accumulator(0), prefixes._shared, prefixes._PACKED
+
+    def measuring(parcels):
+        size = sum(map(len, parcels["shingles"].to_pylist())) // packed.itemsize
+        assert size <= 500
+        sent.add(size)
+        return shared(parcels)
+
+    monkeypatch.setattr(prefixes, "_shared", measuring)
+    monkeypatch.setattr(prefixes, "_SHINGLES_PER_PART", 500)
+    texts = [f"a b c d e f g h i j k l own{page}" for page in range(2_000)]
+    assert prefixes.prefix_buckets(crowd_of(spark, texts), Nearness()).count() == len(texts)
+    # Of a text's nine shingles: its own, the first common one, and one for the other seven.
+    assert sent.value == 3 * len(texts)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(1, 150_000)
     rows = [(5, long_text), (4, edited(long_text, 100, seed=1)), (None, long_text.upper())]
